@@ -1,0 +1,90 @@
+"""The columns of the input tables and of the feature and label tables."""
+
+PRICES = ("open", "high", "low", "close")
+BAR_VALUES = (*PRICES, "volume")
+BAR_KEY = ("symbol", "ts")
+BAR_COLUMNS = (*BAR_KEY, *BAR_VALUES)
+
+# Feed messages arrive in this order.
+ARRIVAL = ("received_at", "msg_id")
+
+# The classifier's inputs, in the order in which it sees them.
+FEATURES = (
+    "log_ret_1",
+    "log_ret_3",
+    "log_ret_5",
+    "candle_body",
+    "candle_range",
+    "rsi_5",
+    "rsi_9",
+    "rsi_14",
+    "ema9_dist",
+    "ema21_dist",
+    "atr_7",
+    "atr_14",
+    "ret_std_5",
+    "ret_std_15",
+    "vol_zscore",
+    "vol_spike",
+)
+FEATURE_TYPES = {**dict.fromkeys(FEATURES, "double"), "vol_spike": "int"}
+
+FEATURE_TABLE = {"symbol": "string", "ts": "timestamp", **FEATURE_TYPES}
+LABEL_TABLE = {"symbol": "string", "ts": "timestamp", "label": "int"}
+
+_BAR = {"ts": "timestamp", **dict.fromkeys(BAR_VALUES, "double")}
+_BAR_LIST = f"array<struct<{','.join(f'{name}:{kind}' for name, kind in _BAR.items())}>>"
+
+TABLES = {
+    "candles": {"symbol": "string", **_BAR},
+    "candle_pages": {
+        "page_id": "bigint",
+        "symbol": "string",
+        "since_ms": "bigint",
+        "fetched_at": "timestamp",
+        "payload": "string",
+    },
+    "candle_feed": {"msg_id": "bigint", "symbol": "string", **_BAR, "received_at": "timestamp"},
+    "candle_polls": {
+        "poll_id": "bigint",
+        "symbol": "string",
+        "polled_at": "timestamp",
+        "bars": _BAR_LIST,
+        "error_text": "string",
+    },
+    "model_scores": {"symbol": "string", "ts": "timestamp", "prob": "double"},
+    "logged_signals": {
+        "symbol": "string",
+        "logged_at": "timestamp",
+        "price": "double",
+        "probability": "double",
+    },
+    "backtest_runs": {
+        "run_id": "bigint",
+        "symbol": "string",
+        "mode": "string",
+        "take_profit": "double",
+        "threshold": "double",
+        "leverage": "double",
+        "initial_capital": "double",
+        "capital_fraction": "double",
+        "written_at": "timestamp",
+        "note": "string",
+    },
+    "trade_log": {
+        "trade_id": "bigint",
+        "run_id": "bigint",
+        "entry_time": "timestamp",
+        "exit_time": "timestamp",
+        "entry_price": "double",
+        "exit_price": "double",
+        "result": "string",
+        "pnl": "double",
+        "leverage": "double",
+    },
+}
+
+
+def ddl(columns: dict[str, str]) -> str:
+    """Column names and types as a schema string."""
+    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
