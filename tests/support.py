@@ -5,11 +5,17 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tests.market import as_table
+from wickline import Boosting
 from wickline.plans import sql
 
+# Enough to test how a model is wired in. The workflow tests fit it at its full size.
+FEW_TREES = Boosting(trees=5)
+
 
 def data_dir(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
@@ -59,3 +65,27 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             f"{name} differs in {len(wrong)} rows:\n"
             f"{actual.take(shown).to_pylist()}\n{expected.take(shown).to_pylist()}"
         )
+
+
+def column(rows: DataFrame, name: str, *order: str) -> list:
+    """The values of one column in the given order."""
+    return [row[0] for row in rows.orderBy(*order).select(name).collect()]
+
+
+def frame(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
+    """Rows of an input table as a DataFrame."""
+    return spark.createDataFrame(as_table(name, rows))
+
+
+def local(rows: DataFrame) -> pd.DataFrame:
+    return rows.toArrow().to_pandas()
+
+
+def area_under_curve(rows: pd.DataFrame) -> float:
+    """The share of pairs of a 1 and a 0 that `prob` puts in the right order, ties counting half."""
+    ones, zeros = (rows.prob[rows.label == label].to_numpy() for label in (1, 0))
+    return (np.sign(ones[:, None] - zeros).mean() + 1) / 2
+
+
+def log_loss(label: pd.Series, prob: pd.Series | float) -> float:
+    return -np.log(np.where(label == 1, prob, 1 - prob)).mean()

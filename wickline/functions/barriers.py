@@ -64,5 +64,11 @@ def outlook_exit_price(take_profit: Column | float) -> Column:
     return F.when(F.col("best_high") >= target, target).otherwise(F.col("fallback_price"))
 
 
+def result_label() -> Column:
+    """The label that goes with a trade's `result`."""
+    result = F.col("result")
+    return F.when(result == "tp", TAKE_PROFIT).when(result == "sl", STOP_LOSS).otherwise(UNDECIDED)
+
+
 def is_decided() -> Column:
     return F.col("label") != UNDECIDED

@@ -23,9 +23,14 @@ def notional_fee_return(fee: float) -> Column:
     return gross - fee * (2 + gross)
 
 
-def leveraged_return(fee: float, exposure: Column | float) -> Column:
-    """The return on capital with `exposure` times the capital at stake. At worst all is lost."""
-    return F.greatest(exposure * notional_fee_return(fee), F.lit(RUIN))
+def exposure() -> Column:
+    """The notional per unit of capital, for a row that has sizing options."""
+    return F.expr("capital_fraction * leverage")
+
+
+def leveraged_return(fee: float, multiple: Column | float) -> Column:
+    """The return on capital with a multiple of it at stake. At worst all of it is lost."""
+    return F.greatest(multiple * notional_fee_return(fee), F.lit(RUIN))
 
 
 def slipped_returns(slippage: Slippage) -> dict[str, Column]:

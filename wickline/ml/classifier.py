@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.settings import Boosting
-from wickline.sources.folders import enable_checkpoints, exists
+from wickline.sources.folders import checkpoint, exists
 from wickline.sources.schemas import BAR_KEY, FEATURES
 
 # A fit runs a job for every level of every tree, so a small table is given few tasks, and a large
@@ -22,6 +22,10 @@ from wickline.sources.schemas import BAR_KEY, FEATURES
 _LEAST_TASK_ROWS = 25_000
 _MOST_TASK_ROWS = 1_000_000
 
+# MLlib does not shrink the values of small leaves, so with labels this noisy it overfits unless
+# leaves are kept large: this many rows, or a tenth of a tree's sample if that is fewer.
+_LEAST_LEAF_ROWS = 1000
+
 _FITS_AT_ONCE = 10
 
 
@@ -58,11 +62,11 @@ def fit_classifier(train: DataFrame, boosting: Boosting) -> Fit:
         stepSize=boosting.learning_rate,
         subsamplingRate=boosting.row_share,
         featureSubsetStrategy=str(float(boosting.feature_share)),
+        minInstancesPerNode=min(_LEAST_LEAF_ROWS, math.ceil(rows * boosting.row_share / 10)),
         seed=boosting.seed,
     )
-    # MLlib then checkpoints its running predictions, so a lost executor replays only a few trees.
-    enable_checkpoints(spark)
-    trees = learner.fit(assembler.transform(dealt))
+    # MLlib checkpoints its running predictions too, so a lost executor replays only a few trees.
+    trees = learner.fit(checkpoint(assembler.transform(dealt).select("features", "label")))
     return Fit(PipelineModel([assembler, trees]), rows, positives)
 
 

@@ -5,9 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.clock import floor_time, months_before
+from wickline.functions.clock import DAY, floor_time, months_before, period_no
 from wickline.functions.validity import bar_problem, is_valid_bar
-from wickline.operators.lookups import instant
+from wickline.operators.lookups import broadcast_if_small, instant
 from wickline.operators.series import Series
 from wickline.sources.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES
 
@@ -62,7 +62,7 @@ def beyond_marks(incoming: DataFrame, held: DataFrame, least_step: int = 1) -> D
     """The incoming rows at least `least_step` microseconds after their symbol's last held row."""
     marks = held.groupBy("symbol").agg(F.unix_micros(F.max("ts")).alias("mark"))
     return (
-        incoming.join(marks, "symbol", "left")
+        incoming.join(broadcast_if_small(marks), "symbol", "left")
         .where(f"mark IS NULL OR unix_micros(ts) >= mark + {least_step}")
         .drop("mark")
     )
@@ -71,13 +71,18 @@ def beyond_marks(incoming: DataFrame, held: DataFrame, least_step: int = 1) -> D
 def backfill_changes(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """The incoming bars that a stored table needs, with `action` 'inserted' or 'repaired'.
 
-    A valid stored row always stays, even if the incoming bar differs.
+    A valid stored row always stays, even if the incoming bar differs. Of the stored table only
+    the days that have an incoming bar are shuffled.
     """
-    broken = stored.where(~is_valid_bar().eqNullSafe(True)).select(*BAR_KEY).distinct()
+    day = period_no("ts", DAY).alias("day")
+    days = broadcast_if_small(incoming.select("symbol", day).distinct())
+    nearby = stored.select("*", day).join(days, ["symbol", "day"], "left_semi")
+    held = nearby.groupBy(*BAR_KEY).agg(F.bool_or(is_valid_bar().eqNullSafe(True)).alias("valid"))
     return (
-        incoming.join(stored.where(is_valid_bar()), list(BAR_KEY), "left_anti")
-        .join(broken.withColumn("action", F.lit("repaired")), list(BAR_KEY), "left")
-        .fillna({"action": "inserted"})
+        incoming.join(held, list(BAR_KEY), "left")
+        .where("valid IS NOT TRUE")
+        .withColumn("action", F.when(F.isnull("valid"), "inserted").otherwise("repaired"))
+        .drop("valid")
     )
 
 
@@ -112,12 +117,13 @@ def resample(bars: DataFrame, timeframes: Mapping[str, int]) -> DataFrame:
 
 
 def candles_from_ticks(ticks: DataFrame, length: int) -> DataFrame:
-    """Candles from ticks of `symbol`, `ts`, `price` and `quantity`. `tick_id` breaks ties in time."""
+    """Candles from ticks of `symbol`, `ts`, `price` and `quantity`; `tick_id` breaks ties."""
     order = F.struct("ts", "tick_id")
-    return ticks.groupBy("symbol", floor_time("ts", length).alias("start")).agg(
+    windows = ticks.groupBy("symbol", floor_time("ts", length).alias("start")).agg(
         F.min_by("price", order).alias("open"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
         F.max_by("price", order).alias("close"),
         F.sum("quantity").alias("volume"),
-    ).withColumnRenamed("start", "ts")
+    )
+    return windows.withColumnRenamed("start", "ts")

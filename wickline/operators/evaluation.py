@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.decisions import log_loss, predicted_class, ratio_or_zero
 from wickline.operators.series import Series, running_sum
+from wickline.operators.summaries import summary_lines
 from wickline.sources.folders import checkpoint
 
 # The edges of the confidence bins; each bin includes its upper edge.
@@ -27,7 +28,7 @@ def _confusion(among: Column) -> dict[str, Column]:
     }
 
 
-def class_one_measures(among: Column) -> list[Column]:
+def _class_one_measures(among: Column) -> list[Column]:
     """The four confusion counts, and precision and recall of class 1, as aggregates."""
     counts = _confusion(among)
     hits = counts["true_pos"]
@@ -38,18 +39,19 @@ def class_one_measures(among: Column) -> list[Column]:
     ]
 
 
-def _fixed_rows(scored: DataFrame, lines: Sequence[Column]) -> DataFrame:
-    """One row per struct of aggregates, from a single pass and even without input."""
-    return scored.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+def group_quality(scored: DataFrame, key: str) -> DataFrame:
+    """Confusion counts, precision, recall and log loss for each value of a column."""
+    loss = F.avg(log_loss(F.col("prob"))).alias("log_loss")
+    return scored.groupBy(key).agg(*_class_one_measures(F.lit(True)), loss)
 
 
 def split_precision_recall(scored: DataFrame, splits: Sequence[str] = ("val", "test")) -> DataFrame:
-    """One row per named split."""
+    """Confusion counts, precision and recall of each named split, even an empty one."""
     lines = [
-        F.struct(F.lit(name).alias("split"), *class_one_measures(F.col("split") == name))
+        F.struct(F.lit(name).alias("split"), *_class_one_measures(F.col("split") == name))
         for name in splits
     ]
-    return _fixed_rows(scored, lines)
+    return summary_lines(scored, lines)
 
 
 def class_report(scored: DataFrame) -> DataFrame:
@@ -95,7 +97,7 @@ def confidence_bins(scored: DataFrame, edges: Sequence[float] = CONFIDENCE_EDGES
         )
 
     bins = enumerate(pairwise(edges), start=1)
-    return _fixed_rows(scored, [summary(number, *bounds) for number, bounds in bins])
+    return summary_lines(scored, [summary(number, *bounds) for number, bounds in bins])
 
 
 def threshold_sweep(scored: DataFrame) -> DataFrame:
@@ -137,8 +139,8 @@ def ranking_quality(scored: DataFrame, key: str) -> DataFrame:
         F.sum(log_loss(F.col("prob"))).alias("loss"),
     )
     band = F.floor(F.col("prob") * _SCORE_BANDS)
-    ranked = Series.of(checkpoint(levels), [key], ["prob"], band).preceding(lower=running_sum("zeros"))
-    return ranked.aggregate(
+    ranked = Series.of(checkpoint(levels), [key], ["prob"], band)
+    return ranked.preceding(lower=running_sum("zeros")).aggregate(
         F.sum("rows").alias("row_count"),
         F.expr("sum(ones) / sum(rows)").alias("hit_rate"),
         F.expr("sum(prob * rows) / sum(rows)").alias("mean_prob"),

@@ -28,10 +28,9 @@ def underwater_episodes(curve: Series) -> DataFrame:
         F.min(F.when(is_under, F.col("drawdown"))).alias("depth"),
     )
     found = checkpoint(episodes.where("trade_count > 0"))
-    numbered = Series.of(found, curve.keys, ["start_time", "stretch"]).numbered("number", "episodes")
-    return numbered.rows.selectExpr(
-        *curve.keys, "number + 1 AS episode_no", *episodes.columns[len(curve.keys) + 1 :]
-    )
+    numbered = Series.of(found, curve.keys, ["start_time", "stretch"]).numbered("number", "total")
+    figures = found.drop(*curve.keys, "stretch").columns
+    return numbered.rows.selectExpr(*curve.keys, "number + 1 AS episode_no", *figures)
 
 
 def concurrent_trades(trade_log: DataFrame) -> DataFrame:
@@ -46,7 +45,9 @@ def concurrent_trades(trade_log: DataFrame) -> DataFrame:
     swept = (
         Series.of(events, ["run_id"], ["ts", "change", "trade_id"])
         .drop_repeats()
-        .preceding(were_open=running_sum("change"), last_ts=previous("ts"), last_change=previous("change"))
+        .preceding(
+            were_open=running_sum("change"), last_ts=previous("ts"), last_change=previous("change")
+        )
     )
     alone = F.expr("count_if(change = -1 AND last_change = 1 AND were_open = 1)")
     exposed = F.expr("sum(if(were_open > 0, unix_micros(ts) - unix_micros(last_ts), 0))")

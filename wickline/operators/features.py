@@ -10,14 +10,15 @@ from wickline.functions import kernels
 from wickline.operators.candles import bar_series, latest_bars
 from wickline.operators.lookups import broadcast_if_small
 from wickline.operators.series import POSITION, Rolling, Series
+from wickline.operators.summaries import summary_lines
 from wickline.operators.vectorized import kernel_window
 from wickline.sources.folders import checkpoint
 from wickline.sources.schemas import BAR_COLUMNS, BAR_VALUES, FEATURE_TYPES, FEATURES
 
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
-# An estimated quantile is off by at most one in this many ranks.
-_QUANTILE_ACCURACY = 1000
+# A KLL sketch of this size misses a quantile's rank by under 0.15% of the rows, 99 times in 100.
+_SKETCH_SIZE = 2000
 
 
 def is_complete() -> Column:
@@ -84,27 +85,25 @@ def features_of_later_bars(later: DataFrame, earlier: DataFrame) -> DataFrame:
     Within a symbol every row of `later` must follow every valid row of `earlier`.
     """
     symbols = broadcast_if_small(later.select("symbol").distinct())
-    context = latest_bars(earlier.join(symbols, "symbol", "left_semi"), kernels.EMA_MEMORY_BARS)
-    rows = checkpoint(context.rows).unionByName(later.select(*BAR_COLUMNS), allowMissingColumns=True)
+    history = earlier.select(*BAR_COLUMNS).join(symbols, "symbol", "left_semi")
+    context = latest_bars(history, kernels.EMA_MEMORY_BARS)
+    rows = checkpoint(context.rows).unionByName(later.selectExpr(*BAR_COLUMNS, "0 AS recency"))
     found = bar_series(rows).rolling(feature_values())
-    return found.rows.where("recency IS NULL").drop("recency")
+    return found.rows.where("recency = 0").drop("recency")
 
 
 def feature_quantiles(features: DataFrame) -> DataFrame:
     """Sketched quantiles of each continuous feature, per symbol."""
     shares = F.lit(list(QUANTILES.values()))
-    sketches = [
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.percentile_approx(name, shares, _QUANTILE_ACCURACY).alias("estimates"),
+
+    def estimated(name: str) -> Column:
+        sketch = F.kll_sketch_agg_double(name, _SKETCH_SIZE)
+        values = F.kll_sketch_get_quantile_double(sketch, shares)
+        return F.struct(
+            F.lit(name).alias("feature"), F.count("*").alias("row_count"), values.alias("estimates")
         )
-        for name, kind in FEATURE_TYPES.items()
-        if kind == "double"
-    ]
+
+    sketches = [estimated(name) for name, kind in FEATURE_TYPES.items() if kind == "double"]
     estimates = [F.col("estimates")[place].alias(name) for place, name in enumerate(QUANTILES)]
-    return (
-        features.groupBy("symbol")
-        .agg(F.count("*").alias("row_count"), F.array(*sketches).alias("sketches"))
-        .select("symbol", "row_count", F.inline("sketches"))
-        .select("symbol", "feature", "row_count", *estimates)
-    )
+    lines = summary_lines(features, sketches, "symbol")
+    return lines.select("symbol", "feature", "row_count", *estimates)

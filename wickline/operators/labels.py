@@ -4,6 +4,7 @@ The look-ahead counts bars, so it spans gaps in time and includes bars without f
 """
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -14,10 +15,13 @@ from wickline.functions.clock import HOUR, period_no
 from wickline.functions.validity import is_valid_bar
 from wickline.operators.candles import bar_series
 from wickline.operators.lookups import broadcast_if_small
-from wickline.operators.series import Rolling, Series
+from wickline.operators.series import Rolling
+from wickline.operators.summaries import summary_lines
 from wickline.settings import Strategy
 from wickline.sources.schemas import BAR_COLUMNS, BAR_KEY
 
+_LATER_VALUES = ("ts", "high", "low", "close")
+
 
 def outlooks(strategy: Strategy) -> Rolling:
     """Add the columns of `barriers.outlook`, from which any take-profit's outcome follows."""
@@ -32,26 +36,18 @@ def first_touches(strategy: Strategy) -> Rolling:
     """Add `label`: 1 if the take-profit comes first, 0 if the stop-loss does, -1 if neither."""
 
     def step(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        seen = rows.withColumns(barriers.outlook(window, strategy))
-        return seen.select(*rows.columns, barriers.outlook_label(strategy.take_profit).alias("label"))
+        label = barriers.outlook_label(strategy.take_profit).alias("label")
+        return rows.withColumns(barriers.outlook(window, strategy)).select(*rows.columns, label)
 
     return Rolling(step, after=strategy.max_hold)
 
 
-def _later_bars(rows: DataFrame, window: WindowSpec, count: int) -> tuple[DataFrame, list[Column]]:
-    """The rows with their next bars attached, and those bars as structs that are null at the end."""
-    names = [f"later_{step}" for step in range(1, count + 1)]
-    packed = rows.withColumn("bar", F.struct("ts", "high", "low", "close"))
-    attached = packed.withColumns(dict(zip(names, ahead("bar", window, count), strict=True)))
-    return attached, [F.col(name) for name in names]
-
-
 def following_bars(count: int) -> Rolling:
     """Add `following`: up to `count` next bars, each with `ts`, `high`, `low` and `close`."""
 
     def step(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        attached, later = _later_bars(rows, window, count)
-        return attached.select(*rows.columns, F.array_compact(F.array(*later)).alias("following"))
+        later = ahead(F.struct(*_LATER_VALUES), window, count)
+        return rows.withColumn("following", F.array_compact(F.array(*later)))
 
     return Rolling(step, after=count)
 
@@ -59,32 +55,47 @@ def following_bars(count: int) -> Rolling:
 def trade_exits(strategy: Strategy) -> Rolling:
     """Add the trade opened at each bar, and keep only the bars that have a later bar.
 
-    A trade has `entry_price`, `exit_price`, `exit_time`, `bars_held`, `label`, `both_touched` and
-    `result`, which is 'tp', 'sl' or 'timeout'.
+    A trade has `exit_time`, `exit_price`, `bars_held`, `both_touched` and `result`, which is 'tp',
+    'sl' or 'timeout'.
     """
     target = barriers.upper_barrier(strategy.take_profit)
     stop = barriers.lower_barrier(strategy.stop_loss)
-    won, lost = F.col("exit.high") >= target, F.col("exit.low") <= stop
-
-    def by_outcome(if_won: object, if_lost: object, otherwise: object) -> Column:
-        return F.when(won, if_won).when(lost, if_lost).otherwise(otherwise)
+    steps = range(1, strategy.max_hold + 1)
+    won, lost = F.col("exit_high") >= target, F.col("exit_low") <= stop
+    exit_price = F.when(won, target).when(lost, stop).otherwise(F.col("exit_close"))
 
     def step(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        attached, later = _later_bars(rows, window, strategy.max_hold)
-        exits = [bar.withField("held", F.lit(held)) for held, bar in enumerate(later, start=1)]
-        touching = [F.when((bar["high"] >= target) | (bar["low"] <= stop), bar) for bar in exits]
-        return attached.withColumn("exit", F.coalesce(*touching, *reversed(exits))).select(
-            *rows.columns,
-            F.col("close").alias("entry_price"),
-            by_outcome(target, stop, F.col("exit.close")).alias("exit_price"),
-            F.col("exit.ts").alias("exit_time"),
-            F.col("exit.held").alias("bars_held"),
-            by_outcome(TAKE_PROFIT, STOP_LOSS, UNDECIDED).alias("label"),
-            by_outcome("tp", "sl", "timeout").alias("result"),
-            (won & lost).alias("both_touched"),
+        def later(name: str, held: int) -> Column:
+            return F.col(f"{name}_{held}")
+
+        def touches(held: int) -> Column:
+            return (later("high", held) >= target) | (later("low", held) <= stop)
+
+        def at_exit(name: str) -> Column:
+            choices = (f"WHEN {held} THEN {name}_{held}" for held in steps)
+            return F.expr(f"CASE bars_held {' '.join(choices)} END")
+
+        leads = {
+            f"{name}_{held}": F.lead(name, held).over(window)
+            for name, held in product(_LATER_VALUES, steps)
+        }
+        touching = (F.when(touches(held), held) for held in steps)
+        last = (F.when(later("ts", held).isNotNull(), held) for held in reversed(steps))
+        return (
+            rows.withColumns(leads)
+            .withColumn("bars_held", F.coalesce(*touching, *last))
+            .withColumns({f"exit_{name}": at_exit(name) for name in _LATER_VALUES})
+            .select(
+                *rows.columns,
+                F.col("exit_ts").alias("exit_time"),
+                exit_price.alias("exit_price"),
+                F.when(won, "tp").when(lost, "sl").otherwise("timeout").alias("result"),
+                "bars_held",
+                (won & lost).alias("both_touched"),
+            )
         )
 
-    return Rolling(step, after=strategy.max_hold, finish=lambda rows: rows.dropna(subset="exit_time"))
+    return Rolling(step, after=strategy.max_hold, finish=lambda rows: rows.where("bars_held > 0"))
 
 
 def attach_labels(features: DataFrame, labels: DataFrame) -> DataFrame:
@@ -108,7 +119,7 @@ def label_shares(labeled: DataFrame) -> DataFrame:
     )
 
 
-def label_counts_by_target(bars: Series, take_profits: Sequence[float]) -> DataFrame:
+def label_counts_by_target(bars: DataFrame, take_profits: Sequence[float]) -> DataFrame:
     """Per symbol and take-profit, the count of each label among bars that carry an outlook."""
     outcomes = {"tp_first": TAKE_PROFIT, "sl_first": STOP_LOSS, "undecided": UNDECIDED}
 
@@ -117,11 +128,8 @@ def label_counts_by_target(bars: Series, take_profits: Sequence[float]) -> DataF
         found = (F.count_if(label == value).alias(name) for name, value in outcomes.items())
         return F.struct(F.lit(float(take_profit)).alias("take_profit"), *found)
 
-    return (
-        bars.aggregate(F.array(*map(counts, take_profits)).alias("targets"))
-        .select("symbol", F.inline("targets"))
-        .withColumn("hit_rate", F.expr("try_divide(tp_first, tp_first + sl_first)"))
-    )
+    lines = summary_lines(bars, map(counts, take_profits), "symbol")
+    return lines.withColumn("hit_rate", F.expr("try_divide(tp_first, tp_first + sl_first)"))
 
 
 def labels_around(added: DataFrame, held: DataFrame, strategy: Strategy) -> DataFrame:

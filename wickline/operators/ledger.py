@@ -65,7 +65,7 @@ def with_capital(trades: Series, fee: float) -> Series:
 
     Adds the position, fees and profit in money, the capital around the trade, and the equity.
     """
-    exposure = F.expr("capital_fraction * leverage")
+    exposure = costs.exposure()
     returns = trades.with_columns(
         net_return=exposure * costs.notional_fee_return(fee),
         pnl=costs.leveraged_return(fee, exposure),
@@ -92,8 +92,9 @@ def with_capital(trades: Series, fee: float) -> Series:
 
 def signal_trades(bars: Series, scores: DataFrame, strategy: Strategy) -> Series:
     """Each symbol's trades under the strategy, with their times, prices and `gross_return`."""
-    opened = entries(bars, scores, strategy, trade_exits(strategy)).keep(*FILL_COLUMNS)
-    return opened.with_columns(entry_time=F.col("ts"), gross_return=costs.gross_return())
+    opened = entries(bars, scores, strategy, trade_exits(strategy))
+    trades = opened.with_columns(entry_time=F.col("ts"), entry_price=F.col("close"))
+    return trades.keep("entry_time", *FILL_COLUMNS).with_columns(gross_return=costs.gross_return())
 
 
 def flat_fee_ledger(trades: Series, fee: float) -> DataFrame:

@@ -80,7 +80,8 @@ def _solve(trades: Series, search: _Search) -> DataFrame:
 
     def packed(rows: DataFrame, keys: list[str]) -> DataFrame:
         lists = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(term)).alias("terms"))
-        return lists.selectExpr(*keys, "bigint(size(terms)) AS total_trades", "terms.base", "terms.slope")
+        count = F.size("terms").cast("bigint").alias("total_trades")
+        return lists.select(*keys, count, "terms.base", "terms.slope")
 
     solved = _bisect(packed(trades.whole, list(trades.keys)), search)
     if trades.cut is None:
@@ -130,15 +131,15 @@ def _bisect(ledgers: DataFrame, search: _Search) -> DataFrame:
 
 
 def _narrow(segments: DataFrame, keys: list[str], search: _Search) -> DataFrame:
-    limits = segments.groupBy(*keys).agg(F.sum("total_trades").alias("trades"), F.lit(0.0).alias("limit"))
-    width = search.highest
+    sizes = segments.groupBy(*keys).agg(F.sum("total_trades").alias("total_trades"))
+    limits, width = sizes.select(*keys, F.lit(0.0).alias("limit")), search.highest
     for _ in range(math.ceil(search.bits / _BITS_PER_PASS)):
         offsets = np.linspace(0, width, 2**_BITS_PER_PASS + 1)[1:]
         paths = _joined_paths(_segment_paths(segments.join(limits, keys), offsets), keys)
         best = F.max(F.when(search.passes(paths), F.col("x")).otherwise(F.col("limit")))
-        limits = checkpoint(paths.groupBy(*keys, "trades").agg(best.alias("limit")))
+        limits = checkpoint(paths.groupBy(*keys).agg(best.alias("limit")))
         width = offsets[0]
-    return limits.select(*keys, F.col("trades").alias("total_trades"), F.least("limit", F.lit(search.highest)).alias("limit"))
+    return sizes.join(limits, keys).withColumn("limit", F.least("limit", F.lit(search.highest)))
 
 
 def _segment_paths(segments: DataFrame, offsets: np.ndarray) -> DataFrame:
@@ -158,11 +159,12 @@ def _segment_paths(segments: DataFrame, offsets: np.ndarray) -> DataFrame:
 
 def _joined_paths(paths: DataFrame, keys: list[str]) -> DataFrame:
     """The paths of whole ledgers from those of their segments."""
-    earlier = Window.partitionBy(*keys, "x").orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(*keys, "x").orderBy(SEGMENT)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     return (
         paths.withColumn("start", F.zeroifnull(F.sum("end").over(earlier)))
         .withColumn("peak", F.expr("max(start + top)").over(earlier))
-        .groupBy(*keys, "trades", "limit", "x")
+        .groupBy(*keys, "limit", "x")
         .agg(
             F.sum("end").alias("end"),
             F.expr("min(start + bottom)").alias("bottom"),

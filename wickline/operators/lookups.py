@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickline.sources.folders import checkpoint
+
 BROADCAST_ROWS = 500_000
 
 
@@ -17,9 +19,13 @@ def small_copy(rows: DataFrame) -> DataFrame | None:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """A table of keys as one side of a join: broadcast if it is small, shuffled otherwise."""
+    """A table of keys as one side of a join, broadcast if it is small.
+
+    A large one is checkpointed instead. It then enters the join through a plain shuffle, which is
+    the shape in which adaptive execution splits the other side's hot keys.
+    """
     copy = small_copy(rows)
-    return rows if copy is None else copy
+    return checkpoint(rows) if copy is None else copy
 
 
 def instant(rows: DataFrame, aggregate: Column) -> Column:

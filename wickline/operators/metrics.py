@@ -22,6 +22,19 @@ IDLE_METRICS = {
 }
 METRICS = tuple(IDLE_METRICS)
 
+# Decimal places of the metrics when they are shown. Stored metrics are never rounded.
+_SHOWN_PLACES = {
+    "win_rate": 3,
+    "profit_factor": 2,
+    "expectancy": 5,
+    "final_equity": 4,
+    "max_drawdown": 4,
+    "precision": 4,
+    "recall": 4,
+}
+
+_NO_TRAILING_ZEROS = "0." + "#" * 24
+
 
 def trade_statistics() -> list[Column]:
     """Count, share of winners, gains over losses (infinite without a loss) and mean of `pnl`."""
@@ -80,6 +93,12 @@ def including_idle(expected: DataFrame, metrics: DataFrame, keys: Sequence[str])
     return expected.join(metrics, list(keys), "left").withColumns(filled)
 
 
+def rounded_for_display(rows: DataFrame) -> DataFrame:
+    """The rows with whichever metrics they have cut to a readable length."""
+    shown = (name for name in rows.columns if name in _SHOWN_PLACES)
+    return rows.withColumns({name: F.bround(name, _SHOWN_PLACES[name]) for name in shown})
+
+
 def leverages_traded() -> Column:
     """The aggregate `leverages`: a ledger's distinct finite leverages, ascending."""
     leverage = F.col("leverage") + 0.0
@@ -89,10 +108,11 @@ def leverages_traded() -> Column:
 def leverage_summary(hint: Column) -> dict[str, Column]:
     """The only one of `leverages`, or the hint if there is none, or a label of several."""
     count = F.zeroifnull(F.array_size("leverages"))
-    listed = F.transform("leverages", lambda each: F.call_function("format_number", each, F.lit("0." + "#" * 24)))
+    listed = F.expr(f"transform(leverages, each -> format_number(each, '{_NO_TRAILING_ZEROS}'))")
+    label = F.format_string("mixed(%sx)", F.array_join(listed, "x,"))
     return {
         "leverage_used": F.when(count == 0, hint).when(count == 1, F.get("leverages", 0)),
-        "leverage_label": F.when(count > 1, F.format_string("mixed(%sx)", F.array_join(listed, "x,"))),
+        "leverage_label": F.when(count > 1, label),
     }
 
 
@@ -102,9 +122,9 @@ def daily_results(trade_log: DataFrame) -> DataFrame:
     Products do not depend on order, so the only window runs over a run's days, not its trades.
     """
     exits = {"tp_trades": "tp", "sl_trades": "sl", "timeouts": "timeout"}
-    trades = trade_log.where(has_booked_return())
+    trades = trade_log.where(has_booked_return()).withColumn("trade_date", utc_date("entry_time"))
     days = (
-        trades.select("trade_id", "run_id", utc_date("entry_time").alias("trade_date"), "result", "pnl")
+        trades.select("trade_id", "run_id", "trade_date", "result", "pnl")
         .distinct()
         .groupBy("run_id", "trade_date")
         .agg(

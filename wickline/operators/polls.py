@@ -11,6 +11,7 @@ from wickline.functions import kernels
 from wickline.functions.clock import MINUTE, period_no
 from wickline.functions.validity import first_failure, is_valid_bar
 from wickline.operators.features import is_complete
+from wickline.operators.summaries import summary_lines
 from wickline.operators.vectorized import extended_schema, with_outputs
 from wickline.sources.schemas import BAR_KEY, BAR_VALUES, FEATURE_TYPES, FEATURES
 
@@ -90,7 +91,7 @@ def poll_health(polls: DataFrame) -> DataFrame:
             F.count_if(period_no("polled_at", MINUTE) <= F.col("minute")).alias("unfinished"),
         )
     )
-    failed, seen = F.zeroifnull(F.sum(F.when(F.isnull("minute"), F.col("polls")))), F.count("minute")
+    failed, seen = F.expr("sum(if(minute IS NULL, polls, 0))"), F.count("minute")
     return minutes.groupBy("symbol").agg(
         F.sum("polls").alias("polls"),
         failed.alias("failed_polls"),
@@ -113,5 +114,4 @@ def feature_differences(served: DataFrame, trained: DataFrame) -> DataFrame:
             F.max(difference).alias("max_abs_diff"),
         )
 
-    summaries = pairs.groupBy("symbol").agg(F.array(*map(summary, FEATURES)).alias("features"))
-    return summaries.select("symbol", F.inline("features"))
+    return summary_lines(pairs, map(summary, FEATURES), "symbol")

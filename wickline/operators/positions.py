@@ -40,7 +40,8 @@ def _thin(rows: DataFrame, window: WindowSpec) -> DataFrame:
         busy_until = _NEVER_BUSY
         for batch in batches:
             taken = []
-            columns = (batch[name].to_numpy().tolist() for name in ("place", "busy_until", "opens", "closes"))
+            needed = batch.select(["place", "busy_until", "opens", "closes"])
+            columns = (column.to_numpy().tolist() for column in needed.columns)
             for place, inherited, opens, closes in zip(*columns, strict=True):
                 if place == 1:
                     busy_until = inherited
@@ -69,7 +70,7 @@ def _segment_starts(timed: Series) -> DataFrame:
 
     def possible_ends(segment: pd.DataFrame) -> pd.DataFrame:
         segment = segment.sort_values(order)
-        segment["last_exit"] = _last_exits(segment["opens"].to_numpy(), segment["closes"].to_numpy())
+        segment["last_exit"] = _last_exits(*segment[["opens", "closes"]].to_numpy().T)
         starts = segment.drop_duplicates("opens")
         # No earlier trade blocks beyond its own exit, and neighbours that end alike need one row.
         starts = starts.head((starts["opens"] < starts["latest_exit"]).sum() + 1)

@@ -23,6 +23,11 @@ def segment_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by key ahead of work that is heavy for its bytes, which Spark would not foresee."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def cut_long_series(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], span: Column | None = None
 ) -> tuple[DataFrame, DataFrame | None]:

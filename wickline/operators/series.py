@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wickline.operators.segments import SEGMENT, cut_long_series
+from wickline.operators.segments import SEGMENT, cut_long_series, spread
 from wickline.sources.folders import checkpoint
 
 POSITION = "_position"
@@ -162,9 +162,7 @@ class Series:
 
         Short series are spread over the cluster first, so that their copies are never shuffled.
         """
-        tasks = int(self.whole.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        spread = self.whole.repartition(tasks, *self.keys)
-        expanded = replace(self, keys=(*self.keys, key), whole=spread)
+        expanded = replace(self, keys=(*self.keys, key), whole=spread(self.whole, *self.keys))
         return expanded.transform(lambda rows: rows.select("*", variants))
 
     def aggregate(self, *totals: Column) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from wickline.functions.clock import MINUTE, period_no
 from wickline.functions.decisions import is_confident, paper_signal, predicted_class
 from wickline.functions.validity import first_failure, is_positive, is_probability, is_valid_bar
-from wickline.operators.candles import bar_series
+from wickline.operators.candles import bar_series, by_symbol
 from wickline.operators.indicators import volatility
-from wickline.operators.labels import first_touches
+from wickline.operators.labels import first_touches, following_bars
 from wickline.operators.lookups import instant
 from wickline.operators.series import Rolling, Series
 from wickline.settings import Strategy
@@ -18,10 +18,15 @@ from wickline.sources.schemas import BAR_KEY
 ALERT_TOLERANCE = 5 * MINUTE
 
 
+def _once_per_bar(rows: DataFrame) -> DataFrame:
+    """Copies collapse on the way into a shuffle that a following join by bar can reuse."""
+    return rows.dropDuplicates(list(BAR_KEY))
+
+
 def with_scores(rows: DataFrame, scores: DataFrame) -> DataFrame:
     """The rows that have a proper probability for their symbol and time, with it as `prob`."""
-    usable = scores.select(*BAR_KEY, "prob").where(is_probability(F.col("prob"))).distinct()
-    return rows.join(usable, list(BAR_KEY))
+    usable = scores.select(*BAR_KEY, "prob").where(is_probability(F.col("prob")))
+    return rows.join(_once_per_bar(usable), list(BAR_KEY))
 
 
 def entry_decisions(bars: Series, scores: DataFrame, strategy: Strategy) -> DataFrame:
@@ -51,9 +56,25 @@ def entries(bars: Series, scores: DataFrame, strategy: Strategy, look_ahead: Rol
     return bars.rolling(look_ahead, gate).transform(entering).settle()
 
 
+def bars_after_signals(candles: DataFrame, scores: DataFrame, strategy: Strategy) -> DataFrame:
+    """One row for each of the next bars of every bar that is scored above the threshold.
+
+    Scores are matched before the window, so that the lists of next bars are never shuffled.
+    """
+    confident = _once_per_bar(scores.where(is_confident("prob", strategy.threshold)))
+    bars = by_symbol(candles).where(is_valid_bar())
+    marked = bars.transform(lambda rows: rows.join(confident, list(BAR_KEY), "left")).drop_repeats()
+    signals = marked.rolling(following_bars(strategy.max_hold)).rows.dropna(subset="prob")
+    steps = signals.select(*BAR_KEY, "close", F.posexplode("following").alias("place", "bar"))
+    return steps.selectExpr(
+        "symbol", "ts AS entry_time", "place + 1 AS step", "close AS entry_price", "bar.*"
+    )
+
+
 def scores_without_bar(scores: DataFrame, candles: DataFrame) -> DataFrame:
     """The distinct scores for which the archive has no valid bar."""
-    return scores.join(candles.where(is_valid_bar()), list(BAR_KEY), "left_anti").distinct()
+    bars = _once_per_bar(candles.where(is_valid_bar()).select(*BAR_KEY))
+    return _once_per_bar(scores).join(bars, list(BAR_KEY), "left_anti")
 
 
 def untradable_scores(scores: DataFrame, candles: DataFrame) -> DataFrame:

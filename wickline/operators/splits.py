@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.operators.series import Series
+from wickline.operators.summaries import summary_lines
 from wickline.sources.schemas import BAR_KEY, FEATURES
 
 SPLITS = ("train", "val", "test")
@@ -53,8 +54,7 @@ def split_sizes(rows: DataFrame) -> DataFrame:
         )
 
     parts = [summary(name, F.col("split") == name) for name in SPLITS]
-    summaries = F.array(*parts, summary("all", F.lit(True)))
-    return rows.groupBy("symbol").agg(summaries.alias("splits")).select("symbol", F.inline("splits"))
+    return summary_lines(rows, [*parts, summary("all", F.lit(True))], "symbol")
 
 
 def pooled_cutoffs(labeled: DataFrame, ends: dict[str, float] = SPLIT_ENDS) -> DataFrame:
@@ -73,4 +73,4 @@ def pooled_cutoffs(labeled: DataFrame, ends: dict[str, float] = SPLIT_ENDS) -> D
         )
         for (name, share), cutoff in zip(ends.items(), cutoffs, strict=True)
     ]
-    return labeled.agg(F.array(*cuts).alias("cuts")).select(F.inline("cuts")).where("total_rows > 0")
+    return summary_lines(labeled, cuts).where("total_rows > 0")

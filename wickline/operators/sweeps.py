@@ -15,6 +15,7 @@ from wickline.functions import barriers, costs
 from wickline.functions.literals import each_of
 from wickline.operators.labels import outlooks
 from wickline.operators.ledger import is_ruin
+from wickline.operators.lookups import broadcast_if_small
 from wickline.operators.metrics import METRICS, including_idle, ledger_metrics
 from wickline.operators.runs import is_plain
 from wickline.operators.series import Series
@@ -35,7 +36,7 @@ def trade_setups(bars: Series, scores: DataFrame, strategy: Strategy, threshold:
 
 def _setting_metrics(setups: Series, fee: float) -> DataFrame:
     """The metrics of setups that carry the `SETTING_COLUMNS` and a `capital_fraction`."""
-    leveraged = costs.leveraged_return(fee, F.expr("capital_fraction * leverage"))
+    leveraged = costs.leveraged_return(fee, costs.exposure())
     pnl = F.when(is_plain(), costs.flat_fee_return(fee)).otherwise(leveraged)
     trades = (
         setups.where("prob > threshold")
@@ -81,8 +82,8 @@ def best_settings(results: DataFrame, places: int) -> DataFrame:
 
     Equity is compared to nine significant digits, so that rounding noise cannot break a tie.
     """
-    equity = F.format_string("%.8e", "final_equity").cast("double")
-    ranking = Window.partitionBy("symbol", "mode").orderBy(equity.desc(), "take_profit", "threshold")
+    richest = F.format_string("%.8e", "final_equity").cast("double").desc()
+    ranking = Window.partitionBy("symbol", "mode").orderBy(richest, "take_profit", "threshold")
     ranked = results.where("total_trades > 0").withColumn("place", F.row_number().over(ranking))
     return ranked.where(F.col("place") <= places)
 
@@ -99,11 +100,14 @@ def rerun_metrics(setups: Series, runs: DataFrame, fee: float) -> DataFrame:
     options = ["symbol", *SETTING_COLUMNS, "capital_fraction"]
     runs = runs.withColumns(sizing).select("run_id", *options)
     settings = runs.groupBy(*options).agg(F.min("run_id").alias("setting"))
-    widths = settings.groupBy("symbol").agg(F.ceil(F.count("*") / _SETTINGS_PER_BUCKET).alias("buckets"))
-    bucketed = settings.join(widths, "symbol").withColumn("bucket", F.expr("pmod(xxhash64(setting), buckets)"))
+    needed = F.ceil(F.count("*") / _SETTINGS_PER_BUCKET)
+    widths = broadcast_if_small(settings.groupBy("symbol").agg(needed.alias("buckets")))
+    own_bucket = F.expr("pmod(xxhash64(setting), buckets)")
+    every_bucket = F.expr("explode(sequence(0, buckets - 1))")
+    bucketed = settings.join(widths, "symbol").withColumn("bucket", own_bucket)
 
     def per_setting(rows: DataFrame) -> DataFrame:
-        spread = rows.join(widths, "symbol").withColumn("bucket", F.expr("explode(sequence(0, buckets - 1))"))
+        spread = rows.join(widths, "symbol").withColumn("bucket", every_bucket)
         return spread.drop("buckets").join(bucketed, ["symbol", "bucket"])
 
     tried = replace(setups, keys=("symbol", "setting")).transform(per_setting)
@@ -133,7 +137,7 @@ def sizing_metrics(trades: Series, sizings: Sequence[Sizing], fee: float) -> Dat
         **dict.fromkeys(vars(Sizing()), "double"),
     )
     sized = trades.keep("entry_price", "exit_price").expand(settings, "setting")
-    sized = sized.with_columns(pnl=costs.leveraged_return(fee, F.expr("capital_fraction * leverage")))
+    sized = sized.with_columns(pnl=costs.leveraged_return(fee, costs.exposure()))
     options = [F.any_value(name).alias(name) for name in vars(Sizing())]
     ruined = F.bool_or(is_ruin()).alias("ruined")
     return ledger_metrics(sized, *options, ruined, stop_after=is_ruin()).selectExpr(

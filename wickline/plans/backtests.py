@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.operators import exposure, ledger, limits, metrics, runs, sweeps
+from wickline.operators.lookups import broadcast_if_small
 from wickline.operators.positions import one_position_at_a_time
 from wickline.operators.series import Series
 from wickline.settings import LEVERAGED_MODE, Sizing, Slippage, Strategy, require_share
@@ -14,7 +15,8 @@ from wickline.sources.workspace import Workspace
 
 
 def _booked_trades(spark: SparkSession, data_dir: str) -> Series:
-    return ledger.stored_trades(read_table(spark, data_dir, "trade_log"), ledger.has_booked_return())
+    trade_log = read_table(spark, data_dir, "trade_log")
+    return ledger.stored_trades(trade_log, ledger.has_booked_return())
 
 
 def _priced_trades(spark: SparkSession, data_dir: str) -> Series:
@@ -40,7 +42,8 @@ def latest_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the metrics of each symbol's most recently written run."""
     latest = runs.latest_runs(read_table(spark, data_dir, "backtest_runs"))
     trade_log = read_table(spark, data_dir, "trade_log", optional=("equity", "drawdown"))
-    found = _run_metrics(latest, trade_log.join(latest, "run_id", "left_semi"), runs.mode_leverage())
+    trades = trade_log.join(broadcast_if_small(latest.select("run_id")), "run_id", "left_semi")
+    found = _run_metrics(latest, trades, runs.mode_leverage())
     return found.select(*latest.columns, *metrics.METRICS, "leverage_used")
 
 

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.functions import barriers, costs
-from wickline.functions.decisions import is_confident
 from wickline.operators import labels, splits
 from wickline.operators.features import feature_presence
-from wickline.operators.signals import with_scores
+from wickline.operators.signals import bars_after_signals
 from wickline.plans import stages
 from wickline.settings import Grid, Strategy
 from wickline.sources.folders import checkpoint
@@ -65,7 +64,7 @@ def first_touch_exits(
 ) -> DataFrame:
     """Work out how a long trade opened at each bar's close would end, for use with any signal."""
     trades = stages.archive_bars(spark, data_dir).rolling(labels.trade_exits(strategy))
-    return trades.rows.select(
+    return trades.rows.withColumn("entry_price", F.col("close")).select(
         "symbol",
         F.col("ts").alias("entry_time"),
         "exit_time",
@@ -80,13 +79,8 @@ def first_touch_exits(
 
 def forward_bars(spark: SparkSession, data_dir: str, strategy: Strategy = Strategy()) -> DataFrame:
     """List the bars that follow each score above the threshold, to study what prices did next."""
-    scores = read_table(spark, data_dir, "model_scores")
-    bars = stages.archive_bars(spark, data_dir).rolling(labels.following_bars(strategy.max_hold))
-    signals = with_scores(bars.rows, scores.where(is_confident("prob", strategy.threshold)))
-    steps = signals.select(*BAR_KEY, "close", F.posexplode("following").alias("place", "bar"))
-    return steps.selectExpr(
-        "symbol", "ts AS entry_time", "place + 1 AS step", "close AS entry_price", "bar.*"
-    )
+    archive, scores = (read_table(spark, data_dir, name) for name in ("candles", "model_scores"))
+    return bars_after_signals(archive, scores, strategy)
 
 
 def label_distribution(
@@ -94,7 +88,8 @@ def label_distribution(
 ) -> DataFrame:
     """Show each symbol's label balance, with and without the undecided rows."""
     bars = stages.archive_bars(spark, data_dir)
-    return labels.label_shares(bars.rolling(labels.first_touches(strategy), feature_presence()).rows)
+    labeled = bars.rolling(labels.first_touches(strategy), feature_presence())
+    return labels.label_shares(labeled.rows)
 
 
 def label_sweep(
@@ -104,8 +99,9 @@ def label_sweep(
     strategy: Strategy = Strategy(),
 ) -> DataFrame:
     """Show how each symbol's label balance moves with the take-profit, before any training."""
-    bars = stages.archive_bars(spark, data_dir).rolling(labels.outlooks(strategy), feature_presence())
-    return labels.label_counts_by_target(bars, take_profits)
+    bars = stages.archive_bars(spark, data_dir)
+    outlooks = bars.rolling(labels.outlooks(strategy), feature_presence())
+    return labels.label_counts_by_target(outlooks.rows, take_profits)
 
 
 def split_summary(spark: SparkSession, data_dir: str, strategy: Strategy = Strategy()) -> DataFrame:
@@ -117,6 +113,6 @@ def split_summary(spark: SparkSession, data_dir: str, strategy: Strategy = Strat
 def approx_split_cutoffs(
     spark: SparkSession, data_dir: str, strategy: Strategy = Strategy()
 ) -> DataFrame:
-    """Estimate two instants that split all symbols alike, so no train period meets a test period."""
+    """Estimate two instants that split all symbols alike, keeping train and test periods apart."""
     decided = stages.decided_labels(stages.archive_bars(spark, data_dir), strategy)
     return splits.pooled_cutoffs(checkpoint(decided.rows.select("ts")))

@@ -24,7 +24,12 @@ from wickline.sources.workspace import Workspace
 from wickline.streaming import arrivals, history, upserts
 from wickline.streaming.runner import BatchHandler, each_batch, into_files, run_streams
 
-_SIGNAL_COLUMNS = {"ts": "timestamp", "price": "double", "probability": "double", "alert": "boolean"}
+_SIGNAL_COLUMNS = {
+    "ts": "timestamp",
+    "price": "double",
+    "probability": "double",
+    "alert": "boolean",
+}
 
 
 def _signal_outputs(
@@ -93,7 +98,7 @@ def stream_scores(
 def stream_candles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Land the feed in a table with each bar as it first arrived, and quarantine invalid messages."""
+    """Store each bar of the feed as it first arrived, and quarantine invalid messages."""
     workspace = Workspace(spark, output_dir)
     feed = stream_table(spark, data_dir, "candle_feed", pace)
     bars = arrivals.unseen_bars(feed, *BAR_VALUES).select(*BAR_KEY, *BAR_VALUES, *reversed(ARRIVAL))
@@ -160,7 +165,8 @@ def stream_signal_log(
     """Pair arriving scores with the feed's prices, and keep them in a CSV signal log."""
     workspace = Workspace(spark, output_dir)
     scores = stream_table(spark, data_dir, "model_scores", pace)
-    lines = arrivals.priced_scores(scores, stream_table(spark, data_dir, "candle_feed", pace), threshold)
+    feed = stream_table(spark, data_dir, "candle_feed", pace)
+    lines = arrivals.priced_scores(scores, feed, threshold)
     log = workspace.versioned("signal_log", dict(lines.dtypes), "csv")
     run_streams(workspace, pace, signal_log=each_batch(lines, log.commit))
     return log.appended()

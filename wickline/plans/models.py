@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.functions.barriers import is_decided
-from wickline.functions.decisions import log_loss, paper_signal
+from wickline.functions.decisions import paper_signal
 from wickline.functions.kernels import SERVING_BARS
 from wickline.ml import classifier, per_symbol, validation
 from wickline.operators import evaluation, splits
 from wickline.operators.candles import latest_bars
 from wickline.operators.features import feature_values, latest_feature_rows
 from wickline.operators.labels import first_touches
+from wickline.operators.lookups import broadcast_if_small
 from wickline.plans import stages
 from wickline.settings import Boosting, Strategy
 from wickline.sources.folders import checkpoint
@@ -73,7 +74,7 @@ def score_rows(
     strategy: Strategy = Strategy(),
     boosting: Boosting = Boosting(),
 ) -> DataFrame:
-    """Score and store every feature row, undecided ones included, for backtests without hindsight."""
+    """Score every feature row, undecided ones too, and store that for unbiased backtests."""
     workspace = Workspace(spark, output_dir)
     model = stages.saved_model(workspace, data_dir, model_path, strategy, boosting)
     rows = stages.archive_bars(spark, data_dir).rolling(first_touches(strategy), feature_values())
@@ -144,10 +145,10 @@ def walk_forward_validation(
     workspace = Workspace(spark, output_dir)
     labeled = stages.decided_features(stages.archive_bars(spark, data_dir), strategy)
     blocked = checkpoint(splits.with_block(labeled, blocks).rows)
-    scores = workspace.store("fold_scores", validation.walk_forward_scores(blocked, blocks, boosting))
-    loss = F.avg(log_loss(F.col("prob"))).alias("log_loss")
-    workspace.report("folds", scores.groupBy("fold").agg(*evaluation.class_one_measures(F.lit(True)), loss))
-    return scores
+    scores = validation.walk_forward_scores(blocked, blocks, boosting)
+    stored = workspace.store("fold_scores", scores)
+    workspace.report("folds", evaluation.group_quality(stored, "fold"))
+    return stored
 
 
 def tune_classifier(
@@ -189,7 +190,7 @@ def per_symbol_models(
     rows = stages.split_rows(stages.archive_bars(spark, data_dir), strategy)
     census = checkpoint(per_symbol.symbol_census(rows, task_rows))
     workspace.report("unfitted_symbols", census.where("fit = 'impossible'").drop("fit"))
-    small = rows.join(census.where("fit = 'in_task'"), "symbol", "left_semi")
+    small = rows.join(broadcast_if_small(census.where("fit = 'in_task'")), "symbol", "left_semi")
     forests = per_symbol.fit_symbol_forests(small.where("split = 'train'"), boosting)
     models = workspace.store("symbol_models", forests)
     scores = per_symbol.score_with_symbol_forests(small.where("split != 'train'"), models)

@@ -26,15 +26,16 @@ def live_signal_outcomes(
     spark: SparkSession, data_dir: str, strategy: Strategy = Strategy()
 ) -> DataFrame:
     """Match each logged alert to the archived bar of its moment, and show what a trade met."""
-    alerts = signals.logged_alerts(read_table(spark, data_dir, "logged_signals"), strategy.threshold)
+    log = read_table(spark, data_dir, "logged_signals")
+    alerts = signals.logged_alerts(log, strategy.threshold)
     return signals.alert_outcomes(alerts, read_table(spark, data_dir, "candles"), strategy)
 
 
 def train_serve_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far features computed from polls lie from the training features of their bars."""
     served = checkpoint(polls.newest_poll_features(read_table(spark, data_dir, "candle_polls")))
-    first_polled = served.groupBy("symbol").agg(F.min("ts").alias("first_polled"))
-    archive = read_table(spark, data_dir, "candles").join(broadcast_if_small(first_polled), "symbol")
+    starts = broadcast_if_small(served.groupBy("symbol").agg(F.min("ts").alias("first_polled")))
+    archive = read_table(spark, data_dir, "candles").join(starts, "symbol")
     trained = features_of_later_bars(
         later=archive.where("ts >= first_polled"), earlier=archive.where("ts < first_polled")
     )

@@ -42,7 +42,8 @@ def candles_to_metrics(
         added = backfill_changes(downloaded, archive).select(*BAR_COLUMNS)
         archive = archive.unionByName(workspace.store("added_candles", added))
     bars = bar_series(archive)
-    labeled = stages.store_labeled(workspace, bars, stages.store_features(workspace, bars), strategy)
+    features = stages.store_features(workspace, bars)
+    labeled = stages.store_labeled(workspace, bars, features, strategy)
     rows = stages.store_splits(workspace, by_symbol(labeled))
     scores = stages.store_evaluation(workspace, stages.store_model(workspace, rows, boosting), rows)
     trades = signal_trades(bars, scores.where("split = 'test'"), strategy).checkpointed()

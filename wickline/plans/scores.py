@@ -35,7 +35,8 @@ def classification_report(
     spark: SparkSession, data_dir: str, strategy: Strategy = Strategy()
 ) -> DataFrame:
     """Report precision, recall and F1 per class on the test split, with accuracy and averages."""
-    return evaluation.class_report(_scored_splits(spark, data_dir, strategy).where("split = 'test'"))
+    scored = _scored_splits(spark, data_dir, strategy)
+    return evaluation.class_report(scored.where("split = 'test'"))
 
 
 def probability_histogram(

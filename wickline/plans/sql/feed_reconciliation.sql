@@ -10,7 +10,8 @@ WITH periods AS (
 ), compared AS (
   SELECT symbol, ts,
          CASE WHEN a.close IS NULL THEN 'feed_only' WHEN f.close IS NULL THEN 'archive_only'
-              WHEN (f.open, f.high, f.low, f.close, f.volume) <> (a.open, a.high, a.low, a.close, a.volume)
+              WHEN (f.open, f.high, f.low, f.close, f.volume)
+                <> (a.open, a.high, a.low, a.close, a.volume)
               THEN 'differs' END AS status,
          f.close AS feed_close, f.volume AS feed_volume,
          a.close AS archive_close, a.volume AS archive_volume

@@ -1,5 +1,6 @@
 WITH pages AS (
-  SELECT DISTINCT page_id, symbol, fetched_at, TRY_CAST(TRY_CAST(payload AS JSON) AS DOUBLE[][]) AS body
+  SELECT DISTINCT page_id, symbol, fetched_at,
+         TRY_CAST(TRY_CAST(payload AS JSON) AS DOUBLE[][]) AS body
   FROM candle_pages
   WHERE regexp_full_match(replace(payload, 'null', '0'), '[-+0-9eE.,\[\]\s]*')
     AND NOT regexp_matches(payload, ',\s*\]')

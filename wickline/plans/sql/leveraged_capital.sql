@@ -5,6 +5,7 @@ WITH sized AS MATERIALIZED (
   SEMI JOIN (FROM backtest_runs WHERE mode = 'With Leverage') USING (run_id)
   WHERE valid OR problem IN ('take_profit', 'threshold')
 )
-SELECT trade_id, run_id, capital_before, margin_used, position_notional, quantity, fees_usd, pnl_usd,
+SELECT trade_id, run_id, capital_before, margin_used, position_notional, quantity, fees_usd,
+       pnl_usd,
        capital_after, capital_after = 0 AS ruined
 FROM ($accounts)

@@ -6,9 +6,11 @@ WITH sized AS MATERIALIZED (
   FROM trade_ledger
 )
 SELECT symbol, entry_time, exit_time, entry_price, exit_price, result, gross_return,
-       pnl_usd / capital_before AS net_return, capital_after / capital_before - 1 AS leveraged_return,
+       pnl_usd / capital_before AS net_return,
+       capital_after / capital_before - 1 AS leveraged_return,
        leverage, margin_used, position_notional, quantity, gross_pnl_usd, entry_fee_usd,
        exit_fee_usd, fees_usd, pnl_usd, capital_before, capital_after, leveraged_return AS pnl,
        capital_after AS equity_capital, capital_after / 1000 AS equity,
-       max(equity) OVER (PARTITION BY id ORDER BY n) AS peak, equity / nullif(peak, 0) - 1 AS drawdown
+       max(equity) OVER (PARTITION BY id ORDER BY n) AS peak,
+       equity / nullif(peak, 0) - 1 AS drawdown
 FROM ($accounts)

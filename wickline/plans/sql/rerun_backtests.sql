@@ -5,4 +5,5 @@ WITH expected AS (
   FROM validate_run_parameters v JOIN backtest_runs USING (run_id)
   WHERE valid
 )
-SELECT id AS run_id, symbol, mode, m.* EXCLUDE (id) FROM expected JOIN ($setting_metrics) m USING (id)
+SELECT id AS run_id, symbol, mode, m.* EXCLUDE (id)
+FROM expected JOIN ($setting_metrics) m USING (id)

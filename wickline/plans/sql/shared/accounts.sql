@@ -7,7 +7,8 @@ WITH RECURSIVE walk AS (
   FROM walk JOIN sized USING (id, n)
   WHERE carried > 0
 )
-SELECT *, capital_before * capital_fraction AS margin_used, margin_used * leverage AS position_notional,
+SELECT *, capital_before * capital_fraction AS margin_used,
+       margin_used * leverage AS position_notional,
        position_notional / entry_price AS quantity,
        (exit_price - entry_price) * quantity AS gross_pnl_usd,
        4e-4 * position_notional AS entry_fee_usd, 4e-4 * quantity * exit_price AS exit_fee_usd,

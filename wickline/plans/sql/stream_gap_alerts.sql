@@ -11,5 +11,6 @@ WITH minutes AS (
   FROM minutes WHERE missing > 0
 )
 SELECT gaps.*, count(DISTINCT present) AS filled
-FROM gaps LEFT JOIN minutes ON minutes.symbol = gaps.symbol AND present BETWEEN gap_start AND gap_end
+FROM gaps
+LEFT JOIN minutes ON minutes.symbol = gaps.symbol AND present BETWEEN gap_start AND gap_end
 GROUP BY ALL

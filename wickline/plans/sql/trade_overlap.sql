@@ -1,9 +1,11 @@
 WITH trades AS (
-  SELECT DISTINCT run_id, trade_id, entry_time, exit_time FROM trade_log WHERE exit_time > entry_time
+  SELECT DISTINCT run_id, trade_id, entry_time, exit_time
+  FROM trade_log WHERE exit_time > entry_time
 ), met AS (
   SELECT a.*, count(*) > 1 AS is_shared,
          count(*) FILTER (b.entry_time <= a.entry_time) AS open_at_entry,
-         max(b.exit_time) FILTER ((b.entry_time, b.trade_id) < (a.entry_time, a.trade_id)) AS covered
+         max(b.exit_time) FILTER ((b.entry_time, b.trade_id) < (a.entry_time, a.trade_id))
+           AS covered
   FROM trades a
   JOIN trades b ON a.run_id = b.run_id AND b.entry_time < a.exit_time AND a.entry_time < b.exit_time
   GROUP BY ALL

@@ -1,5 +1,6 @@
 WITH filled AS (
-  SELECT run_id, coalesce(take_profit, 23e-4) AS take_profit, coalesce(threshold, 65e-2) AS threshold,
+  SELECT run_id, coalesce(take_profit, 23e-4) AS take_profit,
+         coalesce(threshold, 65e-2) AS threshold,
          coalesce(leverage, 3) AS leverage, coalesce(initial_capital, 1000) AS initial_capital,
          coalesce(capital_fraction, 1) AS capital_fraction
   FROM backtest_runs

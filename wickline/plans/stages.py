@@ -79,12 +79,10 @@ def store_labeled(
     seen = Observation()
     rows = labels.attach_labels(features, bars.rolling(labels.first_touches(strategy)).rows)
     stored = workspace.store("labeled", rows.observe(seen, *counts).where(is_decided()))
-    before = {label: seen.get[str(label)] for label in outcomes}
-    balance = [(label, count, 0 if label == UNDECIDED else count) for label, count in before.items()]
-    workspace.report(
-        "label_counts",
-        small_table(workspace.spark, balance, label="int", rows_before="bigint", rows_after="bigint"),
-    )
+    totals = {label: seen.get[str(label)] for label in outcomes}
+    balance = [(label, total, total * (label != UNDECIDED)) for label, total in totals.items()]
+    columns = {"label": "int", "rows_before": "bigint", "rows_after": "bigint"}
+    workspace.report("label_counts", small_table(workspace.spark, balance, **columns))
     return stored
 
 
@@ -106,7 +104,9 @@ def store_model(workspace: Workspace, rows: DataFrame, boosting: Boosting) -> Pi
     return model
 
 
-def store_evaluation(workspace: Workspace, model: PipelineModel | None, rows: DataFrame) -> DataFrame:
+def store_evaluation(
+    workspace: Workspace, model: PipelineModel | None, rows: DataFrame
+) -> DataFrame:
     """Score the validation and test rows, and report how good those scores are."""
     held_out = with_probability(model, rows.where("split != 'train'"))
     predicted = predicted_class().alias("predicted")

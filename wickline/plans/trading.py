@@ -58,7 +58,8 @@ def symbol_performance(
 ) -> DataFrame:
     """Tell for every symbol how trades on confident scores in volatile markets would have done."""
     archive, scores = _archive_and_scores(spark, data_dir)
-    trades = _trades(archive, scores, strategy).with_columns(pnl=costs.flat_fee_return(strategy.fee))
+    trades = _trades(archive, scores, strategy)
+    trades = trades.with_columns(pnl=costs.flat_fee_return(strategy.fee))
     return including_idle(symbols_with_bars(archive), ledger_metrics(trades), ["symbol"])
 
 

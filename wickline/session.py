@@ -4,12 +4,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from wickline.operators.segments import DEFAULT_SEGMENT_ROWS
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Unlike INT96, microsecond timestamps carry statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A window's partition is at most a segment, which is small enough to buffer as objects.
+    "spark.sql.windowExec.buffer.in.memory.threshold": str(DEFAULT_SEGMENT_ROWS),
     # Streams remember every key they have seen, which belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -1,5 +1,7 @@
 """Options under which Parquet and CSV files give back exactly the values that were written."""
 
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
@@ -10,17 +12,23 @@ _CSV_DIALECT = {
     "negativeInf": "-Infinity",
 }
 
-WRITE_OPTIONS = {
-    "parquet": {},
-    "csv": {
-        **_CSV_DIALECT,
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    },
-}
 
-READ_OPTIONS = {
-    "parquet": {},
-    # With a null marker that no value equals, a bare empty field is null and "" stays empty text.
-    "csv": {**_CSV_DIALECT, "multiLine": "true", "nullValue": "\0"},
-}
+def file_writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
+    """A writer that replaces its target folder."""
+    writer = rows.write.format(file_format).mode("overwrite")
+    if file_format == "csv":
+        return writer.options(
+            **_CSV_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        )
+    # Computed doubles hardly ever repeat, and trying dictionaries on them doubles the write time.
+    doubles = (name for name, kind in rows.dtypes if kind == "double")
+    plain = {f"parquet.enable.dictionary#{name}": False for name in doubles}
+    return writer.options(**plain, partitionOverwriteMode="static")
+
+
+def file_reader(spark: SparkSession, file_format: str) -> DataFrameReader:
+    reader = spark.read.format(file_format)
+    if file_format == "csv":
+        # With a null marker that no value equals, a bare field is null and "" stays empty text.
+        return reader.options(**_CSV_DIALECT, multiLine=True, nullValue="\0")
+    return reader

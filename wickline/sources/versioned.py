@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.sources.folders import exists, matching_paths
-from wickline.sources.formats import READ_OPTIONS, WRITE_OPTIONS
+from wickline.sources.formats import file_reader, file_writer
 from wickline.sources.schemas import ddl
 
 _VERSION_IN_PATH = r"/version=(\d+)/[^/]*$"
@@ -20,7 +20,7 @@ class VersionedTable:
     A folder counts only once Spark has put its `_SUCCESS` marker there, and is never changed
     afterwards. A stopped write is therefore invisible and loses nothing. Read the table with
     `appended` if each write adds rows, with `merged` if it upserts them, and with `newest` if it
-    replaces them.
+    replaces them. A table has one writer at a time.
     """
 
     spark: SparkSession
@@ -45,13 +45,8 @@ class VersionedTable:
         folder = self._folder(self.next_version() if version is None else version)
         if exists(self.spark, f"{folder}/_SUCCESS"):
             return
-        (
-            rows.select(*self.columns)
-            .write.mode("overwrite")
-            .options(**WRITE_OPTIONS[self.file_format])
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .save(folder, self.file_format)
-        )
+        writer = file_writer(rows.select(*self.columns), self.file_format)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(folder)
 
     def appended(self, since: int = 0) -> DataFrame:
         """The rows of all writes from version `since` on."""
@@ -86,5 +81,5 @@ class VersionedTable:
         if not versions:
             nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.columns.items()]
             return self.spark.range(0).selectExpr(*nulls).limit(0)
-        reader = self.spark.read.schema(ddl(self.columns)).options(**READ_OPTIONS[self.file_format])
-        return reader.load([self._folder(version) for version in versions], self.file_format)
+        reader = file_reader(self.spark, self.file_format).schema(ddl(self.columns))
+        return reader.load([self._folder(version) for version in versions])

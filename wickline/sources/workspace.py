@@ -6,7 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.sources.folders import shared_folder
-from wickline.sources.formats import WRITE_OPTIONS
+from wickline.sources.formats import file_writer
 from wickline.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -31,9 +31,6 @@ class Workspace:
             return self.store(name, rows.limit(0))
         return stored.select(*rows.columns)
 
-    def load(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
-
     def report(self, name: str, rows: DataFrame) -> None:
         """Replace the table `reports/<name>`."""
         self._write(f"reports/{name}", rows, "parquet")
@@ -52,9 +49,5 @@ class Workspace:
         return VersionedTable(self.spark, self.path(name), columns, file_format)
 
     def _write(self, name: str, rows: DataFrame, file_format: str, *partition_by: str) -> None:
-        (
-            rows.write.mode("overwrite")
-            .options(partitionOverwriteMode="static", **WRITE_OPTIONS[file_format])
-            .save(self.path(name), file_format, partitionBy=list(partition_by) or None)
-        )
+        file_writer(rows, file_format).save(self.path(name), partitionBy=partition_by or None)
         log.info("Wrote %s", self.path(name))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from wickline.functions.barriers import result_label
 from wickline.functions.kernels import SERVING_BARS
 from wickline.functions.validity import is_valid_bar
 from wickline.operators.candles import beyond_marks, by_symbol
@@ -72,7 +73,7 @@ def live_labels(
 
     def handle(bars: Series, batch_no: int) -> None:
         decided = bars.rolling(trade_exits(strategy)).rows.where(is_final)
-        by_new_bar = decided.where("bars_held >= recency")
+        by_new_bar = decided.where("bars_held >= recency").withColumn("label", result_label())
         emit(by_new_bar.selectExpr(*BAR_KEY, "label", "exit_time AS decided_ts"), batch_no)
 
     return _following(feed, carried, strategy.max_hold, handle)

@@ -46,9 +46,8 @@ def advanced_marks(minutes: DataFrame, marks: DataFrame) -> DataFrame:
 def changed_gaps(minutes: DataFrame, marks: DataFrame, stored: DataFrame) -> DataFrame:
     """The gaps that the unseen minutes open, and the stored gaps that they help to fill."""
     arrivals = Series.of(minutes, ["symbol"], ARRIVAL).preceding(latest=running_max("ts")).rows
-    arrivals = arrivals.join(marks, "symbol", "left").withColumn("latest", F.greatest("latest", "mark"))
-    before, minute = period_no("latest", MINUTE), period_no("ts", MINUTE)
-    surprises = checkpoint(arrivals.where(minute != before + 1))
+    before, minute = period_no("greatest(latest, mark)", MINUTE), period_no("ts", MINUTE)
+    surprises = checkpoint(arrivals.join(marks, "symbol", "left").where(minute != before + 1))
     opened = surprises.where(minute > before).select(
         "symbol",
         *gap_between(before, minute),
@@ -56,8 +55,8 @@ def changed_gaps(minutes: DataFrame, marks: DataFrame, stored: DataFrame) -> Dat
         F.lit(0).cast("bigint").alias("filled"),
     )
     late = surprises.where(minute < before).select(*BAR_KEY)
-    unfilled = stored.where(F.col("gap_end") >= instant(late, F.min("ts"))).where("filled < missing")
-    return _count_late_minutes(late, opened, unfilled)
+    recent = stored.where(F.col("gap_end") >= instant(late, F.min("ts")))
+    return _count_late_minutes(late, opened, recent.where("filled < missing"))
 
 
 def _count_late_minutes(late: DataFrame, opened: DataFrame, unfilled: DataFrame) -> DataFrame:
