@@ -46,7 +46,7 @@ def _signal_outputs(
     def score(rows: DataFrame, batch_no: int) -> None:
         scored = with_probability(model, rows, "probability")
         log.commit(scored.withColumn("alert", is_confident("probability", threshold)), batch_no)
-        alerts.commit(log.newest(before=batch_no + 1).where("alert"), batch_no)
+        alerts.commit(log.read_version(batch_no).where("alert"), batch_no)
 
     return log, score
 
@@ -73,7 +73,7 @@ def live_signal_log(
         poll_scores=each_batch(newest, score),
         failed_polls=into_files(polls.failed_polls(stream), workspace.path("reports/failed_polls")),
     )
-    return log.appended()
+    return log.read()
 
 
 def stream_scores(
@@ -92,7 +92,7 @@ def stream_scores(
     carried = workspace.versioned("carried/feed_scores", history.HISTORY_COLUMNS)
     feed = stream_table(spark, data_dir, "candle_feed", pace)
     run_streams(workspace, pace, feed_scores=history.live_features(feed, carried, score))
-    return log.appended()
+    return log.read()
 
 
 def stream_candles(
@@ -109,7 +109,7 @@ def stream_candles(
         live_candles=each_batch(bars, table.commit),
         invalid_messages=into_files(invalid_rows(feed), workspace.path("quarantine/candle_feed")),
     )
-    return table.appended()
+    return table.read()
 
 
 def stream_features(
@@ -121,7 +121,7 @@ def stream_features(
     carried = workspace.versioned("carried/live_features", history.HISTORY_COLUMNS)
     feed = stream_table(spark, data_dir, "candle_feed", pace)
     run_streams(workspace, pace, live_features=history.live_features(feed, carried, table.commit))
-    return table.appended()
+    return table.read()
 
 
 def stream_labels(
@@ -138,7 +138,7 @@ def stream_labels(
     feed = stream_table(spark, data_dir, "candle_feed", pace)
     writer = history.live_labels(feed, carried, strategy, table.commit)
     run_streams(workspace, pace, live_labels=writer)
-    return table.appended()
+    return table.read()
 
 
 def stream_alerts(
@@ -169,7 +169,7 @@ def stream_signal_log(
     lines = arrivals.priced_scores(scores, feed, threshold)
     log = workspace.versioned("signal_log", dict(lines.dtypes), "csv")
     run_streams(workspace, pace, signal_log=each_batch(lines, log.commit))
-    return log.appended()
+    return log.read()
 
 
 def stream_gap_alerts(
@@ -177,18 +177,18 @@ def stream_gap_alerts(
 ) -> DataFrame:
     """Record a gap when a symbol's feed jumps over minutes, and count those that come late."""
     workspace = Workspace(spark, output_dir)
-    gaps = workspace.versioned("feed_gaps", upserts.GAP_COLUMNS)
+    gaps = workspace.keyed("feed_gaps", upserts.GAP_COLUMNS, *upserts.GAP_KEY)
     carried = workspace.versioned("carried/feed_gaps", upserts.MARK_COLUMNS)
 
     def record(minutes: DataFrame, batch_no: int) -> None:
-        marks = carried.newest(before=batch_no)
-        gaps.commit(upserts.changed_gaps(minutes, marks, gaps.merged(*upserts.GAP_KEY)), batch_no)
+        marks = carried.read_version(batch_no - 1)
+        gaps.upsert(upserts.changed_gaps(minutes, marks, gaps.current(before=batch_no)), batch_no)
         carried.commit(upserts.advanced_marks(minutes, marks), batch_no)
 
     feed = stream_table(spark, data_dir, "candle_feed", pace)
     minutes = arrivals.unseen_bars(feed.withColumn("ts", floor_time("ts", MINUTE)))
     run_streams(workspace, pace, feed_gaps=each_batch(minutes, record))
-    return gaps.merged(*upserts.GAP_KEY)
+    return gaps.current()
 
 
 def stream_resample(
@@ -200,15 +200,15 @@ def stream_resample(
 ) -> DataFrame:
     """Keep candles of several minutes up to date from the feed, late bars included."""
     workspace = Workspace(spark, output_dir)
-    table = workspace.versioned("live_windows", upserts.WINDOW_COLUMNS)
+    table = workspace.keyed("live_windows", upserts.WINDOW_COLUMNS, *BAR_KEY)
 
     def update(bars: DataFrame, batch_no: int) -> None:
-        changed = upserts.changed_windows(bars, table.merged(*BAR_KEY), minutes * MINUTE)
-        table.commit(changed, batch_no)
+        changed = upserts.changed_windows(bars, table.current(before=batch_no), minutes * MINUTE)
+        table.upsert(changed, batch_no)
 
     bars = arrivals.unseen_bars(stream_table(spark, data_dir, "candle_feed", pace), *BAR_VALUES)
     run_streams(workspace, pace, live_windows=each_batch(bars, update))
-    return table.merged(*BAR_KEY).drop("first_ts", "last_ts")
+    return table.current().drop("first_ts", "last_ts")
 
 
 def stream_run_metrics(
@@ -217,6 +217,6 @@ def stream_run_metrics(
     """Keep each run's trade count, win rate, profit factor, expectancy and equity current."""
     workspace = Workspace(spark, output_dir)
     metrics = arrivals.running_metrics(stream_table(spark, data_dir, "trade_log", pace))
-    table = workspace.versioned("run_metrics", dict(metrics.dtypes))
-    run_streams(workspace, pace, run_metrics=each_batch(metrics, table.commit))
-    return table.merged("run_id")
+    table = workspace.keyed("run_metrics", dict(metrics.dtypes), "run_id")
+    run_streams(workspace, pace, run_metrics=each_batch(metrics, table.upsert))
+    return table.current()

@@ -163,5 +163,5 @@ def extend_history(workspace: Workspace, name: str, *sweeps: DataFrame) -> Versi
     for results in sweeps:
         version = history.next_version()
         history.commit(results.withColumn("sweep_no", F.lit(version + 1)), version)
-    workspace.export(f"{name}_csv", history.appended())
+    workspace.export(f"{name}_csv", history.read())
     return history

@@ -115,7 +115,7 @@ def results_history(
     setups = sweeps.trade_setups(bar_series(archive), scores, strategy, lowest).checkpointed()
     symbols = symbols_with_bars(archive)
     results = (sweeps.grid_metrics(setups, symbols, grid, strategy.fee) for grid in grids)
-    return stages.extend_history(workspace, "sweep_history", *results).appended()
+    return stages.extend_history(workspace, "sweep_history", *results).read()
 
 
 def rerun_backtests(

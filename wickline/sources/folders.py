@@ -33,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if named:
         return named
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="wickline-"))
     return context.getCheckpointDir()

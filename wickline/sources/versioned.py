@@ -1,4 +1,4 @@
-"""A table that grows by whole writes, so that appends and upserts survive stops and reruns."""
+"""Tables that grow by whole writes, so that appends and upserts survive stops and reruns."""
 
 import re
 from dataclasses import dataclass
@@ -10,17 +10,18 @@ from wickline.sources.folders import exists, matching_paths
 from wickline.sources.formats import file_reader, file_writer
 from wickline.sources.schemas import ddl
 
+# A keyed table is written out in full this often, so a reader never opens more folders than this.
+FULL_WRITE_EVERY = 256
+
 _VERSION_IN_PATH = r"/version=(\d+)/[^/]*$"
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """One folder `version=<n>` per write.
+    """One folder `version=<n>` per write, numbered from 0, by one writer at a time.
 
     A folder counts only once Spark has put its `_SUCCESS` marker there, and is never changed
-    afterwards. A stopped write is therefore invisible and loses nothing. Read the table with
-    `appended` if each write adds rows, with `merged` if it upserts them, and with `newest` if it
-    replaces them. A table has one writer at a time.
+    afterwards. A stopped write is therefore invisible and loses nothing.
     """
 
     spark: SparkSession
@@ -28,14 +29,12 @@ class VersionedTable:
     columns: dict[str, str]
     file_format: str = "parquet"
 
-    def versions(self, since: int = 0) -> list[int]:
-        """The numbers of the finished writes, ascending."""
+    def next_version(self) -> int:
         markers = matching_paths(self.spark, f"{self.path}/version=*/_SUCCESS")
-        numbers = (int(re.search(_VERSION_IN_PATH, marker)[1]) for marker in markers)
-        return sorted(number for number in numbers if number >= since)
+        return max((int(re.search(_VERSION_IN_PATH, path)[1]) + 1 for path in markers), default=0)
 
-    def next_version(self) -> int:
-        return max(self.versions(), default=-1) + 1
+    def is_new(self) -> bool:
+        return self.next_version() == 0
 
     def commit(self, rows: DataFrame, version: int | None = None) -> None:
         """Store the rows, matched by column name. A version that is stored already is left alone.
@@ -48,38 +47,54 @@ class VersionedTable:
         writer = file_writer(rows.select(*self.columns), self.file_format)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(folder)
 
-    def appended(self, since: int = 0) -> DataFrame:
-        """The rows of all writes from version `since` on."""
-        return self._read(self.versions(since))
+    def read(self, since: int = 0, before: int | None = None) -> DataFrame:
+        """The rows of all writes, or of a range of versions."""
+        versions = range(max(since, 0), self.next_version() if before is None else before)
+        if not versions:
+            nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.columns.items()]
+            return self.spark.range(0).selectExpr(*nulls).limit(0)
+        reader = file_reader(self.spark, self.file_format).schema(ddl(self.columns))
+        return reader.load([self._folder(version) for version in versions])
+
+    def read_version(self, version: int) -> DataFrame:
+        """The rows of one write. The version before the first is empty."""
+        return self.read(version, version + 1)
+
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/version={version}"
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A versioned table in which a row replaces the earlier one with the same key."""
+
+    writes: VersionedTable
+    keys: tuple[str, ...]
 
-    def newest(self, before: int) -> DataFrame:
-        """The rows of the last write before the given version."""
-        return self._read([version for version in self.versions() if version < before][-1:])
+    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+        """Store new and changed rows, at most one per key."""
+        version = self.writes.next_version() if version is None else version
+        rows = rows.select(*self.writes.columns)
+        if version and version % FULL_WRITE_EVERY == 0:
+            rows = self._laid_over(rows, self.current(before=version))
+        self.writes.commit(rows, version)
 
-    def merged(self, *keys: str, since: int = 0) -> DataFrame:
-        """The row written last for each key, among the writes from version `since` on.
+    def current(self, since: int = 0, before: int | None = None) -> DataFrame:
+        """The row written last for each key, among all writes or a range of versions.
 
-        The first write is usually the bulk of the table, so it is only checked against the keys
-        of the later ones and needs no shuffle while those are few.
+        The first write read is the bulk of the table. It is only checked against the keys of the
+        later ones, and needs no shuffle while those are few.
         """
-        versions = self.versions(since)
-        first = self._read(versions[:1])
-        if len(versions) < 2:
-            return first
-        changes = self._read(versions[1:])
-        untouched = first.join(changes.select(*keys), list(keys), "left_anti")
-        if len(versions) > 2:
+        before = self.writes.next_version() if before is None else before
+        first = max(since, (before - 1) // FULL_WRITE_EVERY * FULL_WRITE_EVERY)
+        if before - first <= 1:
+            return self.writes.read(first, before)
+        changes = self.writes.read(first + 1, before)
+        if before - first > 2:
             version = F.regexp_extract("_metadata.file_path", _VERSION_IN_PATH, 1).cast("bigint")
-            last = F.max_by(F.struct(*self.columns), version)
-            changes = changes.groupBy(*keys).agg(last.alias("row")).select("row.*")
-        return changes.unionByName(untouched)
-
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/version={version}"
+            last = F.max_by(F.struct(*changes.columns), version)
+            changes = changes.groupBy(*self.keys).agg(last.alias("row")).select("row.*")
+        return self._laid_over(changes, self.writes.read_version(first))
 
-    def _read(self, versions: list[int]) -> DataFrame:
-        if not versions:
-            nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.columns.items()]
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
-        reader = file_reader(self.spark, self.file_format).schema(ddl(self.columns))
-        return reader.load([self._folder(version) for version in versions])
+    def _laid_over(self, newer: DataFrame, older: DataFrame) -> DataFrame:
+        return newer.unionByName(older.join(newer.select(*self.keys), list(self.keys), "left_anti"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickline.sources.folders import shared_folder
 from wickline.sources.formats import file_writer
-from wickline.sources.versioned import VersionedTable
+from wickline.sources.versioned import KeyedTable, VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -48,6 +48,9 @@ class Workspace:
     ) -> VersionedTable:
         return VersionedTable(self.spark, self.path(name), columns, file_format)
 
+    def keyed(self, name: str, columns: dict[str, str], *keys: str) -> KeyedTable:
+        return KeyedTable(self.versioned(name, columns), keys)
+
     def _write(self, name: str, rows: DataFrame, file_format: str, *partition_by: str) -> None:
         file_writer(rows, file_format).save(self.path(name), partitionBy=partition_by or None)
         log.info("Wrote %s", self.path(name))

@@ -46,7 +46,7 @@ def _following(
     """
 
     def advance(messages: DataFrame, batch_no: int) -> None:
-        history = carried.newest(before=batch_no)
+        history = carried.read_version(batch_no - 1)
         fresh = accepted_bars(messages, history).withColumn("recency", F.lit(0))
         bars = by_symbol(checkpoint(history.unionByName(fresh)))
         handle(bars, batch_no)

@@ -25,6 +25,7 @@ GAP_COLUMNS = {
     "detected_at": "timestamp",
     "filled": "bigint",
 }
+# With the end in the key, a filter on it reaches the files of the stored gaps.
 GAP_KEY = ("symbol", "gap_start", "gap_end")
 MARK_COLUMNS = {"symbol": "string", "mark": "timestamp"}
 
