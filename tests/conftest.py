@@ -15,10 +15,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     options = {
         "spark.master": "local[*]",
         "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m",
         "spark.buffer.pageSize": "1m",
         "spark.log.level": "ERROR",
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.shuffle.partitions": "3",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.checkpoint.dir": str(scratch / "shared"),
     }
