@@ -5,8 +5,8 @@ from tests.market import awkward_tables, land
 from tests.support import FEW_TREES, data_dir
 from wickline.operators.segments import SEGMENT_ROWS_SETTING
 from wickline.plans.models import train_classifier
+from wickline.schemas import TABLES
 from wickline.session import build_session
-from wickline.sources.schemas import TABLES
 
 
 @pytest.fixture(scope="session")

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from wickline.functions.clock import DAY, MINUTE
-from wickline.sources.schemas import BAR_VALUES, TABLES
+from wickline.schemas import BAR_VALUES, TABLES
 
 SECOND = 1_000_000
 BAD_NUMBERS = (None, math.nan, math.inf, -math.inf, -1.0)

@@ -6,7 +6,7 @@ from tests.market import minutes, walk
 from tests.support import assert_same_rows, column, frame
 from wickline.operators import features, indicators
 from wickline.operators.candles import bar_series, latest_bars
-from wickline.sources.schemas import BAR_KEY, FEATURES
+from wickline.schemas import BAR_KEY, FEATURES
 from wickline.sources.tables import read_table
 
 

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.market import minutes, walk
 from wickline.functions import kernels
-from wickline.sources.schemas import BAR_VALUES, FEATURES
+from wickline.schemas import BAR_VALUES, FEATURES
 
 cents = st.lists(st.integers(1, 10_000_000), min_size=1, max_size=60)
 

@@ -20,7 +20,8 @@ from wickline.ml import validation
 from wickline.ml.classifier import fit_classifier, load_model, with_probability
 from wickline.ml.small_trees import grow_forest
 from wickline.plans import features, live, models, research
-from wickline.sources.schemas import FEATURES
+from wickline.schemas import FEATURES
+from wickline.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
@@ -80,8 +81,9 @@ def test_the_signal_comes_from_the_latest_complete_row(spark, awkward_dir, train
     highest = Strategy(threshold=rows.agg(F.max("prob")).first()[0])
     found = models.latest_signal(spark, awkward_dir, str(tmp_path), path, highest)
     signal = F.when(F.col("prob") == highest.threshold, "LONG").otherwise("NO_TRADE")
-    expected = rows.select("symbol", "ts", "prob", signal.alias("signal"))
-    assert_same_rows(found.drop("price"), expected)
+    prices = read_table(spark, awkward_dir, "candles").selectExpr("symbol", "ts", "close AS price")
+    expected = rows.withColumn("signal", signal).join(prices.distinct(), ["symbol", "ts"])
+    assert_same_rows(found, expected.select("symbol", "ts", "price", "prob", "signal"))
     assert ("broken",) in spark.read.parquet(f"{tmp_path}/reports/symbols_without_signal").collect()
 
 

@@ -30,7 +30,7 @@ def test_copies_and_all_windows_of_short_series_share_one_shuffle_and_sort(
 def test_the_ends_of_segments_come_from_the_same_shuffle(cramped_spark, awkward_dir, plan_of):
     rows = features.serving_features(cramped_spark, awkward_dir)
     rows.toArrow()
-    assert re.search(r"ReusedExchange .*hashpartitioning\(symbol#\d+, _segment", plan_of(rows))
+    assert re.search(r"ReusedExchange .*hashpartitioning\(symbol#\d+, _group", plan_of(rows))
 
 
 @pytest.mark.parametrize(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.clock import DAY, MINUTE
 from wickline.operators import lookups
-from wickline.operators.segments import segment_rows
+from wickline.operators.segments import SEGMENT, ever_coarser, segment_rows
 from wickline.operators.series import (
     POSITION,
     Rolling,
@@ -64,6 +64,17 @@ def test_no_segment_is_over_the_limit(cramped_spark, rows):
     assert {row.key for row in series.whole.collect()} == {"short"}
 
 
+@pytest.mark.parametrize("extent", [0, 90, 5_000, 1_000_000])
+def test_groupings_leave_no_task_more_than_the_limit(spark, extent):
+    kept, limit = 1_000, 100_000
+    rows = spark.range(-7, extent - 6).withColumnRenamed("id", SEGMENT)
+    for grouping in ever_coarser(extent, kept, limit):
+        groups = rows.groupBy(grouping.alias("group")).agg(F.count("*"), F.min(SEGMENT))
+        rows = groups.toDF("group", "members", SEGMENT)
+        assert rows.agg(F.max("members")).first()[0] * kept <= limit
+    assert rows.count() * kept <= limit
+
+
 def test_short_series_are_not_cut(rows):
     assert Series.of(rows.where("key = 'short'"), ["key"], ["ts"]).cut is None
 

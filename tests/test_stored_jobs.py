@@ -13,7 +13,7 @@ from wickline.functions.clock import DAY
 from wickline.operators.metrics import METRICS
 from wickline.operators.splits import features_and_labels
 from wickline.plans import archive, backtests, downloads, features, labels, scores, trading
-from wickline.sources.schemas import FEATURES
+from wickline.schemas import FEATURES
 
 
 @pytest.fixture

@@ -8,15 +8,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.market import awkward_tables, land
-from tests.support import assert_same_rows, stated_result
+from tests.support import assert_same_rows, run_sql, stated_result
 from wickline import Pace, Strategy
 from wickline.ml.classifier import load_model, with_probability
-from wickline.plans import live
+from wickline.plans import live, sql
 from wickline.sources.versioned import VersionedTable
 
 DELIVERIES = 3
 EAGER = Strategy(threshold=0.3)
 
+# The price that each log must show beside a score.
+PRICES = {
+    "feed": f"SELECT symbol, ts, close AS price FROM ({sql.statement('stream_candles')})",
+    "poll": "SELECT poll_id, polled_at AS logged_at, bars[-1].close AS price FROM candle_polls",
+}
+
 
 @pytest.fixture(scope="module")
 def tables():
@@ -96,6 +102,8 @@ def test_live_scores_equal_batch_scores_and_alerts_go_apart(
     rows = spark.createDataFrame(stated_result(features, awkward_dir))
     scored = with_probability(load_model(spark, f"{trained_dir}/model"), rows, "probability")
     assert_same_rows(log.select(*keys, "probability"), scored.select(*keys, "probability"))
+    prices = spark.createDataFrame(run_sql(PRICES[output], awkward_dir))
+    assert log.join(prices, prices.columns, "left_anti").isEmpty()
     alerts = spark.read.parquet(f"{tmp_path}/out/{output}_alerts").drop("version")
     assert 0 < alerts.count() < log.count()
     assert_same_rows(alerts, log.where(log.probability > EAGER.threshold))

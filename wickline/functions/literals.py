@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.sources.schemas import ddl
+from wickline.schemas import ddl
 
 
 def each_of(rows: Iterable[Sequence], **columns: str) -> Column:

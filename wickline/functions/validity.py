@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wickline.sources.schemas import PRICES
+from wickline.schemas import PRICES
 
 
 def is_finite(value: Column) -> Column:

@@ -13,9 +13,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickline.schemas import BAR_KEY, FEATURES
 from wickline.settings import Boosting
 from wickline.sources.folders import checkpoint, exists
-from wickline.sources.schemas import BAR_KEY, FEATURES
 
 # A fit runs a job for every level of every tree, so a small table is given few tasks, and a large
 # one no more than its size demands.
@@ -26,7 +26,7 @@ _MOST_TASK_ROWS = 1_000_000
 # leaves are kept large: this many rows, or a tenth of a tree's sample if that is fewer.
 _LEAST_LEAF_ROWS = 1000
 
-_FITS_AT_ONCE = 10
+_MOST_FITS_AT_ONCE = 10
 
 
 @dataclass(frozen=True)
@@ -90,9 +90,13 @@ def load_model(spark: SparkSession, path: str) -> PipelineModel:
 
 
 def side_by_side[Item, Result](
-    spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]
+    spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item], rows_each: int
 ) -> list[Result]:
-    """Run independent fits at the same time, as one alone leaves cores idle between its jobs."""
-    with ThreadPoolExecutor(_FITS_AT_ONCE) as pool:
+    """Run independent fits of about `rows_each` rows, as many at once as the cluster can hold.
+
+    A small fit alone leaves most cores idle between its jobs.
+    """
+    room = spark.sparkContext.defaultParallelism * _MOST_TASK_ROWS // max(rows_each, 1)
+    with ThreadPoolExecutor(min(max(room, 1), _MOST_FITS_AT_ONCE)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in started]

@@ -1,7 +1,7 @@
 """Asking how good the classifier is: over its trees, over time and over its settings."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from wickline.functions.decisions import log_loss
 from wickline.functions.literals import small_table
 from wickline.ml.classifier import Fit, fit_classifier, side_by_side, with_probability
+from wickline.schemas import BAR_KEY
 from wickline.settings import Boosting
-from wickline.sources.schemas import BAR_KEY
 
 
 def _baseline(fit: Fit, rows: DataFrame) -> tuple[int, float | None]:
@@ -46,7 +46,7 @@ def walk_forward_scores(blocked: DataFrame, blocks: int, boosting: Boosting) ->
         train_rows = f"bigint({fit.rows}) AS train_rows"
         return scored.selectExpr(*BAR_KEY, "block AS fold", "label", train_rows, "prob")
 
-    folds = side_by_side(blocked.sparkSession, score_fold, range(1, blocks))
+    folds = side_by_side(blocked.sparkSession, score_fold, range(1, blocks), blocked.count())
     return reduce(DataFrame.unionByName, folds)
 
 
@@ -55,7 +55,7 @@ def compare_candidates(
 ) -> tuple[DataFrame, PipelineModel | None]:
     """The validation loss of each candidate, and the best model. Ties go to the simpler one."""
     spark = train.sparkSession
-    fits = side_by_side(spark, lambda boosting: fit_classifier(train, boosting), candidates)
+    fits = side_by_side(spark, partial(fit_classifier, train), candidates, train.count())
     count, baseline = _baseline(fits[0], validation)
     models = {}
     for boosting, fit in zip(candidates, fits, strict=True):

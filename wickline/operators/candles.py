@@ -9,7 +9,7 @@ from wickline.functions.clock import DAY, floor_time, months_before, period_no
 from wickline.functions.validity import bar_problem, is_valid_bar
 from wickline.operators.lookups import broadcast_if_small, instant
 from wickline.operators.series import Series
-from wickline.sources.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES
+from wickline.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES
 
 
 def by_symbol(rows: DataFrame) -> Series:
@@ -68,15 +68,19 @@ def beyond_marks(incoming: DataFrame, held: DataFrame, least_step: int = 1) -> D
     )
 
 
+def on_days_of(few: DataFrame, many: DataFrame) -> DataFrame:
+    """The rows of `many` that share a symbol and day with one of `few`, to shrink a later join."""
+    day = period_no("ts", DAY).alias("day")
+    days = broadcast_if_small(few.select("symbol", day).distinct())
+    return many.select("*", day).join(days, ["symbol", "day"], "left_semi").drop("day")
+
+
 def backfill_changes(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """The incoming bars that a stored table needs, with `action` 'inserted' or 'repaired'.
 
-    A valid stored row always stays, even if the incoming bar differs. Of the stored table only
-    the days that have an incoming bar are shuffled.
+    A valid stored row always stays, even if the incoming bar differs.
     """
-    day = period_no("ts", DAY).alias("day")
-    days = broadcast_if_small(incoming.select("symbol", day).distinct())
-    nearby = stored.select("*", day).join(days, ["symbol", "day"], "left_semi")
+    nearby = on_days_of(incoming, stored)
     held = nearby.groupBy(*BAR_KEY).agg(F.bool_or(is_valid_bar().eqNullSafe(True)).alias("valid"))
     return (
         incoming.join(held, list(BAR_KEY), "left")

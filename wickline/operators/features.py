@@ -12,8 +12,8 @@ from wickline.operators.lookups import broadcast_if_small
 from wickline.operators.series import POSITION, Rolling, Series
 from wickline.operators.summaries import summary_lines
 from wickline.operators.vectorized import kernel_window
+from wickline.schemas import BAR_COLUMNS, BAR_VALUES, FEATURE_TYPES, FEATURES
 from wickline.sources.folders import checkpoint
-from wickline.sources.schemas import BAR_COLUMNS, BAR_VALUES, FEATURE_TYPES, FEATURES
 
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.validity import is_valid_bar
 from wickline.operators.lookups import broadcast_if_small
-from wickline.sources.schemas import ARRIVAL, BAR_COLUMNS, BAR_KEY, BAR_VALUES
+from wickline.schemas import ARRIVAL, BAR_COLUMNS, BAR_KEY, BAR_VALUES
 
 
 def first_arrivals(messages: DataFrame, *columns: str) -> DataFrame:

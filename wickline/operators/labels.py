@@ -13,12 +13,12 @@ from wickline.functions import barriers
 from wickline.functions.barriers import STOP_LOSS, TAKE_PROFIT, UNDECIDED, ahead, is_decided
 from wickline.functions.clock import HOUR, period_no
 from wickline.functions.validity import is_valid_bar
-from wickline.operators.candles import bar_series
+from wickline.operators.candles import bar_series, on_days_of
 from wickline.operators.lookups import broadcast_if_small
 from wickline.operators.series import Rolling
 from wickline.operators.summaries import summary_lines
+from wickline.schemas import BAR_COLUMNS, BAR_KEY
 from wickline.settings import Strategy
-from wickline.sources.schemas import BAR_COLUMNS, BAR_KEY
 
 _LATER_VALUES = ("ts", "high", "low", "close")
 
@@ -159,9 +159,10 @@ def labels_around(added: DataFrame, held: DataFrame, strategy: Strategy) -> Data
 
 def label_changes(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     """The fresh labels that a stored table lacks ('inserted') or holds differently ('updated')."""
+    old = on_days_of(fresh, stored).withColumnRenamed("label", "old_label")
     return (
         fresh.withColumnRenamed("label", "new_label")
-        .join(stored.withColumnRenamed("label", "old_label"), list(BAR_KEY), "left")
+        .join(old, list(BAR_KEY), "left")
         .where("old_label IS DISTINCT FROM new_label")
         .withColumn("action", F.when(F.isnull("old_label"), "inserted").otherwise("updated"))
         .select(*BAR_KEY, "action", "old_label", "new_label")

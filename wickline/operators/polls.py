@@ -13,7 +13,7 @@ from wickline.functions.validity import first_failure, is_valid_bar
 from wickline.operators.features import is_complete
 from wickline.operators.summaries import summary_lines
 from wickline.operators.vectorized import extended_schema, with_outputs
-from wickline.sources.schemas import BAR_KEY, BAR_VALUES, FEATURE_TYPES, FEATURES
+from wickline.schemas import BAR_KEY, BAR_VALUES, FEATURE_TYPES, FEATURES
 
 POLL_COLUMNS = ("poll_id", "symbol", "polled_at")
 

@@ -1,6 +1,7 @@
 """Cutting series that are too long for one task into consecutive segments."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,19 @@ SEGMENT = "_segment"
 SEGMENT_ROWS_SETTING = "spark.wickline.segmentRows"
 DEFAULT_SEGMENT_ROWS = 100_000
 
-# A segment number holds its span in the high bits and its part of a crowded span in the low ones.
-_PART_BITS = 28
+# Each coarser grouping joins 2^6 neighbours of the one before.
+_GROUPING_BITS = 6
+
+
+class Layout(NamedTuple):
+    """The short series, and the long ones (if any) with a `SEGMENT` number that rises in order.
+
+    Within one series, no two segment numbers differ by more than `extent`.
+    """
+
+    short: DataFrame
+    long: DataFrame | None = None
+    extent: int = 0
 
 
 def segment_rows(spark: SparkSession) -> int:
@@ -30,45 +42,61 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 def cut_long_series(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], span: Column | None = None
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the short series, and those of the long ones (if any) with a `SEGMENT` number.
+) -> Layout:
+    """Count the rows of each series, and cut those that are over the limit.
 
-    Segment numbers rise along the order. A long series is first cut by `span`, which costs no
-    shuffle; by default that is a stretch of the calendar which minute bars fill to a third of the
-    limit. A span that is still over the limit, by copies or by a burst, is cut by row ranges.
+    A long series is first cut by `span`, which costs no shuffle; by default that is a stretch of
+    the calendar which minute bars fill to a third of the limit. A span that is still over the
+    limit, by copies or by a burst, is cut by row ranges.
     """
     limit = segment_rows(rows.sparkSession)
-    long_keys = small_copy(_oversized(rows, keys, limit).drop("count"))
+    if span is None:
+        span = period_no(order[0], max(limit // 3, 1) * MINUTE)
+    census = _oversized(rows, keys, limit, (F.max(span) - F.min(span)).alias("extent"))
+    long_keys = small_copy(census)
     if long_keys is None:
         # Cutting every series is cheaper than a shuffle just to tell the long ones apart.
-        short, long = rows.limit(0), rows
+        short, long, long_keys = rows.limit(0), rows, census
     elif long_keys.isEmpty():
-        return rows, None
+        return Layout(rows)
     else:
         short, long = (rows.join(long_keys, list(keys), how) for how in ("left_anti", "left_semi"))
-    if span is None:
-        span = period_no(order[0], max(limit // 3, 1) * MINUTE)
-    long = long.withColumn(SEGMENT, F.shiftleft(span.cast("bigint"), _PART_BITS))
-    return short, _cut_crowded_spans(long, keys, order, limit)
+    extent = long_keys.agg(F.max("extent")).first()[0]
+    by_span = Layout(short, long.withColumn(SEGMENT, span.cast("bigint")), extent)
+    return _cut_crowded_spans(by_span, keys, order, limit)
+
+
+def ever_coarser(extent: int, kept_rows: int, limit: int) -> list[Column]:
+    """Groupings of segments for reducing a long series in steps, each group to `kept_rows` rows.
+
+    The first is the segment itself. After the last, one task can take what is left of a series.
+    """
+    groupings, shift = [F.col(SEGMENT)], 0
+    while extent >> shift > max(limit // max(kept_rows, 1), 2**_GROUPING_BITS):
+        shift += _GROUPING_BITS
+        groupings.append(F.shiftright(SEGMENT, shift))
+    return groupings
 
 
-def _oversized(rows: DataFrame, columns: Sequence[str], limit: int) -> DataFrame:
-    return rows.groupBy(*columns).count().where(f"count > {limit}")
+def _oversized(rows: DataFrame, columns: Sequence[str], limit: int, *more: Column) -> DataFrame:
+    return rows.groupBy(*columns).agg(F.count("*").alias("size"), *more).where(f"size > {limit}")
 
 
 def _cut_crowded_spans(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int
-) -> DataFrame:
+    layout: Layout, keys: Sequence[str], order: Sequence[str], limit: int
+) -> Layout:
     spans = [*keys, SEGMENT]
-    crowded = broadcast_if_small(_oversized(rows, spans, limit))
+    crowded = broadcast_if_small(_oversized(layout.long, spans, limit))
     if crowded.isEmpty():
-        return rows
-    parts = 2 * crowded.agg(F.sum("count")).first()[0] // limit
+        return layout
+    parts = 2 * crowded.agg(F.sum("size")).first()[0] // limit
+    first_part = F.col(SEGMENT) * parts
     # Copies collapse before the shuffle. The checkpoint pins the sampled range boundaries.
     ranged = checkpoint(
-        rows.join(crowded, spans, "left_semi")
+        layout.long.join(crowded, spans, "left_semi")
         .distinct()
         .repartitionByRange(parts, *keys, *order)
-        .withColumn(SEGMENT, F.col(SEGMENT) + F.spark_partition_id())
+        .withColumn(SEGMENT, first_part + F.spark_partition_id())
     )
-    return rows.join(crowded, spans, "left_anti").unionByName(ranged)
+    others = layout.long.join(crowded, spans, "left_anti").withColumn(SEGMENT, first_part)
+    return Layout(layout.short, others.unionByName(ranged), (layout.extent + 1) * parts)

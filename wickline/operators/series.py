@@ -9,15 +9,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wickline.operators.segments import SEGMENT, cut_long_series, spread
+from wickline.operators.segments import SEGMENT, cut_long_series, ever_coarser, segment_rows, spread
 from wickline.sources.folders import checkpoint
 
 POSITION = "_position"
 INHERITED = "_inherited"
+_GROUP = "_group"
 _REMAINING = "_remaining"
 _OWNED = "_owned"
 
@@ -94,13 +96,15 @@ def _everything(window: WindowSpec) -> WindowSpec:
 class Series:
     """Rows grouped by `keys` and sorted by `order`; rows that tie in both must be copies.
 
-    `whole` holds the short series. `cut` holds the long ones, with their segment numbers.
+    `whole` holds the short series. `cut` holds the long ones with their segment numbers, which
+    differ by at most `extent` within a series.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     whole: DataFrame
     cut: DataFrame | None = None
+    extent: int = 0
 
     @classmethod
     def of(
@@ -196,8 +200,10 @@ class Series:
 
         kept = newest(self.whole, self.keys)
         if self.cut is not None:
-            candidates = newest(self.cut, self.segment_keys).drop(SEGMENT)
-            kept = kept.unionByName(newest(candidates, self.keys))
+            candidates = self.cut
+            for grouping in self._groupings(count):
+                candidates = newest(candidates.withColumn(_GROUP, grouping), [*self.keys, _GROUP])
+            kept = kept.unionByName(newest(candidates.drop(SEGMENT, _GROUP), self.keys))
         return Series(self.keys, self.order, kept)
 
     def rolling(self, *windows: Rolling) -> Series:
@@ -205,7 +211,8 @@ class Series:
 
         A row deep inside a segment has all its neighbours with it. The others are computed a
         second time, in a series made only of the segments' ends, where they meet their true
-        neighbours however short the segments or long the gaps between them.
+        neighbours however short the segments or long the gaps between them. Should that series
+        still be long, it is cut into groups of segments and treated in the same way.
         """
         before, after = sum(each.before for each in windows), sum(each.after for each in windows)
 
@@ -224,17 +231,19 @@ class Series:
         if self.cut is None:
             return replace(self, whole=whole)
 
-        segment = self.segment_window
-        position, remaining = F.col(POSITION), F.col(_REMAINING)
-        size = F.count("*").over(_everything(segment))
-        rows = (
-            placed(self.cut, segment)
-            .withColumn(_REMAINING, size - position - 1)
-            .withColumn(_OWNED, (position >= before) & (remaining >= after))
-        )
-        ends = rows.where(F.least(position, remaining) < before + after).drop(_REMAINING)
-        ends = placed(ends.withColumn(_OWNED, ~F.col(_OWNED)), series)
-        cut = computed(rows.drop(_REMAINING), segment).unionByName(computed(ends, series))
+        position, remaining, owned = F.col(POSITION), F.col(_REMAINING), F.col(_OWNED)
+        is_inside = (position >= before) & (remaining >= after)
+        is_end = F.least(position, remaining) < before + after
+        parts, rest = [], self.cut.withColumn(_OWNED, F.lit(True))
+        for grouping in self._groupings(2 * (before + after)):
+            group = Window.partitionBy(*self.keys, _GROUP).orderBy(*self.order)
+            rows = placed(rest.withColumn(_GROUP, grouping), group)
+            rows = rows.withColumn(_REMAINING, F.count("*").over(_everything(group)) - position - 1)
+            inside = rows.withColumn(_OWNED, owned & is_inside).drop(_REMAINING)
+            parts.append(computed(inside, group).drop(_GROUP))
+            rest = rows.where(is_end).withColumn(_OWNED, owned & ~is_inside).drop(_REMAINING)
+        parts.append(computed(placed(rest.drop(_GROUP), series), series))
+        cut = reduce(DataFrame.unionByName, parts)
         return replace(self, whole=whole, cut=cut.where(_OWNED).drop(_OWNED))
 
     def preceding(self, **totals: Running) -> Series:
@@ -299,3 +308,6 @@ class Series:
             .agg(*summaries)
             .select(*self.segment_keys, F.struct(*carried).alias(INHERITED))
         )
+
+    def _groupings(self, kept_rows: int) -> list[Column]:
+        return ever_coarser(self.extent, kept_rows, segment_rows(self.whole.sparkSession))

@@ -11,8 +11,8 @@ from wickline.operators.indicators import volatility
 from wickline.operators.labels import first_touches, following_bars
 from wickline.operators.lookups import instant
 from wickline.operators.series import Rolling, Series
+from wickline.schemas import BAR_KEY
 from wickline.settings import Strategy
-from wickline.sources.schemas import BAR_KEY
 
 # A logged alert belongs to a bar only if that bar opened less than this long before it.
 ALERT_TOLERANCE = 5 * MINUTE

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wickline.operators.series import Series
 from wickline.operators.summaries import summary_lines
-from wickline.sources.schemas import BAR_KEY, FEATURES
+from wickline.schemas import BAR_KEY, FEATURES
 
 SPLITS = ("train", "val", "test")
 

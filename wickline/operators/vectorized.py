@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, WindowSpec
 
 from wickline.functions.kernels import Arrays
 from wickline.operators.series import POSITION, Rolling, Step
-from wickline.sources.schemas import BAR_VALUES, ddl
+from wickline.schemas import BAR_VALUES, ddl
 
 Kernel = Callable[[Arrays, np.ndarray], Arrays]
 

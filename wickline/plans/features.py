@@ -7,8 +7,8 @@ from wickline.operators import features, indicators
 from wickline.operators.candles import latest_bars
 from wickline.operators.polls import newest_poll_features
 from wickline.plans.stages import archive_bars, store_features
+from wickline.schemas import BAR_KEY, BAR_VALUES, PRICES
 from wickline.settings import Strategy
-from wickline.sources.schemas import BAR_KEY, BAR_VALUES, PRICES
 from wickline.sources.tables import read_table
 from wickline.sources.workspace import Workspace
 

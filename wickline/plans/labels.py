@@ -8,9 +8,9 @@ from wickline.operators import labels, splits
 from wickline.operators.features import feature_presence
 from wickline.operators.signals import bars_after_signals
 from wickline.plans import stages
+from wickline.schemas import BAR_KEY, FEATURE_TABLE
 from wickline.settings import Grid, Strategy
 from wickline.sources.folders import checkpoint
-from wickline.sources.schemas import BAR_KEY, FEATURE_TABLE
 from wickline.sources.tables import read_checked, read_table
 from wickline.sources.workspace import Workspace
 

@@ -16,8 +16,8 @@ from wickline.operators import polls
 from wickline.operators.candles import invalid_rows
 from wickline.operators.signals import logged_alerts
 from wickline.plans.stages import saved_model
+from wickline.schemas import ARRIVAL, BAR_KEY, BAR_VALUES, FEATURE_TABLE, LABEL_TABLE
 from wickline.settings import Boosting, Pace, Strategy
-from wickline.sources.schemas import ARRIVAL, BAR_KEY, BAR_VALUES, FEATURE_TABLE, LABEL_TABLE
 from wickline.sources.tables import stream_table
 from wickline.sources.versioned import VersionedTable
 from wickline.sources.workspace import Workspace

@@ -21,9 +21,9 @@ from wickline.operators.features import feature_values, latest_feature_rows
 from wickline.operators.labels import first_touches
 from wickline.operators.lookups import broadcast_if_small
 from wickline.plans import stages
+from wickline.schemas import BAR_KEY
 from wickline.settings import Boosting, Strategy
 from wickline.sources.folders import checkpoint
-from wickline.sources.schemas import BAR_KEY
 from wickline.sources.tables import read_table
 from wickline.sources.workspace import Workspace
 
@@ -206,6 +206,6 @@ def per_symbol_models(
         return workspace.path(f"large_symbol_scores/{name}")
 
     # At most one symbol per `task_rows` train rows is large.
-    large = [row.symbol for row in census.where("fit = 'distributed'").collect()]
-    paths = classifier.side_by_side(spark, fit_large, large)
+    large = dict(census.where("fit = 'distributed'").select("symbol", "train_rows").collect())
+    paths = classifier.side_by_side(spark, fit_large, list(large), max(large.values(), default=0))
     return scores.unionByName(spark.read.parquet(*paths)) if paths else scores

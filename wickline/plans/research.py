@@ -14,9 +14,9 @@ from wickline.operators.metrics import METRICS, including_idle
 from wickline.operators.sweeps import SETTING_COLUMNS, grid_metrics
 from wickline.plans import stages
 from wickline.plans.downloads import ingest_candle_pages
+from wickline.schemas import BAR_COLUMNS
 from wickline.settings import LEVERAGED_MODE, PLAIN_MODE, Boosting, Grid, Sizing, Strategy
 from wickline.sources.folders import checkpoint
-from wickline.sources.schemas import BAR_COLUMNS
 from wickline.sources.tables import read_table
 from wickline.sources.workspace import Workspace
 

@@ -19,9 +19,9 @@ from wickline.operators.features import feature_presence, feature_values
 from wickline.operators.ledger import flat_fee_ledger, margin_ledger
 from wickline.operators.metrics import METRICS, curve_metrics
 from wickline.operators.series import Series
+from wickline.schemas import BAR_KEY, FEATURES
 from wickline.settings import Boosting, Sizing, Strategy
 from wickline.sources.folders import checkpoint, exists
-from wickline.sources.schemas import BAR_KEY, FEATURES
 from wickline.sources.tables import read_table
 from wickline.sources.versioned import VersionedTable
 from wickline.sources.workspace import Workspace

@@ -7,6 +7,7 @@ from wickline.functions import costs
 from wickline.functions.literals import each_of
 from wickline.operators import ledger, sweeps
 from wickline.operators.candles import bar_series, symbols_with_bars
+from wickline.operators.lookups import broadcast_if_small
 from wickline.operators.metrics import including_idle, ledger_metrics
 from wickline.operators.runs import checked_runs
 from wickline.operators.series import Series
@@ -129,6 +130,9 @@ def rerun_backtests(
     Workspace(spark, output_dir).quarantine("backtest_runs", runs.where("NOT valid"))
     runs = runs.where("valid")
     lowest = runs.agg(F.coalesce(F.min("threshold"), F.lit(1.0))).first()[0]
-    archive, scores = _archive_and_scores(spark, data_dir)
+    symbols = broadcast_if_small(runs.select("symbol").distinct())
+    archive, scores = (
+        rows.join(symbols, "symbol", "left_semi") for rows in _archive_and_scores(spark, data_dir)
+    )
     setups = sweeps.trade_setups(bar_series(archive), scores, strategy, lowest)
     return sweeps.rerun_metrics(setups, runs, strategy.fee)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.sources.schemas import BAR_VALUES
+from wickline.schemas import BAR_VALUES
 
 _NANOS_SETTING = "spark.sql.legacy.parquet.nanosAsLong"
 

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wickline.schemas import TABLES, ddl
 from wickline.settings import Pace
 from wickline.sources.folders import is_file
-from wickline.sources.schemas import TABLES, ddl
 
 
 class SchemaError(ValueError):

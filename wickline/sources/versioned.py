@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickline.schemas import ddl
 from wickline.sources.folders import exists, matching_paths
 from wickline.sources.formats import file_reader, file_writer
-from wickline.sources.schemas import ddl
 
 # A keyed table is written out in full this often, so a reader never opens more folders than this.
 FULL_WRITE_EVERY = 256

@@ -11,7 +11,7 @@ from wickline.functions.decisions import paper_signal
 from wickline.functions.validity import is_probability, is_valid_bar
 from wickline.operators.ledger import has_booked_return
 from wickline.operators.metrics import compounded, trade_statistics
-from wickline.sources.schemas import ARRIVAL, BAR_KEY
+from wickline.schemas import ARRIVAL, BAR_KEY
 
 
 def _by_bar(rows: DataFrame) -> GroupedData:

@@ -18,9 +18,9 @@ from wickline.operators.candles import beyond_marks, by_symbol
 from wickline.operators.features import feature_values
 from wickline.operators.labels import trade_exits
 from wickline.operators.series import Series, running_max
+from wickline.schemas import ARRIVAL, BAR_COLUMNS, BAR_KEY, FEATURES, TABLES
 from wickline.settings import Strategy
 from wickline.sources.folders import checkpoint
-from wickline.sources.schemas import ARRIVAL, BAR_COLUMNS, BAR_KEY, FEATURES, TABLES
 from wickline.sources.versioned import VersionedTable
 from wickline.streaming.runner import BatchHandler, each_batch
 

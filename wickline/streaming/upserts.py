@@ -8,8 +8,8 @@ from wickline.operators.candles import as_partial_candles, merge_candles
 from wickline.operators.coverage import gap_between
 from wickline.operators.lookups import instant
 from wickline.operators.series import Series, running_max
+from wickline.schemas import ARRIVAL, BAR_KEY, TABLES
 from wickline.sources.folders import checkpoint
-from wickline.sources.schemas import ARRIVAL, BAR_KEY, TABLES
 
 WINDOW_COLUMNS = {
     **TABLES["candles"],
