@@ -79,8 +79,9 @@ def test_equity_and_drawdown_that_a_ledger_brings_are_used_as_they_are(spark):
     [([10, 2.5, None, 10], (None, "mixed(2.5x,10x)")), ([2, None], (2, None)), ([None], (7, None))],
 )
 def test_leverage_is_a_number_a_label_or_the_hint(spark, leverages, summary):
-    found = trades_of(spark, leverage=leverages).aggregate(metrics.leverages_traded())
-    assert found.select(*metrics.leverage_summary(F.lit(7.0)).values()).first() == summary
+    run = spark.sql("SELECT 1L AS run_id")
+    found = metrics.backtest_report(trades_of(spark, leverage=leverages), run, F.lit(7.0))
+    assert found.select("leverage_used", "leverage_label").first() == summary
 
 
 def test_a_skipped_trade_blocks_nothing(spark):

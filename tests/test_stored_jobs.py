@@ -15,6 +15,8 @@ from wickline.operators.splits import features_and_labels
 from wickline.plans import archive, backtests, downloads, features, labels, scores, trading
 from wickline.schemas import FEATURES
 
+ENTRY_KEY = ["symbol", "entry_time"]
+
 
 @pytest.fixture
 def out(tmp_path):
@@ -119,6 +121,21 @@ def test_repricing_reports_the_metrics_of_the_slippage_model(spark, awkward_dir,
     assert_same_rows(report, compared.select("run_id", *METRICS))
 
 
+@pytest.mark.parametrize(
+    ("job", "name", "leverage"),
+    [(trading.trade_ledger, "ledger", 1.5), (trading.leveraged_ledger, "leveraged_ledger", 3)],
+)
+def test_a_stored_ledger_can_be_judged_and_repriced(spark, awkward_dir, out, job, name, leverage):
+    trades, path = job(spark, awkward_dir, out), f"{out}/{name}"
+    judged = backtests.backtest_metrics(spark, awkward_dir, path, leverage_hint=1.5)
+    reported = spark.read.parquet(f"{out}/reports/{name}")
+    assert_same_rows(judged.select("symbol", *METRICS), reported.select("symbol", *METRICS))
+    assert set(counts(judged, "leverage_used")) == {leverage}
+    repriced = backtests.slippage_backtest(spark, awkward_dir, out, ledger_path=path)
+    worse = repriced.join(trades.select(*ENTRY_KEY, "gross_return"), ENTRY_KEY)
+    assert worse.where("pnl < gross_return - 0.001").count() == trades.count()
+
+
 def test_history_grows_with_every_run_and_is_exported(spark, tmp_path, out):
     bars = walk("X", minutes(400))
     land(tmp_path, "candles", bars)

@@ -19,7 +19,7 @@ from wickline.sources.folders import checkpoint, exists
 
 # A fit runs a job for every level of every tree, so a small table is given few tasks, and a large
 # one no more than its size demands.
-_LEAST_TASK_ROWS = 25_000
+_LEAST_TASK_ROWS = 50_000
 _MOST_TASK_ROWS = 1_000_000
 
 # MLlib does not shrink the values of small leaves, so with labels this noisy it overfits unless

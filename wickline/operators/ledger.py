@@ -136,5 +136,6 @@ def margin_ledger(trades: Series, fee: float, sizing: Sizing) -> DataFrame:
 def repriced_ledger(trades: Series, slippage: Slippage) -> DataFrame:
     """Any ledger again with slippage and higher fees. Its equity and drawdown are rebuilt."""
     slipped = costs.slipped_returns(slippage)
-    curve = with_drawdown(with_equity(trades.keep(*FILL_COLUMNS).with_columns(**slipped)))
-    return curve.rows.select(*trades.keys, *trades.order, *FILL_COLUMNS, *slipped, *CURVE_COLUMNS)
+    fills = trades.keep(*FILL_COLUMNS)
+    curve = with_drawdown(with_equity(fills.with_columns(**slipped)))
+    return curve.rows.select(*fills.columns, *slipped, *CURVE_COLUMNS)

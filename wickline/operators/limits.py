@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions import costs
 from wickline.functions.kernels import Arrays
+from wickline.operators.lookups import broadcast_if_small
 from wickline.operators.segments import SEGMENT
 from wickline.operators.series import Series
 from wickline.operators.vectorized import extended_schema, with_outputs
@@ -132,12 +133,13 @@ def _bisect(ledgers: DataFrame, search: _Search) -> DataFrame:
 
 def _narrow(segments: DataFrame, keys: list[str], search: _Search) -> DataFrame:
     sizes = segments.groupBy(*keys).agg(F.sum("total_trades").alias("total_trades"))
-    limits, width = sizes.select(*keys, F.lit(0.0).alias("limit")), search.highest
+    limits = broadcast_if_small(sizes.select(*keys, F.lit(0.0).alias("limit")))
+    width = search.highest
     for _ in range(math.ceil(search.bits / _BITS_PER_PASS)):
         offsets = np.linspace(0, width, 2**_BITS_PER_PASS + 1)[1:]
         paths = _joined_paths(_segment_paths(segments.join(limits, keys), offsets), keys)
         best = F.max(F.when(search.passes(paths), F.col("x")).otherwise(F.col("limit")))
-        limits = checkpoint(paths.groupBy(*keys).agg(best.alias("limit")))
+        limits = broadcast_if_small(paths.groupBy(*keys).agg(best.alias("limit")))
         width = offsets[0]
     return sizes.join(limits, keys).withColumn("limit", F.least("limit", F.lit(search.highest)))
 

@@ -53,7 +53,7 @@ def compounded() -> Column:
     return F.when(F.expr("bool_or(pnl = -1)"), 0.0).otherwise(F.product(1 + F.col("pnl")))
 
 
-def six_metrics(final_equity: Column) -> list[Column]:
+def _six_metrics(final_equity: Column) -> list[Column]:
     return [
         *trade_statistics(),
         final_equity.alias("final_equity"),
@@ -61,7 +61,7 @@ def six_metrics(final_equity: Column) -> list[Column]:
     ]
 
 
-def last_in(order: Sequence[str], column: str) -> Column:
+def _last_in(order: Sequence[str], column: str) -> Column:
     return F.max_by(column, F.struct(*order) if len(order) > 1 else order[0])
 
 
@@ -71,17 +71,19 @@ def ledger_metrics(trades: Series, *extra: Column, stop_after: Column | None = N
     `equity` and `drawdown` are derived only if the ledger lacks them.
     """
     if "equity" in trades.columns:
-        final_equity = last_in(trades.order, "equity")
+        final_equity = _last_in(trades.order, "equity")
     else:
         trades, final_equity = with_equity(trades, stop_after), compounded()
     if "drawdown" not in trades.columns:
         trades = with_drawdown(trades)
-    return trades.aggregate(*six_metrics(final_equity), *extra)
+    return trades.aggregate(*_six_metrics(final_equity), *extra)
 
 
-def curve_metrics(ledger: DataFrame, key: str, order: Sequence[str], *extra: Column) -> DataFrame:
+def curve_metrics(
+    ledger: DataFrame, keys: Sequence[str], order: Sequence[str], *extra: Column
+) -> DataFrame:
     """The six metrics of a stored ledger that has equity and drawdown, and so needs no window."""
-    return ledger.groupBy(key).agg(*six_metrics(last_in(order, "equity")), *extra)
+    return ledger.groupBy(*keys).agg(*_six_metrics(_last_in(order, "equity")), *extra)
 
 
 def including_idle(expected: DataFrame, metrics: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -99,21 +101,23 @@ def rounded_for_display(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.bround(name, _SHOWN_PLACES[name]) for name in shown})
 
 
-def leverages_traded() -> Column:
-    """The aggregate `leverages`: a ledger's distinct finite leverages, ascending."""
-    leverage = F.col("leverage") + 0.0
-    return F.sort_array(F.collect_set(F.when(is_finite(leverage), leverage))).alias("leverages")
+def backtest_report(trades: Series, expected: DataFrame, leverage_hint: Column) -> DataFrame:
+    """Each expected ledger, plain or leveraged, with its six metrics and its leverage.
 
-
-def leverage_summary(hint: Column) -> dict[str, Column]:
-    """The only one of `leverages`, or the hint if there is none, or a label of several."""
+    `leverage_used` is the trades' only finite leverage, or the hint if they have none. If they have
+    several it is null, and `leverage_label` lists them, as in 'mixed(2.5x,3x)'.
+    """
+    leverage = (F.col("leverage") if "leverage" in trades.columns else F.lit(None)) + 0.0
+    distinct = F.sort_array(F.collect_set(F.when(is_finite(leverage), leverage)))
+    found = ledger_metrics(trades, distinct.alias("leverages"))
     count = F.zeroifnull(F.array_size("leverages"))
     listed = F.expr(f"transform(leverages, each -> format_number(each, '{_NO_TRAILING_ZEROS}'))")
     label = F.format_string("mixed(%sx)", F.array_join(listed, "x,"))
-    return {
-        "leverage_used": F.when(count == 0, hint).when(count == 1, F.get("leverages", 0)),
+    summary = {
+        "leverage_used": F.when(count == 0, leverage_hint).when(count == 1, F.get("leverages", 0)),
         "leverage_label": F.when(count > 1, label),
     }
+    return including_idle(expected, found, trades.keys).withColumns(summary).drop("leverages")
 
 
 def daily_results(trade_log: DataFrame) -> DataFrame:

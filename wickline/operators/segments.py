@@ -60,7 +60,8 @@ def cut_long_series(
     elif long_keys.isEmpty():
         return Layout(rows)
     else:
-        short, long = (rows.join(long_keys, list(keys), how) for how in ("left_anti", "left_semi"))
+        short = rows.join(long_keys, list(keys), "left_anti").select(rows.columns)
+        long = rows.join(long_keys, list(keys), "left_semi")
     extent = long_keys.agg(F.max("extent")).first()[0]
     by_span = Layout(short, long.withColumn(SEGMENT, span.cast("bigint")), extent)
     return _cut_crowded_spans(by_span, keys, order, limit)

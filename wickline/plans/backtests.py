@@ -2,17 +2,21 @@
 
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.operators import exposure, ledger, limits, metrics, runs, sweeps
 from wickline.operators.lookups import broadcast_if_small
 from wickline.operators.positions import one_position_at_a_time
 from wickline.operators.series import Series
+from wickline.schemas import SYMBOL_LEDGER
 from wickline.settings import LEVERAGED_MODE, Sizing, Slippage, Strategy, require_share
-from wickline.sources.tables import read_table
+from wickline.sources.tables import read_checked, read_table
 from wickline.sources.workspace import Workspace
 
+# A ledger that brings these columns is judged by them as they are.
+_GIVEN_CURVE = ("equity", "drawdown")
+
 
 def _booked_trades(spark: SparkSession, data_dir: str) -> Series:
     trade_log = read_table(spark, data_dir, "trade_log")
@@ -23,27 +27,37 @@ def _priced_trades(spark: SparkSession, data_dir: str) -> Series:
     return ledger.stored_trades(read_table(spark, data_dir, "trade_log"), ledger.has_prices())
 
 
-def _run_metrics(chosen: DataFrame, trade_log: DataFrame, leverage_hint: Column) -> DataFrame:
-    trades = ledger.stored_trades(trade_log, ledger.has_booked_return())
-    found = metrics.ledger_metrics(trades, metrics.leverages_traded())
-    every_run = metrics.including_idle(chosen, found, ["run_id"])
-    return every_run.withColumns(metrics.leverage_summary(leverage_hint))
+def _symbol_ledger(spark: SparkSession, path: str) -> Series:
+    rows = read_checked(spark, path, SYMBOL_LEDGER, optional=("leverage", *_GIVEN_CURVE))
+    return Series.of(rows, ["symbol"], ["entry_time"])
 
 
-def backtest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the six metrics and the leverage of every recorded run."""
-    recorded = read_table(spark, data_dir, "backtest_runs")
-    trade_log = read_table(spark, data_dir, "trade_log", optional=("equity", "drawdown"))
-    found = _run_metrics(recorded, trade_log, F.coalesce("leverage", runs.mode_leverage()))
-    return found.select("run_id", *metrics.METRICS, "leverage_used", "leverage_label")
+def backtest_metrics(
+    spark: SparkSession, data_dir: str, ledger_path: str | None = None, leverage_hint: float = 1.0
+) -> DataFrame:
+    """Report the six metrics and the leverage of every recorded run.
+
+    With `ledger_path`, report instead on each symbol of a ledger that another job has stored, and
+    assume `leverage_hint` if that ledger names no leverage.
+    """
+    if ledger_path is not None:
+        trades = _symbol_ledger(spark, ledger_path).where(ledger.has_booked_return())
+        symbols = trades.rows.select("symbol").distinct()
+        return metrics.backtest_report(trades, symbols, F.lit(float(leverage_hint)))
+    recorded = read_table(spark, data_dir, "backtest_runs").select("run_id", "mode", "leverage")
+    trade_log = read_table(spark, data_dir, "trade_log", optional=_GIVEN_CURVE)
+    trades = ledger.stored_trades(trade_log, ledger.has_booked_return())
+    hint = F.coalesce("leverage", runs.mode_leverage())
+    return metrics.backtest_report(trades, recorded, hint).drop("mode", "leverage")
 
 
 def latest_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the metrics of each symbol's most recently written run."""
     latest = runs.latest_runs(read_table(spark, data_dir, "backtest_runs"))
-    trade_log = read_table(spark, data_dir, "trade_log", optional=("equity", "drawdown"))
-    trades = trade_log.join(broadcast_if_small(latest.select("run_id")), "run_id", "left_semi")
-    found = _run_metrics(latest, trades, runs.mode_leverage())
+    trade_log = read_table(spark, data_dir, "trade_log", optional=_GIVEN_CURVE)
+    own = trade_log.join(broadcast_if_small(latest.select("run_id")), "run_id", "left_semi")
+    trades = ledger.stored_trades(own, ledger.has_booked_return())
+    found = metrics.backtest_report(trades, latest, runs.mode_leverage())
     return found.select(*latest.columns, *metrics.METRICS, "leverage_used")
 
 
@@ -64,13 +78,19 @@ def slippage_backtest(
     data_dir: str,
     output_dir: str | None = None,
     slippage: Slippage = Slippage(),
+    ledger_path: str | None = None,
 ) -> DataFrame:
-    """Store the ledgers repriced with slippage and higher fees, and report their metrics."""
+    """Store the ledgers repriced with slippage and higher fees, and report their metrics.
+
+    With `ledger_path`, reprice a ledger that another job has stored instead of the recorded runs.
+    """
+    if ledger_path is None:
+        trades = _priced_trades(spark, data_dir)
+    else:
+        trades = _symbol_ledger(spark, ledger_path).where(ledger.has_prices())
     workspace = Workspace(spark, output_dir)
-    repriced = ledger.repriced_ledger(_priced_trades(spark, data_dir), slippage)
-    id_first = repriced.select("trade_id", *repriced.drop("trade_id").columns)
-    stored = workspace.store("repriced_ledger", id_first)
-    workspace.report("repriced_ledger", metrics.curve_metrics(stored, "run_id", ledger.TRADE_ORDER))
+    stored = workspace.store("repriced_ledger", ledger.repriced_ledger(trades, slippage))
+    workspace.report("repriced_ledger", metrics.curve_metrics(stored, trades.keys, trades.order))
     return stored
 
 

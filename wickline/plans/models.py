@@ -21,10 +21,10 @@ from wickline.operators.features import feature_values, latest_feature_rows
 from wickline.operators.labels import first_touches
 from wickline.operators.lookups import broadcast_if_small
 from wickline.plans import stages
-from wickline.schemas import BAR_KEY
+from wickline.schemas import BAR_KEY, SPLIT_TABLE
 from wickline.settings import Boosting, Strategy
 from wickline.sources.folders import checkpoint
-from wickline.sources.tables import read_table
+from wickline.sources.tables import read_checked, read_table
 from wickline.sources.workspace import Workspace
 
 
@@ -45,7 +45,7 @@ def train_classifier(
         labeled = stages.decided_features(stages.archive_bars(spark, data_dir), strategy)
         rows = stages.store_splits(workspace, labeled)
     else:
-        rows = spark.read.parquet(splits_path)
+        rows = read_checked(spark, splits_path, SPLIT_TABLE)
     return stages.store_evaluation(workspace, stages.store_model(workspace, rows, boosting), rows)
 
 

@@ -19,7 +19,7 @@ from wickline.operators.features import feature_presence, feature_values
 from wickline.operators.ledger import flat_fee_ledger, margin_ledger
 from wickline.operators.metrics import METRICS, curve_metrics
 from wickline.operators.series import Series
-from wickline.schemas import BAR_KEY, FEATURES
+from wickline.schemas import BAR_KEY, FEATURES, SPLIT_TABLE
 from wickline.settings import Boosting, Sizing, Strategy
 from wickline.sources.folders import checkpoint, exists
 from wickline.sources.tables import read_table
@@ -29,7 +29,6 @@ from wickline.sources.workspace import Workspace
 log = logging.getLogger(__name__)
 
 MODEL = "model"
-LABELED_COLUMNS = (*BAR_KEY, *FEATURES, "label")
 HISTORY_COLUMNS = {
     "sweep_no": "int",
     "symbol": "string",
@@ -88,7 +87,7 @@ def store_labeled(
 
 def store_splits(workspace: Workspace, labeled: Series) -> DataFrame:
     """Store one table with a folder per split, so that each split is read on its own."""
-    rows = splits.with_split(labeled).rows.select(*LABELED_COLUMNS, "split")
+    rows = splits.with_split(labeled).rows.select(*SPLIT_TABLE)
     stored = workspace.store("splits", rows, "split")
     workspace.report("split_sizes", splits.split_sizes(stored))
     return stored
@@ -154,7 +153,7 @@ def store_leveraged_ledger(
 
 
 def symbol_metrics(ledger: DataFrame, *extra: Column) -> DataFrame:
-    return curve_metrics(ledger, "symbol", ["entry_time"], *extra)
+    return curve_metrics(ledger, ["symbol"], ["entry_time"], *extra)
 
 
 def extend_history(workspace: Workspace, name: str, *sweeps: DataFrame) -> VersionedTable:
