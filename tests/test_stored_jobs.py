@@ -140,9 +140,9 @@ def test_history_grows_with_every_run_and_is_exported(spark, tmp_path, out):
     bars = walk("X", minutes(400))
     land(tmp_path, "candles", bars)
     folder = land(tmp_path, "model_scores", [(*bar[:2], 0.9) for bar in bars])
-    grids = (Grid(take_profits=(0.002,), thresholds=(0.5,), leverage=2),)
-    trading.results_history(spark, folder, out, grids)
-    history = trading.results_history(spark, folder, out, grids)
+    grid = Grid(take_profits=(0.002,), thresholds=(0.5,), leverage=2)
+    trading.results_history(spark, folder, out, grid, coarse_first=False)
+    history = trading.results_history(spark, folder, out, grid, coarse_first=False)
     assert counts(history.where("total_trades > 0"), "sweep_no") == {1: 2, 2: 2}
     exported = spark.read.csv(f"{out}/sweep_history_csv", history.schema, header=True)
     assert_same_rows(exported, history)

@@ -67,7 +67,7 @@ def _add_flag(parser: argparse.ArgumentParser, name: str, kind: Any, default: An
             _add_flag(parser, field.name, field.type, getattr(default, field.name))
     elif kind is bool:
         parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
-    elif not dataclasses.is_dataclass(item):
+    else:
         parser.add_argument(
             flag,
             type=datetime.fromisoformat if item is datetime else item,

@@ -1,5 +1,7 @@
 """Jobs that trade the stored scores on the archive, under one setting or many."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,7 @@ from wickline.settings import Grid, Sizing, Strategy
 from wickline.sources.tables import read_table
 from wickline.sources.workspace import Workspace
 
-# A first, coarse look, followed by the full grid.
-SUCCESSIVE_GRIDS = (Grid(take_profits=(0.0018, 0.0020, 0.0022), thresholds=(0.65, 0.70)), Grid())
+COARSE_GRID = Grid(take_profits=(0.0018, 0.0020, 0.0022), thresholds=(0.65, 0.70))
 
 
 def _archive_and_scores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -106,10 +107,15 @@ def results_history(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    grids: tuple[Grid, ...] = SUCCESSIVE_GRIDS,
+    grid: Grid = Grid(),
+    coarse_first: bool = True,
     strategy: Strategy = Strategy(),
 ) -> DataFrame:
-    """Append one sweep per grid to the stored history, export it as CSV and return all of it."""
+    """Append a sweep to the stored history, export that as CSV and return all of it.
+
+    With `coarse_first`, a quick sweep over a few settings is stored ahead of the full one.
+    """
+    grids = (replace(COARSE_GRID, leverage=grid.leverage), grid) if coarse_first else (grid,)
     workspace = Workspace(spark, output_dir)
     archive, scores = _archive_and_scores(spark, data_dir)
     lowest = min(min(grid.thresholds) for grid in grids)
