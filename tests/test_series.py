@@ -85,8 +85,9 @@ def test_rows_are_numbered_across_segments(series):
     assert by_key(numbered, "both") == expected
 
 
-def test_too_many_long_series_to_broadcast_are_cut_all_the_same(rows, monkeypatch):
-    monkeypatch.setattr(lookups, "BROADCAST_ROWS", 1)
+@pytest.mark.parametrize("bound", ["LISTED_KEYS", "BROADCAST_ROWS"])
+def test_too_many_long_series_to_list_or_broadcast_are_cut_all_the_same(rows, monkeypatch, bound):
+    monkeypatch.setattr(lookups, bound, 1)
     series = Series.of(rows, ["key"], ["ts", "place"]).drop_repeats().numbered("number", "size")
     assert by_key(series, "number") == {key: list(range(len(TIMES[key]))) for key in TIMES}
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wickline.sources.folders import checkpoint
 
 BROADCAST_ROWS = 500_000
+LISTED_KEYS = 10
 
 
 def small_copy(rows: DataFrame) -> DataFrame | None:
@@ -28,6 +29,19 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return checkpoint(rows) if copy is None else copy
 
 
+def partition_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that match a `small_copy` of keys, and the others.
+
+    A handful of keys becomes a filter, which lets the Parquet scan skip row groups.
+    """
+    listed = keys.take(LISTED_KEYS + 1)
+    if len(keys.columns) == 1 and len(listed) <= LISTED_KEYS:
+        matches = F.col(keys.columns[0]).isin([key for (key,) in listed])
+        return rows.where(matches), rows.where(~matches)
+    matching, others = (rows.join(keys, keys.columns, how) for how in ("left_semi", "left_anti"))
+    return matching.select(rows.columns), others.select(rows.columns)
+
+
 def instant(rows: DataFrame, aggregate: Column) -> Column:
     """One aggregated time as a constant, so that a filter on it reaches the Parquet scan."""
     micros = rows.agg(F.unix_micros(aggregate)).first()[0]

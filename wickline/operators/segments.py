@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.functions.clock import MINUTE, period_no
-from wickline.operators.lookups import broadcast_if_small, small_copy
+from wickline.operators.lookups import broadcast_if_small, partition_by_keys, small_copy
 from wickline.sources.folders import checkpoint
 
 SEGMENT = "_segment"
@@ -60,8 +60,7 @@ def cut_long_series(
     elif long_keys.isEmpty():
         return Layout(rows)
     else:
-        short = rows.join(long_keys, list(keys), "left_anti").select(rows.columns)
-        long = rows.join(long_keys, list(keys), "left_semi")
+        long, short = partition_by_keys(rows, long_keys.select(*keys))
     extent = long_keys.agg(F.max("extent")).first()[0]
     by_span = Layout(short, long.withColumn(SEGMENT, span.cast("bigint")), extent)
     return _cut_crowded_spans(by_span, keys, order, limit)

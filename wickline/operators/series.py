@@ -94,10 +94,11 @@ def _everything(window: WindowSpec) -> WindowSpec:
 
 @dataclass(frozen=True)
 class Series:
-    """Rows grouped by `keys` and sorted by `order`; rows that tie in both must be copies.
+    """Rows grouped by `keys` and sorted by `order`.
 
-    `whole` holds the short series. `cut` holds the long ones with their segment numbers, which
-    differ by at most `extent` within a series.
+    Keys and order must not be null, and rows that tie in both must be copies. `whole` holds the
+    short series. `cut` holds the long ones with their segment numbers, which differ by at most
+    `extent` within a series.
     """
 
     keys: tuple[str, ...]
