@@ -136,9 +136,12 @@ def test_small_and_large_symbols_each_get_a_model(spark, supplied_dir, split_row
 def test_a_symbol_model_ignores_other_symbols(spark, tmp_path):
     folder = land(tmp_path, "candles", walk("X", minutes(500)))
     alone = models.per_symbol_models(spark, folder, boosting=FEW_TREES).toArrow()
-    land(tmp_path, "candles", walk("x", minutes(400)) + walk("tiny", minutes(22)))
+    *quiet, last = walk("one label", minutes(21))
+    land(tmp_path, "candles", [*walk("x", minutes(400)), *quiet, (*last[:3], 1e6, *last[4:])])
     together = models.per_symbol_models(spark, folder, str(tmp_path / "out"), boosting=FEW_TREES)
     assert_same_rows(together.where("symbol = 'X'"), alone)
+    unfitted = spark.read.parquet(str(tmp_path / "out/reports/unfitted_symbols"))
+    assert unfitted.select("symbol").collect() == [("one label",)]
 
 
 def test_small_trees_learn_an_interaction_and_are_calibrated():

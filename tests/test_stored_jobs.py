@@ -148,6 +148,16 @@ def test_history_grows_with_every_run_and_is_exported(spark, tmp_path, out):
     assert_same_rows(exported, history)
 
 
+def test_invalid_runs_are_set_aside_while_the_others_are_rerun(spark, tmp_path, out):
+    land(tmp_path, "candles", walk("X", [START]))
+    land(tmp_path, "model_scores", [])
+    runs = [(n, "X", "With Leverage", None, None, n, None, None, 0, None) for n in (0, 2)]
+    rerun = trading.rerun_backtests(spark, land(tmp_path, "backtest_runs", runs), out)
+    assert rerun.select("run_id", "total_trades", "final_equity").collect() == [(2, 0, 1)]
+    rejected = spark.read.parquet(f"{out}/quarantine/backtest_runs")
+    assert rejected.select("run_id", "problem").collect() == [(0, "leverage")]
+
+
 def test_strict_matching_fails_only_on_a_score_without_a_bar(spark, tmp_path):
     land(tmp_path, "candles", walk("X", [START]))
     folder = land(tmp_path, "model_scores", [("X", START, 7.0)])
