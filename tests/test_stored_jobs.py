@@ -10,6 +10,7 @@ from tests.market import START, land, micros, minutes, walk
 from tests.support import assert_same_rows, stated_result
 from wickline import Grid, Strategy
 from wickline.functions.clock import DAY
+from wickline.operators import lookups
 from wickline.operators.metrics import METRICS
 from wickline.operators.splits import features_and_labels
 from wickline.plans import archive, backtests, downloads, features, labels, scores, trading
@@ -46,6 +47,12 @@ def test_a_rerun_after_a_stopped_write_adds_nothing_twice(spark, awkward_dir, tm
     assert_same_rows(again, stated_result(job.__name__, awkward_dir))
 
 
+@pytest.mark.parametrize("job", [downloads.incremental_candles, backtests.latest_backtest])
+def test_keys_too_many_to_broadcast_give_the_same_result(spark, awkward_dir, monkeypatch, job):
+    monkeypatch.setattr(lookups, "BROADCAST_ROWS", 1)
+    assert_same_rows(job(spark, awkward_dir), stated_result(job.__name__, awkward_dir))
+
+
 def test_later_pages_extend_the_stored_candles(spark, tmp_path, out):
     land(tmp_path, "candles", walk("X", minutes(2)))
     for day in (2, 1, 3):

@@ -6,12 +6,13 @@ WITH RECURSIVE search AS (
   UNION ALL
   SELECT run_id, returns,
          if(list_min(factors) > 0 AND list_reduce(
-           factors[2:], lambda ratio,
-           factor: if(ratio * factor < 0.8, 0, least(ratio * factor, 1)), 1e0
+           factors[2:],
+           lambda ratio, factor: if(ratio * factor < 0.8, 0, least(ratio * factor, 1)), 1e0
          ) > 0, safe + step, safe),
          step / 2
-  FROM (SELECT *, [1 + (safe + step) * r FOR r IN returns] AS factors
-    FROM search WHERE step > 1e-12)
+  FROM (
+    SELECT *, [1 + (safe + step) * r FOR r IN returns] AS factors FROM search WHERE step > 1e-12
+  )
 )
 SELECT run_id, max(len(returns)) AS total_trades, least(max(safe), 100) AS max_leverage
 FROM search
