@@ -22,6 +22,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from its root, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     file_system, location = _locate(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
