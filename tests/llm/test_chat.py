@@ -24,7 +24,11 @@ MESSAGES = [{"role": role, "content": text} for role, text in EXCHANGE]
 CASES = [
     ({"messages": MESSAGES}, "messages", EXCHANGE),
     ({"id": 7, "meta": {"prompt": "x"}, "messages": MESSAGES}, "messages", EXCHANGE),
-    ({"prompt": "q", "system": "s", "messages": MESSAGES}, "messages", [("system", "s"), *EXCHANGE]),
+    (
+        {"prompt": "q", "system": "s", "messages": MESSAGES},
+        "messages",
+        [("system", "s"), *EXCHANGE],
+    ),
     (
         {"messages": [{"role": "tool", "content": [{"text": "1"}, {"text": "2"}]}, {}]},
         "messages",
@@ -35,7 +39,7 @@ CASES = [
         "conversations",
         EXCHANGE,
     ),
-    ({"dialogue": {"turns": [{"speaker": "bot", "utterance": 5}]}}, "dialogue", [("assistant", "5")]),
+    ({"dialogue": {"turns": [{"speaker": "human", "utterance": 5}]}}, "dialogue", [("user", "5")]),
     ({"instruction": "q", "input": "", "output": "a"}, "instruction_output", EXCHANGE),
     (
         {"instruction": "q", "context": "c", "response": "a"},
@@ -120,7 +124,8 @@ def test_the_template_and_its_mask(spark):
 
 def test_long_conversations_are_gathered_in_parts(spark):
     rows = [(1, None, "c", "last"), (1, 2, None, None), (1, 0, "b", "x"), (1, 0, "a", "y")]
-    table = spark.createDataFrame(rows + rows[3:], "conv_id int, turn int, role string, text string")
+    columns = "conv_id int, turn int, role string, text string"
+    table = spark.createDataFrame(rows + rows[3:], columns)
     found = records(gather_turns(with_clashing(table, "part", "turns"), 2), "part")
     assert [pairs(row["turns"]) for row in found] == [
         [("a", "y"), ("a", "y"), ("b", "x")],

@@ -23,7 +23,7 @@ BSD = """/* Copyright (c) 2020 Nobody. All rights reserved.
 ENDORSEMENT = """ * 3. Neither the name of Nobody nor the names of its contributors may be used to
  *    endorse or promote products derived from this software without prior written permission.
 """
-MIT_GRANT = "# Permission is hereby granted, free of charge, to any person obtaining\n# a copy.\n#\n"
+MIT_GRANT = "# Permission is hereby granted, free of charge, to\n# any person.\n#\n"
 MIT_NOTICE = "# The above notice and this permission notice shall be included in all copies.\n"
 AS_IS = '# THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.'
 GNU = """This program is free software: you can redistribute it and/or modify
@@ -42,7 +42,7 @@ CASES = [
     (GNU.format("Lesser ", 2.1), ["LGPL-2.1-or-later"], "weak_copyleft"),
     ("Released under GPLv2.", ["GPL-2.0-only"], "copyleft"),
     ("// SPDX-License-Identifier: AGPL-3.0-or-later\nint x;", ["AGPL-3.0-or-later"], "copyleft"),
-    ("It is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "weak_copyleft"),
+    ("Subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "weak_copyleft"),
     ("a | b | c\nLICENSED UNDER THE MIT LICENCE", ["MIT"], "permissive"),
     ("Available under CC0.", ["CC0-1.0"], "public_domain"),
     (
@@ -59,7 +59,7 @@ CASES = [
     ("This is not licensed under the MIT License.", [], "unrecognised"),
     ("Licensed under the Homemade Terms.", [], "unrecognised"),
     ("She studied software at MIT and reserved a table for 2.0 hours.", [], "none"),
-    (ODD_TEXTS[-1] + "Licensed under the Apache License, Version 2.0", ["Apache-2.0"], "permissive"),
+    (ODD_TEXTS[-1] + "Licensed under the Apache License 2.0", ["Apache-2.0"], "permissive"),
     *((text, [], "none") for text in ODD_TEXTS),
 ]
 

@@ -42,7 +42,8 @@ def test_each_stage_acts_on_what_it_is_given(spark, tmp_path):
 
 def test_every_stage_takes_odd_rows_and_clashing_columns(spark, supplied_dir):
     schema = read_text_table(spark, supplied_dir, "documents").schema
-    rows = [(n or None, text, ("en", "fr", None)[n % 3], None, None) for n, text in enumerate(ODD_TEXTS)]
+    labels = ("en", "fr", None)
+    rows = [(n or None, text, labels[n % 3], None, None) for n, text in enumerate(ODD_TEXTS)]
     docs = with_clashing(spark.createDataFrame(rows * 2, schema), "score", "n_removed", "start")
     for name, stage in STAGES:
         result = stage(spark, docs.coalesce(2), supplied_dir).toArrow()
