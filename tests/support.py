@@ -7,14 +7,17 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.market import as_table
 from wickline import Boosting
 from wickline.plans import sql
+from wickline.sources.versioned import VersionedTable
 
-# Enough to test how a model is wired in. The workflow tests fit it at its full size.
-FEW_TREES = Boosting(trees=5)
+# Enough to test how a model is wired in, with leaves that suit the small made-up market. The
+# workflow tests fit it with its default settings.
+FEW_TREES = Boosting(trees=5, min_leaf_rows=100)
 
 
 def data_dir(scale: str) -> str:
@@ -77,14 +80,26 @@ def frame(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(as_table(name, rows))
 
 
+def stop_before_committing(monkeypatch, job, *arguments, **options) -> None:
+    """Run a job up to the write that would make its work count."""
+
+    def die(*_):
+        raise RuntimeError("stopped on purpose")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(VersionedTable, "commit", die)
+        with pytest.raises(RuntimeError, match="stopped on purpose"):
+            job(*arguments, **options)
+
+
 def local(rows: DataFrame) -> pd.DataFrame:
     return rows.toArrow().to_pandas()
 
 
 def area_under_curve(rows: pd.DataFrame) -> float:
     """The share of pairs of a 1 and a 0 that `prob` puts in the right order, ties counting half."""
-    ones, zeros = (rows.prob[rows.label == label].to_numpy() for label in (1, 0))
-    return (np.sign(ones[:, None] - zeros).mean() + 1) / 2
+    ranks = rows.prob.rank()[rows.label == 1]
+    return (ranks.mean() - (len(ranks) + 1) / 2) / (rows.label == 0).sum()
 
 
 def log_loss(label: pd.Series, prob: pd.Series | float) -> float:

@@ -2,10 +2,13 @@
 
 import pytest
 
-from tests.market import minutes, walk
-from tests.support import assert_same_rows, column, frame
+from tests.market import START, land, minutes, walk
+from tests.support import assert_same_rows, column, frame, stated_result
+from wickline.functions.clock import DAY
 from wickline.operators import features, indicators
 from wickline.operators.candles import bar_series, latest_bars
+from wickline.plans.features import ema_recursive, feature_matrix
+from wickline.plans.labels import training_set
 from wickline.schemas import BAR_KEY, FEATURES
 from wickline.sources.tables import read_table
 
@@ -76,3 +79,17 @@ def test_window_indicators_agree_with_the_features(spark, awkward_dir):
     by_kernel = bars.rolling(features.feature_values()).rows
     assert len(shared) == 12
     assert_same_rows(by_windows.select(shared), by_kernel.select(shared))
+
+
+@pytest.mark.parametrize("job", [ema_recursive, feature_matrix, training_set])
+def test_averages_remember_an_extreme_price_across_batches_and_segments(
+    cramped_spark, tmp_path, job
+):
+    sparse = [START + day * DAY for day in range(2, 100)]
+    rows = walk("long", minutes(1100) + sparse) + walk("short", minutes(140))
+    for place in (30, 1230):
+        rows[place] = (*rows[place][:5], 1e18, rows[place][6])
+    folder = land(tmp_path, "candles", rows)
+    averages = [*BAR_KEY, "ema9_dist", "ema21_dist"]
+    expected = stated_result(job.__name__, folder).select(averages)
+    assert_same_rows(job(cramped_spark, folder).select(averages), expected)

@@ -26,9 +26,9 @@ def features_of(closes, volumes=None) -> kernels.Arrays:
 
 
 @pytest.mark.parametrize("span", kernels.EMA_SPANS)
-def test_recursive_average_equals_the_recurrence_far_beyond_its_memory(span):
-    close = arrays("long", 4 * kernels.EMA_MEMORY_BARS)["close"]
-    close[100] *= 1000
+def test_recursive_average_equals_the_recurrence_long_after_an_extreme_price(span):
+    close = arrays("long", 2048)["close"]
+    close[100] = 1e18
     average, expected = close[0], []
     for price in close:
         average += (price - average) * 2 / (span + 1)

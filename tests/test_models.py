@@ -1,9 +1,11 @@
 """The classifiers, judged on held-out rows and by the laws that their results must keep."""
 
 import re
+from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from tests.market import land, minutes, walk
@@ -11,13 +13,14 @@ from tests.support import (
     FEW_TREES,
     area_under_curve,
     assert_same_rows,
+    data_dir,
     local,
     log_loss,
     stated_result,
 )
 from wickline import Boosting, Strategy
-from wickline.ml import validation
-from wickline.ml.classifier import fit_classifier, load_model, with_probability
+from wickline.ml import classifier, validation
+from wickline.ml.classifier import StaleModelError, fit_classifier, load_model, with_probability
 from wickline.ml.small_trees import grow_forest
 from wickline.plans import features, live, models, research
 from wickline.schemas import FEATURES
@@ -52,15 +55,69 @@ def test_neither_held_out_labels_nor_stored_order_influence_the_fit(
     assert_same_rows(again.drop("label"), held_out.drop("label"))
 
 
+def test_the_fit_does_not_depend_on_the_number_of_cores(split_rows, monkeypatch):
+    monkeypatch.setattr(classifier, "_TASK_ROWS", 4000)
+    scores = []
+    for cores in (1, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        scores.append(with_probability(fit_classifier(split_rows, FEW_TREES).model, split_rows))
+    assert_same_rows(*scores)
+
+
+def test_a_bounded_fit_still_scores_every_held_out_row(spark, trained_dir, held_out, tmp_path):
+    bounded = Boosting(trees=1, row_share=1, max_train_rows=2000)
+    scored = models.train_classifier(
+        spark, "unused", str(tmp_path), boosting=bounded, splits_path=f"{trained_dir}/splits"
+    )
+    assert_same_rows(scored.drop("prob", "predicted"), held_out.drop("prob", "predicted"))
+    nodes = spark.read.parquet(f"{tmp_path}/model/stages/1_*/data")
+    assert nodes.selectExpr("max(nodeData.rawCount)").first()[0] == pytest.approx(2000, rel=0.1)
+
+
+def test_a_stale_model_is_never_served(spark, awkward_dir, tmp_path):
+    out, hopeless = str(tmp_path), Strategy(take_profit=1000.0)
+    assert not models.latest_signal(spark, awkward_dir, out, boosting=FEW_TREES).isEmpty()
+    with pytest.raises(StaleModelError, match="take_profit"):
+        models.latest_signal(spark, awkward_dir, out, strategy=hopeless)
+    with pytest.raises(StaleModelError, match="trees"):
+        models.latest_signal(spark, awkward_dir, out, boosting=Boosting(trees=6))
+    models.model_roundtrip(spark, awkward_dir, out, hopeless)
+    assert models.latest_signal(spark, awkward_dir, out, strategy=hopeless).isEmpty()
+    assert models.latest_signal(spark, awkward_dir, model_path=f"{out}/model").isEmpty()
+
+
+def test_the_loss_trace_ends_at_the_loss_of_the_model(spark, supplied_dir, trained_dir, held_out):
+    paths = {"model_path": f"{trained_dir}/model", "splits_path": f"{trained_dir}/splits"}
+    trace = models.validation_logloss(spark, "unused", **paths)
+    assert_same_rows(trace, models.validation_logloss(spark, supplied_dir, boosting=FEW_TREES))
+    val, rounds = local(held_out.where("split = 'val'")), trace.collect()
+    assert [row.round_no for row in rounds] == [1, 2, 3, 4, 5]
+    assert rounds[-1][1:3] == (pytest.approx(log_loss(val.label, val.prob)), len(val))
+
+
+def test_the_saved_model_ranks_all_features(spark, trained_dir):
+    ranked = local(models.feature_importance(spark, "unused", trained_dir))
+    assert sorted(ranked.feature) == sorted(FEATURES)
+    assert ranked.importance_rank.tolist() == list(range(1, 17))
+    assert ranked.importance.is_monotonic_decreasing and ranked.importance[0] > 1 / 16
+
+
 def test_a_reloaded_model_replaces_the_last_and_scores_alike(spark, awkward_dir, tmp_path):
-    for boosting in (Boosting(trees=1), FEW_TREES):
+    for boosting in (replace(FEW_TREES, trees=1), FEW_TREES):
         both = local(models.model_roundtrip(spark, awkward_dir, str(tmp_path), boosting=boosting))
         assert both.prob_fitted.nunique() > 1
         assert both.prob_fitted.tolist() == both.prob_loaded.tolist()
 
 
 @pytest.mark.parametrize(
-    "job", [models.score_rows, models.latest_signal, live.stream_scores, live.live_signal_log]
+    "job",
+    [
+        models.score_rows,
+        models.saved_model_backtest,
+        models.latest_signal,
+        live.stream_scores,
+        live.live_signal_log,
+    ],
 )
 def test_a_missing_model_is_named(spark, awkward_dir, tmp_path, job):
     with pytest.raises(FileNotFoundError, match=re.escape(f"{tmp_path}/absent")):
@@ -119,18 +176,26 @@ def test_tuning_saves_the_model_with_the_lowest_loss(spark, supplied_dir, split_
     assert log_loss(val.label, val.prob) == pytest.approx(best.val_log_loss)
 
 
-def test_small_and_large_symbols_each_get_a_model(spark, supplied_dir, split_rows, tmp_path):
-    found = models.per_symbol_models(
-        spark, supplied_dir, str(tmp_path), boosting=FEW_TREES, task_rows=800
-    )
+def test_every_symbol_gets_a_model_from_a_bounded_sample(
+    cramped_spark, supplied_dir, split_rows, tmp_path
+):
+    bounded = replace(FEW_TREES, max_train_rows=800)
+    found = models.per_symbol_models(cramped_spark, supplied_dir, str(tmp_path), boosting=bounded)
     rows, scored = local(split_rows), local(found)
     train = rows[rows.split == "train"].groupby("symbol").label.agg(["size", "nunique"])
     fitted = train[train["nunique"] == 2]
     assert scored.groupby("symbol").train_rows.max().to_dict() == fitted["size"].to_dict()
     assert len(scored) == (rows.symbol.isin(fitted.index) & (rows.split != "train")).sum()
     assert area_under_curve(scored) > 0.55
-    assert len(list((tmp_path / "large_symbol_models").iterdir())) == 1
-    assert spark.read.parquet(f"{tmp_path}/symbol_models").count() == len(fitted) - 1
+    saved = local(cramped_spark.read.parquet(f"{tmp_path}/symbol_models"))
+    assert len(saved) == len(fitted)
+    assert saved.sampled_rows.max() < 900 < saved.train_rows.max()
+
+
+def test_symbol_models_rank_well_given_enough_rows(spark):
+    scored = local(models.per_symbol_models(spark, data_dir("sf0.1")))
+    assert scored.groupby("symbol").train_rows.max().sum() >= 50_000
+    assert area_under_curve(scored) >= 0.6
 
 
 def test_a_symbol_model_ignores_other_symbols(spark, tmp_path):
@@ -160,6 +225,7 @@ def test_small_trees_learn_an_interaction_and_are_calibrated():
         models.train_classifier,
         models.model_roundtrip,
         models.score_rows,
+        models.saved_model_backtest,
         models.latest_signal,
         models.validation_logloss,
         models.feature_importance,

@@ -4,7 +4,14 @@ import re
 
 import pytest
 
-from wickline.plans import archive, backtests, features, labels, monitoring, scores, trading
+from tests.market import minutes, walk
+from tests.support import frame
+from wickline import Strategy
+from wickline.operators.lookups import during_days_of
+from wickline.operators.series import Series
+from wickline.plans import archive, backtests, features, labels, monitoring, scores, stages, trading
+from wickline.sources import pages
+from wickline.sources.tables import read_table
 
 
 @pytest.fixture
@@ -64,3 +71,26 @@ def test_old_bars_are_dropped_before_the_shuffle(spark, awkward_dir, plan_of):
 def test_the_poll_audit_reads_only_the_times_of_the_bars(spark, awkward_dir, plan_of):
     plan = plan_of(monitoring.poll_audit(spark, awkward_dir), "formatted")
     assert "bars:array<struct<ts:timestamp>>" in plan
+
+
+@pytest.mark.parametrize("session", ["spark", "cramped_spark"])
+def test_the_settings_of_a_series_are_dealt_out_separately(request, session, awkward_dir, plan_of):
+    plan = plan_of(backtests.leverage_sweep(request.getfixturevalue(session), awkward_dir))
+    assert re.search(r"Sort .*\n.*Exchange hashpartitioning\(run_id#\w+, setting#\w+, \d", plan)
+
+
+def test_the_workflow_shuffles_and_sorts_the_archive_once(spark, awkward_dir, plan_of, monkeypatch):
+    monkeypatch.setattr(Series, "checkpointed", lambda series: series)
+    plan = plan_of(stages.studied_bars(stages.archive_bars(spark, awkward_dir), Strategy()).rows)
+    assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 1)
+
+
+def test_page_bars_are_picked_and_ordered_on_one_shuffle(spark, awkward_dir, plan_of):
+    entries = pages.page_entries(read_table(spark, awkward_dir, "candle_pages"))
+    assert plan_of(pages.ordered_page_bars(entries)).count("Exchange") == 1
+
+
+def test_the_days_of_a_batch_reach_the_scan(spark, awkward_dir, plan_of):
+    days = during_days_of(frame(spark, "candles", walk("X", [0, *minutes(2)])))
+    plan = plan_of(read_table(spark, awkward_dir, "candles").where(days), "formatted")
+    assert re.search(r"PushedFilters:.*Or\(And\(GreaterThanOrEqual\(ts", plan)

@@ -1,6 +1,7 @@
 """The end-to-end jobs against each other and against trading their scores in SQL."""
 
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -16,13 +17,45 @@ from tests.support import (
 from wickline import Grid, Strategy
 from wickline.ml.classifier import Fit, load_model
 from wickline.ml.validation import loss_by_tree_count
-from wickline.plans import research
+from wickline.plans import models, research
+from wickline.plans.features import feature_matrix
 
 
 @pytest.fixture(scope="module")
-def workflow(spark, supplied_dir, tmp_path_factory):
+def full_size(spark, supplied_dir, tmp_path_factory):
+    """The jobs with default trees, run side by side since a small fit keeps only one core busy."""
     out = tmp_path_factory.mktemp("workflow")
-    return out, research.candles_to_metrics(spark, supplied_dir, str(out))
+    extremes = Grid(take_profits=(min(Grid.take_profits), max(Grid.take_profits)))
+    options = {
+        research.candles_to_metrics: {"output_dir": str(out)},
+        research.parameter_sweep: {"grid": extremes},
+        models.tune_classifier: {},
+        models.walk_forward_validation: {},
+    }
+    with ThreadPoolExecutor() as pool:
+        runs = {job: pool.submit(job, spark, supplied_dir, **own) for job, own in options.items()}
+    return out, {job: future.result() for job, future in runs.items()}
+
+
+@pytest.fixture(scope="module")
+def workflow(full_size):
+    out, results = full_size
+    return out, results[research.candles_to_metrics]
+
+
+def test_the_lowest_and_the_highest_take_profit_both_trade(full_size):
+    swept = local(full_size[1][research.parameter_sweep])
+    assert (swept.groupby("take_profit").total_trades.sum() > 0).tolist() == [True, True]
+
+
+def test_the_tuned_model_beats_the_baseline_at_full_size(full_size):
+    (best,) = full_size[1][models.tune_classifier].where("selected").collect()
+    assert best.val_log_loss < best.baseline_loss
+
+
+def test_large_folds_rank_well_at_full_size(full_size):
+    scored = local(full_size[1][models.walk_forward_validation].where("train_rows >= 5000"))
+    assert min(area_under_curve(fold) for _, fold in scored.groupby("fold")) >= 0.6
 
 
 @pytest.mark.parametrize(("job", "table"), [("trade_ledger", "ledger"), ("leveraged_ledger",) * 2])
@@ -70,7 +103,16 @@ def test_a_sweep_point_equals_a_run_of_the_workflow(spark, cramped_spark, awkwar
     assert not single.where("total_trades > 0").isEmpty()
     assert_same_rows(point.select(single.columns), single)
     assert swept.count() == 8 * stated_result("symbol_performance", awkward_dir).num_rows
-    assert spark.read.parquet(str(tmp_path / "retrained_history")).count() == swept.count()
+    history = spark.read.parquet(str(tmp_path / "retrained_history"))
+    assert_same_rows(history.select(swept.columns), swept)
+
+
+def test_a_sweep_can_start_from_stored_features(spark, awkward_dir, tmp_path):
+    options = {"grid": Grid(take_profits=(0.001,), thresholds=(0.4,)), "boosting": FEW_TREES}
+    feature_matrix(spark, awkward_dir, str(tmp_path))
+    path = f"{tmp_path}/features"
+    resumed = research.parameter_sweep(spark, awkward_dir, features_path=path, **options)
+    assert_same_rows(resumed, research.parameter_sweep(spark, awkward_dir, **options))
 
 
 def test_landed_pages_can_join_the_archive_first(spark, tmp_path):

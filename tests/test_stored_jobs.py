@@ -9,8 +9,9 @@ from pyspark.errors import PySparkException
 from tests.market import START, land, micros, minutes, walk
 from tests.support import assert_same_rows, stated_result
 from wickline import Grid, Strategy
-from wickline.functions.clock import DAY
+from wickline.functions.clock import DAY, MINUTE
 from wickline.operators import lookups
+from wickline.operators.candles import candles_from_ticks
 from wickline.operators.metrics import METRICS
 from wickline.operators.splits import features_and_labels
 from wickline.plans import archive, backtests, downloads, features, labels, scores, trading
@@ -88,6 +89,15 @@ def test_lookback_from_a_long_month_starts_on_the_last_day_of_a_short_one(crampe
     assert sorted(row[0] for row in kept.selectExpr("unix_micros(ts)").collect()) == times[1:3]
 
 
+def test_ticks_become_candles_with_ties_broken_by_id(spark):
+    ticks = [(0, 2, 5.0), (0, 1, 4.0), (30, 0, 9.0), (59, 4, 6.0), (59, 3, 1.0), (60, 5, 7.0)]
+    rows = spark.createDataFrame(ticks, "second int, tick_id int, price double").selectExpr(
+        "'X' AS symbol", "timestamp_seconds(second) AS ts", "tick_id", "price", "2d AS quantity"
+    )
+    built = candles_from_ticks(rows, MINUTE).orderBy("ts").drop("symbol", "ts")
+    assert built.collect() == [(4, 9, 1, 6, 10), (7, 7, 7, 7, 2)]
+
+
 def test_labelling_reads_a_stored_feature_table_and_reports_counts(spark, awkward_dir, out):
     stored = features.feature_matrix(spark, awkward_dir, out)
     assert spark.read.parquet(f"{out}/reports/feature_shape").first() == (stored.count(), 16)
@@ -165,10 +175,11 @@ def test_invalid_runs_are_set_aside_while_the_others_are_rerun(spark, tmp_path,
     assert rejected.select("run_id", "problem").collect() == [(0, "leverage")]
 
 
-def test_strict_matching_fails_only_on_a_score_without_a_bar(spark, tmp_path):
+@pytest.mark.parametrize("prob", [0.5, None])
+def test_strict_matching_fails_only_on_a_score_without_a_bar(spark, tmp_path, prob):
     land(tmp_path, "candles", walk("X", [START]))
     folder = land(tmp_path, "model_scores", [("X", START, 7.0)])
     assert counts(scores.unmatched_scores(spark, folder, strict=True), "reason") == {"bad_prob": 1}
-    land(tmp_path, "model_scores", [("Y", START, 0.5)])
+    land(tmp_path, "model_scores", [("Y", START, prob)])
     with pytest.raises(LookupError, match="score of Y"):
         scores.unmatched_scores(spark, folder, strict=True)

@@ -1,5 +1,6 @@
 """Streams must end with the same rows wherever batches are cut and whenever they are stopped."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -7,11 +8,12 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.market import awkward_tables, land
+from tests.market import awkward_tables, land, minutes, walk
 from tests.support import assert_same_rows, run_sql, stated_result
 from wickline import Pace, Strategy
 from wickline.ml.classifier import load_model, with_probability
 from wickline.plans import live, sql
+from wickline.sources import versioned
 from wickline.sources.versioned import VersionedTable
 
 DELIVERIES = 3
@@ -59,7 +61,7 @@ def run_in_pieces(spark, tables, tmp_path, monkeypatch):
     def run(job, **options):
         for delivery in range(DELIVERIES):
             folders = deliver(tables, tmp_path, delivery), str(tmp_path / "out")
-            if delivery == 1 and job is not live.stream_alerts:
+            if delivery == 1:
                 with monkeypatch.context() as patch:
                     patch.setattr(VersionedTable, "commit", commit_and_die)
                     with pytest.raises(StreamingQueryException, match="stopped on purpose"):
@@ -88,6 +90,12 @@ def test_batches_and_restarts_change_nothing(run_in_pieces, awkward_dir, job):
     assert_same_rows(run_in_pieces(job), stated_result(job.__name__, awkward_dir))
 
 
+def test_open_paper_trades_and_equity_survive_batches_and_restarts(run_in_pieces, awkward_dir):
+    scores = f"{awkward_dir}/model_scores.parquet"
+    ledger = run_in_pieces(live.stream_paper_trades, scores_path=scores)
+    assert_same_rows(ledger, stated_result("stream_paper_trades", awkward_dir))
+
+
 @pytest.mark.parametrize(
     ("job", "features", "keys", "output"),
     [
@@ -127,6 +135,32 @@ def test_a_backlog_can_be_taken_file_by_file(spark, tables, awkward_dir, tmp_pat
     assert rejected.count() == 5
 
 
+@pytest.mark.parametrize(
+    ("job", "table"), [(live.stream_candles, "live_candles"), (live.stream_labels, "live_labels")]
+)
+def test_many_batches_leave_few_folders_and_lose_no_late_row(
+    spark, tmp_path, monkeypatch, job, table
+):
+    monkeypatch.setattr(versioned, "MERGED_AT_ONCE", 3)
+    busy, quiet = walk("busy", minutes(40)), walk("quiet", minutes(9, 0))
+    batches = [busy[3 * number : 3 * number + 4] for number in range(12)]
+    batches[0] += quiet[1:6]
+    batches[-1] += quiet
+    for number, bars in enumerate(batches):
+        messages = [(100 * number + place, *bar, number) for place, bar in enumerate(bars)]
+        folder = land(tmp_path / "in", "candle_feed", messages)
+        os.utime(f"{folder}/candle_feed.parquet/part-{number}.parquet", (number, number))
+        if number >= 10:
+            result = job(spark, folder, str(tmp_path), Pace(files_per_batch=1))
+    assert_same_rows(result, stated_result(job.__name__, folder))
+    assert len(list((tmp_path / table).iterdir())) == 4
+    assert not list(tmp_path.glob("progress/*/state"))
+    for carried in tmp_path.glob("carried/*"):
+        assert len(list(carried.iterdir())) == 4
+        last_added = spark.read.parquet(f"{carried}/version=10").select("symbol")
+        assert last_added.collect() == [("busy",)] * 3
+
+
 def test_a_continuous_job_picks_up_files_until_it_is_stopped(spark, tables, awkward_dir, tmp_path):
     def wait_for_batch(number: int) -> None:
         deadline = time.monotonic() + 120

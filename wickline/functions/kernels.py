@@ -2,8 +2,8 @@
 
 A kernel takes bars in series order, many series end to end, as a dict of equally long arrays.
 `position` counts each bar's place in its series and keeps windows from reaching into the series
-before. Undefined values are NaN. A value depends only on the bars in its own window, so it is the
-same to the last bit wherever Spark cuts the rows.
+before. Undefined values are NaN. Apart from the recursive averages, a value depends only on the
+bars in its own window, so it is the same to the last bit wherever Spark cuts the rows.
 
 The archive, recorded polls and the live feed all get their features from `features` below, so a
 model is served the numbers it was trained on.
@@ -26,9 +26,11 @@ SERVING_BARS = 200
 
 SPIKE_ZSCORE = 2
 
-# A price move this many bars back weighs less than 1e-21 in the slowest recursive average, far
-# below the precision of a double, so that many terms give the average over the whole history.
-EMA_MEMORY_BARS = 512
+# Each distance from a moving average, and the share of it that is left after one bar.
+EMA_DECAYS = {f"ema{span}_dist": 1 - 2 / (span + 1) for span in EMA_SPANS}
+
+# The earlier bars that a training feature looks at, given the distances of the last of them.
+FEATURE_LOOKBACK = VOLUME_BARS - 1
 
 
 def _earlier(values: np.ndarray, position: np.ndarray, bars: int, fill=np.nan) -> np.ndarray:
@@ -73,27 +75,31 @@ def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return part / np.where(whole == 0, np.nan, whole)
 
 
-def _decay(span: int) -> float:
-    return 1 - 2 / (span + 1)
-
-
 def recursive_averages(bars: Arrays, position: np.ndarray) -> Arrays:
-    """The close minus its recursive moving averages, which start at a series' first close."""
-    move = np.where(position > 0, bars["close"] - np.roll(bars["close"], 1), 0.0)
-    return {
-        f"ema{span}_dist": _decay(span)
-        * _trailing_sum(move, position, EMA_MEMORY_BARS, _decay(span), fill=0.0)
-        for span in EMA_SPANS
-    }
+    """The close minus its recursive moving averages, which start at a series' first close.
+
+    A bar may bring its distances along, under their names. The averages then carry on from those,
+    which is how they span a whole history that arrives in parts.
+    """
+    row, distances = np.arange(len(position)), {}
+    move = bars["close"] - np.roll(bars["close"], 1)
+    for name, decay in EMA_DECAYS.items():
+        given = bars.get(name, np.full(len(row), np.nan))
+        is_start = (position == 0) | ~np.isnan(given)
+        since_start = row - np.maximum.accumulate(np.where(is_start, row, 0))
+        steps = np.where(is_start, np.nan_to_num(given), decay * move)
+        reach = 1 << int(since_start.max(initial=0)).bit_length()
+        distances[name] = _trailing_sum(steps, since_start, reach, decay, fill=0.0)
+    return distances
 
 
 def weighted_averages(bars: Arrays, position: np.ndarray) -> Arrays:
     """The close minus its exponentially weighted means over the serving lookback."""
     close, distances = bars["close"], {}
-    for span in EMA_SPANS:
-        weights = np.cumsum(_decay(span) ** np.arange(SERVING_BARS)).take(position, mode="clip")
-        total = _trailing_sum(close, position, SERVING_BARS, _decay(span), fill=0.0)
-        distances[f"ema{span}_dist"] = close - total / weights
+    for name, decay in EMA_DECAYS.items():
+        weights = np.cumsum(decay ** np.arange(SERVING_BARS)).take(position, mode="clip")
+        total = _trailing_sum(close, position, SERVING_BARS, decay, fill=0.0)
+        distances[name] = close - total / weights
     return distances
 
 

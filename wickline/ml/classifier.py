@@ -10,25 +10,27 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickline.functions.literals import small_table
 from wickline.schemas import BAR_KEY, FEATURES
-from wickline.settings import Boosting
+from wickline.settings import Boosting, Strategy
 from wickline.sources.folders import checkpoint, exists
+from wickline.sources.formats import file_writer
 
-# A fit runs a job for every level of every tree, so a small table is given few tasks, and a large
-# one no more than its size demands.
-_LEAST_TASK_ROWS = 50_000
-_MOST_TASK_ROWS = 1_000_000
-
-# MLlib does not shrink the values of small leaves, so with labels this noisy it overfits unless
-# leaves are kept large: this many rows, or a tenth of a tree's sample if that is fewer.
-_LEAST_LEAF_ROWS = 1000
+# MLlib samples within partitions, so the layout is part of the model and must follow from the rows
+# alone. A fit runs a job for every level of every tree, which rules out smaller tasks.
+_TASK_ROWS = 50_000
 
+_ROWS_PER_CORE = 1_000_000
 _MOST_FITS_AT_ONCE = 10
 
 
+class StaleModelError(ValueError):
+    """A saved model was fitted with other settings than those asked for."""
+
+
 @dataclass(frozen=True)
 class Fit:
     """A model with the counts of its train rows. There is no model if those lack either label."""
@@ -42,18 +44,28 @@ class Fit:
         return self.positives / max(self.rows, 1)
 
 
+def is_sampled(train_rows: Column, boosting: Boosting) -> Column:
+    """Whether a row is among those fitted on, given the number of its model's train rows."""
+    return F.pmod(F.xxhash64(*BAR_KEY, F.lit(boosting.seed)), train_rows) < boosting.max_train_rows
+
+
+def label_counts(train: DataFrame) -> tuple[int, int]:
+    """The number of rows, and of those with label 1."""
+    return tuple(train.selectExpr("count(*)", "count_if(label = 1)").first())
+
+
 def fit_classifier(train: DataFrame, boosting: Boosting) -> Fit:
     """Fit on stored or checkpointed rows with features and a `label`.
 
-    The rows are dealt out by key and sorted, so the model does not depend on how they are stored.
+    The rows are dealt out by key and sorted, so the model depends neither on how they are stored
+    nor on the size of the cluster.
     """
-    spark = train.sparkSession
-    rows, positives = train.selectExpr("count(*)", "count_if(label = 1)").first()
+    rows, positives = label_counts(train)
     if positives in (0, rows):
         return Fit(None, rows, positives)
-    busy_cores = min(math.ceil(rows / _LEAST_TASK_ROWS), spark.sparkContext.defaultParallelism)
-    tasks = max(busy_cores, math.ceil(rows / _MOST_TASK_ROWS))
-    dealt = train.repartition(tasks, *BAR_KEY).sortWithinPartitions(*BAR_KEY)
+    tasks = math.ceil(min(rows, boosting.max_train_rows) / _TASK_ROWS)
+    sample = train.where(is_sampled(F.lit(rows), boosting))
+    dealt = sample.repartition(tasks, *BAR_KEY).sortWithinPartitions(*BAR_KEY)
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     learner = GBTClassifier(
         lossType="logistic",
@@ -62,7 +74,7 @@ def fit_classifier(train: DataFrame, boosting: Boosting) -> Fit:
         stepSize=boosting.learning_rate,
         subsamplingRate=boosting.row_share,
         featureSubsetStrategy=str(float(boosting.feature_share)),
-        minInstancesPerNode=min(_LEAST_LEAF_ROWS, math.ceil(rows * boosting.row_share / 10)),
+        minInstancesPerNode=boosting.min_leaf_rows,
         seed=boosting.seed,
     )
     # MLlib checkpoints its running predictions too, so a lost executor replays only a few trees.
@@ -78,12 +90,37 @@ def with_probability(model: PipelineModel | None, rows: DataFrame, name: str = "
     return model.transform(rows).select(*rows.columns, probability.alias(name))
 
 
-def save_model(model: PipelineModel, path: str) -> None:
-    """Store the trees together with their ordered feature list, replacing an earlier model."""
-    model.write().overwrite().save(path)
+def fit_settings(strategy: Strategy, boosting: Boosting | None) -> dict[str, float]:
+    """The options that shape a model: those that define its labels, and those of its trees."""
+    labelling = {name: getattr(strategy, name) for name in ("take_profit", "stop_loss", "max_hold")}
+    return labelling | (vars(boosting) if boosting else {})
 
 
-def load_model(spark: SparkSession, path: str) -> PipelineModel:
+def save_model(
+    spark: SparkSession, model: PipelineModel | None, path: str, settings: dict[str, float]
+) -> None:
+    """Store the trees with their ordered feature list and settings, replacing an earlier model.
+
+    A fit that gave no model is recorded too, which takes an earlier one out of use.
+    """
+    if model is not None:
+        model.write().overwrite().save(path)
+    outcome = [(model is not None, settings)]
+    record = small_table(spark, outcome, fitted="boolean", settings="map<string, double>")
+    file_writer(record, "parquet").save(f"{path}/fit")
+
+
+def load_model(
+    spark: SparkSession, path: str, settings: dict[str, float] | None = None
+) -> PipelineModel | None:
+    """The saved model, or None if the last fit gave none. It must have any given `settings`."""
+    if exists(spark, f"{path}/fit/_SUCCESS"):
+        fitted, used = spark.read.parquet(f"{path}/fit").first()
+        others = [name for name, value in (settings or {}).items() if used.get(name) != value]
+        if others:
+            raise StaleModelError(f"{path} was fitted with another {', '.join(others)}; retrain it")
+        if not fitted:
+            return None
     if not exists(spark, f"{path}/metadata"):
         raise FileNotFoundError(f"No model at {path}; run train_classifier first")
     return PipelineModel.load(path)
@@ -96,7 +133,7 @@ def side_by_side[Item, Result](
 
     A small fit alone leaves most cores idle between its jobs.
     """
-    room = spark.sparkContext.defaultParallelism * _MOST_TASK_ROWS // max(rows_each, 1)
+    room = spark.sparkContext.defaultParallelism * _ROWS_PER_CORE // max(rows_each, 1)
     with ThreadPoolExecutor(min(max(room, 1), _MOST_FITS_AT_ONCE)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in started]

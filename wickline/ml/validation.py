@@ -46,23 +46,27 @@ def walk_forward_scores(blocked: DataFrame, blocks: int, boosting: Boosting) ->
         train_rows = f"bigint({fit.rows}) AS train_rows"
         return scored.selectExpr(*BAR_KEY, "block AS fold", "label", train_rows, "prob")
 
-    folds = side_by_side(blocked.sparkSession, score_fold, range(1, blocks), blocked.count())
+    rows_each = min(blocked.count(), boosting.max_train_rows)
+    folds = side_by_side(blocked.sparkSession, score_fold, range(1, blocks), rows_each)
     return reduce(DataFrame.unionByName, folds)
 
 
 def compare_candidates(
     train: DataFrame, validation: DataFrame, candidates: Sequence[Boosting]
-) -> tuple[DataFrame, PipelineModel | None]:
-    """The validation loss of each candidate, and the best model. Ties go to the simpler one."""
-    spark = train.sparkSession
-    fits = side_by_side(spark, partial(fit_classifier, train), candidates, train.count())
+) -> tuple[DataFrame, PipelineModel | None, Boosting]:
+    """The validation loss of each candidate, and the best model with its settings.
+
+    Ties go to the simpler one.
+    """
+    spark, rows_each = train.sparkSession, min(train.count(), candidates[0].max_train_rows)
+    fits = side_by_side(spark, partial(fit_classifier, train), candidates, rows_each)
     count, baseline = _baseline(fits[0], validation)
     models = {}
     for boosting, fit in zip(candidates, fits, strict=True):
         if fit.model is not None and count:
             scored = with_probability(fit.model, validation)
             loss = scored.agg(F.avg(log_loss(F.col("prob")))).first()[0]
-            models[loss, boosting.max_depth, boosting.learning_rate] = fit.model
+            models[loss, boosting.max_depth, boosting.learning_rate] = fit.model, boosting
     best = min(models, default=None)
     table = small_table(
         spark,
@@ -78,7 +82,7 @@ def compare_candidates(
         baseline_loss="double",
         selected="boolean",
     )
-    return table, models.get(best)
+    return table, *models.get(best, (None, candidates[0]))
 
 
 def ranked_features(spark: SparkSession, model: PipelineModel | None) -> DataFrame:

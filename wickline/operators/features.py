@@ -1,19 +1,21 @@
 """The classifier's 16 features, for whole histories and for the newest bars."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wickline.functions import kernels
-from wickline.operators.candles import bar_series, latest_bars
-from wickline.operators.lookups import broadcast_if_small
+from wickline.operators.averages import seed_segments
+from wickline.operators.candles import bar_series
 from wickline.operators.series import POSITION, Rolling, Series
 from wickline.operators.summaries import summary_lines
 from wickline.operators.vectorized import kernel_window
-from wickline.schemas import BAR_COLUMNS, BAR_VALUES, FEATURE_TYPES, FEATURES
-from wickline.sources.folders import checkpoint
+from wickline.schemas import BAR_COLUMNS, BAR_VALUES, FEATURE_TYPES, FEATURES, TABLES
+
+TAIL_COLUMNS = {**TABLES["candles"], **dict.fromkeys(kernels.EMA_DECAYS, "double")}
 
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
@@ -26,20 +28,24 @@ def is_complete() -> Column:
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in FEATURES))
 
 
-def feature_values(serving: bool = False, keep: Sequence[str] = ()) -> Rolling:
-    """Add the 16 features, and keep only the bars that have them all.
+def feature_columns(serving: bool = False, keep: Sequence[str] = ()) -> Rolling:
+    """Add the 16 features to every bar, null where they are undefined.
 
     Training features use recursive averages over the whole history. Serving features use weighted
     means over the 200 bars that live scoring fetches.
     """
-    return kernel_window(
-        partial(kernels.features, serving=serving),
-        inputs=BAR_VALUES,
-        outputs=FEATURE_TYPES,
-        lookback=kernels.SERVING_BARS - 1 if serving else kernels.EMA_MEMORY_BARS,
-        keep=keep,
-        finish=lambda rows: rows.where(is_complete()),
+    kernel = partial(kernels.features, serving=serving)
+    if serving:
+        return kernel_window(kernel, BAR_VALUES, FEATURE_TYPES, kernels.SERVING_BARS - 1, keep)
+    window = kernel_window(
+        kernel, BAR_VALUES, FEATURE_TYPES, kernels.FEATURE_LOOKBACK, keep, list(kernels.EMA_DECAYS)
     )
+    return replace(window, prepare=seed_segments)
+
+
+def feature_values(serving: bool = False, keep: Sequence[str] = ()) -> Rolling:
+    """Add the 16 features, and keep only the bars that have them all."""
+    return replace(feature_columns(serving, keep), finish=lambda rows: rows.where(is_complete()))
 
 
 def feature_presence() -> Rolling:
@@ -79,17 +85,16 @@ def latest_feature_rows(latest: Series) -> DataFrame:
     )
 
 
-def features_of_later_bars(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Training features of bars that continue a history, shuffling only the end of that history.
+def continued_features(later: DataFrame, tails: DataFrame) -> DataFrame:
+    """The bars that continue a history, with their training features, defined or not.
 
-    Within a symbol every row of `later` must follow every valid row of `earlier`.
+    `tails` has the `TAIL_COLUMNS` of each symbol's last `FEATURE_LOOKBACK` bars before `later`,
+    which is all of the history that matters. Pass stored or checkpointed tables.
     """
-    symbols = broadcast_if_small(later.select("symbol").distinct())
-    history = earlier.select(*BAR_COLUMNS).join(symbols, "symbol", "left_semi")
-    context = latest_bars(history, kernels.EMA_MEMORY_BARS)
-    rows = checkpoint(context.rows).unionByName(later.selectExpr(*BAR_COLUMNS, "0 AS recency"))
-    found = bar_series(rows).rolling(feature_values())
-    return found.rows.where("recency = 0").drop("recency")
+    earlier = tails.select(*TAIL_COLUMNS, F.lit(False).alias("is_later"))
+    following = later.select(*BAR_COLUMNS, F.lit(True).alias("is_later"))
+    bars = bar_series(following.unionByName(earlier, allowMissingColumns=True))
+    return bars.rolling(feature_columns(keep=BAR_VALUES)).rows.where("is_later").drop("is_later")
 
 
 def feature_quantiles(features: DataFrame) -> DataFrame:

@@ -6,11 +6,13 @@ reasonable time: the recursive average and the rolling median.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from wickline.functions import kernels
+from wickline.operators.averages import seed_segments
 from wickline.operators.series import POSITION, Rolling
 from wickline.operators.vectorized import kernel_window
 from wickline.settings import Strategy
@@ -78,16 +80,17 @@ def volume_spikes(
 
 def moving_averages() -> Rolling:
     """Add the recursive averages `ema_<n>` of the close, and its distances `ema<n>_dist`."""
-    distances = {span: f"ema{span}_dist" for span in kernels.EMA_SPANS}
-    levels = {f"ema_{span}": F.col("close") - F.col(name) for span, name in distances.items()}
-    return kernel_window(
+    levels = {f"ema_{span}": F.expr(f"close - ema{span}_dist") for span in kernels.EMA_SPANS}
+    window = kernel_window(
         kernels.recursive_averages,
         inputs=["close"],
-        outputs=dict.fromkeys(distances.values(), "double"),
-        lookback=kernels.EMA_MEMORY_BARS,
+        outputs=dict.fromkeys(kernels.EMA_DECAYS, "double"),
+        lookback=1,
         keep=["close"],
+        carried=list(kernels.EMA_DECAYS),
         finish=lambda rows: rows.withColumns(levels),
     )
+    return replace(window, prepare=seed_segments)
 
 
 def volatility(

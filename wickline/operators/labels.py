@@ -4,6 +4,7 @@ The look-ahead counts bars, so it spans gaps in time and includes bars without f
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -53,10 +54,15 @@ def following_bars(count: int) -> Rolling:
 
 
 def trade_exits(strategy: Strategy) -> Rolling:
-    """Add the trade opened at each bar, and keep only the bars that have a later bar.
+    """Add the columns of `trade_outcomes`, and keep only the bars that have a later bar."""
+    return replace(trade_outcomes(strategy), finish=lambda rows: rows.where("bars_held > 0"))
+
+
+def trade_outcomes(strategy: Strategy) -> Rolling:
+    """Add the trade opened at each bar.
 
     A trade has `exit_time`, `exit_price`, `bars_held`, `both_touched` and `result`, which is 'tp',
-    'sl' or 'timeout'.
+    'sl' or 'timeout'. That of a series' last bar is a timeout without an exit.
     """
     target = barriers.upper_barrier(strategy.take_profit)
     stop = barriers.lower_barrier(strategy.stop_loss)
@@ -95,7 +101,7 @@ def trade_exits(strategy: Strategy) -> Rolling:
             )
         )
 
-    return Rolling(step, after=strategy.max_hold, finish=lambda rows: rows.where("bars_held > 0"))
+    return Rolling(step, after=strategy.max_hold)
 
 
 def attach_labels(features: DataFrame, labels: DataFrame) -> DataFrame:

@@ -92,7 +92,11 @@ def with_capital(trades: Series, fee: float) -> Series:
 
 def signal_trades(bars: Series, scores: DataFrame, strategy: Strategy) -> Series:
     """Each symbol's trades under the strategy, with their times, prices and `gross_return`."""
-    opened = entries(bars, scores, strategy, trade_exits(strategy))
+    return as_trades(entries(bars, scores, strategy, trade_exits(strategy)))
+
+
+def as_trades(opened: Series) -> Series:
+    """Bars at which a trade opens, given with their exits, in the form of `signal_trades`."""
     trades = opened.with_columns(entry_time=F.col("ts"), entry_price=F.col("close"))
     return trades.keep("entry_time", *FILL_COLUMNS).with_columns(gross_return=costs.gross_return())
 

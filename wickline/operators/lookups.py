@@ -1,8 +1,12 @@
 """Fetching small results, always behind a bound on their size."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickline.functions.clock import DAY, period_no, period_start
 from wickline.sources.folders import checkpoint
 
 BROADCAST_ROWS = 500_000
@@ -20,13 +24,13 @@ def small_copy(rows: DataFrame) -> DataFrame | None:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """A table of keys as one side of a join, broadcast if it is small.
+    """A table of keys as one side of a join, computed once and broadcast if it is small.
 
-    A large one is checkpointed instead. It then enters the join through a plain shuffle, which is
-    the shape in which adaptive execution splits the other side's hot keys.
+    A large one enters the join through a plain shuffle, which is the shape in which adaptive
+    execution splits the other side's hot keys.
     """
-    copy = small_copy(rows)
-    return checkpoint(rows) if copy is None else copy
+    stored = checkpoint(rows)
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
 
 def partition_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -46,3 +50,20 @@ def instant(rows: DataFrame, aggregate: Column) -> Column:
     """One aggregated time as a constant, so that a filter on it reaches the Parquet scan."""
     micros = rows.agg(F.unix_micros(aggregate)).first()[0]
     return F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+
+def during_days_of(rows: DataFrame, time: str = "ts") -> Column:
+    """A filter for the UTC days that some rows fall on, which reaches the Parquet scan.
+
+    A handful of days is listed, so one late row adds one day. More become a single range.
+    """
+    days = rows.select(period_no(time, DAY).alias("day")).dropna().distinct()
+    spans = [(day, day) for (day,) in days.take(LISTED_KEYS + 1)]
+    if len(spans) > LISTED_KEYS:
+        spans = [days.agg(F.min("day"), F.max("day")).first()]
+
+    def within(first: int, last: int) -> Column:
+        start, end = (period_start(F.lit(day), DAY) for day in (first, last + 1))
+        return (F.col(time) >= start) & (F.col(time) < end)
+
+    return reduce(operator.or_, (within(*span) for span in spans), F.lit(False))

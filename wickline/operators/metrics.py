@@ -79,11 +79,9 @@ def ledger_metrics(trades: Series, *extra: Column, stop_after: Column | None = N
     return trades.aggregate(*_six_metrics(final_equity), *extra)
 
 
-def curve_metrics(
-    ledger: DataFrame, keys: Sequence[str], order: Sequence[str], *extra: Column
-) -> DataFrame:
-    """The six metrics of a stored ledger that has equity and drawdown, and so needs no window."""
-    return ledger.groupBy(*keys).agg(*_six_metrics(_last_in(order, "equity")), *extra)
+def curve_metrics(ledger: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
+    """The six metrics of a stored ledger that has its drawdown, and so needs no window."""
+    return ledger.groupBy(*keys).agg(*_six_metrics(compounded()), *extra)
 
 
 def including_idle(expected: DataFrame, metrics: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -56,10 +56,14 @@ def _newest_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def newest_poll_features(polls: DataFrame) -> DataFrame:
-    """Per distinct poll, `ts`, `price` and serving features of its last entry, from its list alone.
+    """`each_poll_features` once per poll. Repeats go last, so the long lists are never shuffled."""
+    return each_poll_features(polls).dropDuplicates(["poll_id", "symbol"])
 
-    A poll gives no row if that entry is invalid or lacks a feature. Works on streams too. Repeated
-    polls are dropped last, so that the long lists are never shuffled.
+
+def each_poll_features(polls: DataFrame) -> DataFrame:
+    """For each row, `ts`, `price` and serving features of its last entry, from its list alone.
+
+    A poll gives no row if that entry is invalid or lacks a feature. Works on streams too.
     """
     newest = _newest_entry()
     first_kept = F.greatest(F.size("bars") - (kernels.SERVING_BARS - 1), F.lit(1))
@@ -74,8 +78,7 @@ def newest_poll_features(polls: DataFrame) -> DataFrame:
         .withColumn("bars", F.slice("bars", first_kept, kernels.SERVING_BARS))
     )
     schema = extended_schema(lookbacks, lookbacks.columns[:-1], FEATURE_TYPES)
-    found = lookbacks.mapInArrow(_newest_features, schema)
-    return found.where(is_complete()).dropDuplicates(["poll_id", "symbol"])
+    return lookbacks.mapInArrow(_newest_features, schema).where(is_complete())
 
 
 def poll_health(polls: DataFrame) -> DataFrame:

@@ -36,22 +36,46 @@ def one_position_at_a_time(trades: Series) -> Series:
 
 
 def _thin(rows: DataFrame, window: WindowSpec) -> DataFrame:
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        busy_until = _NEVER_BUSY
-        for batch in batches:
-            taken = []
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = _NEVER_BUSY
+        for batch in filter(len, batches):
             needed = batch.select(["place", "busy_until", "opens", "closes"])
-            columns = (column.to_numpy().tolist() for column in needed.columns)
-            for place, inherited, opens, closes in zip(*columns, strict=True):
-                if place == 1:
-                    busy_until = inherited
-                taken.append(opens >= busy_until)
-                if taken[-1]:
-                    busy_until = closes
-            yield batch.filter(pa.array(taken, pa.bool_()))
+            place, inherited, opens, closes = (column.to_numpy() for column in needed.columns)
+            starts = np.union1d(0, np.flatnonzero(place == 1))
+            busy_until = np.where(place[starts] == 1, inherited[starts], carried)
+            taken = _taken(starts, busy_until, opens, closes)
+            carried = np.append(busy_until[-1], closes[starts[-1] :][taken[starts[-1] :]])[-1]
+            yield batch.filter(taken)
 
     placed = rows.withColumn("place", F.row_number().over(window))
-    return placed.mapInArrow(walk, placed.schema)
+    return placed.mapInArrow(thin, placed.schema)
+
+
+def _taken(
+    starts: np.ndarray, busy_until: np.ndarray, opens: np.ndarray, closes: np.ndarray
+) -> np.ndarray:
+    """Which trades are taken, in ledgers laid end to end that begin at `starts`.
+
+    Each trade points to the next that it leaves room for. Following those pointers in jumps that
+    double in length marks the chains of all ledgers in a logarithmic number of steps.
+    """
+    count, times = len(opens), np.sort(opens)
+    own, ends = np.arange(count), np.append(starts[1:], count)
+    ledger = np.searchsorted(starts, own, side="right") - 1
+    ordered = ledger * (count + 1) + np.searchsorted(times, opens)
+
+    def first_open(within: np.ndarray, time: np.ndarray, earliest: np.ndarray) -> np.ndarray:
+        found = np.searchsorted(ordered, within * (count + 1) + np.searchsorted(times, time))
+        found = np.maximum(found, earliest)
+        return np.where(found < ends[within], found, count)
+
+    taken = np.zeros(count + 1, bool)
+    taken[first_open(ledger[starts], busy_until, starts)] = True
+    jump = np.append(first_open(ledger, closes, own + 1), count)
+    for _ in range(count.bit_length()):
+        taken[jump[taken]] = True
+        jump = jump[jump]
+    return taken[:-1]
 
 
 def _last_exits(opens: np.ndarray, closes: np.ndarray) -> np.ndarray:

@@ -1,10 +1,17 @@
 """The recorded options of earlier backtests."""
 
+import json
+from dataclasses import astuple
+from datetime import UTC, datetime, timedelta
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickline.functions.literals import each_of
 from wickline.functions.validity import first_failure, is_finite, is_positive
-from wickline.settings import PLAIN_MODE, Sizing, Strategy
+from wickline.settings import LEVERAGED_MODE, PLAIN_MODE, Sizing, Strategy
+from wickline.sources.folders import checkpoint
 
 OPTION_DEFAULTS = {
     "take_profit": Strategy.take_profit,
@@ -12,6 +19,9 @@ OPTION_DEFAULTS = {
     **vars(Sizing()),
 }
 
+# New ids stay below this, so that one huge id among the old ones leaves room all the same.
+_ID_CEILING = 1 << 62
+
 
 def checked_runs(runs: DataFrame) -> DataFrame:
     """The runs with defaults for missing options, `valid`, and the first `problem` if not."""
@@ -49,3 +59,38 @@ def latest_runs(runs: DataFrame) -> DataFrame:
     rank = F.struct("written_at", is_plain().alias("plain"), "run_id", "mode")
     latest = runs.groupBy("symbol").agg(F.max(rank).alias("run"))
     return latest.select("symbol", "run.run_id", "run.mode", "run.written_at")
+
+
+def run_pairs(
+    symbols: DataFrame, strategy: Strategy, sizing: Sizing, written_at: datetime
+) -> DataFrame:
+    """A plain run of each symbol, and a leveraged one a second later, both still without ids."""
+    first = written_at.replace(tzinfo=written_at.tzinfo or UTC)
+    entry = strategy.take_profit, strategy.threshold
+    rows = [
+        (PLAIN_MODE, first.isoformat(), *entry, None, None, None),
+        (LEVERAGED_MODE, (first + timedelta(seconds=1)).isoformat(), *entry, *astuple(sizing)),
+    ]
+    options = dict.fromkeys(OPTION_DEFAULTS, "double")
+    return symbols.select("symbol", each_of(rows, mode="string", written_at="timestamp", **options))
+
+
+def unrecorded_runs(runs: DataFrame, recorded: DataFrame) -> DataFrame:
+    """The runs, given without ids, that no recorded run equals in all their columns."""
+    same = [runs[name].eqNullSafe(recorded[name]) for name in runs.columns]
+    return runs.join(recorded, same, "left_anti")
+
+
+def with_unused_ids(rows: DataFrame, name: str, used: DataFrame) -> DataFrame:
+    """Number the rows consecutively, beyond the ids in the column `name` of `used`.
+
+    The checkpoint pins every row to its place, so a repeated task gives it the same id again.
+    """
+    highest = used.where(F.col(name) < _ID_CEILING).agg(F.max(name)).first()[0] or 0
+    placed = checkpoint(rows).withColumn("part", F.spark_partition_id())
+    sizes = dict(placed.groupBy("part").count().collect())
+    counts = (sizes.get(part, 0) for part in range(max(sizes, default=0)))
+    firsts = json.dumps(list(accumulate(counts, initial=highest + 1)))
+    within_part = F.monotonically_increasing_id() % (1 << 33)
+    numbered = F.from_json(F.lit(firsts), "array<bigint>")[F.col("part")] + within_part
+    return placed.withColumn(name, numbered).drop("part")

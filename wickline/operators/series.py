@@ -34,12 +34,14 @@ class Rolling:
     `step` gets the rows and the window to use. It must keep every row, and the columns it does not
     know. The column `POSITION` counts the earlier rows of the series; it is exact below `before`,
     and at least `before` otherwise. `finish` may drop rows, as it runs after all steps.
+    `prepare` runs before them, given how far they look ahead, and may add columns to long series.
     """
 
     step: WindowStep
     before: int = 0
     after: int = 0
     finish: Step = lambda rows: rows
+    prepare: Callable[[Series, int], Series] = lambda series, _: series
 
 
 @dataclass(frozen=True)
@@ -165,10 +167,14 @@ class Series:
     def expand(self, variants: Column, key: str) -> Series:
         """Make one series per row of a generator, told apart by its column `key`.
 
-        Short series are spread over the cluster first, so that their copies are never shuffled.
+        Each new series is dealt out on its own, so that no task gets all variants of an old one.
         """
-        expanded = replace(self, keys=(*self.keys, key), whole=spread(self.whole, *self.keys))
-        return expanded.transform(lambda rows: rows.select("*", variants))
+
+        def dealt(rows: DataFrame) -> DataFrame:
+            segment = [SEGMENT] if SEGMENT in rows.columns else []
+            return spread(rows.select("*", variants), *self.keys, key, *segment)
+
+        return replace(self, keys=(*self.keys, key)).transform(dealt)
 
     def aggregate(self, *totals: Column) -> DataFrame:
         """One row per series. Short series that a window has just gathered need no shuffle."""
@@ -235,7 +241,8 @@ class Series:
         position, remaining, owned = F.col(POSITION), F.col(_REMAINING), F.col(_OWNED)
         is_inside = (position >= before) & (remaining >= after)
         is_end = F.least(position, remaining) < before + after
-        parts, rest = [], self.cut.withColumn(_OWNED, F.lit(True))
+        prepared = reduce(lambda so_far, each: each.prepare(so_far, after), windows, self)
+        parts, rest = [], prepared.cut.withColumn(_OWNED, F.lit(True))
         for grouping in self._groupings(2 * (before + after)):
             group = Window.partitionBy(*self.keys, _GROUP).orderBy(*self.order)
             rows = placed(rest.withColumn(_GROUP, grouping), group)

@@ -102,7 +102,7 @@ def untradable_scores(scores: DataFrame, candles: DataFrame) -> DataFrame:
 
 
 def logged_alerts(log: DataFrame, threshold: float) -> DataFrame:
-    """The distinct lines of a signal log, or of a stream of it, above the threshold."""
+    """The distinct lines of a signal log above the threshold."""
     return log.where(is_confident("probability", threshold)).dropDuplicates()
 
 

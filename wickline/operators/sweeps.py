@@ -21,10 +21,11 @@ from wickline.operators.runs import is_plain
 from wickline.operators.series import Series
 from wickline.operators.signals import entries
 from wickline.settings import LEVERAGED_MODE, PLAIN_MODE, Grid, Sizing, Slippage, Strategy
+from wickline.sources.folders import checkpoint
 
 SETTING_COLUMNS = ("take_profit", "threshold", "mode", "leverage")
 
-# A symbol's recorded settings are joined to its setups in buckets of about this many.
+# A symbol's recorded settings are joined to its setups in buckets of this many.
 _SETTINGS_PER_BUCKET = 32
 
 
@@ -91,7 +92,8 @@ def best_settings(results: DataFrame, places: int) -> DataFrame:
 def rerun_metrics(setups: Series, runs: DataFrame, fee: float) -> DataFrame:
     """The metrics of each checked run on its symbol's setups. Equal settings are computed once.
 
-    Buckets spread a symbol with very many settings over many tasks.
+    Buckets spread a symbol with very many settings over many tasks. They hold neighbouring
+    thresholds, so a setup is sent only to those in which it can trade.
     """
     sizing = {
         name: F.when(is_plain(), 1.0).otherwise(F.col(name))
@@ -100,15 +102,14 @@ def rerun_metrics(setups: Series, runs: DataFrame, fee: float) -> DataFrame:
     options = ["symbol", *SETTING_COLUMNS, "capital_fraction"]
     runs = runs.withColumns(sizing).select("run_id", *options)
     settings = runs.groupBy(*options).agg(F.min("run_id").alias("setting"))
-    needed = F.ceil(F.count("*") / _SETTINGS_PER_BUCKET)
-    widths = broadcast_if_small(settings.groupBy("symbol").agg(needed.alias("buckets")))
-    own_bucket = F.expr("pmod(xxhash64(setting), buckets)")
-    every_bucket = F.expr("explode(sequence(0, buckets - 1))")
-    bucketed = settings.join(widths, "symbol").withColumn("bucket", own_bucket)
+    rank = F.row_number().over(Window.partitionBy("symbol").orderBy("threshold", "setting"))
+    bucketed = checkpoint(settings.withColumn("bucket", F.ceil(rank / _SETTINGS_PER_BUCKET)))
+    lowest = bucketed.groupBy("symbol", "bucket").agg(F.min("threshold").alias("lowest"))
+    buckets = broadcast_if_small(lowest)
 
     def per_setting(rows: DataFrame) -> DataFrame:
-        spread = rows.join(widths, "symbol").withColumn("bucket", every_bucket)
-        return spread.drop("buckets").join(bucketed, ["symbol", "bucket"])
+        dealt = rows.join(buckets, "symbol").where("prob > lowest").drop("lowest")
+        return dealt.join(bucketed, ["symbol", "bucket"])
 
     tried = replace(setups, keys=("symbol", "setting")).transform(per_setting)
     results = including_idle(settings, _setting_metrics(tried, fee), tried.keys)

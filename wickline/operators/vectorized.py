@@ -19,6 +19,13 @@ def with_outputs(batch: pa.RecordBatch, outputs: Arrays) -> pa.RecordBatch:
     return pa.record_batch([*batch.columns, *arrays], names=[*batch.schema.names, *outputs])
 
 
+def _array(batch: pa.RecordBatch, name: str) -> np.ndarray:
+    """A column, with NaN for its nulls or in place of it."""
+    if name not in batch.schema.names:
+        return np.full(len(batch), np.nan)
+    return batch[name].to_numpy(zero_copy_only=False)
+
+
 def extended_schema(rows: DataFrame, kept: Sequence[str], added: dict[str, str]) -> str:
     kinds = dict(rows.dtypes)
     return ddl({**{name: kinds[name] for name in kept}, **added})
@@ -30,6 +37,7 @@ def kernel_window(
     outputs: dict[str, str],
     lookback: int,
     keep: Sequence[str] = (),
+    carried: Sequence[str] = (),
     finish: Step = lambda rows: rows,
 ) -> Rolling:
     """Add `outputs`, each computed from the `inputs` of its bar and at most `lookback` before it.
@@ -37,6 +45,9 @@ def kernel_window(
     Of the prices and the volume only those in `keep` come back from the Python worker. Rows flow
     through in batches, each preceded by the end of the one before, so a worker holds one batch at
     a time and pays nothing per series. In `Series.rolling`, list kernels after Spark's own windows.
+
+    The `carried` outputs are inputs too, NaN where they are not known yet. They are known for the
+    end of the batch before, and wherever the rows come with them.
     """
 
     def step(rows: DataFrame, _: WindowSpec) -> DataFrame:
@@ -44,15 +55,13 @@ def kernel_window(
         kept = [name for name in rows.columns if name not in dropped and name not in outputs]
 
         def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            history: list[pa.RecordBatch] = []
+            history = dict.fromkeys((POSITION, *inputs, *carried), np.empty(0, np.int32))
             for batch in batches:
-                seen = pa.concat_batches([*history, batch.select([POSITION, *inputs])])
-                arrays = {name: seen[name].to_numpy() for name in inputs}
-                found = kernel(arrays, seen[POSITION].to_numpy())
-                start = len(seen) - len(batch)
-                fresh = {name: found[name][start:] for name in outputs}
+                seen = {name: np.append(end, _array(batch, name)) for name, end in history.items()}
+                found = kernel(seen, seen[POSITION])
+                fresh = {name: found[name][len(history[POSITION]) :] for name in outputs}
                 yield with_outputs(batch.select(kept), fresh)
-                history = [seen[max(len(seen) - lookback, 0) :]]
+                history = {name: found.get(name, seen[name])[-lookback:] for name in seen}
 
         # The window that numbered the rows has left each series together and in order.
         sent = rows.drop(*(dropped - set(inputs)))

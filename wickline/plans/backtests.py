@@ -1,17 +1,20 @@
 """Jobs that judge, reprice and resize the stored ledgers of earlier runs."""
 
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickline.functions.literals import small_table
 from wickline.operators import exposure, ledger, limits, metrics, runs, sweeps
 from wickline.operators.lookups import broadcast_if_small
 from wickline.operators.positions import one_position_at_a_time
 from wickline.operators.series import Series
-from wickline.schemas import SYMBOL_LEDGER
 from wickline.settings import LEVERAGED_MODE, Sizing, Slippage, Strategy, require_share
-from wickline.sources.tables import read_checked, read_table
+from wickline.sources.folders import resolved
+from wickline.sources.ledgers import PLACE_COLUMNS, WHOLE_KEY, WHOLE_LEDGER, read_ledger
+from wickline.sources.tables import read_table
 from wickline.sources.workspace import Workspace
 
 # A ledger that brings these columns is judged by them as they are.
@@ -27,9 +30,21 @@ def _priced_trades(spark: SparkSession, data_dir: str) -> Series:
     return ledger.stored_trades(read_table(spark, data_dir, "trade_log"), ledger.has_prices())
 
 
-def _symbol_ledger(spark: SparkSession, path: str) -> Series:
-    rows = read_checked(spark, path, SYMBOL_LEDGER, optional=("leverage", *_GIVEN_CURVE))
-    return Series.of(rows, ["symbol"], ["entry_time"])
+def _stored_ledger(spark: SparkSession, path: str) -> Series:
+    rows, key, order = read_ledger(spark, path)
+    span = F.expr("trade_id div 16384") if order[0] == "trade_id" else None
+    return Series.of(rows, [key], order, span)
+
+
+def _ledger_report(spark: SparkSession, path: str, leverage_hint: float) -> DataFrame:
+    """A row for each series of a stored ledger, or a single idle one if the ledger is empty."""
+    trades = _stored_ledger(spark, path)
+    (key,), expected = trades.keys, trades.rows.select(*trades.keys).distinct()
+    if expected.isEmpty():
+        name = WHOLE_LEDGER if key == WHOLE_KEY else None
+        expected = small_table(spark, [(name,)], **dict(expected.dtypes))
+    booked = trades.where(ledger.has_booked_return())
+    return metrics.backtest_report(booked, expected, F.lit(float(leverage_hint)))
 
 
 def backtest_metrics(
@@ -37,13 +52,11 @@ def backtest_metrics(
 ) -> DataFrame:
     """Report the six metrics and the leverage of every recorded run.
 
-    With `ledger_path`, report instead on each symbol of a ledger that another job has stored, and
-    assume `leverage_hint` if that ledger names no leverage.
+    With `ledger_path`, report instead on any stored ledger that has `pnl` and an order: per run,
+    else per symbol, else as a whole. `leverage_hint` is assumed if it names no leverage.
     """
     if ledger_path is not None:
-        trades = _symbol_ledger(spark, ledger_path).where(ledger.has_booked_return())
-        symbols = trades.rows.select("symbol").distinct()
-        return metrics.backtest_report(trades, symbols, F.lit(float(leverage_hint)))
+        return _ledger_report(spark, ledger_path, leverage_hint)
     recorded = read_table(spark, data_dir, "backtest_runs").select("run_id", "mode", "leverage")
     trade_log = read_table(spark, data_dir, "trade_log", optional=_GIVEN_CURVE)
     trades = ledger.stored_trades(trade_log, ledger.has_booked_return())
@@ -51,6 +64,27 @@ def backtest_metrics(
     return metrics.backtest_report(trades, recorded, hint).drop("mode", "leverage")
 
 
+def ledger_file_report(
+    spark: SparkSession,
+    data_dir: str,
+    ledger_paths: tuple[str, ...] = ("ledger", "leveraged_ledger"),
+    labels: tuple[str, ...] = (),
+    leverage_hint: float = 1.0,
+) -> DataFrame:
+    """Report side by side on stored ledgers of any layout: plain, leveraged, repriced or bare.
+
+    Relative paths lie below `data_dir`, and serve as the labels unless others are given.
+    """
+
+    def report(path: str, label: str) -> DataFrame:
+        found = _ledger_report(spark, resolved(spark, data_dir, path), leverage_hint)
+        series = F.coalesce(found[0].cast("string"), F.lit(WHOLE_LEDGER)).alias("series")
+        return found.select(F.lit(label).alias("ledger"), series, *metrics.METRICS, "leverage_used")
+
+    named = zip(ledger_paths, labels or ledger_paths, strict=True)
+    return reduce(DataFrame.unionByName, (report(path, label) for path, label in named))
+
+
 def latest_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the metrics of each symbol's most recently written run."""
     latest = runs.latest_runs(read_table(spark, data_dir, "backtest_runs"))
@@ -87,10 +121,11 @@ def slippage_backtest(
     if ledger_path is None:
         trades = _priced_trades(spark, data_dir)
     else:
-        trades = _symbol_ledger(spark, ledger_path).where(ledger.has_prices())
+        trades = _stored_ledger(spark, ledger_path).where(ledger.has_prices())
     workspace = Workspace(spark, output_dir)
-    stored = workspace.store("repriced_ledger", ledger.repriced_ledger(trades, slippage))
-    workspace.report("repriced_ledger", metrics.curve_metrics(stored, trades.keys, trades.order))
+    repriced = ledger.repriced_ledger(trades, slippage).drop(*PLACE_COLUMNS)
+    stored = workspace.store("repriced_ledger", repriced)
+    workspace.report("repriced_ledger", metrics.curve_metrics(stored, trades.keys))
     return stored
 
 

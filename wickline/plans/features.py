@@ -15,7 +15,8 @@ from wickline.sources.workspace import Workspace
 
 def feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and store the 16 training features of every bar that has them all."""
-    return store_features(Workspace(spark, output_dir), archive_bars(spark, data_dir))
+    found = archive_bars(spark, data_dir).rolling(features.feature_values())
+    return store_features(Workspace(spark, output_dir), found.rows)
 
 
 def serving_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from wickline.functions import barriers, costs
 from wickline.operators import labels, splits
-from wickline.operators.features import feature_presence
+from wickline.operators.candles import by_symbol
+from wickline.operators.features import feature_presence, feature_values
 from wickline.operators.signals import bars_after_signals
 from wickline.plans import stages
-from wickline.schemas import BAR_KEY, FEATURE_TABLE
+from wickline.schemas import BAR_KEY, FEATURE_TABLE, LABELED_TABLE
 from wickline.settings import Grid, Strategy
 from wickline.sources.folders import checkpoint
 from wickline.sources.tables import read_checked, read_table
@@ -29,10 +30,10 @@ def labeled_features(
     """
     workspace, bars = Workspace(spark, output_dir), stages.archive_bars(spark, data_dir)
     if features_path is None:
-        features = stages.store_features(workspace, bars)
+        features = stages.store_features(workspace, bars.rolling(feature_values()).rows)
     else:
         features = read_checked(spark, features_path, FEATURE_TABLE)
-    return stages.store_labeled(workspace, bars, features, strategy)
+    return stages.store_labeled(workspace, stages.with_labels(features, bars, strategy))
 
 
 def training_set(
@@ -40,9 +41,16 @@ def training_set(
     data_dir: str,
     output_dir: str | None = None,
     strategy: Strategy = Strategy(),
+    labeled_path: str | None = None,
 ) -> DataFrame:
-    """Split each symbol's labelled rows 70/15/15 by time, and store the three sets."""
-    labeled = stages.decided_features(stages.archive_bars(spark, data_dir), strategy)
+    """Split each symbol's labelled rows 70/15/15 by time, and store the three sets.
+
+    The rows are built first unless `labeled_path` names those of `labeled_features`.
+    """
+    if labeled_path is None:
+        labeled = stages.decided_features(stages.archive_bars(spark, data_dir), strategy)
+    else:
+        labeled = by_symbol(read_checked(spark, labeled_path, LABELED_TABLE))
     return stages.store_splits(Workspace(spark, output_dir), labeled)
 
 

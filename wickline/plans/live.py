@@ -6,24 +6,33 @@ Files of the feed must land in the order in which their messages arrived; the or
 a file, and of files within a micro-batch, does not matter.
 """
 
+from functools import partial
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.functions.clock import MINUTE, floor_time
 from wickline.functions.decisions import is_confident
+from wickline.functions.validity import is_valid_bar
 from wickline.ml.classifier import with_probability
 from wickline.operators import polls
 from wickline.operators.candles import invalid_rows
-from wickline.operators.signals import logged_alerts
-from wickline.plans.stages import saved_model
-from wickline.schemas import ARRIVAL, BAR_KEY, BAR_VALUES, FEATURE_TABLE, LABEL_TABLE
+from wickline.operators.feed import first_arrivals
+from wickline.operators.ledger import has_booked_return
+from wickline.plans.stages import saved_model, stored_scores
+from wickline.schemas import BAR_KEY, BAR_VALUES, FEATURE_TABLE, LABEL_TABLE, TABLES
 from wickline.settings import Boosting, Pace, Strategy
+from wickline.sources.folders import checkpoint
 from wickline.sources.tables import stream_table
-from wickline.sources.versioned import VersionedTable
+from wickline.sources.versioned import BatchLog
 from wickline.sources.workspace import Workspace
 from wickline.streaming import arrivals, history, upserts
 from wickline.streaming.runner import BatchHandler, each_batch, into_files, run_streams
 
+# Paper trades aim a little lower than the labels that the model learns from.
+PAPER_STRATEGY = Strategy(take_profit=0.0020)
+
+_BAR_KEY_COLUMNS = {"symbol": "string", "ts": "timestamp"}
 _SIGNAL_COLUMNS = {
     "ts": "timestamp",
     "price": "double",
@@ -38,19 +47,25 @@ def _signal_outputs(
     leading: dict[str, str],
     model: PipelineModel | None,
     threshold: float,
-) -> tuple[VersionedTable, BatchHandler]:
+) -> tuple[BatchLog, BatchHandler]:
     """A CSV log, and the handler that scores feature rows into it and copies the alerts aside."""
-    log = workspace.versioned(f"{name}_log", leading | _SIGNAL_COLUMNS, "csv")
-    alerts = workspace.versioned(f"{name}_alerts", log.columns)
+    log = workspace.batch_log(f"{name}_log", leading | _SIGNAL_COLUMNS, "csv")
+    alerts = workspace.batch_log(f"{name}_alerts", log.writes.columns)
 
     def score(rows: DataFrame, batch_no: int) -> None:
         scored = with_probability(model, rows, "probability")
-        log.commit(scored.withColumn("alert", is_confident("probability", threshold)), batch_no)
-        alerts.commit(log.read_version(batch_no).where("alert"), batch_no)
+        flagged = scored.withColumn("alert", is_confident("probability", threshold))
+        lines = checkpoint(flagged.select(*log.writes.columns))
+        log.append(lines, batch_no)
+        alerts.append(lines.where("alert"), batch_no)
 
     return log, score
 
 
+def _valid_feed(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
+    return stream_table(spark, data_dir, "candle_feed", pace).where(is_valid_bar())
+
+
 def live_signal_log(
     spark: SparkSession,
     data_dir: str,
@@ -65,12 +80,18 @@ def live_signal_log(
     model = saved_model(workspace, data_dir, model_path, strategy, boosting)
     leading = {"poll_id": "bigint", "symbol": "string", "logged_at": "timestamp"}
     log, score = _signal_outputs(workspace, "poll", leading, model, strategy.threshold)
+    seen = workspace.batch_log("carried/poll_scores", leading)
+
+    def score_once(rows: DataFrame, batch_no: int) -> None:
+        distinct = rows.dropDuplicates(["poll_id"])
+        score(arrivals.admitted(distinct, seen, batch_no, ["poll_id"], "logged_at"), batch_no)
+
     stream = stream_table(spark, data_dir, "candle_polls", pace)
-    newest = polls.newest_poll_features(stream).withColumnRenamed("polled_at", "logged_at")
+    newest = polls.each_poll_features(stream).withColumnRenamed("polled_at", "logged_at")
     run_streams(
         workspace,
         pace,
-        poll_scores=each_batch(newest, score),
+        poll_scores=each_batch(newest, score_once),
         failed_polls=into_files(polls.failed_polls(stream), workspace.path("reports/failed_polls")),
     )
     return log.read()
@@ -100,13 +121,18 @@ def stream_candles(
 ) -> DataFrame:
     """Store each bar of the feed as it first arrived, and quarantine invalid messages."""
     workspace = Workspace(spark, output_dir)
+    columns = TABLES["candles"] | {"msg_id": "bigint", "received_at": "timestamp"}
+    table = workspace.batch_log("live_candles", columns)
+
+    def land(messages: DataFrame, batch_no: int) -> None:
+        bars = first_arrivals(messages, *BAR_VALUES)
+        table.append(arrivals.unseen(bars, table, batch_no), batch_no)
+
     feed = stream_table(spark, data_dir, "candle_feed", pace)
-    bars = arrivals.unseen_bars(feed, *BAR_VALUES).select(*BAR_KEY, *BAR_VALUES, *reversed(ARRIVAL))
-    table = workspace.versioned("live_candles", dict(bars.dtypes))
     run_streams(
         workspace,
         pace,
-        live_candles=each_batch(bars, table.commit),
+        live_candles=each_batch(feed.where(is_valid_bar()), land),
         invalid_messages=into_files(invalid_rows(feed), workspace.path("quarantine/candle_feed")),
     )
     return table.read()
@@ -117,10 +143,10 @@ def stream_features(
 ) -> DataFrame:
     """Append the serving features of every new bar of the feed, from its symbol's last 200 bars."""
     workspace = Workspace(spark, output_dir)
-    table = workspace.versioned("live_features", FEATURE_TABLE)
+    table = workspace.batch_log("live_features", FEATURE_TABLE)
     carried = workspace.versioned("carried/live_features", history.HISTORY_COLUMNS)
     feed = stream_table(spark, data_dir, "candle_feed", pace)
-    run_streams(workspace, pace, live_features=history.live_features(feed, carried, table.commit))
+    run_streams(workspace, pace, live_features=history.live_features(feed, carried, table.append))
     return table.read()
 
 
@@ -133,14 +159,33 @@ def stream_labels(
 ) -> DataFrame:
     """Append the label of every bar of the feed as soon as its outcome is known."""
     workspace = Workspace(spark, output_dir)
-    table = workspace.versioned("live_labels", {**LABEL_TABLE, "decided_ts": "timestamp"})
+    table = workspace.batch_log("live_labels", {**LABEL_TABLE, "decided_ts": "timestamp"})
     carried = workspace.versioned("carried/live_labels", history.HISTORY_COLUMNS)
     feed = stream_table(spark, data_dir, "candle_feed", pace)
-    writer = history.live_labels(feed, carried, strategy, table.commit)
+    writer = history.live_labels(feed, carried, strategy, table.append)
     run_streams(workspace, pace, live_labels=writer)
     return table.read()
 
 
+def stream_paper_trades(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    strategy: Strategy = PAPER_STRATEGY,
+    scores_path: str | None = None,
+) -> DataFrame:
+    """Paper-trade the feed on stored scores, and append each trade with the equity as it closes."""
+    workspace = Workspace(spark, output_dir)
+    ledger = workspace.batch_log("paper_ledger", history.PAPER_TRADE_COLUMNS)
+    carried = workspace.versioned("carried/paper_ledger", history.HISTORY_COLUMNS)
+    feed = stream_table(spark, data_dir, "candle_feed", pace)
+    read_scores = partial(stored_scores, spark, data_dir, scores_path)
+    writer = history.paper_trades(feed, carried, read_scores, strategy, ledger.append)
+    run_streams(workspace, pace, paper_ledger=writer)
+    return ledger.read()
+
+
 def stream_alerts(
     spark: SparkSession,
     data_dir: str,
@@ -150,9 +195,16 @@ def stream_alerts(
 ) -> DataFrame:
     """Follow the signal log and raise one alert for every distinct line above the threshold."""
     workspace = Workspace(spark, output_dir)
-    alerts = logged_alerts(stream_table(spark, data_dir, "logged_signals", pace), threshold)
-    run_streams(workspace, pace, logged_alerts=into_files(alerts, workspace.path("logged_alerts")))
-    return spark.read.schema(alerts.schema).parquet(workspace.path("logged_alerts"))
+    table = workspace.batch_log("logged_alerts", TABLES["logged_signals"])
+
+    def raise_once(alerts: DataFrame, batch_no: int) -> None:
+        fresh = arrivals.unseen(alerts.distinct(), table, batch_no, alerts.columns, "logged_at")
+        table.append(fresh, batch_no)
+
+    lines = stream_table(spark, data_dir, "logged_signals", pace)
+    confident = lines.where(is_confident("probability", threshold))
+    run_streams(workspace, pace, logged_alerts=each_batch(confident, raise_once))
+    return table.read()
 
 
 def stream_signal_log(
@@ -164,11 +216,16 @@ def stream_signal_log(
 ) -> DataFrame:
     """Pair arriving scores with the feed's prices, and keep them in a CSV signal log."""
     workspace = Workspace(spark, output_dir)
+    log = workspace.batch_log("signal_log", arrivals.LINE_COLUMNS, "csv")
+    seen = workspace.batch_log("carried/signal_log", arrivals.HALF_COLUMNS)
+
+    def pair(halves: DataFrame, batch_no: int) -> None:
+        fresh = arrivals.admitted(arrivals.first_halves(halves), seen, batch_no, arrivals.HALF_KEY)
+        log.append(arrivals.completed_lines(fresh, seen.read(before=batch_no), threshold), batch_no)
+
     scores = stream_table(spark, data_dir, "model_scores", pace)
     feed = stream_table(spark, data_dir, "candle_feed", pace)
-    lines = arrivals.priced_scores(scores, feed, threshold)
-    log = workspace.versioned("signal_log", dict(lines.dtypes), "csv")
-    run_streams(workspace, pace, signal_log=each_batch(lines, log.commit))
+    run_streams(workspace, pace, signal_log=each_batch(arrivals.line_halves(scores, feed), pair))
     return log.read()
 
 
@@ -178,15 +235,16 @@ def stream_gap_alerts(
     """Record a gap when a symbol's feed jumps over minutes, and count those that come late."""
     workspace = Workspace(spark, output_dir)
     gaps = workspace.keyed("feed_gaps", upserts.GAP_COLUMNS, *upserts.GAP_KEY)
-    carried = workspace.versioned("carried/feed_gaps", upserts.MARK_COLUMNS)
+    seen = workspace.batch_log("carried/feed_gaps", _BAR_KEY_COLUMNS)
+    carried = BatchLog(seen.writes.beside("marks", upserts.MARK_COLUMNS), upserts.latest_marks)
 
-    def record(minutes: DataFrame, batch_no: int) -> None:
-        marks = carried.read_version(batch_no - 1)
+    def record(messages: DataFrame, batch_no: int) -> None:
+        minutes = arrivals.admitted(first_arrivals(messages), seen, batch_no)
+        marks = upserts.latest_marks(carried.read(before=batch_no))
         gaps.upsert(upserts.changed_gaps(minutes, marks, gaps.current(before=batch_no)), batch_no)
-        carried.commit(upserts.advanced_marks(minutes, marks), batch_no)
+        carried.append(upserts.latest_marks(minutes.withColumnRenamed("ts", "mark")), batch_no)
 
-    feed = stream_table(spark, data_dir, "candle_feed", pace)
-    minutes = arrivals.unseen_bars(feed.withColumn("ts", floor_time("ts", MINUTE)))
+    minutes = _valid_feed(spark, data_dir, pace).withColumn("ts", floor_time("ts", MINUTE))
     run_streams(workspace, pace, feed_gaps=each_batch(minutes, record))
     return gaps.current()
 
@@ -201,13 +259,15 @@ def stream_resample(
     """Keep candles of several minutes up to date from the feed, late bars included."""
     workspace = Workspace(spark, output_dir)
     table = workspace.keyed("live_windows", upserts.WINDOW_COLUMNS, *BAR_KEY)
+    seen = workspace.batch_log("carried/live_windows", _BAR_KEY_COLUMNS)
 
-    def update(bars: DataFrame, batch_no: int) -> None:
+    def update(messages: DataFrame, batch_no: int) -> None:
+        bars = arrivals.admitted(first_arrivals(messages, *BAR_VALUES), seen, batch_no)
         changed = upserts.changed_windows(bars, table.current(before=batch_no), minutes * MINUTE)
         table.upsert(changed, batch_no)
 
-    bars = arrivals.unseen_bars(stream_table(spark, data_dir, "candle_feed", pace), *BAR_VALUES)
-    run_streams(workspace, pace, live_windows=each_batch(bars, update))
+    feed = _valid_feed(spark, data_dir, pace)
+    run_streams(workspace, pace, live_windows=each_batch(feed, update))
     return table.current().drop("first_ts", "last_ts")
 
 
@@ -216,7 +276,15 @@ def stream_run_metrics(
 ) -> DataFrame:
     """Keep each run's trade count, win rate, profit factor, expectancy and equity current."""
     workspace = Workspace(spark, output_dir)
-    metrics = arrivals.running_metrics(stream_table(spark, data_dir, "trade_log", pace))
-    table = workspace.keyed("run_metrics", dict(metrics.dtypes), "run_id")
-    run_streams(workspace, pace, run_metrics=each_batch(metrics, table.upsert))
-    return table.current()
+    table = workspace.keyed("run_totals", upserts.RUN_TOTAL_COLUMNS, "run_id")
+    trade_key = {"trade_id": "bigint", "entry_time": "timestamp"}
+    seen = workspace.batch_log("carried/run_totals", trade_key)
+
+    def update(rows: DataFrame, batch_no: int) -> None:
+        trades = arrivals.admitted(rows.distinct(), seen, batch_no, ["trade_id"], "entry_time")
+        table.upsert(upserts.changed_run_totals(trades, table.current(before=batch_no)), batch_no)
+
+    booked = stream_table(spark, data_dir, "trade_log", pace).where(has_booked_return())
+    needed = booked.select(*trade_key, "run_id", "pnl")
+    run_streams(workspace, pace, run_totals=each_batch(needed, update))
+    return upserts.run_metrics(table.current())

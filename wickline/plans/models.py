@@ -4,7 +4,6 @@ A job that applies the model loads it from `model_path`. Without that it uses th
 `output_dir`, and fits one there first if there is none.
 """
 
-import hashlib
 from dataclasses import replace
 from itertools import product
 
@@ -20,13 +19,17 @@ from wickline.operators.candles import latest_bars
 from wickline.operators.features import feature_values, latest_feature_rows
 from wickline.operators.labels import first_touches
 from wickline.operators.lookups import broadcast_if_small
+from wickline.operators.signals import with_scores
 from wickline.plans import stages
 from wickline.schemas import BAR_KEY, SPLIT_TABLE
-from wickline.settings import Boosting, Strategy
+from wickline.settings import Boosting, Sizing, Strategy
 from wickline.sources.folders import checkpoint
 from wickline.sources.tables import read_checked, read_table
 from wickline.sources.workspace import Workspace
 
+# A symbol's model is fitted within one task, which calls for a smaller sample.
+SYMBOL_BOOSTING = Boosting(max_train_rows=200_000)
+
 
 def train_classifier(
     spark: SparkSession,
@@ -46,7 +49,8 @@ def train_classifier(
         rows = stages.store_splits(workspace, labeled)
     else:
         rows = read_checked(spark, splits_path, SPLIT_TABLE)
-    return stages.store_evaluation(workspace, stages.store_model(workspace, rows, boosting), rows)
+    model = stages.store_model(workspace, rows, strategy, boosting)
+    return stages.store_evaluation(workspace, model, rows)
 
 
 def model_roundtrip(
@@ -59,8 +63,8 @@ def model_roundtrip(
     """Publish a fitted model, and score the test rows with both it and its reloaded copy."""
     workspace = Workspace(spark, output_dir)
     rows = stages.split_rows(stages.archive_bars(spark, data_dir), strategy)
-    fitted = stages.store_model(workspace, rows, boosting)
-    loaded = fitted and classifier.load_model(spark, workspace.path(stages.MODEL))
+    fitted = stages.store_model(workspace, rows, strategy, boosting)
+    loaded = classifier.load_model(spark, workspace.path(stages.MODEL))
     scored = classifier.with_probability(fitted, rows.where("split = 'test'"), "prob_fitted")
     twice = classifier.with_probability(loaded, scored, "prob_loaded")
     return twice.select(*BAR_KEY, "label", "prob_fitted", "prob_loaded")
@@ -86,6 +90,46 @@ def score_rows(
     return every_row.select(*BAR_KEY, "label", "split", "prob")
 
 
+def saved_model_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_path: str | None = None,
+    scores_path: str | None = None,
+    strategy: Strategy = Strategy(),
+    sizing: Sizing = Sizing(),
+    boosting: Boosting = Boosting(),
+) -> DataFrame:
+    """Trade the saved model's scores over each symbol's whole test period, undecided bars included.
+
+    The scores are stored first, unless `scores_path` names stored ones; then no model is needed.
+    Both ledgers are stored, and the result has a row for every scored bar of the period.
+    """
+    workspace = Workspace(spark, output_dir)
+    study = stages.studied_bars(stages.archive_bars(spark, data_dir), strategy)
+    if scores_path is None:
+        model = stages.saved_model(workspace, data_dir, model_path, strategy, boosting)
+        scored = classifier.with_probability(model, study.rows)
+        scores = workspace.store("scores", scored.select(*BAR_KEY, "prob"))
+    else:
+        scores = stages.stored_scores(spark, data_dir, scores_path)
+    tests = splits.with_split(study.where(is_decided()).keep()).where("split = 'test'")
+    starts = broadcast_if_small(tests.aggregate(F.min("ts").alias("test_start")))
+    period = study.transform(lambda rows: rows.join(starts, "symbol")).where("ts >= test_start")
+    trades = stages.studied_trades(period, scores, strategy)
+    both = stages.store_both_ledgers(workspace, trades, starts.select("symbol"), strategy, sizing)
+    workspace.report("backtest", both)
+    booked = {"exit_time": "timestamp", "exit_price": "double", "result": "string"}
+    booked |= dict.fromkeys(("pnl", "equity", "drawdown"), "double")
+    ledger = workspace.stored("ledger", {"symbol": "string", "entry_time": "timestamp", **booked})
+    bars = period.rows.selectExpr(*BAR_KEY, "label", "close AS price", "high_volatility")
+    return (
+        with_scores(bars, scores)
+        .join(ledger.withColumnRenamed("entry_time", "ts"), list(BAR_KEY), "left")
+        .selectExpr(*bars.columns, "prob", "pnl IS NOT NULL AS traded", *booked)
+    )
+
+
 def latest_signal(
     spark: SparkSession,
     data_dir: str,
@@ -110,10 +154,23 @@ def validation_logloss(
     data_dir: str,
     strategy: Strategy = Strategy(),
     boosting: Boosting = Boosting(),
+    model_path: str | None = None,
+    splits_path: str | None = None,
 ) -> DataFrame:
-    """Trace the validation log loss tree by tree, to see where the model stops improving."""
-    rows = stages.split_rows(stages.archive_bars(spark, data_dir), strategy)
-    fit = classifier.fit_classifier(rows.where("split = 'train'"), boosting)
+    """Trace the validation log loss tree by tree, to see where the model stops improving.
+
+    The splits are built unless `splits_path` names them, and the model unless `model_path` does.
+    """
+    if splits_path is None:
+        rows = stages.split_rows(stages.archive_bars(spark, data_dir), strategy)
+    else:
+        rows = read_checked(spark, splits_path, SPLIT_TABLE)
+    train = rows.where("split = 'train'")
+    if model_path is None:
+        fit = classifier.fit_classifier(train, boosting)
+    else:
+        model = classifier.load_model(spark, model_path)
+        fit = classifier.Fit(model, *classifier.label_counts(train))
     return validation.loss_by_tree_count(fit, rows.where("split = 'val'"))
 
 
@@ -167,9 +224,9 @@ def tune_classifier(
     ]
     rows = stages.split_rows(stages.archive_bars(spark, data_dir), strategy)
     train, val = rows.where("split = 'train'"), rows.where("split = 'val'")
-    comparison, best = validation.compare_candidates(train, val, candidates)
-    if best is not None:
-        classifier.save_model(best, Workspace(spark, output_dir).path(stages.MODEL))
+    comparison, best, chosen = validation.compare_candidates(train, val, candidates)
+    path = Workspace(spark, output_dir).path(stages.MODEL)
+    classifier.save_model(spark, best, path, classifier.fit_settings(strategy, chosen))
     return comparison
 
 
@@ -178,34 +235,16 @@ def per_symbol_models(
     data_dir: str,
     output_dir: str | None = None,
     strategy: Strategy = Strategy(),
-    boosting: Boosting = Boosting(),
-    task_rows: int = per_symbol.TASK_TRAIN_ROWS,
+    boosting: Boosting = SYMBOL_BOOSTING,
 ) -> DataFrame:
     """Fit and save a model per symbol, since features in price units pool badly, and score with it.
 
-    Models of up to `task_rows` train rows are rows of the table `symbol_models`. Each larger one is
-    a folder in `large_symbol_models`, named by the SHA-256 of its symbol.
+    Each model is a row of the table `symbol_models`.
     """
     workspace = Workspace(spark, output_dir)
     rows = stages.split_rows(stages.archive_bars(spark, data_dir), strategy)
-    census = checkpoint(per_symbol.symbol_census(rows, task_rows))
-    workspace.report("unfitted_symbols", census.where("fit = 'impossible'").drop("fit"))
-    small = rows.join(broadcast_if_small(census.where("fit = 'in_task'")), "symbol", "left_semi")
-    forests = per_symbol.fit_symbol_forests(small.where("split = 'train'"), boosting)
+    census = checkpoint(per_symbol.symbol_census(rows))
+    workspace.report("unfitted_symbols", census.where("NOT fittable").drop("fittable"))
+    forests = per_symbol.fit_symbol_forests(rows.where("split = 'train'"), census, boosting)
     models = workspace.store("symbol_models", forests)
-    scores = per_symbol.score_with_symbol_forests(small.where("split != 'train'"), models)
-
-    def fit_large(symbol: str) -> str:
-        name = hashlib.sha256(symbol.encode()).hexdigest()
-        own = rows.where(F.col("symbol") == symbol)
-        fit = classifier.fit_classifier(own.where("split = 'train'"), boosting)
-        classifier.save_model(fit.model, workspace.path(f"large_symbol_models/{name}"))
-        scored = classifier.with_probability(fit.model, own.where("split != 'train'"))
-        scored = scored.withColumn("train_rows", F.lit(fit.rows).cast("bigint"))
-        workspace.store(f"large_symbol_scores/{name}", scored.select(*per_symbol.SCORE_COLUMNS))
-        return workspace.path(f"large_symbol_scores/{name}")
-
-    # At most one symbol per `task_rows` train rows is large.
-    large = dict(census.where("fit = 'distributed'").select("symbol", "train_rows").collect())
-    paths = classifier.side_by_side(spark, fit_large, list(large), max(large.values(), default=0))
-    return scores.unionByName(spark.read.parquet(*paths)) if paths else scores
+    return per_symbol.score_with_symbol_forests(rows.where("split != 'train'"), census, models)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.operators import feed, polls, signals
-from wickline.operators.features import features_of_later_bars
+from wickline.operators.candles import bar_series
+from wickline.operators.features import feature_values
 from wickline.operators.lookups import broadcast_if_small
 from wickline.settings import Strategy
 from wickline.sources.folders import checkpoint
@@ -34,9 +35,7 @@ def live_signal_outcomes(
 def train_serve_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far features computed from polls lie from the training features of their bars."""
     served = checkpoint(polls.newest_poll_features(read_table(spark, data_dir, "candle_polls")))
-    starts = broadcast_if_small(served.groupBy("symbol").agg(F.min("ts").alias("first_polled")))
-    archive = read_table(spark, data_dir, "candles").join(starts, "symbol")
-    trained = features_of_later_bars(
-        later=archive.where("ts >= first_polled"), earlier=archive.where("ts < first_polled")
-    )
-    return polls.feature_differences(served, trained)
+    ends = broadcast_if_small(served.groupBy("symbol").agg(F.max("ts").alias("last_polled")))
+    archive = read_table(spark, data_dir, "candles").join(ends, "symbol")
+    history = bar_series(archive.where("ts <= last_polled").drop("last_polled"))
+    return polls.feature_differences(served, history.rolling(feature_values()).rows)

@@ -1,25 +1,32 @@
 """The research workflow from end to end, for one setting or for a grid of them.
 
-Both jobs trade only the model's test rows. Those were labelled with hindsight and never time out,
-so the results are kinder than live trading would be. `score_rows` gives scores without that bias.
+These jobs trade only the model's test rows. Those were labelled with hindsight and never time out,
+so the results are kinder than live trading would be. `saved_model_backtest` is free of that bias.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickline.ml.classifier import Fit, label_counts, load_model
 from wickline.ml.retraining import retrained_setups
+from wickline.ml.validation import loss_by_tree_count
 from wickline.operators.candles import backfill_changes, bar_series, by_symbol, symbols_with_bars
 from wickline.operators.ledger import signal_trades
-from wickline.operators.metrics import METRICS, including_idle
+from wickline.operators.metrics import METRICS
+from wickline.operators.splits import SPLITS
 from wickline.operators.sweeps import SETTING_COLUMNS, grid_metrics
 from wickline.plans import stages
 from wickline.plans.downloads import ingest_candle_pages
-from wickline.schemas import BAR_COLUMNS
-from wickline.settings import LEVERAGED_MODE, PLAIN_MODE, Boosting, Grid, Sizing, Strategy
+from wickline.schemas import BAR_COLUMNS, FEATURE_TABLE, LABELED_TABLE, SPLIT_TABLE
+from wickline.settings import Boosting, Grid, Sizing, Strategy
 from wickline.sources.folders import checkpoint
-from wickline.sources.tables import read_table
+from wickline.sources.tables import read_checked, read_table
 from wickline.sources.workspace import Workspace
 
+RESUMABLE_STAGES = ("labelling", "splitting", "training", "trading")
+
 
 def candles_to_metrics(
     spark: SparkSession,
@@ -41,24 +48,70 @@ def candles_to_metrics(
         downloaded = ingest_candle_pages(spark, data_dir, workspace.root)
         added = backfill_changes(downloaded, archive).select(*BAR_COLUMNS)
         archive = archive.unionByName(workspace.store("added_candles", added))
-    bars = bar_series(archive)
-    features = stages.store_features(workspace, bars)
-    labeled = stages.store_labeled(workspace, bars, features, strategy)
-    rows = stages.store_splits(workspace, by_symbol(labeled))
-    scores = stages.store_evaluation(workspace, stages.store_model(workspace, rows, boosting), rows)
-    trades = signal_trades(bars, scores.where("split = 'test'"), strategy).checkpointed()
+    study = stages.studied_bars(bar_series(archive), strategy)
+    stages.store_features(workspace, study.rows)
+    rows = stages.store_splits(workspace, by_symbol(stages.store_labeled(workspace, study.rows)))
+    model = stages.store_model(workspace, rows, strategy, boosting)
+    scores = stages.store_evaluation(workspace, model, rows).where("split = 'test'")
+    trades = stages.studied_trades(study, scores, strategy)
     symbols = rows.groupBy("symbol").agg(F.expr("count_if(split = 'test')").alias("test_rows"))
+    return stages.store_both_ledgers(workspace, trades, symbols, strategy, sizing)
 
-    def results(mode: str, leverage: float, ledger: DataFrame) -> DataFrame:
-        found = including_idle(symbols, stages.symbol_metrics(ledger), ["symbol"])
-        setting = F.lit(mode).alias("mode"), F.lit(float(leverage)).alias("leverage")
-        return found.select("symbol", *setting, "test_rows", *METRICS)
 
+def resume_from_stage(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start_at: str = RESUMABLE_STAGES[0],
+    strategy: Strategy = Strategy(),
+    sizing: Sizing = Sizing(),
+    boosting: Boosting = Boosting(),
+) -> DataFrame:
+    """Run the workflow again from a stored stage on, and describe what is stored afterwards.
+
+    `start_at` is labelling, splitting, training or trading. The stages before it must be in
+    `output_dir` and are only read; all later ones are replaced.
+    """
+    if start_at not in RESUMABLE_STAGES:
+        raise ValueError(f"start_at must be one of {RESUMABLE_STAGES}, not {start_at}")
+    due = RESUMABLE_STAGES[RESUMABLE_STAGES.index(start_at) :]
+    workspace, bars = Workspace(spark, output_dir), stages.archive_bars(spark, data_dir)
+    features = workspace.stored("features", FEATURE_TABLE)
+    if "labelling" in due:
+        stages.store_labeled(workspace, stages.with_labels(features, bars, strategy))
+    labeled = workspace.stored("labeled", LABELED_TABLE)
+    if "splitting" in due:
+        stages.store_splits(workspace, by_symbol(labeled))
+    rows = workspace.stored("splits", SPLIT_TABLE)
+    if "training" in due:
+        stages.store_model(workspace, rows, strategy, boosting)
+    model = load_model(spark, workspace.path(stages.MODEL))
+    fit = Fit(model, *label_counts(rows.where("split = 'train'")))
+    workspace.report("validation_loss", loss_by_tree_count(fit, rows.where("split = 'val'")))
+    scores = stages.store_evaluation(workspace, model, rows).where("split = 'test'")
+    trades = signal_trades(bars, scores, strategy).checkpointed()
     plain = stages.store_plain_ledger(workspace, trades, strategy)
     leveraged = stages.store_leveraged_ledger(workspace, trades, strategy, sizing)
-    return results(PLAIN_MODE, 1, plain).unionByName(
-        results(LEVERAGED_MODE, sizing.leverage, leveraged)
+    return _stage_sizes(features, labeled, rows, plain, leveraged)
+
+
+def _stage_sizes(
+    features: DataFrame, labeled: DataFrame, rows: DataFrame, plain: DataFrame, leveraged: DataFrame
+) -> DataFrame:
+    def per_symbol(table: DataFrame, **figures: str) -> DataFrame:
+        return table.groupBy("symbol").agg(*(F.expr(sql).alias(n) for n, sql in figures.items()))
+
+    split_sizes = {f"{name}_rows": f"count_if(split = '{name}')" for name in SPLITS}
+    equity = "max_by(equity, entry_time)"
+    parts = (
+        per_symbol(features, feature_rows="count(*)"),
+        per_symbol(labeled, labeled_rows="count(*)", positives="count_if(label = 1)"),
+        per_symbol(rows, **split_sizes, test_start="min(ts) FILTER (WHERE split = 'test')"),
+        per_symbol(plain, total_trades="count(*)", wins="count_if(pnl > 0)", final_equity=equity),
+        per_symbol(leveraged, leveraged_equity=equity),
     )
+    sizes = reduce(lambda left, right: left.join(right, "symbol", "left"), parts)
+    return sizes.fillna(1.0, ["final_equity", "leveraged_equity"]).fillna(0)
 
 
 def parameter_sweep(
@@ -68,10 +121,15 @@ def parameter_sweep(
     grid: Grid = Grid(),
     strategy: Strategy = Strategy(),
     boosting: Boosting = Boosting(),
+    features_path: str | None = None,
 ) -> DataFrame:
-    """Retrain for each take-profit, backtest each threshold and mode, and extend the history."""
+    """Retrain for each take-profit, backtest each threshold and mode, and extend the history.
+
+    The features are computed unless `features_path` names those of `feature_matrix`.
+    """
     archive = read_table(spark, data_dir, "candles")
-    setups, test_sizes = retrained_setups(bar_series(archive), grid, strategy, boosting)
+    features = features_path and read_checked(spark, features_path, FEATURE_TABLE)
+    setups, test_sizes = retrained_setups(bar_series(archive), features, grid, strategy, boosting)
     results = checkpoint(
         grid_metrics(setups, symbols_with_bars(archive), grid, strategy.fee)
         .join(test_sizes, ["symbol", "take_profit"], "left")

@@ -68,7 +68,6 @@ def entry_signals(spark: SparkSession, data_dir: str, strategy: Strategy = Strat
 def unmatched_scores(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """List the scores with a bad probability or no usable bar; if `strict`, fail on the latter."""
     scores, archive = (read_table(spark, data_dir, name) for name in ("model_scores", "candles"))
-    untradable = signals.untradable_scores(scores, archive)
-    if strict and (example := untradable.where("reason != 'bad_prob'").first()):
+    if strict and (example := signals.scores_without_bar(scores, archive).first()):
         raise LookupError(f"The score of {example.symbol} at {example.ts} has no usable bar")
-    return untradable
+    return signals.untradable_scores(scores, archive)

@@ -9,42 +9,58 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.functions.barriers import STOP_LOSS, TAKE_PROFIT, UNDECIDED, is_decided
-from wickline.functions.decisions import predicted_class
+from wickline.functions.barriers import STOP_LOSS, TAKE_PROFIT, UNDECIDED, is_decided, result_label
+from wickline.functions.decisions import is_confident, predicted_class
 from wickline.functions.literals import small_table
-from wickline.ml.classifier import fit_classifier, load_model, save_model, with_probability
+from wickline.ml import classifier
 from wickline.operators import evaluation, labels, splits
 from wickline.operators.candles import bar_series
 from wickline.operators.features import feature_presence, feature_values
-from wickline.operators.ledger import flat_fee_ledger, margin_ledger
-from wickline.operators.metrics import METRICS, curve_metrics
+from wickline.operators.indicators import volatility
+from wickline.operators.ledger import as_trades, flat_fee_ledger, margin_ledger
+from wickline.operators.metrics import METRICS, curve_metrics, including_idle
 from wickline.operators.series import Series
-from wickline.schemas import BAR_KEY, FEATURES, SPLIT_TABLE
-from wickline.settings import Boosting, Sizing, Strategy
+from wickline.operators.signals import with_scores
+from wickline.schemas import BAR_KEY, BAR_VALUES, FEATURE_TABLE, FEATURES, SPLIT_TABLE, TABLES
+from wickline.settings import LEVERAGED_MODE, PLAIN_MODE, Boosting, Sizing, Strategy
 from wickline.sources.folders import checkpoint, exists
-from wickline.sources.tables import read_table
+from wickline.sources.tables import read_checked, read_table, table_path
 from wickline.sources.versioned import VersionedTable
 from wickline.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
 MODEL = "model"
-HISTORY_COLUMNS = {
-    "sweep_no": "int",
-    "symbol": "string",
-    "take_profit": "double",
-    "threshold": "double",
-    "mode": "string",
-    "leverage": "double",
-    **dict.fromkeys(METRICS, "double"),
-    "total_trades": "bigint",
-}
 
 
 def archive_bars(spark: SparkSession, data_dir: str) -> Series:
     return bar_series(read_table(spark, data_dir, "candles"))
 
 
+def stored_scores(spark: SparkSession, data_dir: str, scores_path: str | None) -> DataFrame:
+    """The scores at `scores_path`, such as those of `score_rows`, or else the data folder's."""
+    path = scores_path or table_path(data_dir, "model_scores")
+    return read_checked(spark, path, TABLES["model_scores"])
+
+
+def studied_bars(bars: Series, strategy: Strategy) -> Series:
+    """The feature rows with label, volatility and trade, checkpointed after one shuffle."""
+    study = bars.rolling(
+        labels.trade_outcomes(strategy),
+        volatility(strategy.volatility_ratio, keep=BAR_VALUES),
+        feature_values(keep=["close"]),
+    )
+    outcome = ("close", "high_volatility", "exit_time", "exit_price", "result", "label")
+    return study.with_columns(label=result_label()).keep(*outcome, *FEATURES).checkpointed()
+
+
+def studied_trades(study: Series, scores: DataFrame, strategy: Strategy) -> Series:
+    """The trades that the scores open on `studied_bars`."""
+    confident = scores.where(is_confident("prob", strategy.threshold))
+    possible = study.where("high_volatility AND exit_time IS NOT NULL")
+    return as_trades(possible.transform(lambda rows: with_scores(rows, confident))).checkpointed()
+
+
 def decided_features(bars: Series, strategy: Strategy) -> Series:
     """The rows that a model learns from, features and labels computed on one shuffle."""
     labeled = bars.rolling(labels.first_touches(strategy), feature_values())
@@ -62,21 +78,22 @@ def split_rows(bars: Series, strategy: Strategy) -> DataFrame:
     return checkpoint(splits.with_split(decided_features(bars, strategy)).rows)
 
 
-def store_features(workspace: Workspace, bars: Series) -> DataFrame:
-    stored = workspace.store("features", bars.rolling(feature_values()).rows)
+def store_features(workspace: Workspace, rows: DataFrame) -> DataFrame:
+    stored = workspace.store("features", rows.select(*FEATURE_TABLE))
     shape = stored.agg(F.count("*").alias("row_count"), F.lit(len(FEATURES)).alias("feature_count"))
     workspace.report("feature_shape", shape)
     return stored
 
 
-def store_labeled(
-    workspace: Workspace, bars: Series, features: DataFrame, strategy: Strategy
-) -> DataFrame:
-    """Label a stored feature table, and report the label counts with and without undecided rows."""
+def with_labels(features: DataFrame, bars: Series, strategy: Strategy) -> DataFrame:
+    return labels.attach_labels(features, bars.rolling(labels.first_touches(strategy)).rows)
+
+
+def store_labeled(workspace: Workspace, labeled: DataFrame) -> DataFrame:
+    """Store the decided rows, and report the label counts with and without the undecided ones."""
     outcomes = (TAKE_PROFIT, STOP_LOSS, UNDECIDED)
     counts = (F.count_if(F.col("label") == label).alias(str(label)) for label in outcomes)
-    seen = Observation()
-    rows = labels.attach_labels(features, bars.rolling(labels.first_touches(strategy)).rows)
+    seen, rows = Observation(), labeled.select(*FEATURE_TABLE, "label")
     stored = workspace.store("labeled", rows.observe(seen, *counts).where(is_decided()))
     totals = {label: seen.get[str(label)] for label in outcomes}
     balance = [(label, total, total * (label != UNDECIDED)) for label, total in totals.items()]
@@ -93,13 +110,15 @@ def store_splits(workspace: Workspace, labeled: Series) -> DataFrame:
     return stored
 
 
-def store_model(workspace: Workspace, rows: DataFrame, boosting: Boosting) -> PipelineModel | None:
-    """Fit on the train split and save the model, if the split holds both labels."""
-    model = fit_classifier(rows.where("split = 'train'"), boosting).model
+def store_model(
+    workspace: Workspace, rows: DataFrame, strategy: Strategy, boosting: Boosting
+) -> PipelineModel | None:
+    """Fit on the train split and save the outcome. There is no model unless it has both labels."""
+    model = classifier.fit_classifier(rows.where("split = 'train'"), boosting).model
     if model is None:
         log.warning("The train rows lack a label, so no model was fitted")
-    else:
-        save_model(model, workspace.path(MODEL))
+    settings = classifier.fit_settings(strategy, boosting)
+    classifier.save_model(workspace.spark, model, workspace.path(MODEL), settings)
     return model
 
 
@@ -107,7 +126,7 @@ def store_evaluation(
     workspace: Workspace, model: PipelineModel | None, rows: DataFrame
 ) -> DataFrame:
     """Score the validation and test rows, and report how good those scores are."""
-    held_out = with_probability(model, rows.where("split != 'train'"))
+    held_out = classifier.with_probability(model, rows.where("split != 'train'"))
     predicted = predicted_class().alias("predicted")
     scores = workspace.store(
         "held_out_scores", held_out.select(*BAR_KEY, "split", "label", "prob", predicted)
@@ -127,14 +146,17 @@ def saved_model(
 ) -> PipelineModel | None:
     """Load the model at `model_path`, which must exist, or else that of the workspace.
 
-    A workspace without a model gets one fitted on the archive first.
+    A workspace without a model gets one fitted on the archive first. Its model is refused if it
+    learned other labels than the strategy's, or has other trees than were expressly asked for.
     """
-    spark = workspace.spark
-    if model_path is None and not exists(spark, workspace.path(MODEL)):
+    spark, path = workspace.spark, workspace.path(MODEL)
+    if model_path is not None:
+        return classifier.load_model(spark, model_path)
+    if not exists(spark, path):
         rows = split_rows(archive_bars(spark, data_dir), strategy)
-        if store_model(workspace, rows, boosting) is None:
-            return None
-    return load_model(spark, model_path or workspace.path(MODEL))
+        store_model(workspace, rows, strategy, boosting)
+    asked = None if boosting == Boosting() else boosting
+    return classifier.load_model(spark, path, classifier.fit_settings(strategy, asked))
 
 
 def store_plain_ledger(workspace: Workspace, trades: Series, strategy: Strategy) -> DataFrame:
@@ -152,15 +174,31 @@ def store_leveraged_ledger(
     return stored
 
 
+def store_both_ledgers(
+    workspace: Workspace, trades: Series, symbols: DataFrame, strategy: Strategy, sizing: Sizing
+) -> DataFrame:
+    """Store the plain and the leveraged ledger, and give each symbol's row its metrics in both."""
+
+    def results(mode: str, leverage: float, ledger: DataFrame) -> DataFrame:
+        found = including_idle(symbols, symbol_metrics(ledger), ["symbol"])
+        setting = F.lit(mode).alias("mode"), F.lit(float(leverage)).alias("leverage")
+        return found.select("symbol", *setting, *symbols.drop("symbol").columns, *METRICS)
+
+    plain = results(PLAIN_MODE, 1, store_plain_ledger(workspace, trades, strategy))
+    leveraged = store_leveraged_ledger(workspace, trades, strategy, sizing)
+    return plain.unionByName(results(LEVERAGED_MODE, sizing.leverage, leveraged))
+
+
 def symbol_metrics(ledger: DataFrame, *extra: Column) -> DataFrame:
-    return curve_metrics(ledger, ["symbol"], ["entry_time"], *extra)
+    return curve_metrics(ledger, ["symbol"], *extra)
 
 
-def extend_history(workspace: Workspace, name: str, *sweeps: DataFrame) -> VersionedTable:
+def extend_history(workspace: Workspace, table: str, *sweeps: DataFrame) -> VersionedTable:
     """Append each sweep under the next number, keeping all earlier rows, and export the whole."""
-    history = workspace.versioned(name, HISTORY_COLUMNS)
+    columns = {"sweep_no": "int"} | {name: kind for rows in sweeps for name, kind in rows.dtypes}
+    history = workspace.versioned(table, columns)
     for results in sweeps:
         version = history.next_version()
         history.commit(results.withColumn("sweep_no", F.lit(version + 1)), version)
-    workspace.export(f"{name}_csv", history.read())
+    workspace.export(f"{table}_csv", history.read())
     return history

@@ -1,6 +1,11 @@
-"""Jobs that trade the stored scores on the archive, under one setting or many."""
+"""Jobs that trade stored scores on the archive, under one setting or many.
+
+The scores are those of the data folder, unless `scores_path` names others, such as the ones that
+`score_rows` has stored.
+"""
 
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,20 +15,25 @@ from wickline.functions.literals import each_of
 from wickline.operators import ledger, sweeps
 from wickline.operators.candles import bar_series, symbols_with_bars
 from wickline.operators.lookups import broadcast_if_small
-from wickline.operators.metrics import including_idle, ledger_metrics
-from wickline.operators.runs import checked_runs
+from wickline.operators.metrics import METRICS, including_idle, ledger_metrics
+from wickline.operators.portfolio import daily_portfolio
+from wickline.operators.runs import checked_runs, latest_runs, run_pairs
 from wickline.operators.series import Series
 from wickline.operators.signals import scores_without_bar
-from wickline.plans import stages
-from wickline.settings import Grid, Sizing, Strategy
+from wickline.plans import backtests, stages
+from wickline.plans.run_tables import RunTables
+from wickline.settings import LEVERAGED_MODE, PLAIN_MODE, Grid, Sizing, Strategy
 from wickline.sources.tables import read_table
 from wickline.sources.workspace import Workspace
 
 COARSE_GRID = Grid(take_profits=(0.0018, 0.0020, 0.0022), thresholds=(0.65, 0.70))
 
 
-def _archive_and_scores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "candles"), read_table(spark, data_dir, "model_scores")
+def _archive_and_scores(
+    spark: SparkSession, data_dir: str, scores_path: str | None
+) -> tuple[DataFrame, DataFrame]:
+    scores = stages.stored_scores(spark, data_dir, scores_path)
+    return read_table(spark, data_dir, "candles"), scores
 
 
 def _trades(archive: DataFrame, scores: DataFrame, strategy: Strategy) -> Series:
@@ -35,10 +45,11 @@ def trade_ledger(
     data_dir: str,
     output_dir: str | None = None,
     strategy: Strategy = Strategy(),
+    scores_path: str | None = None,
 ) -> DataFrame:
     """Store each symbol's long trades with exits, fees, equity and drawdown, and report on them."""
     workspace = Workspace(spark, output_dir)
-    archive, scores = _archive_and_scores(spark, data_dir)
+    archive, scores = _archive_and_scores(spark, data_dir, scores_path)
     workspace.report("scores_without_bar", scores_without_bar(scores, archive))
     return stages.store_plain_ledger(workspace, _trades(archive, scores, strategy), strategy)
 
@@ -49,31 +60,38 @@ def leveraged_ledger(
     output_dir: str | None = None,
     strategy: Strategy = Strategy(),
     sizing: Sizing = Sizing(),
+    scores_path: str | None = None,
 ) -> DataFrame:
     """Store each symbol's trades in a leveraged account that carries its capital until ruin."""
-    trades = _trades(*_archive_and_scores(spark, data_dir), strategy)
+    trades = _trades(*_archive_and_scores(spark, data_dir, scores_path), strategy)
     return stages.store_leveraged_ledger(Workspace(spark, output_dir), trades, strategy, sizing)
 
 
 def symbol_performance(
-    spark: SparkSession, data_dir: str, strategy: Strategy = Strategy()
+    spark: SparkSession,
+    data_dir: str,
+    strategy: Strategy = Strategy(),
+    scores_path: str | None = None,
 ) -> DataFrame:
     """Tell for every symbol how trades on confident scores in volatile markets would have done."""
-    archive, scores = _archive_and_scores(spark, data_dir)
+    archive, scores = _archive_and_scores(spark, data_dir, scores_path)
     trades = _trades(archive, scores, strategy)
     trades = trades.with_columns(pnl=costs.flat_fee_return(strategy.fee))
     return including_idle(symbols_with_bars(archive), ledger_metrics(trades), ["symbol"])
 
 
 def lookahead_bias_audit(
-    spark: SparkSession, data_dir: str, strategy: Strategy = Strategy()
+    spark: SparkSession,
+    data_dir: str,
+    strategy: Strategy = Strategy(),
+    scores_path: str | None = None,
 ) -> DataFrame:
     """Compare each symbol's metrics with and without its timeouts.
 
     A backtest on labelled rows never meets a timeout, since undecided rows were dropped with
     hindsight. The gap between the two variants is what that hindsight is worth.
     """
-    trades = _trades(*_archive_and_scores(spark, data_dir), strategy)
+    trades = _trades(*_archive_and_scores(spark, data_dir, scores_path), strategy)
     trades = trades.with_columns(pnl=costs.flat_fee_return(strategy.fee)).checkpointed()
     variants = each_of([("all",), ("resolved",)], variant="string")
     taken = trades.expand(variants, "variant").where("variant = 'all' OR result != 'timeout'")
@@ -82,10 +100,14 @@ def lookahead_bias_audit(
 
 
 def scored_sweep(
-    spark: SparkSession, data_dir: str, grid: Grid = Grid(), strategy: Strategy = Strategy()
+    spark: SparkSession,
+    data_dir: str,
+    grid: Grid = Grid(),
+    strategy: Strategy = Strategy(),
+    scores_path: str | None = None,
 ) -> DataFrame:
     """Backtest the stored scores over a grid of take-profits, thresholds and modes."""
-    archive, scores = _archive_and_scores(spark, data_dir)
+    archive, scores = _archive_and_scores(spark, data_dir, scores_path)
     setups = sweeps.trade_setups(bar_series(archive), scores, strategy, min(grid.thresholds))
     return sweeps.grid_metrics(setups, symbols_with_bars(archive), grid, strategy.fee)
 
@@ -96,9 +118,10 @@ def best_parameters(
     grid: Grid = Grid(),
     strategy: Strategy = Strategy(),
     places: int = 3,
+    scores_path: str | None = None,
 ) -> DataFrame:
     """Pick the settings with the highest final equity for each symbol and mode."""
-    best = sweeps.best_settings(scored_sweep(spark, data_dir, grid, strategy), places)
+    best = sweeps.best_settings(scored_sweep(spark, data_dir, grid, strategy, scores_path), places)
     figures = ("total_trades", "final_equity", "max_drawdown")
     return best.select("symbol", "mode", "place", "take_profit", "threshold", *figures)
 
@@ -110,6 +133,7 @@ def results_history(
     grid: Grid = Grid(),
     coarse_first: bool = True,
     strategy: Strategy = Strategy(),
+    scores_path: str | None = None,
 ) -> DataFrame:
     """Append a sweep to the stored history, export that as CSV and return all of it.
 
@@ -117,7 +141,7 @@ def results_history(
     """
     grids = (replace(COARSE_GRID, leverage=grid.leverage), grid) if coarse_first else (grid,)
     workspace = Workspace(spark, output_dir)
-    archive, scores = _archive_and_scores(spark, data_dir)
+    archive, scores = _archive_and_scores(spark, data_dir, scores_path)
     lowest = min(min(grid.thresholds) for grid in grids)
     setups = sweeps.trade_setups(bar_series(archive), scores, strategy, lowest).checkpointed()
     symbols = symbols_with_bars(archive)
@@ -130,15 +154,77 @@ def rerun_backtests(
     data_dir: str,
     output_dir: str | None = None,
     strategy: Strategy = Strategy(),
+    scores_path: str | None = None,
 ) -> DataFrame:
     """Run every recorded set of options again on today's data, and quarantine the invalid ones."""
     runs = checked_runs(read_table(spark, data_dir, "backtest_runs"))
     Workspace(spark, output_dir).quarantine("backtest_runs", runs.where("NOT valid"))
     runs = runs.where("valid")
-    lowest = runs.agg(F.coalesce(F.min("threshold"), F.lit(1.0))).first()[0]
-    symbols = broadcast_if_small(runs.select("symbol").distinct())
-    archive, scores = (
-        rows.join(symbols, "symbol", "left_semi") for rows in _archive_and_scores(spark, data_dir)
-    )
-    setups = sweeps.trade_setups(bar_series(archive), scores, strategy, lowest)
+    lowest = broadcast_if_small(runs.groupBy("symbol").agg(F.min("threshold").alias("lowest")))
+    archive, scores = _archive_and_scores(spark, data_dir, scores_path)
+    bars = bar_series(archive.join(lowest, "symbol", "left_semi"))
+    wanted = scores.join(lowest, "symbol").where("prob > lowest")
+    setups = sweeps.trade_setups(bars, wanted, strategy, threshold=-1.0)
     return sweeps.rerun_metrics(setups, runs, strategy.fee)
+
+
+def portfolio_equity(
+    spark: SparkSession,
+    data_dir: str,
+    strategy: Strategy = Strategy(),
+    scores_path: str | None = None,
+) -> DataFrame:
+    """Trace the daily value of trading all symbols with equal funds, beside simply holding them."""
+    archive, scores = _archive_and_scores(spark, data_dir, scores_path)
+    trades = _trades(archive, scores, strategy).rows
+    return daily_portfolio(archive, trades.withColumn("pnl", costs.flat_fee_return(strategy.fee)))
+
+
+def record_runs(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    written_at: datetime = datetime(2025, 8, 1),
+    strategy: Strategy = Strategy(),
+    sizing: Sizing = Sizing(),
+    scores_path: str | None = None,
+) -> DataFrame:
+    """Record each symbol's plain and leveraged backtest as runs, and report on the recorded runs.
+
+    `output_dir` then serves as the data folder of every job on runs. `written_at`, UTC if naive,
+    names the recording: with the same time and options nothing is added again. Leveraged runs are
+    dated a second later.
+    """
+    workspace = Workspace(spark, output_dir)
+    archive, scores = _archive_and_scores(spark, data_dir, scores_path)
+    trades = _trades(archive, scores, strategy).checkpointed()
+    plain = ledger.flat_fee_ledger(trades, strategy.fee).withColumn("mode", F.lit(PLAIN_MODE))
+    leveraged = ledger.margin_ledger(trades, strategy.fee, sizing)
+    both = leveraged.withColumn("mode", F.lit(LEVERAGED_MODE)).unionByName(plain, True)
+    booked = both.select("symbol", "mode", "entry_time", *ledger.FILL_COLUMNS, "pnl", "leverage")
+    tables = RunTables(workspace, data_dir)
+    tables.record(run_pairs(symbols_with_bars(archive), strategy, sizing, written_at), booked)
+    return _run_report(spark, workspace.root, tables.recorded())
+
+
+def _run_report(spark: SparkSession, data_dir: str, chosen: DataFrame) -> DataFrame:
+    """What the reports on the runs of a data folder say about some of those runs."""
+    runs = read_table(spark, data_dir, "backtest_runs")
+    episodes = backtests.drawdown_episodes(spark, data_dir).groupBy("run_id").count()
+    return (
+        chosen.join(backtests.backtest_metrics(spark, data_dir), "run_id")
+        .join(episodes.toDF("run_id", "episodes"), "run_id", "left")
+        .join(runs.groupBy("symbol").count().toDF("symbol", "symbol_runs"), "symbol")
+        .join(latest_runs(runs).selectExpr("symbol", "run_id AS latest_id"), "symbol")
+        .selectExpr(
+            "symbol",
+            "mode",
+            "run_id",
+            "written_at",
+            *METRICS,
+            "leverage_used",
+            "nvl(episodes, 0) AS episodes",
+            "symbol_runs",
+            "run_id = latest_id AS latest",
+        )
+    )

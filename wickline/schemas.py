@@ -31,18 +31,8 @@ FEATURE_TYPES = {**dict.fromkeys(FEATURES, "double"), "vol_spike": "int"}
 
 FEATURE_TABLE = {"symbol": "string", "ts": "timestamp", **FEATURE_TYPES}
 LABEL_TABLE = {"symbol": "string", "ts": "timestamp", "label": "int"}
-SPLIT_TABLE = {**FEATURE_TABLE, "label": "int", "split": "string"}
-
-# What every ledger of a symbol's trades has, plain or leveraged.
-SYMBOL_LEDGER = {
-    "symbol": "string",
-    "entry_time": "timestamp",
-    "exit_time": "timestamp",
-    "entry_price": "double",
-    "exit_price": "double",
-    "result": "string",
-    "pnl": "double",
-}
+LABELED_TABLE = {**FEATURE_TABLE, "label": "int"}
+SPLIT_TABLE = {**LABELED_TABLE, "split": "string"}
 
 _BAR = {"ts": "timestamp", **dict.fromkeys(BAR_VALUES, "double")}
 _BAR_LIST = f"array<struct<{','.join(f'{name}:{kind}' for name, kind in _BAR.items())}>>"

@@ -91,7 +91,13 @@ class Grid:
 
 @dataclass(frozen=True)
 class Boosting:
-    """The shape of the gradient-boosted classifier."""
+    """The shape of the gradient-boosted classifier.
+
+    A model is fitted on about `max_train_rows` of its train rows at most, picked by a hash of
+    symbol and time; all held-out rows are scored. MLlib does not shrink the values of small leaves,
+    so a leaf of the pooled model needs `min_leaf_rows` rows; lower it for fewer than about 5,000
+    train rows. Per-symbol trees shrink their leaves instead.
+    """
 
     trees: int = 300
     max_depth: int = 4
@@ -99,10 +105,12 @@ class Boosting:
     row_share: float = 0.8
     feature_share: float = 0.8
     seed: int = 42
+    min_leaf_rows: int = 1200
+    max_train_rows: int = 2_000_000
 
     def __post_init__(self) -> None:
-        require_positive("trees", self.trees)
-        require_positive("max_depth", self.max_depth)
+        for name in ("trees", "max_depth", "min_leaf_rows", "max_train_rows"):
+            require_positive(name, getattr(self, name))
         require_share("learning_rate", self.learning_rate)
         require_share("row_share", self.row_share)
         require_share("feature_share", self.feature_share)

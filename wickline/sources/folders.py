@@ -1,7 +1,5 @@
 """Paths on any file system that Spark can reach, and the folder that the cluster shares."""
 
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -28,21 +26,49 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def resolved(spark: SparkSession, folder: str, path: str) -> str:
+    """The path itself if it is absolute, and else the path below the folder."""
+    return spark._jvm.org.apache.hadoop.fs.Path(folder, path).toString()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     file_system, location = _locate(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+class OwnFolders:
+    """The folders that this run has written, which are the only ones that it can remove."""
+
+    def __init__(self) -> None:
+        self._paths: set[str] = set()
+
+    def add(self, path: str) -> None:
+        self._paths.add(path)
+
+    def remove_all_but(self, spark: SparkSession, needed: set[str]) -> None:
+        for path in self._paths - needed:
+            file_system, location = _locate(spark, path)
+            file_system.delete(location, True)
+        self._paths &= needed
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unnamed."""
+    """The folder that every executor can reach.
+
+    Only a local session may leave it unnamed, and then uses a folder in its warehouse.
+    """
     context = spark.sparkContext
     named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if named:
         return named
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wickline-"))
-    return context.getCheckpointDir()
+    return f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -1,25 +1,86 @@
-"""Importing the candles of one symbol from a Parquet file written by pandas."""
+"""Candle files that hold one symbol each, and the many-symbol table that they are imported into."""
 
+import hashlib
+from collections import defaultdict
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.schemas import BAR_VALUES
+from wickline.schemas import BAR_KEY, BAR_VALUES
+from wickline.sources.folders import exists
+from wickline.sources.formats import file_writer
+from wickline.sources.tables import read_checked
 
 _NANOS_SETTING = "spark.sql.legacy.parquet.nanosAsLong"
+_FOOTERS_AT_ONCE = 16
+_FOLDER_COLUMN = "symbol_hash"
 
 
-def read_single_symbol_candles(
-    spark: SparkSession, path: str, symbol: str, time_column: str = "timestamp"
+def read_symbol_files(
+    spark: SparkSession, files: Mapping[str, str], time_column: str = "timestamp"
 ) -> DataFrame:
-    """The file's rows in the layout of the candle table.
+    """The rows of one Parquet file per symbol, in the layout of the candle table.
 
-    pandas stores times in nanoseconds, which Spark reads only as plain numbers, and only after
-    this function has allowed that for the session.
+    Times may be in milliseconds, microseconds or nanoseconds. Files with the same schema share one
+    scan, and a missing or mistyped column fails at once. Spark reads nanoseconds only under a
+    setting of the session, so the result belongs to a copy of the caller's session.
     """
-    spark.conf.set(_NANOS_SETTING, "true")
-    stored = spark.read.parquet(path)
-    ts = F.col(time_column)
-    if dict(stored.dtypes)[time_column] == "bigint":
-        ts = F.timestamp_micros(F.expr(f"`{time_column}` div 1000"))
-    values = (F.col(name).cast("double") for name in BAR_VALUES)
-    return stored.select(F.lit(symbol).alias("symbol"), ts.alias("ts"), *values)
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    session.conf.set(_NANOS_SETTING, "true")
+    alike = defaultdict(list)
+    with ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
+        footers = pool.map(partial(_address_and_schema, spark), files.values())
+        for (symbol, path), (address, schema) in zip(files.items(), footers, strict=True):
+            alike[schema].append({"symbol": symbol, "path": path, "address": address})
+
+    def read(schema: str, members: list[dict[str, str]]) -> DataFrame:
+        in_nanos = f" {time_column} (TIMESTAMP(NANOS" in schema
+        columns = dict.fromkeys(BAR_VALUES, "double")
+        columns[time_column] = "bigint" if in_nanos else "timestamp"
+        stored = read_checked(session, sorted({member["path"] for member in members}), columns)
+        time = f"`{time_column}`"
+        ts = f"timestamp_micros(({time} - pmod({time}, 1000)) div 1000)" if in_nanos else time
+        rows = stored.selectExpr("_metadata.file_path AS address", f"{ts} AS ts", *BAR_VALUES)
+        # The list is an argument of this call, so it is known to fit in memory.
+        symbols = F.broadcast(session.createDataFrame(pa.Table.from_pylist(members)))
+        return rows.join(symbols, "address").select(*BAR_KEY, *BAR_VALUES)
+
+    return reduce(DataFrame.unionByName, (read(*group) for group in alike.items()))
+
+
+def replace_symbols(path: str, symbols: list[str], bars: DataFrame) -> None:
+    """Replace the stored bars of these symbols by the given ones, which should be checkpointed.
+
+    Each symbol has a folder, named by a hash so that any spelling is safe on any file system. The
+    folders of other symbols are neither read nor written.
+    """
+    spark, blank = bars.sparkSession, f"{path}/{_FOLDER_COLUMN}=none"
+    # One folder stays empty for good. It marks the layout, and holds the schema of an empty table.
+    if not exists(spark, blank):
+        if exists(spark, path):
+            raise FileExistsError(f"{path} holds a table that was not made by importing files")
+        file_writer(bars.limit(0), "parquet").save(blank)
+    folder = F.concat(F.lit("h"), F.sha2("symbol", 256)).alias(_FOLDER_COLUMN)
+    placed = bars.select("*", folder).hint("rebalance", _FOLDER_COLUMN)
+    writer = file_writer(placed.sortWithinPartitions(_FOLDER_COLUMN, "ts"), "parquet")
+    writer.option("partitionOverwriteMode", "dynamic").save(path, partitionBy=_FOLDER_COLUMN)
+    filled = {symbol for (symbol,) in bars.select("symbol").distinct().collect()}
+    for symbol in set(symbols) - filled:
+        emptied = f"{path}/{_FOLDER_COLUMN}=h{hashlib.sha256(symbol.encode()).hexdigest()}"
+        file_writer(bars.limit(0), "parquet").save(emptied)
+
+
+def _address_and_schema(spark: SparkSession, path: str) -> tuple[str, str]:
+    """How Spark names a file in `_metadata.file_path`, and the schema in its footer."""
+    hadoop_path, settings = spark._jvm.org.apache.hadoop.fs.Path, spark._jsc.hadoopConfiguration()
+    location = hadoop_path(path).getFileSystem(settings).makeQualified(hadoop_path(path))
+    footer = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter(settings, location)
+    address = hadoop_path(location.toString()).toUri().toString()
+    return address, footer.getFileMetaData().getSchema().toString()

@@ -26,13 +26,17 @@ def _column_types(rows: DataFrame) -> dict[str, str]:
 
 
 def read_checked(
-    spark: SparkSession, path: str, columns: dict[str, str], optional: Sequence[str] = ()
+    spark: SparkSession,
+    path: str | Sequence[str],
+    columns: dict[str, str],
+    optional: Sequence[str] = (),
 ) -> DataFrame:
-    """The given columns of a Parquet table, and those optional ones that it has.
+    """The given columns of a Parquet table or of files alike, and those optional ones that it has.
 
     Fails at once if a column is missing or mistyped.
     """
-    stored = spark.read.parquet(path)
+    paths = [path] if isinstance(path, str) else path
+    stored = spark.read.parquet(*paths)
     found = _column_types(stored)
     problems = [
         f"{name} should be {kind} but is {found.get(name, 'missing')}"
@@ -40,11 +44,11 @@ def read_checked(
         if found.get(name) != kind
     ]
     if problems:
-        raise SchemaError(f"{path}: {'; '.join(problems)}")
+        raise SchemaError(f"{paths[0]}: {'; '.join(problems)}")
     wanted = columns | {name: found[name] for name in optional if name in found}
     if stored.dtypes == list(wanted.items()):
         return stored
-    return spark.read.schema(ddl(wanted)).parquet(path).select(*wanted)
+    return spark.read.schema(ddl(wanted)).parquet(*paths).select(*wanted)
 
 
 def read_table(

@@ -5,9 +5,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.sources.folders import shared_folder
+from wickline.sources.folders import exists, shared_folder
 from wickline.sources.formats import file_writer
-from wickline.sources.versioned import KeyedTable, VersionedTable
+from wickline.sources.tables import read_checked
+from wickline.sources.versioned import BatchLog, KeyedTable, VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +32,12 @@ class Workspace:
             return self.store(name, rows.limit(0))
         return stored.select(*rows.columns)
 
+    def stored(self, name: str, columns: dict[str, str]) -> DataFrame:
+        """A table that an earlier job must have stored."""
+        if not exists(self.spark, self.path(name)):
+            raise FileNotFoundError(f"Nothing is stored at {self.path(name)}")
+        return read_checked(self.spark, self.path(name), columns)
+
     def report(self, name: str, rows: DataFrame) -> None:
         """Replace the table `reports/<name>`."""
         self._write(f"reports/{name}", rows, "parquet")
@@ -48,6 +55,11 @@ class Workspace:
     ) -> VersionedTable:
         return VersionedTable(self.spark, self.path(name), columns, file_format)
 
+    def batch_log(
+        self, name: str, columns: dict[str, str], file_format: str = "parquet"
+    ) -> BatchLog:
+        return BatchLog(self.versioned(name, columns, file_format))
+
     def keyed(self, name: str, columns: dict[str, str], *keys: str) -> KeyedTable:
         return KeyedTable(self.versioned(name, columns), keys)
 

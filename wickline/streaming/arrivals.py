@@ -1,63 +1,72 @@
-"""Stateful streams in which a row counts once, however late or often it arrives.
+"""Making a row of a stream count once, however late or often it arrives.
 
-None of them sets a watermark, because a watermark would drop late rows and forget old repeats.
-Their state is one small entry per key, spread evenly since no key is a whole symbol.
+A watermark would drop late rows, and keyed state without one would grow into a second copy of the
+table. So each micro-batch is checked against the rows already stored for the days that it touches.
 """
 
-from pyspark.sql import Column, DataFrame, GroupedData
+import operator
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.decisions import paper_signal
 from wickline.functions.validity import is_probability, is_valid_bar
-from wickline.operators.ledger import has_booked_return
-from wickline.operators.metrics import compounded, trade_statistics
+from wickline.operators.lookups import during_days_of
 from wickline.schemas import ARRIVAL, BAR_KEY
+from wickline.sources.folders import checkpoint
+from wickline.sources.versioned import BatchLog
 
+HALF_COLUMNS = {"symbol": "string", "ts": "timestamp", "half": "string", "value": "double"}
+HALF_KEY = (*BAR_KEY, "half")
+LINE_COLUMNS = {
+    "symbol": "string",
+    "ts": "timestamp",
+    "price": "double",
+    "probability": "double",
+    "signal": "string",
+}
 
-def _by_bar(rows: DataFrame) -> GroupedData:
-    """In a stream the current time is that of the micro-batch, and a replay keeps it."""
-    return rows.withColumn("batch_time", F.current_timestamp()).groupBy(*BAR_KEY)
 
+def unseen(
+    rows: DataFrame, seen: BatchLog, batch_no: int, keys: Sequence[str] = BAR_KEY, time: str = "ts"
+) -> DataFrame:
+    """The rows whose keys no earlier batch has stored. Equal keys must imply an equal `time`."""
+    if not batch_no:
+        return rows
+    known = seen.read(before=batch_no).where(during_days_of(rows, time))
+    same = reduce(operator.and_, (rows[name].eqNullSafe(known[name]) for name in keys))
+    return rows.join(known, same, "left_anti")
 
-def _first_seen_now(column: str) -> Column:
-    """An aggregate: whether the group has had values in the column in this micro-batch only."""
-    seen = F.when(F.col(column).isNotNull(), F.col("batch_time"))
-    return (F.min(seen) == F.current_timestamp()) & (F.max(seen) == F.current_timestamp())
 
+def admitted(
+    rows: DataFrame, seen: BatchLog, batch_no: int, keys: Sequence[str] = BAR_KEY, time: str = "ts"
+) -> DataFrame:
+    """The unseen rows, after noting them as seen."""
+    fresh = checkpoint(unseen(rows, seen, batch_no, keys, time))
+    seen.append(fresh, batch_no)
+    return fresh
 
-def unseen_bars(feed: DataFrame, *columns: str) -> DataFrame:
-    """The first valid message for each symbol and `ts`, with its arrival and the given columns.
 
-    `dropDuplicates` would keep an arbitrary message of a micro-batch. An aggregation keeps the
-    first to arrive, and the updates that later copies cause are held back.
-    """
-    first = F.min(F.struct(*ARRIVAL, *columns)).alias("first")
-    bars = _by_bar(feed.where(is_valid_bar())).agg(first, _first_seen_now("msg_id").alias("unseen"))
-    return bars.where("unseen").select(*BAR_KEY, "first.*")
+def line_halves(scores: DataFrame, feed: DataFrame) -> DataFrame:
+    """Scores and prices as one stream, each the `value` of one `half` of a log line."""
+    prices = feed.where(is_valid_bar()).selectExpr(
+        *BAR_KEY, "'price' AS half", "close AS value", *ARRIVAL
+    )
+    usable = scores.where(is_probability(F.col("prob")))
+    probabilities = usable.selectExpr(*BAR_KEY, "'probability' AS half", "prob AS value")
+    return prices.unionByName(probabilities, allowMissingColumns=True)
 
 
-def priced_scores(scores: DataFrame, feed: DataFrame, threshold: float) -> DataFrame:
-    """Each score with the close of its bar's first message, as soon as both have arrived."""
-    quotes = feed.where(is_valid_bar()).select(*BAR_KEY, F.struct(*ARRIVAL, "close").alias("quote"))
-    both = scores.where(is_probability(F.col("prob"))).unionByName(quotes, allowMissingColumns=True)
-    pairs = _by_bar(both).agg(
-        F.min("quote")["close"].alias("price"),
-        F.max("prob").alias("probability"),
-        (_first_seen_now("quote") | _first_seen_now("prob")).alias("unseen"),
-    )
-    completed = pairs.dropna().where("unseen").drop("unseen")
-    return completed.withColumn("signal", paper_signal("probability", threshold))
-
-
-def running_metrics(trade_log: DataFrame) -> DataFrame:
-    """Each run's metrics so far, updated whenever it gains a trade."""
-    trades = trade_log.where(has_booked_return()).select("trade_id", "run_id", "entry_time", "pnl")
-    return (
-        trades.dropDuplicates(["trade_id"])
-        .groupBy("run_id")
-        .agg(
-            *trade_statistics(),
-            compounded().alias("final_equity"),
-            F.max("entry_time").alias("last_entry_time"),
-        )
-    )
+def first_halves(halves: DataFrame) -> DataFrame:
+    first = F.min(F.struct(*ARRIVAL, "value"))["value"]
+    return halves.groupBy(*HALF_KEY).agg(first.alias("value"))
+
+
+def completed_lines(fresh: DataFrame, earlier: DataFrame, threshold: float) -> DataFrame:
+    """The log lines whose second half is among the fresh ones."""
+    waiting = earlier.where(during_days_of(fresh)).join(fresh, list(BAR_KEY), "left_semi")
+    halves = waiting.unionByName(fresh).groupBy(*BAR_KEY)
+    lines = halves.pivot("half", ["price", "probability"]).max("value").dropna()
+    return lines.withColumn("signal", paper_signal("probability", threshold))

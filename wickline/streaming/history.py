@@ -2,7 +2,8 @@
 
 Each symbol's latest bars are carried from batch to batch in a small table, rather than in keyed
 state. That lets a micro-batch use the batch operators unchanged, and lets the backlog of one busy
-symbol be spread over many tasks.
+symbol be spread over many tasks. A batch works only on the symbols that it holds, and adds only its
+own bars to that table; bars that have left the lookback go when the table merges its folders.
 """
 
 from collections.abc import Callable
@@ -12,19 +13,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wickline.functions.barriers import result_label
+from wickline.functions.costs import flat_fee_return
+from wickline.functions.decisions import is_confident
 from wickline.functions.kernels import SERVING_BARS
 from wickline.functions.validity import is_valid_bar
 from wickline.operators.candles import beyond_marks, by_symbol
 from wickline.operators.features import feature_values
 from wickline.operators.labels import trade_exits
+from wickline.operators.ledger import with_equity
+from wickline.operators.lookups import during_days_of
 from wickline.operators.series import Series, running_max
+from wickline.operators.signals import with_scores
 from wickline.schemas import ARRIVAL, BAR_COLUMNS, BAR_KEY, FEATURES, TABLES
 from wickline.settings import Strategy
 from wickline.sources.folders import checkpoint
-from wickline.sources.versioned import VersionedTable
+from wickline.sources.versioned import BatchLog, KeyedTable, VersionedTable
 from wickline.streaming.runner import BatchHandler, each_batch
 
-HISTORY_COLUMNS = {**TABLES["candles"], "recency": "int"}
+HISTORY_COLUMNS = TABLES["candles"]
+PAPER_TRADE_COLUMNS = {
+    "symbol": "string",
+    "entry_time": "timestamp",
+    "exit_time": "timestamp",
+    "entry_price": "double",
+    "exit_price": "double",
+    "result": "string",
+    "pnl": "double",
+    "equity": "double",
+}
 
 
 def accepted_bars(messages: DataFrame, history: DataFrame) -> DataFrame:
@@ -45,12 +61,19 @@ def _following(
     `recency` is 0 for the new bars and counts the earlier ones backwards from 1.
     """
 
+    def newest(rows: DataFrame) -> DataFrame:
+        # Each folder holds at most `depth` bars of a symbol, so no series needs cutting.
+        return Series(("symbol",), ("ts",), rows).latest(depth, "recency").rows
+
+    lookbacks = BatchLog(carried, condense=newest)
+
     def advance(messages: DataFrame, batch_no: int) -> None:
-        history = carried.read_version(batch_no - 1)
+        symbols = messages.select("symbol").distinct()
+        history = newest(lookbacks.read(before=batch_no).join(symbols, "symbol", "left_semi"))
         fresh = accepted_bars(messages, history).withColumn("recency", F.lit(0))
         bars = by_symbol(checkpoint(history.unionByName(fresh)))
         handle(bars, batch_no)
-        carried.commit(bars.latest(depth, "recency").rows, batch_no)
+        lookbacks.append(bars.where("recency = 0").latest(depth, "recency").rows, batch_no)
 
     return each_batch(feed.where(is_valid_bar()), advance)
 
@@ -69,11 +92,48 @@ def live_labels(
     feed: DataFrame, carried: VersionedTable, strategy: Strategy, emit: BatchHandler
 ) -> DataStreamWriter:
     """Emit each accepted bar's label in the batch that brings the bar which decides it."""
-    is_final = (F.col("result") != "timeout") | (F.col("bars_held") == strategy.max_hold)
 
     def handle(bars: Series, batch_no: int) -> None:
-        decided = bars.rolling(trade_exits(strategy)).rows.where(is_final)
-        by_new_bar = decided.where("bars_held >= recency").withColumn("label", result_label())
-        emit(by_new_bar.selectExpr(*BAR_KEY, "label", "exit_time AS decided_ts"), batch_no)
+        decided = _just_closed(bars, strategy).withColumn("label", result_label())
+        emit(decided.selectExpr(*BAR_KEY, "label", "exit_time AS decided_ts"), batch_no)
 
     return _following(feed, carried, strategy.max_hold, handle)
+
+
+def paper_trades(
+    feed: DataFrame,
+    carried: VersionedTable,
+    read_scores: Callable[[], DataFrame],
+    strategy: Strategy,
+    emit: BatchHandler,
+) -> DataStreamWriter:
+    """Emit the trade of every confidently scored bar when it closes, with the equity realised.
+
+    The bars that are carried anyway stand for the open trades. Scores are read anew in each batch,
+    so one counts if it is stored by the time that its trade closes.
+    """
+    columns = {"symbol": "string", "balance": "double"}
+    balances = KeyedTable(carried.beside("balances", columns), ("symbol",))
+
+    def handle(bars: Series, batch_no: int) -> None:
+        closed = checkpoint(_just_closed(bars, strategy))
+        wanted = during_days_of(closed) & is_confident("prob", strategy.threshold)
+        trades = checkpoint(
+            with_scores(closed, read_scores().where(wanted))
+            .withColumnsRenamed({"ts": "entry_time", "close": "entry_price"})
+            .withColumn("pnl", flat_fee_return(strategy.fee))
+            .join(balances.current(before=batch_no), "symbol", "left")
+        )
+        grown = with_equity(Series.of(trades, ["symbol"], ["exit_time", "entry_time"]))
+        ledger = grown.with_columns(equity=F.expr("nvl(balance, 1) * equity"))
+        emit(ledger.rows, batch_no)
+        last = F.max_by("equity", F.struct(*ledger.order))
+        balances.upsert(ledger.aggregate(last.alias("balance")), batch_no)
+
+    return _following(feed, carried, strategy.max_hold, handle)
+
+
+def _just_closed(bars: Series, strategy: Strategy) -> DataFrame:
+    """The bars whose trade ends at one of the batch's new bars, with that trade."""
+    is_final = (F.col("result") != "timeout") | (F.col("bars_held") == strategy.max_hold)
+    return bars.rolling(trade_exits(strategy)).rows.where(is_final).where("bars_held >= recency")

@@ -13,17 +13,17 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 
 def each_batch(stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
-    """Give the new or changed rows of every micro-batch, and its number, to `handle`.
+    """Give the rows of every micro-batch, and its number, to `handle`.
 
     After a stop Spark replays the last batch under the same number, so a handler that commits to
     versioned tables under that number writes every row exactly once.
     """
 
     def run(batch: DataFrame, batch_no: int) -> None:
-        # The checkpoint advances the stream's state once, however often the handler then reads.
+        # The batch is read and computed once, however often the handler then uses it.
         handle(checkpoint(batch), batch_no)
 
-    return stream.writeStream.outputMode("update").foreachBatch(run)
+    return stream.writeStream.foreachBatch(run)
 
 
 def into_files(stream: DataFrame, path: str) -> DataStreamWriter:

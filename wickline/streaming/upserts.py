@@ -1,4 +1,6 @@
-"""The rows of a stored table that a micro-batch of unseen bars adds or changes."""
+"""The rows of a stored table that a micro-batch of unseen rows adds or changes."""
+
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +8,7 @@ from pyspark.sql import functions as F
 from wickline.functions.clock import MINUTE, floor_time, period_no
 from wickline.operators.candles import as_partial_candles, merge_candles
 from wickline.operators.coverage import gap_between
-from wickline.operators.lookups import instant
+from wickline.operators.lookups import during_days_of, instant
 from wickline.operators.series import Series, running_max
 from wickline.schemas import ARRIVAL, BAR_KEY, TABLES
 from wickline.sources.folders import checkpoint
@@ -28,20 +30,55 @@ GAP_COLUMNS = {
 # With the end in the key, a filter on it reaches the files of the stored gaps.
 GAP_KEY = ("symbol", "gap_start", "gap_end")
 MARK_COLUMNS = {"symbol": "string", "mark": "timestamp"}
+RUN_TOTAL_COLUMNS = {
+    **dict.fromkeys(("run_id", "total_trades", "wins"), "bigint"),
+    **dict.fromkeys(("gains", "losses", "final_equity"), "double"),
+    "last_entry_time": "timestamp",
+}
 
 
 def changed_windows(bars: DataFrame, stored: DataFrame, length: int) -> DataFrame:
     """The windows that the bars fall in, merged with what is stored for those windows."""
     fresh = as_partial_candles(bars).withColumn("ts", floor_time("ts", length))
-    recent = stored.where(F.col("ts") >= instant(fresh, F.min("ts")))
+    recent = stored.where(during_days_of(fresh))
     touched = recent.join(fresh.select(*BAR_KEY), list(BAR_KEY), "left_semi")
     return merge_candles(touched.unionByName(fresh), *BAR_KEY)
 
 
-def advanced_marks(minutes: DataFrame, marks: DataFrame) -> DataFrame:
-    """Each symbol's latest minute so far."""
-    seen = marks.unionByName(minutes.selectExpr("symbol", "ts AS mark"))
-    return seen.groupBy("symbol").agg(F.max("mark").alias("mark"))
+def changed_run_totals(trades: DataFrame, stored: DataFrame) -> DataFrame:
+    """The running totals of the runs that gain trades."""
+    fresh = trades.selectExpr(
+        "run_id",
+        "1L",
+        "bigint(pnl > 0)",
+        "greatest(pnl, 0)",
+        "greatest(-pnl, 0)",
+        "1 + pnl",
+        "entry_time",
+    ).toDF(*RUN_TOTAL_COLUMNS)
+    touched = stored.join(fresh.select("run_id").distinct(), "run_id", "left_semi")
+    equity = F.when(F.expr("bool_or(final_equity = 0)"), 0.0).otherwise(F.product("final_equity"))
+    sums = (F.sum(name).alias(name) for name in ("total_trades", "wins", "gains", "losses"))
+    runs = touched.unionByName(fresh).groupBy("run_id")
+    latest = F.max("last_entry_time").alias("last_entry_time")
+    return runs.agg(*sums, equity.alias("final_equity"), latest)
+
+
+def run_metrics(totals: DataFrame) -> DataFrame:
+    return totals.select(
+        "run_id",
+        "total_trades",
+        F.expr("wins / total_trades").alias("win_rate"),
+        F.coalesce(F.try_divide("gains", "losses"), F.lit(math.inf)).alias("profit_factor"),
+        F.expr("(gains - losses) / total_trades").alias("expectancy"),
+        "final_equity",
+        "last_entry_time",
+    )
+
+
+def latest_marks(marks: DataFrame) -> DataFrame:
+    """Each symbol's latest minute."""
+    return marks.groupBy("symbol").agg(F.max("mark").alias("mark"))
 
 
 def changed_gaps(minutes: DataFrame, marks: DataFrame, stored: DataFrame) -> DataFrame:
