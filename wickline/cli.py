@@ -9,6 +9,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from types import ModuleType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -46,11 +47,11 @@ JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
     """Every public function of the job modules, by name."""
     return {
         name: job
-        for module in JOB_MODULES
+        for module in modules
         for name, job in inspect.getmembers(module, inspect.isfunction)
         if job.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -77,10 +78,10 @@ def _add_flag(parser: argparse.ArgumentParser, name: str, kind: Any, default: An
         )
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(known: dict[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wickline", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in known.items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
@@ -99,10 +100,13 @@ def _value(given: dict[str, Any], name: str, kind: Any, default: Any) -> Any:
     return tuple(value) if isinstance(value, list) else value
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES
+) -> None:
     """Run the named job, and save its result or show its first rows."""
-    given = vars(_parser().parse_args(arguments))
-    job = jobs()[given["job"]]
+    known = jobs(modules)
+    given = vars(_parser(known).parse_args(arguments))
+    job = known[given["job"]]
     options = {
         option.name: _value(given, option.name, option.annotation, option.default)
         for option in _options_of(job)
