@@ -40,6 +40,11 @@ CASES = [
         EXCHANGE,
     ),
     ({"dialogue": {"turns": [{"speaker": "human", "utterance": 5}]}}, "dialogue", [("user", "5")]),
+    (
+        {"messages": [{"role": "user", "content": '[{"text": "a\\": 🙂"}]'}]},
+        "messages",
+        [("user", '[{"text": "a\\": 🙂"}]')],
+    ),
     ({"instruction": "q", "input": "", "output": "a"}, "instruction_output", EXCHANGE),
     (
         {"instruction": "q", "context": "c", "response": "a"},
@@ -79,6 +84,13 @@ def test_each_layout_is_selected_by_its_paths(spark):
     assert with_formatted(result.limit(0)).isEmpty()
 
 
+def test_a_text_beyond_the_usual_limits_of_json_is_kept_whole(spark):
+    text = F.repeat(F.concat(F.lit('ab" '), "id"), 4_500_000).alias("value")
+    listed = F.array(F.struct(F.lit("gpt").alias("from"), text)).alias("conversations")
+    rows = spark.range(0, 1, numPartitions=1).select(F.struct(listed).alias("record"))
+    assert with_formatted(with_turns(rows)).select("loss_spans").first() == ([(22, 22_500_000)],)
+
+
 def test_a_union_of_tables_is_told_apart_by_its_filled_columns(spark):
     columns = "prompt string, completion string, question string, answer string"
     rows = spark.createDataFrame([("q", "a", None, None), (None, None, "q", "a")], columns)

@@ -9,11 +9,13 @@ import hashlib
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
+from operator import getitem
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from wickline.llm.expressions import computed_once, looked_up, with_fields
 
@@ -27,10 +29,18 @@ ROLE_NAMES = {
 }
 
 _FINGERPRINT_DIGITS = 16
+_ANY_LENGTH = {"maxStringLen": str((1 << 31) - 1)}
 
+# A JSON string, captured whole if it is a key and else only by its quotes.
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_KEY_OR_VALUE = rf'("{_STRING_BODY}"(?=\s*+:))|("){_STRING_BODY}(")'
 
-def _text_at(value: Column, path: str) -> Column:
-    return F.try_variant_get(value, f"$.{path}", "string")
+
+def _at(document: Column, path: str, kind: DataType = StringType()) -> Column:
+    """A field of a JSON object, or null if it is of another kind. Any field can be had as text."""
+    names = path.split(".")
+    schema = reduce(lambda inner, name: StructType().add(name, inner), reversed(names), kind)
+    return reduce(getitem, names, F.from_json(document, schema, _ANY_LENGTH))
 
 
 def _turn(role: Column, text: Column) -> Column:
@@ -56,9 +66,9 @@ class Single:
         return ([], [self.field, *extra]) if self.optional else ([self.field], extra)
 
     def turns(self, record: Column) -> Column:
-        text = _text_at(record, self.field)
+        text = _at(record, self.field)
         if self.extra:
-            extra = _text_at(record, self.extra)
+            extra = _at(record, self.extra)
             text = F.concat_ws("\n\n", text, F.when(extra != "", extra))
         turns = F.array(_turn(F.lit(self.role), text))
         return F.filter(turns, lambda turn: turn.text != "") if self.optional else turns
@@ -79,14 +89,14 @@ class Listed:
 
     def turns(self, record: Column) -> Column:
         def turn(element: Column) -> Column:
-            text = _text_at(element, self.text)
+            text = _at(element, self.text)
             if self.part:
-                parts = F.try_variant_get(element, f"$.{self.text}", "array<variant>")
-                texts = F.transform(parts, lambda part: _text_at(part, self.part))
-                text = F.coalesce(F.array_join(texts, "\n"), text)
-            return _turn(_text_at(element, self.role), text)
+                parts = _at(element, self.text, ArrayType(StructType().add(self.part, "string")))
+                joined = F.when(text.startswith("["), F.array_join(parts[self.part], "\n"))
+                text = F.coalesce(joined, text)
+            return _turn(_at(element, self.role), text)
 
-        return F.transform(F.try_variant_get(record, f"$.{self.array}", "array<variant>"), turn)
+        return F.transform(_at(record, self.array, ArrayType(StringType())), turn)
 
 
 @dataclass(frozen=True)
@@ -142,13 +152,14 @@ def with_turns(
 
     The column holds JSON text, or a struct whose null fields count as absent. Roles found in lower
     case in `role_names` are renamed, and a null role or text becomes empty. A record that is null,
-    is no JSON that Spark can parse, or fits no layout keeps its row, with null layout and turns.
+    is no JSON, or fits no layout keeps its row, with null for layout and turns.
 
-    There is no shuffle. Every row gives one row, and columns named like the outputs are replaced.
+    Texts may have any length, and there is no shuffle. Every row gives one row, so repeats stay and
+    an empty table stays empty. Columns named like the outputs are replaced.
     """
     names, known = _layout_names(layouts)
     is_text = isinstance(records.schema[column].dataType, StringType)
-    parsed = F.try_parse_json(F.col(column) if is_text else F.to_json(column))
+    document = F.col(column) if is_text else F.to_json(column)
     depth = max(path.count(".") for path in known) + 1
 
     def renamed(turn: Column) -> Column:
@@ -170,7 +181,7 @@ def with_turns(
 
         return computed_once(digest, selected)
 
-    return with_fields(records, computed_once(parsed, converted))
+    return with_fields(records, computed_once(document, converted))
 
 
 def layout_report(converted: DataFrame) -> DataFrame:
@@ -178,12 +189,17 @@ def layout_report(converted: DataFrame) -> DataFrame:
     return converted.groupBy("fingerprint", "layout").agg(F.count("*").alias("records"))
 
 
-def field_paths(value: Column, depth: int) -> Column:
-    """The distinct paths of the fields of a variant, down to `depth` names; none for a scalar."""
+def field_paths(document: Column, depth: int) -> Column:
+    """The distinct paths of the fields of a JSON object, down to `depth` names."""
+    # A variant is limited in size, so the texts are emptied first. They add no path anyway.
+    return _paths(F.try_parse_json(F.regexp_replace(document, _KEY_OR_VALUE, "$1$2$3")), depth)
+
+
+def _paths(value: Column, depth: int) -> Column:
     entries = F.map_entries(F.try_variant_get(value, "$", "map<string, variant>"))
 
     def below(entry: Column, child: Column, link: str) -> Column:
-        paths = field_paths(child, depth - 1)
+        paths = _paths(child, depth - 1)
         return F.transform(paths, lambda path: F.concat(entry.key, F.lit(link), path))
 
     def paths_of(entry: Column) -> Column:
