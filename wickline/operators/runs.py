@@ -75,10 +75,9 @@ def run_pairs(
     return symbols.select("symbol", each_of(rows, mode="string", written_at="timestamp", **options))
 
 
-def unrecorded_runs(runs: DataFrame, recorded: DataFrame) -> DataFrame:
-    """The runs, given without ids, that no recorded run equals in all their columns."""
-    same = [runs[name].eqNullSafe(recorded[name]) for name in runs.columns]
-    return runs.join(recorded, same, "left_anti")
+def same_options(runs: DataFrame, recorded: DataFrame) -> list[Column]:
+    """The join condition under which a recorded run equals one that has no id yet."""
+    return [runs[name].eqNullSafe(recorded[name]) for name in runs.columns]
 
 
 def with_unused_ids(rows: DataFrame, name: str, used: DataFrame) -> DataFrame:

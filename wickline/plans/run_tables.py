@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.operators.runs import unrecorded_runs, with_unused_ids
+from wickline.operators.runs import same_options, with_unused_ids
 from wickline.schemas import TABLES
 from wickline.sources.tables import read_table
 from wickline.sources.workspace import Workspace
@@ -24,19 +24,18 @@ class RunTables:
             self._trades.stage(read_table(workspace.spark, data_dir, "trade_log").distinct(), 0)
             self._runs.commit(read_table(workspace.spark, data_dir, "backtest_runs"), 0)
 
-    def recorded(self) -> DataFrame:
-        """The runs that were added since the tables were started."""
-        return self._runs.read(since=1)
-
-    def record(self, runs: DataFrame, trades: DataFrame) -> None:
-        """Give ids to the runs that are not recorded yet, and append them with their trades.
+    def record(self, runs: DataFrame, trades: DataFrame) -> DataFrame:
+        """Append the runs that are not recorded yet, with their trades, and return all as stored.
 
         There is one run per `symbol` and `mode`, and trades name their run by those two.
         """
-        version = self._runs.next_version()
+        version, recorded = self._runs.next_version(), self._runs.read(since=1)
         earlier_trades = self._trades.read(before=version)
         used = self._runs.read().select("run_id").union(earlier_trades.select("run_id"))
-        new_runs = with_unused_ids(unrecorded_runs(runs, self.recorded()), "run_id", used)
+        unrecorded = runs.join(recorded, same_options(runs, recorded), "left_anti")
+        new_runs = with_unused_ids(unrecorded, "run_id", used)
         own = trades.join(new_runs.select("symbol", "mode", "run_id"), ["symbol", "mode"])
         self._trades.stage(with_unused_ids(own, "trade_id", earlier_trades), version)
         self._runs.commit(new_runs.withColumn("note", F.lit(None).cast("string")), version)
+        stored = self._runs.read(since=1)
+        return stored.join(runs, same_options(runs, stored), "left_semi")

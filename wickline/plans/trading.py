@@ -23,6 +23,7 @@ from wickline.operators.signals import scores_without_bar
 from wickline.plans import backtests, stages
 from wickline.plans.run_tables import RunTables
 from wickline.settings import LEVERAGED_MODE, PLAIN_MODE, Grid, Sizing, Strategy
+from wickline.sources.folders import checkpoint
 from wickline.sources.tables import read_table
 from wickline.sources.workspace import Workspace
 
@@ -200,11 +201,11 @@ def record_runs(
     trades = _trades(archive, scores, strategy).checkpointed()
     plain = ledger.flat_fee_ledger(trades, strategy.fee).withColumn("mode", F.lit(PLAIN_MODE))
     leveraged = ledger.margin_ledger(trades, strategy.fee, sizing)
-    both = leveraged.withColumn("mode", F.lit(LEVERAGED_MODE)).unionByName(plain, True)
+    leveraged = leveraged.withColumn("mode", F.lit(LEVERAGED_MODE))
+    both = leveraged.unionByName(plain, allowMissingColumns=True)
     booked = both.select("symbol", "mode", "entry_time", *ledger.FILL_COLUMNS, "pnl", "leverage")
-    tables = RunTables(workspace, data_dir)
-    tables.record(run_pairs(symbols_with_bars(archive), strategy, sizing, written_at), booked)
-    return _run_report(spark, workspace.root, tables.recorded())
+    runs = run_pairs(checkpoint(symbols_with_bars(archive)), strategy, sizing, written_at)
+    return _run_report(spark, workspace.root, RunTables(workspace, data_dir).record(runs, booked))
 
 
 def _run_report(spark: SparkSession, data_dir: str, chosen: DataFrame) -> DataFrame:
