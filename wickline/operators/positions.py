@@ -12,7 +12,7 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wickline.operators.segments import SEGMENT
@@ -101,22 +101,30 @@ def _segment_starts(timed: Series) -> DataFrame:
         ends_anew = np.append(np.diff(starts["last_exit"]) != 0, True)
         return starts.loc[ends_anew, [*keys, "opens", "last_exit"]]
 
-    def chain(ends: pd.DataFrame) -> pd.DataFrame:
-        busy_until, starts = _NEVER_BUSY, []
-        for segment, choices in ends.sort_values([SEGMENT, "opens"]).groupby(keys, sort=False):
-            starts.append((*segment, busy_until))
-            first_free = choices["opens"].searchsorted(busy_until)
-            if first_free < len(choices):
-                busy_until = choices["last_exit"].iloc[first_free]
-        return pd.DataFrame(starts, columns=[*keys, "busy_until"])
+    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        segment, busy_until, is_settled = None, _NEVER_BUSY, False
+        for batch in batches:
+            firsts, inherited = [], []
+            for row, end in enumerate(batch.to_pylist()):
+                if end["place"] == 1:
+                    segment, busy_until = None, _NEVER_BUSY
+                if end[SEGMENT] != segment:
+                    segment, is_settled = end[SEGMENT], False
+                    firsts.append(row)
+                    inherited.append(busy_until)
+                if not is_settled and end["opens"] >= busy_until:
+                    busy_until, is_settled = end["last_exit"], True
+            named = batch.select(keys).take(pa.array(firsts, pa.int64()))
+            yield named.append_column("busy_until", pa.array(inherited, pa.int64()))
 
     latest_exit = F.coalesce(F.col(INHERITED)["exit"], F.lit(_NEVER_BUSY)).alias("latest_exit")
     segments = timed.cut.join(timed.inherited(exit=running_max("closes")), keys)
     ends_schema = extended_schema(segments, keys, {"opens": "bigint", "last_exit": "bigint"})
+    in_order = Window.partitionBy(*timed.keys).orderBy(SEGMENT, "opens")
     return (
         segments.select(*keys, *order, "opens", "closes", latest_exit)
         .groupBy(*keys)
         .applyInPandas(possible_ends, ends_schema)
-        .groupBy(*timed.keys)
-        .applyInPandas(chain, extended_schema(segments, keys, {"busy_until": "bigint"}))
+        .withColumn("place", F.row_number().over(in_order))
+        .mapInArrow(chain, extended_schema(segments, keys, {"busy_until": "bigint"}))
     )
