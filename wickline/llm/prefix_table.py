@@ -24,7 +24,7 @@ class PrefixTable:
     def __init__(self, scores: Mapping[str, float]) -> None:
         self._scores = scores
         self._stages: dict[str, list[Stage]] = {}
-        self._verdicts: dict[tuple[str, str], bool] = {}
+        self._judged: dict[tuple[str, str], bool] = {}
         self._automaton = ahocorasick.Automaton()
         for piece in {*scores, *"".join(scores)}:
             self._automaton.add_word(piece, piece)
@@ -34,11 +34,11 @@ class PrefixTable:
         """The pieces of a text. A character that is in no piece stands alone."""
         # `last[n]` becomes the last token of the first n characters.
         last = [""] * (len(text) + 1)
-        verdicts = self._verdicts
+        judged = self._judged
         for end, piece in self._automaton.iter(text):
             if not last[end + 1]:
                 pair = last[end + 1 - len(piece)], piece
-                fits = verdicts.get(pair)
+                fits = judged.get(pair)
                 if fits or (fits is None and self._judge(*pair)):
                     last[end + 1] = piece
         pieces, left = [], len(text)
@@ -50,12 +50,12 @@ class PrefixTable:
 
     def _judge(self, left: str, right: str) -> bool:
         """Whether `right` can follow the token `left`, or can come first if that is empty."""
-        if len(self._verdicts) >= _MAX_REMEMBERED_PAIRS:
-            self._verdicts.clear()
+        if len(self._judged) >= _MAX_REMEMBERED_PAIRS:
+            self._judged.clear()
         merges_fully = self._stages_of(right)[-1][0] == right
-        verdict = merges_fully and (not left or self._compatible(left, right))
-        self._verdicts[left, right] = verdict
-        return verdict
+        fits = merges_fully and (not left or self._compatible(left, right))
+        self._judged[left, right] = fits
+        return fits
 
     def _compatible(self, left: str, right: str) -> bool:
         """Replay the merges of both pieces side by side; none may cross the seam between them."""
