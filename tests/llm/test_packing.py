@@ -68,14 +68,14 @@ def test_the_queue_finds_the_cheapest_cuts(steps):
 
 def test_tokenising_by_words_equals_tokenising_whole_texts(path, ids_of):
     chooser = random.Random(5)
-    parts = [*"ab1.,!'  \n\t\r\x0b\x1c\x85\xa0 　éà×ß你🙂", "'s", "'ll", "<|endoftext|>"]
-    texts = ODD_TEXTS + ["".join(chooser.choices(parts, k=12)) for _ in range(5000)]
+    parts = [*"abt1.|#!'  \n\n\t\r\x0b\x1c\x85\xa0 　éà×ß你🙂", "'s", "'ll", "<|endoftext|>"]
+    texts = ODD_TEXTS + ["".join(chooser.choices(parts, k=12)) for _ in range(20_000)]
     ids, bounds = ByteTokenizer(load_byte_tokenizer(path)).encode(pa.array(texts))
     assert [ids[a:b].tolist() for a, b in pairwise(bounds)] == [ids_of(text) for text in texts]
 
 
 def test_a_full_memo_forgets_without_changing_results():
-    memo = TokenMemo(lambda chunks: pa.array([c.upper() for c in chunks], pa.binary()), 40)
+    memo = TokenMemo(lambda chunks: [chunk.upper().encode() for chunk in chunks], 700)
     for text in ("abcdef", "ghiabc", "", "xyzfed", "aabbzz"):
         data, offsets = flat_bytes(pa.array([text]))
         assert memo.encode(data, offsets, data[1:] > 0).to_pylist() == [text.upper().encode()]

@@ -40,6 +40,11 @@ def joined_runs(values: pa.Array, bounds: np.ndarray) -> pa.Array:
     return binaries(data, offsets[bounds])
 
 
+def listed(column: pa.Array | pa.ChunkedArray) -> list:
+    """The values of a column without nulls, several times faster than `to_pylist`."""
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
 def offsets_of(lengths: np.ndarray | Sequence[int]) -> np.ndarray:
     """Where each item starts when all are laid end to end, and where the last one ends."""
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))

@@ -1,19 +1,31 @@
 """Tokenising with a byte-level BPE file of the tokenizers library, and finding sentence ends."""
 
 import json
-from itertools import batched, chain
+import re
+import string
+import struct
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from wickline.llm.arrays import binaries, flat_bytes, offsets_of
+from wickline.llm.arrays import flat_bytes
 from wickline.llm.token_memo import ID_TYPE, TokenMemo
 
-_BLANKS = b" \t\n\v\f\r"
-_PUNCTUATION = b".,;:!?"
-_CHUNKS_PER_CALL = 256
+_BLANKS = list(b" \t\n\v\f\r")
+_LETTERS = list(string.ascii_letters.encode())
+_SYMBOLS = list((string.digits + string.punctuation).encode())
+
+# A word of Latin letters, which the tokenizer hands to its model in one piece.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+
+# The added tokens that cutting can cope with: ASCII in brackets, such as <|endoftext|>.
+_CONTROL_TOKEN = re.compile(r"[<\[][!-~]+[>\]]")
+
+# A byte-level vocabulary spells the bytes that do not print with the characters from U+0100 on.
+_UNPRINTED = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
+_SPELLING = [256 + _UNPRINTED.index(byte) if byte in _UNPRINTED else byte for byte in range(256)]
 
 # Marks that end a sentence when a space follows, and those that always do.
 _STOPS = (".", "!", "?", '."', '!"', '?"', "…")
@@ -31,6 +43,7 @@ def load_byte_tokenizer(path: str) -> str:
         and not splitter["add_prefix_space"]
         and not any(parts[name] for name in ("normalizer", "truncation", "padding"))
         and not any(added["lstrip"] or added["rstrip"] for added in parts["added_tokens"])
+        and all(_CONTROL_TOKEN.fullmatch(added["content"]) for added in parts["added_tokens"])
     )
     if not plain:
         raise ValueError(f"{path} is not a plain byte-level tokenizer")
@@ -43,13 +56,9 @@ class ByteTokenizer:
     def __init__(self, definition: str) -> None:
         self._library = Tokenizer.from_str(definition)
         self._memo = TokenMemo(self._encode_chunks)
-        every_id = range(self._library.get_vocab_size())
-        added = self._library.get_added_tokens_decoder()
-        self._separable = _separable_pairs([token.content.encode() for token in added.values()])
-        self._byte_counts = np.array([len(self._library.id_to_token(i)) for i in every_id])
-        for token_id, token in added.items():
-            self._byte_counts[token_id] = len(token.content.encode())
-        surfaces = [self._library.decode([token_id]) for token_id in every_id]
+        added = [token.content for token in self._library.get_added_tokens_decoder().values()]
+        self._separable = _separable_pairs([token.encode() for token in added])
+        surfaces = [self._library.decode([i]) for i in range(self._library.get_vocab_size())]
         self._is_stop = np.array([text.endswith(_STOPS) for text in surfaces])
         self._is_full_stop = np.array([text.endswith(_FULL_STOPS) for text in surfaces])
         self._is_spaced = np.array([text.startswith(" ") for text in surfaces])
@@ -57,11 +66,7 @@ class ByteTokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets between the texts."""
         data, offsets = flat_bytes(texts)
-        # No two-byte character from U+00C0 on is white space, so its end counts as a symbol.
-        ends_symbol = (np.roll(data, 1) - np.uint8(0xC3) <= 0xDF - 0xC3)[:-1]
-        before = np.where(ends_symbol, ord("~"), data[:-1]).astype(np.uint16)
-        cuts = self._separable[before << 8 | data[1:]]
-        ids, bounds = flat_bytes(self._memo.encode(data, offsets, cuts))
+        ids, bounds = flat_bytes(self._memo.encode(data, offsets, self._cuts(data)))
         return ids.view(ID_TYPE), bounds // ID_TYPE.itemsize
 
     def sentence_starts(self, ids: np.ndarray) -> np.ndarray:
@@ -70,26 +75,39 @@ class ByteTokenizer:
         ended = self._is_stop.take(before, mode="clip") & self._is_spaced.take(after, mode="clip")
         return np.flatnonzero(ended | self._is_full_stop.take(before, mode="clip")) + 1
 
-    def _encode_chunks(self, chunks: list[str]) -> pa.Array:
-        encodings = (
-            self._library.encode(some, is_pretokenized=True, add_special_tokens=False).ids
-            for some in batched(chunks, _CHUNKS_PER_CALL)
-        )
-        ids = np.fromiter(chain.from_iterable(encodings), ID_TYPE)
-        chunk_offsets = offsets_of([len(chunk.encode()) for chunk in chunks])
-        bounds = np.searchsorted(offsets_of(self._byte_counts[ids]), chunk_offsets)
-        return binaries(ids, bounds * ID_TYPE.itemsize)
+    def _cuts(self, data: np.ndarray) -> np.ndarray:
+        """For each pair of neighbouring bytes, whether the tokenizer is sure to split there."""
+        # The second byte of an accented Latin letter, U+00C0 to U+00FF, stands for any letter.
+        ends_letter = (np.roll(data, 1) == 0xC3) & (data != 0x97) & (data != 0xB7)
+        before = np.where(ends_letter, ord("A"), data)[:-1].astype(np.uint16)
+        cuts = self._separable[before << 8 | data[1:]]
+        # A lone line break between two visible characters is a token of its own.
+        visible = (data[2:] - np.uint8(ord("!")) <= ord("~") - ord("!")) | (data[2:] == 0xC3)
+        cuts[1:] |= cuts[:-1] & (data[1:-1] == ord("\n")) & visible
+        return cuts
+
+    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
+        # Going straight to the model skips the library's bookkeeping of offsets, most of its cost.
+        merge, packed = self._library.model.tokenize, []
+        for chunk in chunks:
+            if _PLAIN_WORD.fullmatch(chunk):
+                spelled = chunk.encode().decode("latin-1").translate(_SPELLING)
+                ids = [token.id for token in merge(spelled)]
+            else:
+                ids = self._library.encode(chunk, add_special_tokens=False).ids
+            packed.append(struct.pack(f"<{len(ids)}I", *ids))
+        return packed
 
 
 def _separable_pairs(added_tokens: list[bytes]) -> np.ndarray:
     """For each pair of bytes, whether the tokenizer always splits between them.
 
-    It does so before white space that follows anything else, and before punctuation that follows
-    a letter. A byte above 127 may end white space, so nothing is promised after one.
+    It does so before white space that follows anything else, and at the end of a run of letters.
+    A byte above 127 may belong to white space or to a letter, so nothing is promised around one.
     """
     separable = np.zeros((256, 256), bool)
-    for byte in range(ord("!"), ord("~") + 1):
-        separable[byte, list(_BLANKS + (_PUNCTUATION if chr(byte).isalpha() else b""))] = True
+    separable[np.ix_(_LETTERS + _SYMBOLS, _BLANKS)] = True
+    separable[np.ix_(_LETTERS, _SYMBOLS)] = True
     for token in added_tokens:
         separable[list(token[:-1]), list(token[1:])] = False
     return separable.ravel()

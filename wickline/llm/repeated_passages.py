@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wickline.llm.arrays import ranges
+from wickline.llm.arrays import listed, ranges
 from wickline.llm.expressions import columns_except
 from wickline.llm.words import Words, gram_hashes
 from wickline.settings import require_positive
@@ -144,8 +144,8 @@ def _stretches_around(documents: pa.Table, recurring: pa.Table, repeats: Repeats
     documents = documents.sort_by("doc_id")
     words = Words.of(documents["text"])
     anchors, firsts, counts = _anchored_windows(words, repeats)
-    listed = pc.index_in(anchors, recurring["anchor"].combine_chunks())
-    uses = recurring["uses"].take(listed).fill_null(0).to_numpy()
+    entries = pc.index_in(anchors, recurring["anchor"].combine_chunks())
+    uses = recurring["uses"].take(entries).fill_null(0).to_numpy()
     crowded, calm = uses > repeats.crowded_uses, (uses > 1) & (uses <= repeats.crowded_uses)
     singles = ranges(firsts[crowded], counts[crowded])
     own_hashes = gram_hashes(words.hashes, repeats.window)[singles].view(np.int64)
@@ -173,7 +173,7 @@ def _stretches_around(documents: pa.Table, recurring: pa.Table, repeats: Repeats
 
 
 def _confirmed(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*map(_values, batch.columns), strict=True))
+    rows = (row for batch in batches for row in zip(*map(listed, batch.columns), strict=True))
     routes = groupby(rows, itemgetter(0))
     passages = (found for _, stretches in routes for found in _recurring(stretches, window))
     for some in batched(passages, _ROWS_PER_BATCH):
@@ -182,10 +182,6 @@ def _confirmed(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Re
         yield pa.record_batch(columns, names=["shard", "words", "doc_id", "start"])
 
 
-def _values(column: pa.Array | pa.ChunkedArray) -> list:
-    return column.to_numpy(zero_copy_only=False).tolist()
-
-
 def _recurring(stretches: Iterable[tuple], window: int) -> Iterator[tuple]:
     """Among the stretches of one route, in corpus order, the passages that were seen before.
 
@@ -226,7 +222,7 @@ def _spelling(words: Words) -> str:
 def _compiled(passages: pa.Table) -> tuple[ahocorasick.Automaton, dict[bytes, Place]]:
     """An automaton over the spellings of the passages, and the earliest place of each passage."""
     latest_first = passages.sort_by([("doc_id", "descending"), ("start", "descending")])
-    texts, doc_ids, starts = (_values(latest_first[name]) for name in ("words", "doc_id", "start"))
+    texts, doc_ids, starts = (listed(latest_first[name]) for name in ("words", "doc_id", "start"))
     origins = dict(zip(texts, zip(doc_ids, starts, strict=True), strict=True))
     words = Words.of(pa.array(list(origins), pa.binary()))
     spelling = _spelling(words)
@@ -257,7 +253,7 @@ def _later_occurrences(
 
 def _cut(documents: pa.Table, passages: pa.Table) -> pa.Table:
     words = Words.of(documents["text"])
-    removed = list(_later_occurrences(_values(documents["doc_id"]), words, passages))
+    removed = list(_later_occurrences(listed(documents["doc_id"]), words, passages))
     texts = documents["text"].cast(pa.binary()).to_pylist()
     for row, (text, spans) in enumerate(zip(texts, removed, strict=True)):
         if spans:

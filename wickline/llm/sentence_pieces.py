@@ -124,13 +124,12 @@ class _Encoder:
         ids = self._memo.encode(data, offsets, cuts)
         return pc.binary_join_element_wise(self._begin, ids, self._end, b"")
 
-    def _encode_chunks(self, chunks: list[str]) -> pa.Array:
+    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
         id_of, split = self._ids.get, self._table.split
-        ids = [
+        return [
             b"".join([id_of(piece) or self._spelled_out(piece) for piece in split(chunk)])
             for chunk in chunks
         ]
-        return pa.array(ids, pa.binary())
 
     def _spelled_out(self, character: str) -> bytes:
         return b"".join(self._byte_ids[byte] for byte in character.encode())

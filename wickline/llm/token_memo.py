@@ -9,24 +9,27 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from wickline.llm.arrays import binaries, joined_runs
+from wickline.llm.arrays import binaries, joined_runs, listed
 
 ID_TYPE = np.dtype("<u4")
 
+# What Python spends on an entry of a dictionary of bytes, beyond the bytes themselves.
+_ENTRY_BYTES = 128
+
 
 class TokenMemo:
     """Remembers the ids of up to `max_bytes` of chunks, most of which are single words.
 
     `encode_chunks` gives the ids of each chunk on its own. The memo changes no result: when it is
-    full it forgets the newer half, which holds the rarer words.
+    full it forgets the newest entries, which are the rarest words.
     """
 
     def __init__(
-        self, encode_chunks: Callable[[list[str]], pa.Array], max_bytes: int = 16 << 20
+        self, encode_chunks: Callable[[list[str]], list[bytes]], max_bytes: int = 96 << 20
     ) -> None:
         self._encode_chunks = encode_chunks
-        self._max_bytes = max_bytes
-        self._chunks = self._ids = pa.array([], pa.binary())
+        self._room = max_bytes
+        self._known: dict[bytes, bytes] = {}
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> pa.Array:
         """The ids of each text in `data`.
@@ -39,15 +42,18 @@ class TokenMemo:
         starts_chunk[offsets] = True
         edges = np.flatnonzero(starts_chunk)
         chunks = binaries(data, edges).dictionary_encode()
-        ids = self._look_up(chunks.dictionary).take(chunks.indices)
+        ids = self._look_up(listed(chunks.dictionary)).take(chunks.indices)
         return joined_runs(ids, np.searchsorted(edges, offsets))
 
-    def _look_up(self, distinct: pa.Array) -> pa.Array:
-        known = len(self._chunks)
-        if self._chunks.nbytes + self._ids.nbytes > self._max_bytes:
-            known //= 2
-        numbered = pa.concat_arrays([self._chunks[:known], distinct]).dictionary_encode()
-        new = [chunk.decode(errors="replace") for chunk in numbered.dictionary[known:].to_pylist()]
-        self._ids = pa.concat_arrays([self._ids[:known], self._encode_chunks(new)])
-        self._chunks = numbered.dictionary
-        return self._ids.take(numbered.indices[known:])
+    def _look_up(self, distinct: list[bytes]) -> pa.Array:
+        ids = list(map(self._known.get, distinct))
+        missing = [place for place, found in enumerate(ids) if found is None]
+        new = self._encode_chunks([distinct[place].decode(errors="replace") for place in missing])
+        for place, found in zip(missing, new, strict=True):
+            ids[place] = self._known[distinct[place]] = found
+            self._room -= len(distinct[place]) + len(found) + _ENTRY_BYTES
+        if self._room < 0:
+            kept = len(self._known) * 7 // 8
+            while len(self._known) > kept or self._room < 0:
+                self._room += sum(map(len, self._known.popitem())) + _ENTRY_BYTES
+        return pa.array(ids, pa.binary())
