@@ -22,6 +22,7 @@ from wickline.llm.arrays import binaries
 from wickline.llm.components import connected_components
 from wickline.llm.minhash import Banding, padded_grams, with_signature
 from wickline.llm.words import Words
+from wickline.operators.segments import spread
 from wickline.settings import require_positive
 from wickline.sources.folders import checkpoint
 
@@ -29,6 +30,9 @@ from wickline.sources.folders import checkpoint
 _SPREAD_CELLS = 16
 _MATRIX_ENTRIES = 1 << 22
 
+_TILE = ("low_cell", "high_cell")
+_FINDINGS = "node bigint, root bigint, links bigint"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -74,15 +78,13 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
         .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
     )
     candidates = _candidates(texts)
-    findings = checkpoint(
+    members = (
         _tile_members(candidates, similarity)
         .join(candidates.select("node", "copies"), "node")
         .join(rows.toDF("node", "text"), "node")
-        .groupBy("low_cell", "high_cell")
-        .applyInArrow(
-            lambda tile: _verified(tile, similarity), "node bigint, root bigint, links bigint"
-        )
     )
+    tiles = spread(members, *_TILE).groupBy(*_TILE)
+    findings = checkpoint(tiles.applyInArrow(lambda tile: _verified(tile, similarity), _FINDINGS))
     by_text = (
         texts.join(findings.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .join(connected_components(findings.select("node", "root")), "node", "left")
@@ -152,7 +154,7 @@ def _verified(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """For each linked text of a tile, its partners' copies and the first text it connects to."""
     nodes, firsts = np.unique(tile["node"].to_numpy(), return_index=True)
     cell, copies = (tile[name].to_numpy()[firsts] for name in ("cell", "copies"))
-    low, high = tile["low_cell"][0].as_py(), tile["high_cell"][0].as_py()
+    low, high = (tile[name][0].as_py() for name in _TILE)
     left, right = np.flatnonzero(cell == low), np.flatnonzero(cell == high)
     grams, owners = _gram_sets(Words.of(tile["text"].take(firsts)), similarity.gram_words)
     sizes = np.bincount(owners, minlength=len(nodes))
