@@ -76,7 +76,8 @@ def test_the_poll_audit_reads_only_the_times_of_the_bars(spark, awkward_dir, pla
 @pytest.mark.parametrize("session", ["spark", "cramped_spark"])
 def test_the_settings_of_a_series_are_dealt_out_separately(request, session, awkward_dir, plan_of):
     plan = plan_of(backtests.leverage_sweep(request.getfixturevalue(session), awkward_dir))
-    assert re.search(r"Sort .*\n.*Exchange hashpartitioning\(run_id#\w+, setting#\w+, \d", plan)
+    by_setting = r"Exchange hashpartitioning\(run_id#\w+, setting#\w+, \d"
+    assert re.search(rf"Sort .*\n(.*Project .*\n)*.*{by_setting}", plan)
 
 
 def test_the_workflow_shuffles_and_sorts_the_archive_once(spark, awkward_dir, plan_of, monkeypatch):
