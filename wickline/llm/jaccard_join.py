@@ -97,11 +97,12 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep of each class one row with its smallest id, and all rows that have no id."""
-    later = near_duplicate_classes(docs, similarity).where("doc_id != class_id").select("doc_id")
+    classes = near_duplicate_classes(docs, similarity)
+    later = checkpoint(classes.where("doc_id != class_id").select("doc_id").distinct())
     rows = docs.dropna(subset="doc_id").select("doc_id", F.struct("*").alias("row"))
     # Repeated rows are dropped within the shuffle that the join needs anyway.
     copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    firsts = rows.join(checkpoint(later), "doc_id", "left_anti").withColumn("copy", copy)
+    firsts = rows.join(later, "doc_id", "left_anti").withColumn("copy", copy)
     return firsts.where("copy = 1").select("row.*").union(docs.where("doc_id IS NULL"))
 
 
