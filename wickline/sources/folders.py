@@ -1,5 +1,7 @@
 """Paths on any file system that Spark can reach, and the folder that the cluster shares."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -77,3 +79,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return rows.checkpoint()
+
+
+def packed_checkpoint(rows: DataFrame) -> DataFrame:
+    """A checkpoint whose small files are read several to a task, as those of a table are.
+
+    A plain one is read in as many tasks as wrote it, however little they left.
+    """
+    spark, stored = rows.sparkSession, checkpoint(rows)
+    folder = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    tasks = math.ceil(total_bytes(spark, folder) / task_bytes)
+    return stored.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
