@@ -5,8 +5,14 @@ from itertools import combinations
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, made_up_words, records, supplied, with_clashing
+from wickline.llm import jaccard_join
 from wickline.llm.components import connected_components
-from wickline.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_classes
+from wickline.llm.jaccard_join import (
+    Similarity,
+    drop_near_duplicates,
+    near_duplicate_classes,
+    near_duplicate_groups,
+)
 from wickline.llm.minhash import Banding, with_signature
 from wickline.llm.queries import duplicate_classes
 
@@ -48,6 +54,11 @@ def families_of_texts() -> list[str | None]:
     return joined
 
 
+def near_copies(words: list[str], count: int) -> list[str]:
+    """Distinct texts that differ only in their last word."""
+    return [" ".join([*words, f"x{number}"]) for number in range(count)]
+
+
 def test_the_supplied_documents_match_a_plain_join(spark, supplied_dir):
     expected = plain_classes({doc["doc_id"]: doc["text"] for doc in supplied("documents")})
     assert sorted(map(tuple, duplicate_classes(spark, supplied_dir).collect())) == expected
@@ -62,6 +73,31 @@ def test_links_and_classes_match_a_plain_join(cramped_spark, similarity):
     assert sorted(map(tuple, found.collect())) == plain_classes(dict(enumerate(texts)))
 
 
+def test_groups_match_a_plain_join_even_where_one_link_joins_two_crowds(cramped_spark):
+    words = made_up_words(4, 160)
+    crowds = [near_copies(words[start : start + 100], 90) for start in (0, 24, 38)]
+    bridge = [" ".join(words[start : start + 100]) for start in (8, 16)]
+    texts = [*crowds[0], *crowds[1], *crowds[2], *bridge, *families_of_texts()]
+    expected = [row[:2] for row in plain_classes(dict(enumerate(texts)))]
+    assert [expected[first][1] for first in (0, 90, 180)] == [0, 0, 180]
+    found = near_duplicate_groups(documents(cramped_spark, texts), Similarity(min_cell_texts=8))
+    assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_a_group_of_near_copies_is_connected_without_pairing_its_cells(spark, monkeypatch):
+    compared, findings = [], jaccard_join._findings
+
+    def counted(members, *rest):
+        compared.append(members.count())
+        return findings(members, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_findings", counted)
+    texts = near_copies(made_up_words(5, 40), 6000)
+    found = near_duplicate_groups(documents(spark, texts), Similarity(max_cell_texts=200))
+    assert [tuple(row) for row in found.groupBy("class_id").count().collect()] == [(0, len(texts))]
+    assert sum(compared) < 1.5 * len(texts)
+
+
 def test_one_row_of_each_class_stays(spark):
     words = made_up_words(0, 100)
     text, near = " ".join(words), " ".join(words[:-1])
@@ -72,8 +108,9 @@ def test_one_row_of_each_class_stays(spark):
     assert [row["doc_id"] for row in records(kept)] == [4, 5, 6, None]
 
 
-def test_an_empty_table_gives_no_rows(spark):
-    assert near_duplicate_classes(documents(spark, ["a"]).limit(0)).isEmpty()
+@pytest.mark.parametrize("classify", [near_duplicate_classes, near_duplicate_groups])
+def test_an_empty_table_gives_no_rows(spark, classify):
+    assert classify(documents(spark, ["a"]).limit(0)).isEmpty()
 
 
 def test_the_banding_is_the_most_selective_that_reaches_the_recall():

@@ -7,7 +7,7 @@ plain shuffle join, in which adaptive execution splits a node that holds much of
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.sources.folders import checkpoint
+from wickline.sources.folders import packed_checkpoint
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,12 +17,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     onto its smallest neighbour and the resulting trees shrink to their roots. Two passes at least
     halve the nodes that still have edges.
     """
-    edges = checkpoint(_downward(edges))
+    edges = packed_checkpoint(_downward(edges))
     hooks = edges.limit(0)
     while not edges.isEmpty():
         trees = _flattened(edges.groupBy("node").agg(F.min("root").alias("root")))
         hooks = hooks.union(trees)
-        edges = checkpoint(_downward(_lifted(_lifted(edges, "node", trees), "root", trees)))
+        edges = packed_checkpoint(_downward(_lifted(_lifted(edges, "node", trees), "root", trees)))
     return _flattened(hooks)
 
 
@@ -40,7 +40,9 @@ def _lifted(rows: DataFrame, column: str, trees: DataFrame) -> DataFrame:
 
 def _flattened(trees: DataFrame) -> DataFrame:
     """Let every node point to the top of its tree, halving the depth with each step."""
-    trees = checkpoint(trees)
-    while not trees.join(trees.selectExpr("node AS root"), "root", "left_semi").isEmpty():
-        trees = checkpoint(_lifted(trees, "root", trees))
-    return trees
+    trees = packed_checkpoint(trees)
+    while True:
+        step = packed_checkpoint(trees.join(trees.toDF("root", "above"), "root", "left"))
+        if step.dropna(subset="above").isEmpty():
+            return trees
+        trees = step.selectExpr("node", "nvl(above, root) AS root")

@@ -6,6 +6,9 @@ near copies has too many. Instead candidates are gathered in cells of similar te
 compares two cells at a time by a matrix product over their full n-gram sets. It returns only how
 many links each text has and which texts hang together.
 
+Where only the classes are wanted, a first pass connects each large group in time proportional to
+its size, and texts that are connected already are never compared again.
+
 Aggregates are checkpointed before they are joined back. The join is then a plain shuffle join, in
 which adaptive execution splits a hot bucket or group of copies.
 """
@@ -15,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.llm.arrays import binaries
@@ -24,10 +27,12 @@ from wickline.llm.minhash import Banding, padded_grams, with_signature
 from wickline.llm.words import Words
 from wickline.operators.segments import spread
 from wickline.settings import require_positive
-from wickline.sources.folders import checkpoint
+from wickline.sources.folders import packed_checkpoint
 
 # A group of similar texts is spread over up to this many cells before its cells start to grow.
 _SPREAD_CELLS = 16
+# About this many texts of a crowded bucket visit every cell of its home.
+_SCOUTS = 16
 _MATRIX_ENTRIES = 1 << 22
 
 _TILE = ("low_cell", "high_cell")
@@ -70,21 +75,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     Rows with the same id must be copies; each gets a row and counts as a link of the others. Rows
     without an id take no part. Other columns are ignored, and an empty table gives no rows.
     """
-    rows = docs.select(F.col("doc_id").cast("bigint"), "text").dropna(subset="doc_id")
-    signed = checkpoint(with_signature(rows, similarity.gram_words, similarity.banding()))
-    texts = checkpoint(
-        signed.dropna(subset="content")
-        .groupBy("content", "n_bytes", "bands")
-        .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
-    )
-    candidates = _candidates(texts)
-    members = (
-        _tile_members(candidates, similarity)
-        .join(candidates.select("node", "copies"), "node")
-        .join(rows.toDF("node", "text"), "node")
-    )
-    tiles = spread(members, *_TILE).groupBy(*_TILE)
-    findings = checkpoint(tiles.applyInArrow(lambda tile: _verified(tile, similarity), _FINDINGS))
+    signed, texts = _folded(docs, similarity)
+    candidates = _candidates(texts, similarity)
+    members = _tile_members(candidates, similarity)
+    findings = _findings(members, _bodies(candidates, docs), similarity)
     by_text = (
         texts.join(findings.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .join(connected_components(findings.select("node", "root")), "node", "left")
@@ -95,10 +89,32 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     )
 
 
+def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The `doc_id` and `class_id` of `near_duplicate_classes`, without counting links.
+
+    A group of near copies then costs in proportion to its size, not to its square. Only a text that
+    shares a bucket with the group but did not connect to it is still compared with all of it.
+    """
+    signed, texts = _folded(docs, similarity)
+    candidates = _candidates(texts, similarity)
+    bodies = packed_checkpoint(_bodies(candidates, docs))
+
+    def edges(members: DataFrame) -> DataFrame:
+        return _findings(members, bodies, similarity).select("node", "root")
+
+    known = connected_components(edges(_scouted_cells(candidates, similarity)))
+    rest = edges(_tile_members(_rehomed(candidates, known, similarity), similarity))
+    roots = connected_components(known.union(rest))
+    by_text = texts.join(roots, "node", "left").selectExpr("content", "nvl(root, node) AS root")
+    return signed.join(by_text, "content", "left").selectExpr(
+        "doc_id", "nvl(root, doc_id) AS class_id"
+    )
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep of each class one row with its smallest id, and all rows that have no id."""
-    classes = near_duplicate_classes(docs, similarity)
-    later = checkpoint(classes.where("doc_id != class_id").select("doc_id").distinct())
+    classes = near_duplicate_groups(docs, similarity)
+    later = packed_checkpoint(classes.where("doc_id != class_id").select("doc_id").distinct())
     rows = docs.dropna(subset="doc_id").select("doc_id", F.struct("*").alias("row"))
     # Repeated rows are dropped within the shuffle that the join needs anyway.
     copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
@@ -106,39 +122,108 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return firsts.where("copy = 1").select("row.*").union(docs.where("doc_id IS NULL"))
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """The texts that share `buckets` with others. The first text of the largest is their `home`."""
+def _identified(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("bigint"), "text").dropna(subset="doc_id")
+
+
+def _folded(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The signature of every document, and of every distinct text with its first id as `node`."""
+    signatures = with_signature(_identified(docs), similarity.gram_words, similarity.banding())
+    signed = packed_checkpoint(signatures)
+    return signed, packed_checkpoint(
+        signed.dropna(subset="content")
+        .groupBy("content", "n_bytes", "bands")
+        .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
+    )
+
+
+def _home(head: str, connected: bool) -> Column:
+    """Names the texts that are dealt into cells together, and tells if they are all connected."""
+    return F.struct(F.col(head).alias("head"), F.lit(connected).alias("connected"))
+
+
+def _candidates(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The texts that share `buckets` with others. The first text of the largest heads their `home`.
+
+    Their `crowds` are those of the buckets that fill more than a cell.
+    """
     entries = texts.select("node", F.explode("bands").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("head"))
-    shared = entries.join(checkpoint(buckets.where("size > 1")), "bucket")
+    shared = entries.join(packed_checkpoint(buckets.where("size > 1")), "bucket")
+    crowd = F.when(F.col("size") > similarity.min_cell_texts, F.struct("size", "head"))
     homes = shared.groupBy("node").agg(
         F.collect_list("bucket").alias("buckets"),
-        F.min_by("head", F.struct(-F.col("size"), "head")).alias("home"),
+        F.collect_list(crowd).alias("crowds"),
+        F.min_by(_home("head", connected=False), F.struct(-F.col("size"), "head")).alias("home"),
     )
-    return checkpoint(homes.join(texts.select("node", "copies", "n_bytes"), "node"))
+    return packed_checkpoint(homes.join(texts.select("node", "copies", "n_bytes"), "node"))
 
 
-def _tile_members(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Deal the candidates into tiles, so that each candidate pair meets in exactly one.
+def _bodies(candidates: DataFrame, docs: DataFrame) -> DataFrame:
+    """The text of each candidate, once however often its row is repeated."""
+    texts = _identified(docs).toDF("node", "text").groupBy("node").agg(F.min("text").alias("text"))
+    return candidates.select("node", "copies").join(texts, "node")
 
-    A tile is a pair of cells, and takes from each those texts that share a bucket with the other.
-    """
+
+def _in_cells(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Deal the texts of each home into as many cells as their number and their bytes call for."""
     texts, size = F.count("*"), F.sum("n_bytes")
     cells = F.greatest(
         F.least(F.ceil(texts / similarity.min_cell_texts), F.lit(_SPREAD_CELLS)),
         F.ceil(texts / similarity.max_cell_texts),
         F.ceil(size / similarity.max_cell_bytes),
     )
-    homes = checkpoint(candidates.groupBy("home").agg(cells.alias("cells")))
-    cell = F.xxhash64("home", F.pmod(F.xxhash64("node"), "cells")).alias("cell")
-    shares = checkpoint(
-        candidates.join(homes, "home")
-        .select("node", cell, F.explode("buckets").alias("bucket"))
-        .groupBy("bucket", "cell")
+    homes = packed_checkpoint(candidates.groupBy("home").agg(cells.alias("cells")))
+    cell = F.xxhash64("home", F.pmod(F.xxhash64("node"), "cells"))
+    return candidates.join(homes, "home").withColumn("cell", cell)
+
+
+def _scouted_cells(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """A tile for each cell of texts from crowded buckets, with the scouts of its home added.
+
+    Scouts are drawn by lot from all texts of a bucket, wherever they are at home. They thus tie
+    together the cells of a home, and the homes of a group. Long texts are drawn less often.
+    """
+    crowded = candidates.where(F.size("crowds") > 0)
+    cells = _in_cells(crowded, similarity).select("home.head", "cell", "node")
+    lot = F.shiftrightunsigned(F.xxhash64("node"), 1) / 2.0**63
+    wanted = F.least(F.lit(_SCOUTS), F.ceil(similarity.max_cell_bytes / F.col("n_bytes")))
+    drawn_in = F.filter("crowds", lambda crowd: lot * crowd["size"] < wanted)
+    scouts = crowded.select("node", F.explode(F.array_distinct(drawn_in["head"])).alias("head"))
+    members = cells.unionByName(scouts.join(cells.drop("node").distinct(), "head"))
+    return members.selectExpr("cell AS low_cell", "cell AS high_cell", "cell", "node")
+
+
+def _rehomed(candidates: DataFrame, known: DataFrame, similarity: Similarity) -> DataFrame:
+    """Give each `known` component that fills more than a cell a connected home of its own."""
+    sizes = known.groupBy("root").count()
+    large = packed_checkpoint(sizes.where(F.col("count") >= similarity.min_cell_texts))
+    members = known.join(large, "root").unionByName(large.withColumn("node", F.col("root")))
+    homes = members.select("node", _home("root", connected=True).alias("new_home"))
+    moved = candidates.join(homes, "node", "left")
+    return packed_checkpoint(
+        moved.selectExpr("node", "buckets", "n_bytes", "nvl(new_home, home) AS home")
+    )
+
+
+def _tile_members(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Deal the candidates into tiles, so that each candidate pair meets in exactly one.
+
+    A tile is a pair of cells, and takes from each those texts that share a bucket with the other.
+    The cells of a connected home need not meet. Cells are paired by way of their homes, so that
+    those pairs are not even listed.
+    """
+    shares = packed_checkpoint(
+        _in_cells(candidates, similarity)
+        .select("node", "home", "cell", F.explode("buckets").alias("bucket"))
+        .groupBy("bucket", "home", "cell")
         .agg(F.collect_list("node").alias("members"))
     )
+    others = shares.selectExpr("bucket", "home AS other_home", "cell AS other")
     return (
-        shares.join(shares.selectExpr("bucket", "cell AS other"), "bucket")
+        shares.join(others.drop("other").distinct(), "bucket")
+        .where("home != other_home OR NOT home.connected")
+        .join(others, ["bucket", "other_home"])
         .where("cell != other OR size(members) > 1")
         .groupBy("cell", "other")
         .agg(F.array_distinct(F.flatten(F.collect_list("members"))).alias("members"))
@@ -151,6 +236,12 @@ def _tile_members(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _findings(members: DataFrame, bodies: DataFrame, similarity: Similarity) -> DataFrame:
+    tiles = spread(members.join(bodies, "node"), *_TILE).groupBy(*_TILE)
+    verified = tiles.applyInArrow(lambda tile: _verified(tile, similarity), _FINDINGS)
+    return packed_checkpoint(verified)
+
+
 def _verified(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """For each linked text of a tile, its partners' copies and the first text it connects to."""
     nodes, firsts = np.unique(tile["node"].to_numpy(), return_index=True)
