@@ -213,11 +213,12 @@ def _tile_members(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     The cells of a connected home need not meet. Cells are paired by way of their homes, so that
     those pairs are not even listed.
     """
+    # With `home` among the keys, Spark would reuse the join's shuffle: one task for a whole home.
     shares = packed_checkpoint(
         _in_cells(candidates, similarity)
         .select("node", "home", "cell", F.explode("buckets").alias("bucket"))
-        .groupBy("bucket", "home", "cell")
-        .agg(F.collect_list("node").alias("members"))
+        .groupBy("bucket", "cell")
+        .agg(F.min("home").alias("home"), F.collect_list("node").alias("members"))
     )
     others = shares.selectExpr("bucket", "home AS other_home", "cell AS other")
     return (
