@@ -31,6 +31,9 @@ _SPELLING = [256 + _UNPRINTED.index(byte) if byte in _UNPRINTED else byte for by
 _STOPS = (".", "!", "?", '."', '!"', '?"', "…")
 _FULL_STOPS = ("\n", "。")
 
+# Every worker has a memo of its own, and the library is quick to encode a rare word again.
+_MEMO_BYTES = 48 << 20
+
 
 def load_byte_tokenizer(path: str) -> str:
     """The definition in a tokenizer file, which must split its input as GPT-2 does."""
@@ -55,7 +58,7 @@ class ByteTokenizer:
 
     def __init__(self, definition: str) -> None:
         self._library = Tokenizer.from_str(definition)
-        self._memo = TokenMemo(self._encode_chunks)
+        self._memo = TokenMemo(self._encode_chunks, _MEMO_BYTES)
         added = [token.content for token in self._library.get_added_tokens_decoder().values()]
         self._separable = _separable_pairs([token.encode() for token in added])
         surfaces = [self._library.decode([i]) for i in range(self._library.get_vocab_size())]

@@ -12,10 +12,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm.arrays import binaries, bounded_slices, offsets_of, ranges
+from wickline.llm.arrays import binaries, offsets_of, ranges
 from wickline.llm.byte_tokens import ByteTokenizer, load_byte_tokenizer
 from wickline.llm.id_ranges import range_bounds, range_of
-from wickline.llm.tasks import once_per_worker
+from wickline.llm.tasks import once_per_worker, sliced
 from wickline.llm.token_memo import ID_TYPE
 from wickline.settings import require_positive
 
@@ -79,8 +79,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         documents = (
             document
-            for batch in batches
-            for part in bounded_slices(batch, "text", _TOKENISED_AT_ONCE)
+            for part in sliced(batches, "text", _TOKENISED_AT_ONCE)
             for document in _tokenised(part, tokenizer(), packing.end_id)
         )
         for number, members in groupby(documents, attrgetter("id_range")):

@@ -10,6 +10,20 @@ from pyspark.sql.types import StructType
 from wickline.llm.arrays import bounded_slices
 
 
+def sliced(
+    batches: Iterator[pa.RecordBatch], column: str, slice_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """The rows of a task in slices with about `slice_bytes` in one column.
+
+    Workers outlive their tasks, and allocators hold on to what was freed, so that is handed back to
+    the system before each batch. Otherwise the peaks of successive operators would add up.
+    """
+    for batch in batches:
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+        yield from bounded_slices(batch, column, slice_bytes)
+
+
 def with_computed(
     rows: DataFrame,
     column: str,
@@ -29,10 +43,9 @@ def with_computed(
     schema = StructType([rows.schema[index] for index in kept] + added.fields)
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in bounded_slices(batch, column, slice_bytes):
-                columns = [*part.select(kept).columns, *compute(part[column])]
-                yield pa.record_batch(columns, names=schema.names)
+        for part in sliced(batches, column, slice_bytes):
+            columns = [*part.select(kept).columns, *compute(part[column])]
+            yield pa.record_batch(columns, names=schema.names)
 
     return rows.mapInArrow(extend, schema)
 
