@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickline.llm.exact_dedup import exact_duplicates
+from wickline.llm.filter_audit import audit_filters
 from wickline.llm.jaccard_join import near_duplicate_classes
 from wickline.llm.language import fit_languages, with_language
 from wickline.llm.licenses import with_licenses
@@ -15,6 +17,7 @@ from wickline.llm.tables import (
     read_text_table,
     tokenizer_file,
 )
+from wickline.llm.text_faults import FAULTS, with_faults
 from wickline.llm.token_memo import ID_TYPE
 from wickline.llm.top_k import quantised, top_matches
 from wickline.llm.warc_archives import (
@@ -28,7 +31,7 @@ from wickline.llm.warc_records import page_id_of, payload_digest, write_page_arc
 from wickline.llm.words import single_spaced
 from wickline.sources.workspace import Workspace
 
-# What two of the queries return, stated plainly in DuckDB SQL.
+# What four of the queries return, stated plainly in DuckDB SQL.
 KEPT_WORDS_SQL = r"""
 WITH texts AS (
   SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
@@ -70,6 +73,55 @@ FROM scored
 QUALIFY rank <= 5
 """
 
+FILTER_INTERACTIONS_SQL = r"""
+WITH RECURSIVE texts AS (
+  SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+         regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+  FROM documents
+), judged AS (
+  SELECT part, quality, toxic, concat(
+           if(len(words) < 100, 'A', ''),
+           if(100 * len(list_distinct(words)) < 80 * len(words), 'B', ''),
+           if(100 * len(regexp_extract_all(body, '[A-Z]')) > 10 * length(body), 'C', ''),
+           if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+           if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS fails
+  FROM texts LEFT JOIN labels USING (doc_id)
+), letters AS (
+  SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter
+), orders AS (
+  SELECT letter AS filter_order FROM letters
+  UNION ALL
+  SELECT filter_order || letter FROM orders JOIN letters ON NOT contains(filter_order, letter)
+), steps AS (
+  SELECT filter_order, CAST(strpos(filter_order, letter) AS INT) AS step, letter
+  FROM orders JOIN letters ON length(filter_order) = 5
+), fates AS (
+  SELECT *, coalesce(list_min([strpos(filter_order, x) FOR x IN split(fails, '') IF x <> '']), 6)
+              AS removed_at
+  FROM judged, steps
+), counts AS (
+  SELECT part, filter_order, step, letter,
+         count(*) FILTER (removed_at > step) AS kept,
+         count(*) FILTER (removed_at = step) AS removed,
+         count(*) FILTER (removed_at < step AND contains(fails, letter)) AS redundant,
+         count(*) FILTER (fails = letter) AS unique_fails,
+         count(*) FILTER (removed_at = step AND quality = 1) AS good_lost,
+         count(*) FILTER (removed_at = step AND toxic = 1) AS toxic_lost
+  FROM fates
+  GROUP BY ALL
+)
+SELECT * EXCLUDE (letter),
+       CAST(sum(removed) OVER (PARTITION BY part, letter) AS BIGINT) AS shapley, letter AS "filter"
+FROM counts
+"""
+
+IDENTICAL_TEXTS_SQL = """
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+       doc_id IS NOT DISTINCT FROM keep_id AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+WINDOW copies AS (PARTITION BY coalesce(text, ''))
+"""
+
 
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive all pages, make the archives seekable, and describe each page as read back."""
@@ -162,5 +214,23 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per language what five filters remove in each of their orders, and what that costs.
+
+    The filters A to E drop short, repetitive and shouting texts, those with symbols, and copies.
+    """
+    docs = with_faults(read_text_table(spark, data_dir, "documents", "doc_id", "text", "lang"))
+    marks = F.expr("bool_or(quality = 1) AS good"), F.expr("bool_or(toxic = 1) AS toxic")
+    labels = read_text_table(spark, data_dir, "labels").groupBy("doc_id").agg(*marks)
+    filters = dict(zip("ABCDE", map(F.col, FAULTS), strict=True))
+    lost = {name: F.col(name) for name in ("good", "toxic")}
+    return audit_filters(docs.join(labels, "doc_id", "left"), filters, F.col("lang"), lost, "")
+
+
+def identical_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell every document which copy of its text stays, and how many copies there are."""
+    return exact_duplicates(_texts(spark, data_dir))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_text_table(spark, data_dir, "documents", "doc_id", "text")

@@ -14,6 +14,7 @@ TABLES = {
         "source": "string",
         "n_chars": "bigint",
     },
+    "labels": {"doc_id": "bigint", "quality": "int", "toxic": "int"},
     "pages": {"page_id": "bigint", "url": "string", "html": "string"},
     "embeddings": {"vec_id": "bigint", "embedding": "array<double>"},
     "conversations": {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"},
