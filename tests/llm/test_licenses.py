@@ -1,5 +1,9 @@
 """The works and holders in these notices are made up; the licence wording is the customary one."""
 
+import random
+
+import regex
+
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_native_and_narrow,
@@ -8,7 +12,7 @@ from tests.llm.corpus import (
     supplied,
     with_clashing,
 )
-from wickline.llm.license_rules import ALL_RIGHTS_RESERVED, RULES, SENTENCES
+from wickline.llm.license_rules import ALL_RIGHTS_RESERVED, FURTHER_LICENSE, RULES, SENTENCES
 from wickline.llm.licenses import with_licenses
 from wickline.llm.queries import document_licenses
 
@@ -30,6 +34,7 @@ GNU = """This program is free software: you can redistribute it and/or modify
 it under the terms of the GNU {}General Public License as published by
 the Free Software Foundation, either version {} of the License, or
 (at your option) any later version."""
+TITLE = "  GNU {} LICENSE\n    Version {}\n\n Copyright (C) Nobody"
 
 CASES = [
     (BSD, ["BSD-2-Clause"], "permissive"),
@@ -60,9 +65,29 @@ CASES = [
     ("Licensed under the Homemade Terms.", [], "unrecognised"),
     ("She studied software at MIT and reserved a table for 2.0 hours.", [], "none"),
     (ODD_TEXTS[-1] + "Licensed under the Apache License 2.0", ["Apache-2.0"], "permissive"),
+    ("SPDX-License-Identifier: GPL-2.0+", ["GPL-2.0-or-later"], "copyleft"),
+    ("Available under CC BY-NC.", ["LicenseRef-CC-BY-NC"], "restricted"),
+    ("Photo: Jane, CC BY-NC 4.0", ["CC-BY-NC-4.0"], "restricted"),
+    ("(cc-by-nc-sa)", ["LicenseRef-CC-BY-NC-SA"], "restricted"),
+    ("Released under the GPL.", ["GPL-1.0-or-later"], "copyleft"),
+    ("MOZILLA PUBLIC LICENSE\n  Version 1.1\n\nAll Rights Reserved.", ["MPL-1.1"], "weak_copyleft"),
+    (TITLE.format("LESSER GENERAL PUBLIC", "3, 29 June 2007"), ["LGPL-3.0-only"], "weak_copyleft"),
+    (TITLE.format("GENERAL PUBLIC", "1, February 1989"), ["GPL-1.0-only"], "copyleft"),
+    (TITLE.format("Free Documentation", "1.3, 3 November 2008"), ["GFDL-1.3-only"], "copyleft"),
+    ('The "Artistic License"\n\nPreamble', ["Artistic-1.0"], "permissive"),
+    ("It is not available under CC BY 4.0 or the GPL.", [], "unrecognised"),
+    ("They argued about the GPL and Creative Commons.", [], "unrecognised"),
+    ("Send a cc by mail.", [], "none"),
     *((text, [], "none") for text in ODD_TEXTS),
 ]
 
+EXPRESSIONS = {
+    "MIT AND GPL-3.0-only": "copyleft",
+    "MIT OR Apache-2.0": "permissive",
+    "GPL-2.0-or-later OR LGPL-2.1-or-later OR MPL-1.1": "weak_copyleft",
+    "(MIT OR Apache-2.0) AND CC-BY-NC-4.0": "restricted",
+}
+
 NOTICES = {
     "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
     "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0-only",
@@ -72,6 +97,44 @@ NOTICES = {
 }
 
 
+def plain_scan(text: str | None) -> tuple[list[str], list[str]]:
+    """The licences and known sentences of a text, trying every pattern and rule in turn."""
+    names = []
+    for part in regex.split(r"(?<!\bv)\.\s|[!?]\s|\n[^\p{L}\p{N}\n]*\n", (text or "").lower()):
+        words = regex.findall(r"[\p{L}\p{N}]+", regex.sub(r"(?<=gpl\S*)\+", " or later ", part))
+        normal, found = " ".join(words).replace("licence", "license"), []
+        cued = [each for each in SENTENCES if any(cue in part for cue in each.cue.split("|"))]
+        for notice in regex.sub(FURTHER_LICENSE, r"\n\1 licensed under ", normal).split("\n"):
+            hits = ((regex.search(rf"\b{each.pattern}\b", notice), each.name) for each in cued)
+            found += [name for _, name in sorted((hit.start(), name) for hit, name in hits if hit)]
+        names += found or [None] * any(map(str.isalpha, part))
+    left = list(names)
+    for rule in RULES:
+        for start in range(len(left)):
+            if tuple(left[start : start + len(rule.sentences)]) == rule.sentences:
+                left[start : start + len(rule.sentences)] = [rule]
+    matched = list(dict.fromkeys(each.license for each in left if each in RULES))
+    granted = [name for name in matched if name != ALL_RIGHTS_RESERVED]
+    return granted or matched, list(filter(None, names))
+
+
+def test_mixed_notices_match_a_plain_scan(spark):
+    chooser = random.Random(9)
+    pieces = [text for text, _, _ in CASES if text and len(text) < 2000] + list(NOTICES)
+    pieces += [f"License: {expression}" for expression in EXPRESSIONS] + [MIT_NOTICE, AS_IS]
+    texts = [glue.join(chooser.sample(pieces, 3)) for glue in [" ", "\n\n", ". "] * 100]
+    found = records(with_licenses(documents(spark, texts)))
+    assert [(r["licenses"], r["license_sentences"]) for r in found] == list(map(plain_scan, texts))
+
+
+def test_choices_and_conjunctions_are_kept(spark):
+    texts = [f"// SPDX-License-Identifier: {expression}" for expression in EXPRESSIONS]
+    texts.append("Licensed under either the MIT license or, at your option, the GNU GPLv3+.")
+    found = records(with_licenses(documents(spark, texts)))
+    expected = [*EXPRESSIONS.items(), ("MIT OR GPL-3.0-or-later", "permissive")]
+    assert [(row["license_expression"], row["license_category"]) for row in found] == expected
+
+
 def test_sentences_in_order_make_licences(spark):
     docs = with_clashing(documents(spark, [text for text, _, _ in CASES]), "licenses", "other")
     scanned = with_licenses(docs)

@@ -16,7 +16,10 @@ ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 @dataclass(frozen=True)
 class Sentence:
-    """One wording of a known sentence. It is looked for only where the `cue` occurs."""
+    """One wording of a known sentence. It is looked for only where its `cue` occurs.
+
+    A cue is a piece of the lower-case text, or several that are set apart by `|`.
+    """
 
     name: str
     cue: str
@@ -32,26 +35,49 @@ class Rule:
     sentences: tuple[str, ...]
 
 
-_UNDER = (
-    "(?<!not |never |no longer |n t |not be )"
-    "(?:(?:licensed|released|distributed|published|provided|available|covered|modify it) "
-    "(?:to you )?(?:under|by)|subject to|governed by|^license|license identifier) "
-    "(?:the terms (?:and conditions )?of )?(?:the |an? )?"
+# The identifier that makes a choice of the licences on either side of it.
+OR_ELSE = "or_else"
+
+# What makes a sentence worth a look even if it is not known, and the cue for that.
+MENTION = r"\b(?:licens|[al]?gpl(?![a-uw-z])|gfdl\b|cc0\b|creative commons|public domain)"
+MENTION_CUE = "licen|gpl|gfdl|cc0|creative|public domain"
+
+_DENIAL = "(?:not|never|no longer|n t) (?:be )?"
+_LEAD_IN = (
+    f"(?<!{_DENIAL})"
+    "(?:(?:licensed|released|distributed|published|provided|available|covered|modify it"
+    "|modify this document) (?:to you )?(?:under|by)"
+    "|subject to|governed by|^license|license identifier) "
 )
+_ARTICLE = "(?:either (?:of )?)?(?:the terms (?:and conditions )?of )?(?:the |an? )?"
+_UNDER = _LEAD_IN + _ARTICLE
+_UNDENIED = f"(?<!{_DENIAL}[a-z]{{1,11}} under (?:the |an? )?)"
+# A title is a name on its own, or followed by a date.
+_TITLE_END = r"(?: license)?(?=$| (?:\d+ )?[a-z]+ (?:19|20)\d\d\b)"
 _VERSION = "(?:license )?(?:either )?(?:version |v ?)?"
 _OR_LATER = "or (?:at your option )?(?:any )?later"
 
+# Where a notice goes on to a further licence. The scan makes that a sentence of its own.
+FURTHER_LICENSE = (
+    rf" (and|or)(?<=\b{_LEAD_IN}.{{1,200}}) (?:at your option )?(?:under )?(?={_ARTICLE}"
+    r"(?:[al]?gpl|gfdl|gnu|apache|artistic|boost|bs[dl]|cc0?|creative|eclipse|[em]pl|isc|mit"
+    r"|mozilla|unlicense|zlib)(?:\b|v?\d))"
+)
+
 # Licences that a notice names in a few words: identifier, category, cue and wording.
 _NAMED = (
     ("Apache-2.0", PERMISSIVE, "apache", f"apache (?:software )?{_VERSION}2(?: 0)?"),
+    ("Artistic-1.0", PERMISSIVE, "licen", f"artistic (?!{_VERSION}2)(?:license|1 0)"),
+    ("Artistic-2.0", PERMISSIVE, "licen", f"artistic {_VERSION}2(?: 0)?"),
     ("BSD-2-Clause", PERMISSIVE, "bsd", "(?:bsd 2 clause|2 clause bsd|simplified bsd)"),
     ("BSD-3-Clause", PERMISSIVE, "bsd", "(?:bsd 3 clause|3 clause bsd|(?:new|modified) bsd)"),
     ("BSL-1.0", PERMISSIVE, "licen", "(?:boost software license|bsl 1 0)"),
     ("CC0-1.0", PUBLIC_DOMAIN, "cc0", "(?:creative commons )?cc0"),
     ("EPL-2.0", WEAK_COPYLEFT, "licen", f"(?:eclipse public|epl) {_VERSION}2 0"),
     ("ISC", PERMISSIVE, "licen", "isc"),
-    ("MIT", PERMISSIVE, "licen", "(?:mit(?! 0| no attribution)|expat)"),
+    ("MIT", PERMISSIVE, "licen|under mit|under the mit", "(?:mit(?! 0| no attribution)|expat)"),
     ("MIT-0", PERMISSIVE, "licen", "mit (?:0|no attribution)"),
+    ("MPL-1.1", WEAK_COPYLEFT, "licen", f"(?:mozilla public|mpl) {_VERSION}1 1"),
     ("MPL-2.0", WEAK_COPYLEFT, "licen", f"(?:mozilla public|mpl) {_VERSION}2 0"),
     ("Unlicense", PUBLIC_DOMAIN, "licen", "unlicense"),
     ("Zlib", PERMISSIVE, "licen", "zlib"),
@@ -60,7 +86,8 @@ _NAMED = (
 # The GNU licences: short name, category, long name and versions.
 _GNU = (
     ("AGPL", COPYLEFT, "affero general public", ("3.0",)),
-    ("GPL", COPYLEFT, "general public", ("2.0", "3.0")),
+    ("GFDL", COPYLEFT, "free documentation", ("1.1", "1.2", "1.3")),
+    ("GPL", COPYLEFT, "general public", ("1.0", "2.0", "3.0")),
     ("LGPL", WEAK_COPYLEFT, "(?:lesser|library) general public", ("2.0", "2.1", "3.0")),
 )
 
@@ -73,7 +100,8 @@ _COMMONS = {
     "BY-NC-SA": RESTRICTED,
     "BY-NC-ND": RESTRICTED,
 }
-_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+_COMMONS_CUE = "cc by|cc-by|cc_by|creative"
+_COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 _COMMONS_TERMS = {
     "BY": "(?:by|attribution)",
     "NC": "(?:nc|non ?commercial)",
@@ -101,8 +129,8 @@ _CLAUSES = (
     Sentence("zlib_origin", "software", "the origin of this software must not be misrepresented"),
     Sentence("unencumbered", "software", "unencumbered software released into the public domain"),
     Sentence("as_is", "software", "software is provided (?:by .{1,200}? )?as is"),
-    Sentence("or_later", "licen", _OR_LATER),
-    Sentence("or_later", "gpl", _OR_LATER),
+    Sentence("or_later", "licen|gpl|gfdl", _OR_LATER),
+    Sentence(OR_ELSE, "or", "^or(?= licensed under)"),
     Sentence("rights_reserved", "reserved", "all rights reserved"),
 )
 
@@ -127,29 +155,41 @@ def _notices() -> tuple[list[Sentence], list[Rule]]:
     """The sentences that put a work under a licence by name, and their rules."""
     sentences, rules = [], []
 
-    def notice(name: str, wordings: dict[str, str]) -> str:
-        identifier = f"under_{name.lower()}"
-        sentences.extend(Sentence(identifier, cue, _UNDER + text) for cue, text in wordings.items())
-        return identifier
+    def notice(name: str, cue: str, pattern: str) -> str:
+        sentences.append(Sentence(f"under_{name.lower()}", cue, pattern))
+        return sentences[-1].name
+
+    def led_or_titled(wording: str) -> str:
+        return f"(?:{_UNDER}{wording}|^(?:the )?{wording}{_TITLE_END})"
 
     for name, category, cue, wording in _NAMED:
-        rules.append(Rule(name, category, (notice(name, {cue: wording}),)))
-    publisher = "(?:as published by the free software foundation )?"
+        rules.append(Rule(name, category, (notice(name, cue, led_or_titled(wording)),)))
     for short, category, long, versions in _GNU:
+        brief, cue = short.lower(), f"licen|{short.lower()}"
+        named = f"(?:gnu )?(?:{long} license|{brief})"
+        link = f"(?: {brief})?(?: as published by the free software foundation)? ?{_VERSION}"
         for version in versions:
             name = f"{short}-{version}"
-            number = _VERSION + version.replace(".0", r"(?! [1-9]\b)").replace(".", " ")
-            spelled = f"(?:gnu )?{long} license (?:{short.lower()} )?{publisher}{number}"
-            brief = f"(?:gnu )?{short.lower()} ?{number}"
-            sentence = notice(name, {"licen": spelled, "gpl": brief})
+            number = version.replace(".0", r"(?: 0|(?! [1-9]\b))").replace(".", " ")
+            sentence = notice(name, cue, led_or_titled(named + link + number))
             rules.append(Rule(f"{name}-or-later", category, (sentence, "or_later")))
             rules.append(Rule(f"{name}-only", category, (sentence,)))
+        # These licences let the reader choose any version if a notice names none.
+        sentence = notice(short, cue, rf"{_UNDER}{named}(?!{link}[1-3]\b| instead)")
+        rules.append(Rule(f"{short}-{versions[0]}-or-later", category, (sentence,)))
+    any_term = "|".join(_COMMONS_TERMS[term] for term in ("NC", "ND", "SA"))
     for terms, category in _COMMONS.items():
         spelled = " ".join(_COMMONS_TERMS[term] for term in terms.split("-"))
+        named = f"(?:creative commons |cc ){{1,2}}{spelled}"
         for version in _COMMONS_VERSIONS:
             name, number = f"CC-{terms}-{version}", version.replace(".", " ")
-            wording = f"(?:creative commons |cc ){{1,2}}{spelled} {_VERSION}{number}"
-            rules.append(Rule(name, category, (notice(name, {version: wording}),)))
+            sentence = notice(name, version, f"{_UNDENIED}{named} {_VERSION}{number}")
+            rules.append(Rule(name, category, (sentence,)))
+        # Credits name these without a lead-in, but "cc by" alone is also plain English.
+        lead = _UNDER if terms == "BY" else _UNDENIED
+        unversioned = rf"{lead}{named}(?! (?:{any_term}|{_VERSION}[1-4] [05])\b)"
+        sentence = notice(f"CC-{terms}", _COMMONS_CUE, unversioned)
+        rules.append(Rule(f"LicenseRef-CC-{terms}", category, (sentence,)))
     return sentences, rules
 
 

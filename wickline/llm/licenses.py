@@ -17,6 +17,10 @@ from wickline.llm.expressions import computed_once, looked_up, with_fields
 from wickline.llm.license_rules import (
     ALL_RIGHTS_RESERVED,
     CATEGORIES,
+    FURTHER_LICENSE,
+    MENTION,
+    MENTION_CUE,
+    OR_ELSE,
     RULES,
     SENTENCES,
     Rule,
@@ -27,7 +31,6 @@ NO_LICENSE, UNRECOGNISED = "none", "unrecognised"
 
 # The identifiers of a sentence that speaks of a licence but is not known, and of any other.
 _UNKNOWN, _PROSE = "unknown", "prose"
-_LICENSE_CUE = "licen"
 
 # A single line break ends nothing, since licence texts are wrapped. Nor does the stop in "v. 2".
 _SENTENCE_END = r"[.!?](?<!\bv\.)\s|\n[^\p{L}\p{N}\n]*+\n"
@@ -40,15 +43,17 @@ def with_licenses(
 
     - `licenses`: the distinct licences, in order of appearance. "All rights reserved" counts only
       where no licence is granted, since it customarily precedes one.
-    - `license_category`: the most demanding of their categories. Without a licence it is
-      `unrecognised` if there are unknown sentences, and else `none`.
+    - `license_expression`: the same in SPDX form, or null. Licences that a notice offers as a
+      choice are joined by OR, and everything else by AND.
+    - `license_category`: the most demanding of their categories, given the easiest of each choice.
+      Without a licence it is `unrecognised` if there are unknown sentences, and else `none`.
     - `license_sentences`: the identifiers of the known sentences, in order.
     - `unknown_sentences`: how many other sentences speak of a licence, and deserve a look.
 
     A null or empty text has no licence. Every row gives one row, so repeats stay and an empty
     table stays empty. Columns named like the outputs are replaced.
     """
-    cues = {_LICENSE_CUE, *(sentence.cue for sentence in sentences)}
+    cues = {MENTION_CUE, *(sentence.cue for sentence in sentences)}
 
     def sequence(text: Column) -> Column:
         """The identifiers of all sentences, as in `<prose><mit_grant><mit_notice>`."""
@@ -61,7 +66,7 @@ def with_licenses(
 
 
 def _holds_any(text: Column, cues: set[str]) -> Column:
-    return reduce(or_, (text.contains(cue) for cue in sorted(cues)))
+    return reduce(or_, (text.contains(cue) for cue in sorted({*"|".join(cues).split("|")})))
 
 
 def _identified(part: Column, cues: set[str], sentences: Sequence[Sentence]) -> Column:
@@ -70,21 +75,26 @@ def _identified(part: Column, cues: set[str], sentences: Sequence[Sentence]) ->
     for sentence in sentences:
         by_cue[sentence.cue].append(sentence)
 
-    def identifiers(normal: Column) -> Column:
+    def tags_of(normal: Column) -> Column:
         def sighting(sentence: Sentence) -> Column:
             at = F.regexp_instr(normal, F.lit(rf"\b{sentence.pattern}\b"))
             return F.struct(at.alias("at"), F.lit(f"<{sentence.name}>").alias("tag"))
 
         tried = (
-            F.when(part.contains(cue), F.array(*map(sighting, members)))
+            F.when(_holds_any(part, {cue}), F.array(*map(sighting, members)))
             for cue, members in by_cue.items()
         )
         seen = F.filter(F.flatten(F.array_compact(F.array(*tried))), lambda one: one.at > 0)
-        tags = F.array_join(F.array_distinct(F.sort_array(seen).tag), "")
-        other = F.when(normal.rlike(r"\blicens"), f"<{_UNKNOWN}>").otherwise(f"<{_PROSE}>")
+        return F.array_join(F.array_distinct(F.sort_array(seen).tag), "")
+
+    def identifiers(normal: Column) -> Column:
+        notices = F.split(F.regexp_replace(normal, FURTHER_LICENSE, "\n$1 licensed under "), "\n")
+        tags = F.array_join(F.transform(notices, tags_of), "")
+        other = F.when(normal.rlike(MENTION), f"<{_UNKNOWN}>").otherwise(f"<{_PROSE}>")
         return computed_once(tags, lambda found: F.when(found != "", found).otherwise(other))
 
-    spaced = F.trim(F.regexp_replace(part, r"[^\p{L}\p{N}]+", " "))
+    spelled = F.regexp_replace(part, r"(?<=[\dl])\+(?<=(?:gpl|gfdl).{0,6})", " or later ")
+    spaced = F.trim(F.regexp_replace(spelled, r"[^\p{L}\p{N}]+", " "))
     normalised = F.replace(spaced, F.lit("licence"), F.lit("license"))
     known = F.when(_holds_any(part, cues), computed_once(normalised, identifiers))
     return known.otherwise(f"<{_PROSE}>")
@@ -98,18 +108,26 @@ def _findings(identifiers: Column, rules: Sequence[Rule]) -> Column:
         identifiers,
         lambda text, index: F.replace(text, runs[index], marks[index]),
     )
-    marked = F.when(identifiers != "", rewritten).otherwise("")
+    joined = F.regexp_replace(rewritten, rf"\](?<!{ALL_RIGHTS_RESERVED}.)<{OR_ELSE}>\[", " OR ")
+    marked = F.when(identifiers != "", joined).otherwise("")
     tags = F.regexp_extract_all(identifiers, F.lit(f"<(?!{_PROSE}>|{_UNKNOWN}>)([^>]+)>"))
     unknown = F.regexp_count(identifiers, F.lit(f"<{_UNKNOWN}>"))
     ranks = {rule.license: CATEGORIES.index(rule.category) for rule in rules}
 
+    def easiest(choice: Column) -> Column:
+        return F.array_min(F.transform(choice, lambda name: looked_up(ranks, name)))
+
     def outputs(matched: Column) -> Column:
         granted = F.array_remove(matched, ALL_RIGHTS_RESERVED)
-        licenses = F.when(F.size(granted) > 0, granted).otherwise(matched)
-        rank = F.array_max(F.transform(licenses, lambda name: looked_up(ranks, name)))
+        terms = F.when(F.size(granted) > 0, granted).otherwise(matched)
+        choices = F.transform(terms, lambda term: F.split(term, " OR "))
+        bracketed = F.transform(terms, lambda term: F.regexp_replace(term, ".+ OR .+", "($0)"))
+        several = F.when(F.size(terms) > 1, F.array_join(bracketed, " AND "))
+        rank = F.array_max(F.transform(choices, easiest))
         without = F.when(unknown > 0, UNRECOGNISED).otherwise(NO_LICENSE)
         return F.struct(
-            licenses.alias("licenses"),
+            F.array_distinct(F.flatten(choices)).alias("licenses"),
+            several.otherwise(F.get(terms, 0)).alias("license_expression"),
             F.coalesce(F.get(F.lit(list(CATEGORIES)), rank), without).alias("license_category"),
             tags.alias("license_sentences"),
             unknown.alias("unknown_sentences"),

@@ -207,7 +207,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name every document's licences as an SPDX expression, null if it has none, and say why."""
     return with_licenses(_texts(spark, data_dir)).select(
         "doc_id",
-        F.nullif(F.array_join("licenses", " AND "), F.lit("")).alias("license"),
+        F.col("license_expression").alias("license"),
         "license_category",
         F.array_join("license_sentences", " ").alias("license_sentences"),
         "unknown_sentences",
