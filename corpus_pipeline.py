@@ -2,7 +2,7 @@
 
 A stage takes a session, the documents that its predecessor kept, and the data folder. All but the
 last return the columns of the documents table and drop any others. An empty table passes through
-all of them.
+all of them, and a very long text is judged, cut and packed whole like any other.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +21,9 @@ COLUMNS = list(TABLES["documents"])
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and put each one's prediction in `lang`.
 
-    Texts that are null, have no letter or resemble no learned language go. Repeated rows are
-    judged alike. If no document has a label, only the texts without a letter go.
+    Texts go if they are null, have no letter, are mostly in an unlearned script, or win no vote
+    clearly. Repeated rows are judged alike. If no document has a label, only the texts without a
+    letter go.
     """
     return keep_identified(docs.select(COLUMNS), fit_languages(docs))
 
@@ -30,7 +31,8 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of exact and near copies, keep one row of the document with the smallest id.
 
-    Null and blank texts, and rows without an id, belong to no group and stay.
+    Null and blank texts, and rows without an id, belong to no group and stay. Of the repeats of a
+    row that has an id, one stays.
     """
     return drop_near_duplicates(docs.select(COLUMNS))
 

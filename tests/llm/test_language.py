@@ -1,10 +1,14 @@
 import random
+import re
 import zlib
+from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, records, supplied, with_clashing
+from wickline.llm import language
 from wickline.llm.language import LanguageTraining, fit_languages, keep_identified, with_language
 from wickline.llm.queries import predicted_languages
 
@@ -96,6 +100,59 @@ def test_filtering_keeps_and_labels_the_recognised_texts(spark, model):
     assert sorted(row[:3] for row in kept.collect()) == rows
 
 
+@pytest.mark.parametrize("labels", [["da"], ["da", "no"], ["da", "es"], ["da", "sv", "es", "pt"]])
+def test_unlearned_scripts_go_however_few_languages_are_learned(spark, labels):
+    rows = [row for row in labelled_rows(0, 30) if row[2] in labels]
+    foreign = ["这是一段没有学过的文字 ok", "Этот текст никто не учил, ska", "ऐसा कोई पाठ नहीं"]
+    quoting = (-1, f"{rows[0][1]} 你好", None)
+    unlearned = [(-2, text, None) for text in foreign]
+    docs = spark.createDataFrame([quoting, *rows, *unlearned], LABELLED)
+    kept = keep_identified(docs, fit_languages(docs))
+    assert sorted(row.doc_id for row in kept.collect()) == [-1, *(row[0] for row in rows)]
+
+
+def plain_features(text: str | None) -> np.ndarray:
+    letters = re.sub(rb"[^a-z\x80-\xff]+", b" ", (text or "").lower().encode()).lstrip(b" ")
+    padded, counts = b"   " + letters + b"   ", np.zeros(4096)
+    for salt, size in enumerate((2, 3, 4), start=1):
+        for start in range(len(padded) - 3):
+            code = int.from_bytes(bytes([salt]) + padded[start : start + size]) * 0x9E3779B1 % 2**32
+            counts[(code ^ code >> 15) * 0x85EBCA6B % 2**32 >> 20] += 1
+    return np.append(np.sqrt(counts / counts.sum()), 1)
+
+
+def test_features_equal_counting_each_gram_of_each_text():
+    expected = np.array([plain_features(text) for text in ODD_TEXTS])
+    assert np.allclose(language._features(pa.array(ODD_TEXTS)), expected, atol=1e-6)
+
+
+def test_the_solver_reaches_the_optimum_that_gradient_descent_finds():
+    dice = np.random.default_rng(0)
+    stored = dice.normal(size=(60, 5)).astype(np.float16)
+    features = stored.astype(float)
+    signs = np.where(features[:, 0] + dice.normal(size=60) > 0, 1, -1)
+    weights = np.zeros(5)
+    for _ in range(5000):
+        shortfall = np.maximum(1 - signs * (features @ weights), 0)
+        weights -= 0.002 * (weights - 2 * (signs * shortfall) @ features)
+    columns = {"rank": range(60), "lang": ["x"] * 60, "sign": signs}
+    rows = pa.table({**columns, "features": [row.tobytes() for row in stored]})
+    found = language._fit_machine(rows, LanguageTraining(cost=1, epochs=400))
+    assert found == pytest.approx(weights, abs=1e-4)
+
+
+def test_votes_go_by_wins_then_by_the_worst_margin_then_by_order():
+    pairs = list(combinations(range(4), 2))
+    margins = np.random.default_rng(0).integers(-2, 3, (2000, len(pairs))).astype(float)
+    winners, _ = language._vote(margins, np.eye(len(pairs)), 4)
+    for row, winner in zip(margins, winners, strict=True):
+        leads = [[], [], [], []]
+        for (first, second), margin in zip(pairs, row, strict=True):
+            leads[first].append(margin)
+            leads[second].append(-margin)
+        assert winner == max(range(4), key=lambda n: (sum(x > 0 for x in leads[n]), min(leads[n])))
+
+
 def test_without_labels_nothing_is_predicted_and_little_rejected(spark):
     docs = spark.createDataFrame([(1, "words", None), (2, "?", None)], LABELLED)
     blank = fit_languages(docs)

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -45,10 +47,22 @@ def test_every_stage_takes_odd_rows_and_clashing_columns(spark, supplied_dir):
     labels = ("en", "fr", None)
     rows = [(n or None, text, labels[n % 3], None, None) for n, text in enumerate(ODD_TEXTS)]
     docs = with_clashing(spark.createDataFrame(rows * 2, schema), "score", "n_removed", "start")
-    for name, stage in STAGES:
-        result = stage(spark, docs.coalesce(2), supplied_dir).toArrow()
-        assert result.num_rows
-        assert result.column_names == COLUMNS or name == STAGES[-1][0]
+    results = [stage(spark, docs.coalesce(2), supplied_dir).toArrow() for _, stage in STAGES]
+    assert [result.column_names for result in results[:-1]] == [COLUMNS] * 3
+    identified, distinct, cut, pieces = (result.to_pylist() for result in results)
+
+    lettered = {n for n, text in enumerate(ODD_TEXTS) if any(map(str.isalpha, text or ""))}
+    kept = Counter(row["doc_id"] for row in identified)
+    assert {9, 10, 13} <= kept.keys() <= lettered and set(kept.values()) == {2}
+    assert {row["lang"] for row in identified} == {"en", "fr"}
+    blank, worded = [1, 2, 12], {6, *lettered} - {4}
+    assert Counter(row["doc_id"] for row in distinct) == Counter([None, None, *blank, *worded])
+    expected = [(*row[:2], None) for row in rows[:-1]] + [(13, "long words again. ", 18)]
+    assert Counter((r["doc_id"], r["text"], r["n_chars"]) for r in cut) == Counter(expected * 2)
+    for doc_id, text, *_ in rows:
+        own = [piece for piece in pieces if piece["doc_id"] == doc_id]
+        assert sum(piece["length"] for piece in own) == 2 * own[0]["doc_tokens"]
+        assert (own[0]["doc_tokens"] == 1) == (not text)
 
 
 def test_no_documents_give_no_pieces(spark, supplied_dir, tmp_path):

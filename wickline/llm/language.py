@@ -3,6 +3,9 @@
 Both steps are votes among linear support vector machines, one for each pair of families and one
 for each pair of languages within a family. A machine for two close languages thus spends all its
 weights on what tells those two apart. The only input is the text, as counts of hashed n-grams.
+
+A vote always has a winner, and with few classes a clear one. So a score also counts only the share
+of the text's letters that are in a script of the winning language.
 """
 
 from collections import defaultdict
@@ -19,8 +22,10 @@ from pyspark.sql import functions as F
 from wickline.functions.literals import small_table
 from wickline.llm.arrays import binaries, flat_bytes, hashed_counts
 from wickline.llm.expressions import columns_except
+from wickline.llm.scripts import script_shares
 from wickline.llm.tasks import once_per_worker, with_computed
 from wickline.settings import require_positive
+from wickline.sources.folders import packed_checkpoint
 
 UNDETERMINED = "und"
 
@@ -46,6 +51,8 @@ _BUCKET_BITS = 12
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 # A text on the margin of a machine, at distance 1, gets a confidence of 98%.
 _CONFIDENCE_SLOPE = 4.0
+# A language is written in the scripts that make up this share of its texts, on average.
+_LEAST_SCRIPT_SHARE = 0.03
 
 
 @dataclass(frozen=True)
@@ -70,7 +77,7 @@ class LanguageTraining:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages of each family, and the machines of each vote.
+    """The languages of each family, the machines of each vote, and each language's scripts.
 
     `machines[0]` decides between the families and `machines[1 + i]` within family `i`. Each is a
     matrix with a row of weights for every pair of classes, positive for the first of the pair.
@@ -78,9 +85,10 @@ class LanguageModel:
 
     families: list[list[str]]
     machines: list[np.ndarray]
+    scripts: dict[str, list[str]]
 
     def predict(self, texts: pa.Array) -> list[pa.Array]:
-        """The language of each text and the product of the confidences of both steps."""
+        """The language of each text and both steps' confidences times its familiar share."""
         languages, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if self.families:
             has_letter = pc.match_substring_regex(texts, _LETTER).fill_null(False)
@@ -91,6 +99,9 @@ class LanguageModel:
                 winners, within = _vote(features[rows], self.machines[1 + index], len(members))
                 languages[rows] = np.array(members, object)[winners]
                 scores[rows] = confidence[rows] * within
+            for row, shares in enumerate(_scripts(texts)):
+                familiar = self.scripts.get(languages[row], ())
+                scores[row] *= min(sum(shares.get(script, 0) for script in familiar), 1)
         return [pa.array(languages, pa.string()), pa.array(scores)]
 
 
@@ -119,8 +130,9 @@ def fit_languages(
         weights = _fit_machine(rows, training).tobytes()
         return rows.select(["vote", "machine"]).slice(0, 1).append_column("weights", [[weights]])
 
+    sample = packed_checkpoint(_sampled(examples, sizes, training.texts_per_side))
     fitted = (
-        _sampled_features(examples, sizes, training.texts_per_side)
+        _ranked_features(sample)
         .join(F.broadcast(small_table(labelled.sparkSession, sides, **columns)), "lang")
         .where("rank <= quota")
         .groupBy("vote", "machine")
@@ -131,7 +143,7 @@ def fit_languages(
         weights[vote] += row
     width = (1 << _BUCKET_BITS) + 1
     machines = [np.frombuffer(rows, np.float32).reshape(-1, width) for rows in weights]
-    return LanguageModel(families, machines)
+    return LanguageModel(families, machines, _usual_scripts(sample))
 
 
 def with_language(docs: DataFrame, model: LanguageModel, keep_text: bool = True) -> DataFrame:
@@ -141,7 +153,7 @@ def with_language(docs: DataFrame, model: LanguageModel, keep_text: bool = True)
     language. Tied votes go to the class with the better worst margin, then to the first in
     alphabetical order. Every row gives one row; columns named like the outputs are replaced.
     """
-    shared = once_per_worker(docs.sparkSession, LanguageModel, model.families, model.machines)
+    shared = once_per_worker(docs.sparkSession, LanguageModel, *vars(model).values())
     outputs = "lang_pred string, score double"
     return with_computed(docs, "text", lambda texts: shared().predict(texts), outputs, keep_text)
 
@@ -149,6 +161,9 @@ def with_language(docs: DataFrame, model: LanguageModel, keep_text: bool = True)
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """Keep the documents whose language is recognised with `min_score`, and put it in `lang`.
 
+    A text that is mostly in an unlearned script goes, however few languages were learned. An
+    unlearned language in a known script goes only if the votes on it are close.
+
     A model that knows no language has no ground to reject more than the texts without a letter.
     """
     if not model.families:
@@ -176,8 +191,8 @@ def _grouped(languages: list[str], families: Mapping[str, Sequence[str]]) -> lis
     return list(groups.values())
 
 
-def _sampled_features(examples: DataFrame, sizes: dict[str, int], wanted: int) -> DataFrame:
-    """The features of each language's distinct texts with the smallest hashes, ranked from 1.
+def _sampled(examples: DataFrame, sizes: dict[str, int], wanted: int) -> DataFrame:
+    """Each language's distinct texts with the smallest hashes.
 
     A filter on the hash lets through only a little more than is wanted, so no task gets to rank
     all the texts of a language.
@@ -186,7 +201,26 @@ def _sampled_features(examples: DataFrame, sizes: dict[str, int], wanted: int) -
     limits = small_table(examples.sparkSession, shares, lang="string", share="double")
     lot = F.shiftrightunsigned(F.xxhash64("text"), 1)
     drawn = examples.withColumn("lot", lot).join(F.broadcast(limits), "lang")
-    sample = drawn.where(F.col("lot") < F.col("share") * 2.0**63).drop("share").distinct()
+    return drawn.where(F.col("lot") < F.col("share") * 2.0**63).drop("share").distinct()
+
+
+def _scripts(texts: pa.Array) -> list[dict[str, float]]:
+    return [script_shares(text or b"") for text in texts.cast(pa.binary()).to_pylist()]
+
+
+def _usual_scripts(sample: DataFrame) -> dict[str, list[str]]:
+    def shares(texts: pa.Array) -> list[pa.Array]:
+        return [pa.array(_scripts(texts), pa.map_(pa.string(), pa.float64()))]
+
+    found = with_computed(sample, "text", shares, "shares map<string, double>", keep_input=False)
+    totals = found.select("lang", F.explode("shares")).groupBy("lang", "key").sum("value")
+    share = F.col("sum(value)") / F.sum("sum(value)").over(Window.partitionBy("lang"))
+    usual = totals.withColumn("share", share).where(F.col("share") >= _LEAST_SCRIPT_SHARE)
+    return dict(usual.groupBy("lang").agg(F.sort_array(F.collect_list("key"))).collect())
+
+
+def _ranked_features(sample: DataFrame) -> DataFrame:
+    """The features of each language's sampled texts, ranked from 1 by their hashes."""
 
     def packed_features(texts: pa.Array) -> list[pa.Array]:
         features = _features(texts).astype(np.float16)
