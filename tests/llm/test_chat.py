@@ -1,5 +1,6 @@
 """All records and turns in this file are made up for the tests."""
 
+import hashlib
 import json
 import random
 
@@ -14,6 +15,7 @@ from wickline.llm.chat_template import (
     gather_turns,
     learned_texts,
     parsed_turns,
+    read_back_digests,
     with_formatted,
 )
 
@@ -58,6 +60,13 @@ CASES = [
     ),
     ({"response": "a", "prompt": "q"}, "prompt_response", EXCHANGE),
     ({"question": "q", "answer": "a"}, "question_answer", EXCHANGE),
+    ({"question": "x", "messages": MESSAGES}, "messages", EXCHANGE),
+    ({"instruction": "q", "output": "a", "prompt": "x"}, "instruction_output", EXCHANGE),
+    (
+        {"messages": [MESSAGES[0] | {"tool_calls": []}, {"role": "gpt", "tool_calls": [{"f": 1}]}]},
+        "messages",
+        [("user", "q"), ("assistant", '<tool_calls>[{"f":1}]</tool_calls>')],
+    ),
     ({"messages": [{"from": "human", "value": "q"}]}, None, None),
     ({"prompt": "q"}, None, None),
     ([1, 2], None, None),
@@ -138,9 +147,22 @@ def test_long_conversations_are_gathered_in_parts(spark):
     rows = [(1, None, "c", "last"), (1, 2, None, None), (1, 0, "b", "x"), (1, 0, "a", "y")]
     columns = "conv_id int, turn int, role string, text string"
     table = spark.createDataFrame(rows + rows[3:], columns)
-    found = records(gather_turns(with_clashing(table, "part", "turns"), 2), "part")
+    found = gather_turns(with_clashing(table, "part", "turns"), 2).orderBy("part").collect()
     assert [pairs(row["turns"]) for row in found] == [
-        [("a", "y"), ("a", "y"), ("b", "x")],
+        [("a", "y"), ("a", "y")],
+        [("b", "x")],
         [("", "")],
         [("c", "last")],
     ]
+    assert gather_turns(table.limit(0)).isEmpty()
+
+
+def test_a_long_conversation_without_turn_numbers_is_formatted_in_small_parts(spark):
+    texts = sorted(f"<|{number % 3000}" for number in range(8000))
+    rows = [(1, None, "assistant", text) for text in reversed(texts)]
+    table = spark.createDataFrame(rows, "conv_id int, turn int, role string, text string")
+    parts = with_formatted(gather_turns(table)).withColumn("is_whole", F.lit(False))
+    assert parts.selectExpr("max(size(turns))").first() == (64,)
+    lines = "".join(f"assistant\n{text}\n" for text in texts)
+    turns, loss = (hashlib.sha256(text.encode()).hexdigest() for text in (lines, "".join(texts)))
+    assert read_back_digests(parts).first()[:5] == (1, 8000, turns, len("".join(texts)), loss)

@@ -2,7 +2,8 @@
 
 A record's fingerprint is a hash of its nested field paths, such as `messages[].role`. It selects
 the `Layout` that declares where roles and texts are, so a new source needs a declaration and no
-code. Paths that no layout mentions, such as ids and ratings, stay out of the fingerprint.
+code. Paths that no layout mentions, such as ids and ratings, stay out of the fingerprint. A record
+that mixes the paths of several layouts is fingerprinted again with each one's own, in their order.
 """
 
 import hashlib
@@ -28,6 +29,8 @@ ROLE_NAMES = {
     **dict.fromkeys(("assistant", "bot", "gpt", "model"), ASSISTANT),
 }
 
+CALL_MARKS = ("<tool_calls>", "</tool_calls>")
+
 _FINGERPRINT_DIGITS = 16
 _ANY_LENGTH = {"maxStringLen": str((1 << 31) - 1)}
 
@@ -76,12 +79,16 @@ class Single:
 
 @dataclass(frozen=True)
 class Listed:
-    """A turn for each element of an array. Its text may be a list of parts with a `part` field."""
+    """A turn for each element of an array. Its text may be a list of parts with a `part` field.
+
+    A filled field `calls` is appended to the text as JSON between `CALL_MARKS`.
+    """
 
     array: str
     role: str
     text: str
     part: str | None = None
+    calls: str | None = None
 
     def paths(self) -> tuple[list[str], list[str]]:
         role, text = f"{self.array}[].{self.role}", f"{self.array}[].{self.text}"
@@ -94,6 +101,11 @@ class Listed:
                 parts = _at(element, self.text, ArrayType(StructType().add(self.part, "string")))
                 joined = F.when(text.startswith("["), F.array_join(parts[self.part], "\n"))
                 text = F.coalesce(joined, text)
+            if self.calls:
+                calls = F.when(element.contains(self.calls), _at(element, self.calls))
+                opening, closing = map(F.lit, CALL_MARKS)
+                marked = F.concat(opening, F.nullif(calls, F.lit("[]")), closing)
+                text = F.concat_ws("", text, marked)
             return _turn(_at(element, self.role), text)
 
         return F.transform(_at(record, self.array, ArrayType(StringType())), turn)
@@ -101,17 +113,15 @@ class Listed:
 
 @dataclass(frozen=True)
 class Layout:
-    """Where a kind of record keeps its turns, in order, and which known paths it may also have."""
+    """Where a kind of record keeps its turns, in order."""
 
     name: str
     sources: tuple[Single | Listed, ...]
-    ignored: tuple[str, ...] = ()
 
     def shapes(self) -> Iterator[set[str]]:
         """Every set of paths that a record of this layout can have."""
         required = [path for source in self.sources for path in source.paths()[0]]
         optional = [path for source in self.sources for path in source.paths()[1]]
-        optional += self.ignored
         for count in range(len(optional) + 1):
             for present in combinations(optional, count):
                 yield _with_parents([*required, *present])
@@ -120,7 +130,7 @@ class Layout:
 _PREAMBLE = Single(SYSTEM, "system", optional=True)
 
 LAYOUTS = (
-    Layout("messages", (_PREAMBLE, Listed("messages", "role", "content", "text")), ("prompt",)),
+    Layout("messages", (_PREAMBLE, Listed("messages", "role", "content", "text", "tool_calls"))),
     Layout("conversations", (_PREAMBLE, Listed("conversations", "from", "value"))),
     Layout("dialogue", (Listed("dialogue.turns", "speaker", "utterance"),)),
     Layout(
@@ -166,20 +176,22 @@ def with_turns(
         return _turn(F.coalesce(looked_up(role_names, F.lower(turn.role)), turn.role), turn.text)
 
     def converted(record: Column) -> Column:
-        paths = F.sort_array(F.array_intersect(field_paths(record, depth), F.lit(sorted(known))))
-        digest = F.substring(F.sha2(F.array_join(paths, "\n"), 256), 1, _FINGERPRINT_DIGITS)
-
-        def selected(fingerprint: Column) -> Column:
-            name = looked_up(names, fingerprint)
+        def identified(paths: Column) -> Column:
+            fingerprint = _fingerprint(paths, known)
+            each_own = (_layout_names([layout]) for layout in layouts)
+            later = (looked_up(own, _fingerprint(paths, among)) for own, among in each_own)
+            name = F.coalesce(looked_up(names, fingerprint), *later)
+            return F.struct(fingerprint.alias("fingerprint"), name.alias("layout"))
+
+        def selected(found: Column) -> Column:
+            name = found.layout
             options = (
                 F.when(name == layout.name, F.concat(*(s.turns(record) for s in layout.sources)))
                 for layout in layouts
             )
-            turns = F.transform(F.coalesce(*options), renamed)
-            outputs = {"fingerprint": fingerprint, "layout": name, "turns": turns}
-            return F.struct(*(value.alias(label) for label, value in outputs.items()))
+            return found.withField("turns", F.transform(F.coalesce(*options), renamed))
 
-        return computed_once(digest, selected)
+        return computed_once(computed_once(field_paths(record, depth), identified), selected)
 
     return with_fields(records, computed_once(document, converted))
 
@@ -195,6 +207,11 @@ def field_paths(document: Column, depth: int) -> Column:
     return _paths(F.try_parse_json(F.regexp_replace(document, _KEY_OR_VALUE, "$1$2$3")), depth)
 
 
+def _fingerprint(paths: Column, among: set[str]) -> Column:
+    known = F.sort_array(F.array_intersect(paths, F.lit(sorted(among))))
+    return F.substring(F.sha2(F.array_join(known, "\n"), 256), 1, _FINGERPRINT_DIGITS)
+
+
 def _paths(value: Column, depth: int) -> Column:
     entries = F.map_entries(F.try_variant_get(value, "$", "map<string, variant>"))
 

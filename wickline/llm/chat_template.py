@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from wickline.llm.chat_layouts import ASSISTANT
 from wickline.llm.expressions import computed_once, with_fields
+from wickline.llm.skew import with_position
+from wickline.operators.lookups import broadcast_if_small
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
@@ -30,16 +32,26 @@ def unescaped(text: Column) -> Column:
 def gather_turns(rows: DataFrame, turns_per_part: int = 64) -> DataFrame:
     """Gather rows of `conv_id`, `turn`, `role` and `text` into arrays of `turns`.
 
-    A conversation gives a row for each `part` of so many turn numbers, so that none has to fit in
-    one task. Its formatted parts, joined in order, are its formatted text.
+    A conversation gives a row for each `part` of at most so many turns, so that none has to fit in
+    one task. Parts go by turn number, and by rank where too many rows share those numbers. The
+    formatted parts, joined in order, are the conversation's formatted text.
 
     Every row is a turn, repeated ones too. Ties in `turn` are ordered by role and text, and rows
-    without a turn number come last. A null role or text becomes empty.
+    without a turn number come last. A null role or text becomes empty. Other columns are ignored,
+    and an empty table gives no rows.
     """
     turn = F.coalesce(F.col("turn").cast("bigint"), F.lit((1 << 63) - 1))
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    part = F.call_function("div", turn, F.lit(turns_per_part))
-    keyed = rows.select("conv_id", part.alias("part"), F.struct(turn, role, text).alias("turn"))
+    block = F.struct("conv_id", F.call_function("div", turn, F.lit(turns_per_part)).alias("number"))
+    blocks = rows.select(block.alias("block"), F.struct(turn, role, text).alias("turn"))
+    placed = blocks.withColumn("position", F.lit(0))
+    counts = blocks.groupBy("block").count()
+    crowded = broadcast_if_small(counts.where(F.col("count") > turns_per_part))
+    if not crowded.isEmpty():
+        ranked = with_position(blocks.join(crowded, "block", "left_semi"), "block", ["turn"])
+        placed = placed.join(crowded, "block", "left_anti").unionByName(ranked.drop("size"))
+    part = f"(block.number, position div {turns_per_part} AS piece) AS part"
+    keyed = placed.selectExpr("block.conv_id", part, "turn")
     ordered = F.sort_array(F.collect_list("turn"))
     turns = F.transform(ordered, lambda t: F.struct(t.role.alias("role"), t.text.alias("text")))
     return keyed.groupBy("conv_id", "part").agg(turns.alias("turns"))
@@ -95,3 +107,34 @@ def learned_texts(formatted: Column, loss_spans: Column) -> Column:
     return F.transform(
         loss_spans, lambda span: unescaped(F.substr(formatted, span.start + 1, span.length))
     )
+
+
+def read_back_digests(parts: DataFrame) -> DataFrame:
+    """Digest each conversation's turns and learned text, as read back from its formatted parts.
+
+    SHA-256 cannot be taken in pieces, so the parts of a conversation meet again here. One whose
+    only part is marked `is_whole` is digested before that shuffle.
+    """
+    formatted = F.col("formatted")
+    read_back = parts.select(
+        "conv_id",
+        "part",
+        "is_whole",
+        parsed_turns(formatted).alias("turns"),
+        F.array_join(learned_texts(formatted, F.col("loss_spans")), "").alias("loss"),
+        F.length(formatted).alias("formatted_chars"),
+    )
+
+    def digest(text: Column) -> Column:
+        piece = F.when(F.col("is_whole"), F.sha2(text, 256)).otherwise(text).alias("piece")
+        joined = F.array_join(F.sort_array(F.collect_list(F.struct("part", piece))).piece, "")
+        return F.when(F.bool_or("is_whole"), joined).otherwise(F.sha2(joined, 256))
+
+    lines = F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n")))
+    return read_back.groupBy("conv_id").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        digest(F.array_join(lines, "")).alias("turns_sha256"),
+        F.sum(F.length("loss")).alias("loss_chars"),
+        digest(F.col("loss")).alias("loss_sha256"),
+        F.sum("formatted_chars").alias("formatted_chars"),
+    )
