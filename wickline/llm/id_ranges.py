@@ -1,33 +1,86 @@
 """Cutting a table into ranges of ids, to work in id order without sorting it all in one place."""
 
 import json
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_RANGES = 1 << 16
-_SAMPLES_PER_RANGE = 16
+from wickline.llm.skew import with_position
 
+MAX_LOTS = 1 << 16
+_MARKS_PER_RANGE = 16
 
-def range_bounds(rows: DataFrame, id_column: str, rows_per_range: int) -> list[int]:
-    """Ascending ids of the table, about `rows_per_range` rows apart and below its largest.
 
-    They are picked by a hash, so they depend on the ids alone and not on the table's layout. Ranges
-    grow where there would be more than `MAX_RANGES`, which bounds the ids that are fetched.
+@dataclass(frozen=True)
+class IdRanges:
+    """A hash marks one `doc_id` in `stride`, and a range ends with every sixteenth marked id.
+
+    Ranges thus depend neither on the table's layout nor on its size. Rows are shuffled in at most
+    `MAX_LOTS` lots of whole ranges, and only the `bounds` of those are fetched.
     """
-    ids = rows.select(F.col(id_column).cast("bigint").alias("id")).dropna()
-    stride = max(max(rows_per_range, ids.count() // MAX_RANGES) // _SAMPLES_PER_RANGE, 1)
-    sample = ids.where(F.pmod(F.xxhash64("id"), F.lit(stride)) == 0).distinct()
-    picked = sorted(sample.toArrow()["id"].to_pylist())
-    return picked[_SAMPLES_PER_RANGE - 1 : -1 : _SAMPLES_PER_RANGE]
 
+    stride: int
+    ranges_per_lot: int
+    bounds: list[int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, rows_per_range: int) -> Self:
+        stride = max(rows_per_range // _MARKS_PER_RANGE, 1)
+        marked = rows.select("doc_id", F.lit(0).alias("all")).where(_is_marked(stride)).distinct()
+        marks = with_position(marked, "all", ["doc_id"])
+        ranges_per_lot = max(math.ceil(marks.count() / _MARKS_PER_RANGE / MAX_LOTS), 1)
+        ends = marks.where((F.col("position") + 1) % (ranges_per_lot * _MARKS_PER_RANGE) == 0)
+        return cls(stride, ranges_per_lot, sorted(ends.toArrow()["doc_id"].to_pylist()))
+
+    def lot(self) -> Column:
+        """How many bounds lie below the id, by binary search. A null id is in lot 0."""
+        table = F.from_json(F.lit(json.dumps(self.bounds)), "array<bigint>")
+        steps = [1 << bit for bit in reversed(range(max(len(self.bounds).bit_length(), 1)))]
+
+        def advance(below: Column, step: Column) -> Column:
+            is_beyond = F.get(table, below + step - 1) < F.col("doc_id")
+            return F.when(is_beyond, below + step).otherwise(below)
+
+        return F.aggregate(F.lit(steps), F.lit(0), advance)
 
-def range_of(row_id: Column, bounds: list[int]) -> Column:
-    """How many bounds lie below the id, by binary search. A null id is in range 0."""
-    table = F.from_json(F.lit(json.dumps(bounds)), "array<bigint>")
-    steps = [1 << bit for bit in reversed(range(max(len(bounds).bit_length(), 1)))]
+    def in_order(self, rows: DataFrame, *ties: str) -> DataFrame:
+        """Add `id_range`, and bring each range's rows together in order of id, by one shuffle."""
+        order = Window.partitionBy("lot").orderBy("doc_id", *ties)
+        passed = F.lag(F.when(_is_marked(self.stride), F.col("doc_id"))).over(order)
+        marks = F.count_if(F.col("passed") != F.col("doc_id")).over(order)
+        first = F.col("lot").cast("bigint") * self.ranges_per_lot
+        lots = rows.withColumn("lot", self.lot()).withColumn("passed", passed)
+        numbered = lots.withColumn("id_range", first + F.floor(marks / _MARKS_PER_RANGE))
+        return numbered.drop("lot", "passed")
+
+
+def with_next_smaller(
+    rows: DataFrame, columns: Sequence[str], rows_per_range: int = 256
+) -> DataFrame:
+    """Add as `next_<name>` some columns of the row with the next smaller `doc_id`.
+
+    The smallest id gets those of the largest, and a lone row its own. Null ids come before all, and
+    rows with the same id follow one another. The last row of each lot also visits the following
+    lot, so one shuffle serves all rows.
+    """
+    ranges = IdRanges.of(rows, rows_per_range)
+    largest = rows.agg(F.max("doc_id")).first()[0]
+    ends = {*ranges.bounds, largest}
+    is_last = F.lit(True) if largest is None else F.expr(f"doc_id IN ({', '.join(map(str, ends))})")
+    visits = F.when(is_last, F.lit([0, 1])).otherwise(F.lit([0]))
+    order = Window.partitionBy("_lot").orderBy(F.desc("_visitor"), "doc_id")
+    return (
+        rows.withColumn("_visitor", F.explode(visits))
+        .withColumn("_lot", (ranges.lot() + F.col("_visitor")) % len(ends))
+        .withColumns({f"next_{name}": F.lag(name).over(order) for name in columns})
+        .where("_visitor = 0")
+        .drop("_visitor", "_lot")
+    )
 
-    def advance(below: Column, step: Column) -> Column:
-        return F.when(F.get(table, below + step - 1) < row_id, below + step).otherwise(below)
 
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+def _is_marked(stride: int) -> Column:
+    return F.col("doc_id").isNotNull() & (F.pmod(F.xxhash64("doc_id"), F.lit(stride)) == 0)

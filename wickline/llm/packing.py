@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wickline.llm.arrays import binaries, offsets_of, ranges
 from wickline.llm.byte_tokens import ByteTokenizer, load_byte_tokenizer
-from wickline.llm.id_ranges import range_bounds, range_of
+from wickline.llm.id_ranges import IdRanges
 from wickline.llm.tasks import once_per_worker, sliced
 from wickline.llm.token_memo import ID_TYPE
 from wickline.settings import require_positive
@@ -74,7 +74,6 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
     definition = load_byte_tokenizer(tokenizer_path)
     tokenizer = once_per_worker(docs.sparkSession, ByteTokenizer, definition)
     rows = docs.select(F.col("doc_id").cast("bigint"), "text")
-    id_range = range_of(F.col("doc_id"), range_bounds(rows, "doc_id", packing.docs_per_range))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         documents = (
@@ -89,8 +88,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
                 next_sequence = pieces["sequence_id"][-1].as_py() + 1
                 yield pieces
 
-    ranged = rows.withColumn("id_range", id_range).repartition("id_range")
-    return ranged.sortWithinPartitions("id_range", "doc_id", "text").mapInArrow(pack, PIECES)
+    ranged = IdRanges.of(rows, packing.docs_per_range).in_order(rows, "text")
+    return ranged.mapInArrow(pack, PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, max_tokens: int = Packing.max_tokens) -> DataFrame:
