@@ -98,6 +98,36 @@ def test_a_group_of_near_copies_is_connected_without_pairing_its_cells(spark, mo
     assert sum(compared) < 1.5 * len(texts)
 
 
+def template_pages(count: int, own_words: int) -> list[str]:
+    """Pages that share 120 words, of which every tenth has a near copy."""
+    template = made_up_words(-1, 120)
+    pages = [template + made_up_words(10 + number, own_words) for number in range(count)]
+    return [" ".join(words) for words in pages + [page[:-2] for page in pages[::10]]]
+
+
+@pytest.mark.parametrize(("count", "own_words"), [(2000, 40), (8000, 20)])
+def test_pages_of_one_template_meet_only_their_near_copies(spark, monkeypatch, count, own_words):
+    pairs, findings = [], jaccard_join._findings
+
+    def counted(members, *rest):
+        tiles = members.groupBy("low_cell", "high_cell").count()
+        pairs.append(tiles.selectExpr("sum(count * (count - 1) / 2)").first()[0])
+        return findings(members, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_findings", counted)
+    found = near_duplicate_classes(documents(spark, template_pages(count, own_words)))
+    copies = [(count + number, 10 * number, 1) for number in range(count // 10)]
+    assert sorted(found.where("doc_id != class_id").collect()) == copies
+    assert sum(pairs) < count
+
+
+def test_template_pages_on_either_side_of_the_threshold_match_a_plain_join(spark):
+    template = made_up_words(-1, 124)
+    texts = [" ".join(template + made_up_words(10 + n, 12 + n % 23)) for n in range(230)]
+    found = near_duplicate_classes(documents(spark, texts), Similarity(min_cell_texts=8))
+    assert sorted(map(tuple, found.collect())) == plain_classes(dict(enumerate(texts)))
+
+
 def test_one_row_of_each_class_stays(spark):
     words = made_up_words(0, 100)
     text, near = " ".join(words), " ".join(words[:-1])

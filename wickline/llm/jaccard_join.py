@@ -6,6 +6,9 @@ near copies has too many. Instead candidates are gathered in cells of similar te
 compares two cells at a time by a matrix product over their full n-gram sets. It returns only how
 many links each text has and which texts hang together.
 
+Pages of one template crowd into the same buckets without being near copies. A crowded bucket is
+therefore first split by an exact prefix filter, which parts only texts that cannot be linked.
+
 Where only the classes are wanted, a first pass connects each large group in time proportional to
 its size, and texts that are connected already are never compared again.
 
@@ -24,6 +27,7 @@ from pyspark.sql import functions as F
 from wickline.llm.arrays import binaries
 from wickline.llm.components import connected_components
 from wickline.llm.minhash import Banding, padded_grams, with_signature
+from wickline.llm.rare_grams import kin_of
 from wickline.llm.words import Words
 from wickline.operators.segments import spread
 from wickline.settings import require_positive
@@ -35,6 +39,7 @@ _SPREAD_CELLS = 16
 _SCOUTS = 16
 _MATRIX_ENTRIES = 1 << 22
 
+_IS_CROWDED = "size(crowds) > 0"
 _TILE = ("low_cell", "high_cell")
 _FINDINGS = "node bigint, root bigint, links bigint"
 
@@ -76,9 +81,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     without an id take no part. Other columns are ignored, and an empty table gives no rows.
     """
     signed, texts = _folded(docs, similarity)
-    candidates = _candidates(texts, similarity)
-    members = _tile_members(candidates, similarity)
-    findings = _findings(members, _bodies(candidates, docs), similarity)
+    candidates, bodies = _sifted(_candidates(texts, similarity), docs, similarity)
+    findings = _findings(_tile_members(candidates, similarity), bodies, similarity)
     by_text = (
         texts.join(findings.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .join(connected_components(findings.select("node", "root")), "node", "left")
@@ -96,8 +100,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     shares a bucket with the group but did not connect to it is still compared with all of it.
     """
     signed, texts = _folded(docs, similarity)
-    candidates = _candidates(texts, similarity)
-    bodies = packed_checkpoint(_bodies(candidates, docs))
+    candidates, bodies = _sifted(_candidates(texts, similarity), docs, similarity)
 
     def edges(members: DataFrame) -> DataFrame:
         return _findings(members, bodies, similarity).select("node", "root")
@@ -150,7 +153,7 @@ def _candidates(texts: DataFrame, similarity: Similarity) -> DataFrame:
     entries = texts.select("node", F.explode("bands").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("head"))
     shared = entries.join(packed_checkpoint(buckets.where("size > 1")), "bucket")
-    crowd = F.when(F.col("size") > similarity.min_cell_texts, F.struct("size", "head"))
+    crowd = F.when(F.col("size") > similarity.min_cell_texts, F.struct("size", "head", "bucket"))
     homes = shared.groupBy("node").agg(
         F.collect_list("bucket").alias("buckets"),
         F.collect_list(crowd).alias("crowds"),
@@ -165,6 +168,21 @@ def _bodies(candidates: DataFrame, docs: DataFrame) -> DataFrame:
     return candidates.select("node", "copies").join(texts, "node")
 
 
+def _sifted(
+    candidates: DataFrame, docs: DataFrame, similarity: Similarity
+) -> tuple[DataFrame, DataFrame]:
+    """The candidates that are left once crowded buckets are split by kin, and the bodies of all."""
+    bodies, crowded = packed_checkpoint(_bodies(candidates, docs)), candidates.where(_IS_CROWDED)
+    if crowded.isEmpty():
+        return candidates, bodies
+    texts = bodies.join(crowded, "node", "left_semi").select("node", "text")
+    kin = kin_of(texts, similarity.gram_words, similarity.threshold)
+    split = F.transform("crowds.bucket", lambda one: F.xxhash64(one, F.coalesce("root", "node")))
+    bands = F.concat(F.array_except("buckets", "crowds.bucket"), split)
+    rebanded = packed_checkpoint(candidates.join(kin, "node", "left").withColumn("bands", bands))
+    return _candidates(rebanded, similarity), bodies
+
+
 def _in_cells(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """Deal the texts of each home into as many cells as their number and their bytes call for."""
     texts, size = F.count("*"), F.sum("n_bytes")
@@ -184,7 +202,7 @@ def _scouted_cells(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     Scouts are drawn by lot from all texts of a bucket, wherever they are at home. They thus tie
     together the cells of a home, and the homes of a group. Long texts are drawn less often.
     """
-    crowded = candidates.where(F.size("crowds") > 0)
+    crowded = candidates.where(_IS_CROWDED)
     cells = _in_cells(crowded, similarity).select("home.head", "cell", "node")
     lot = F.shiftrightunsigned(F.xxhash64("node"), 1) / 2.0**63
     wanted = F.least(F.lit(_SCOUTS), F.ceil(similarity.max_cell_bytes / F.col("n_bytes")))
