@@ -2,12 +2,13 @@ import math
 import random
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import plan_of, with_clashing
 from tests.support import assert_same_rows, run_sql
 from wickline.llm.queries import NEAREST_VECTORS_SQL, nearest_vectors
-from wickline.llm.top_k import MAX_SCORE, Tiling, quantised, top_matches
+from wickline.llm.top_k import Tiling, quantised, top_matches
 
 VECTORS = "vec_id bigint, vector array<bigint>"
 TINY_TILES = Tiling(block_queries=7, shard_vectors=3, fan_in=3)
@@ -21,7 +22,7 @@ def plain_matches(vectors: dict[int, list[int]], k: int, skip_own_id: bool = Tru
             for vec_id, vector in vectors.items()
             if vec_id != query_id or not skip_own_id
         )
-        best = sorted((-max(min(score, MAX_SCORE), -MAX_SCORE), i) for score, i in products)[:k]
+        best = sorted((-score, i) for score, i in products)[:k]
         rows += [(query_id, rank, i, -negated) for rank, (negated, i) in enumerate(best, start=1)]
     return rows
 
@@ -44,13 +45,19 @@ def test_ties_repeats_and_nulls_match_a_plain_search(spark, tiling, skip_own_id)
     assert "Join" not in plan_of(found) and "Cartesian" not in plan_of(found)
 
 
-@pytest.mark.parametrize("size", [2**30, 2**62])
+@pytest.mark.parametrize("size", [2**30, 3 * 10**9])
 def test_large_scores_are_not_rounded(spark, size):
     vectors = {1: [size, 1], 2: [size, 2], 3: [size, 3], 4: [-size, 0]}
     table = spark.createDataFrame(vectors.items(), VECTORS)
     assert sorted(map(tuple, top_matches(table, table, 5).collect())) == plain_matches(vectors, 5)
 
 
+def test_a_score_beyond_a_long_is_an_error(spark):
+    table = spark.createDataFrame([(1, [2**62, 1]), (2, [2**62, 2])], VECTORS)
+    with pytest.raises(PythonException, match="does not fit in 64 bits"):
+        top_matches(table, table, 5).collect()
+
+
 def test_an_empty_side_or_a_lone_vector_gives_no_rows(spark):
     one = spark.createDataFrame([(1, [1])], VECTORS)
     for queries, candidates in ((one, one), (one, one.where("vec_id = 0")), (one.limit(0), one)):

@@ -102,8 +102,9 @@ def test_every_record_becomes_a_member_that_the_index_locates(spark, tmp_path):
         gzip.compress(b"WARC/1.0\r\nWARC-Type: resource\r\n\r\n"),
         gzip.compress(b"<html>"),
         b"not gzip",
+        gzip.compress(record(1, b"").replace(b"urn:test", b"x" * (16 << 20))),
     ],
-    ids=["cut stream", "cut record", "no length", "no record", "no gzip"],
+    ids=["cut stream", "cut record", "no length", "no record", "no gzip", "endless header"],
 )
 def test_a_damaged_archive_keeps_its_whole_records(spark, tmp_path, damage):
     report, target = normalised(spark, tmp_path, gzip.compress(record(0, b"good")) + damage)

@@ -76,7 +76,7 @@ def remove_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> D
 
     Every row gives one row. A null text stays null, and texts shorter than a window are left
     alone. Rows with the same id must be copies; they do not count as earlier than one another. A
-    null id ranks last.
+    null id ranks last. An empty table stays empty.
     """
     others = columns_except(docs, "text", "n_words", "n_removed", "removed_spans")
     shards = _sharded(docs, others, repeats.shard_bytes)

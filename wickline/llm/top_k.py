@@ -53,8 +53,8 @@ def top_matches(
     """Each query's `k` highest inner products, or all if there are fewer; ties to smaller ids.
 
     Both tables have `vec_id` and an integer `vector`; other columns are ignored. The result has
-    `query_id`, `rank` from 1, `vec_id` and `score`. Scores are exact, and stop at `MAX_SCORE` in
-    either direction.
+    `query_id`, `rank` from 1, `vec_id` and `score`. Scores are exact. If one that is to be listed
+    lies beyond `MAX_SCORE` in either direction, the search fails rather than round it.
 
     A row with a null id, vector or component takes no part. Rows with the same id must be copies,
     and count once. A shorter vector counts as padded with zeros. If either table is empty, so is
@@ -136,15 +136,19 @@ def _search_tile(
     number_type = _exact_type(queries, vectors)
     queries, vectors = queries.astype(number_type), vectors.astype(number_type)
     wanted = min(k + skip_own_id, len(ids))
-    found, scores = np.empty((2, len(query_ids), wanted), np.int64)
+    found = np.empty((len(query_ids), wanted), np.int64)
+    scores = np.empty(found.shape, number_type)
     step = max(_SCORES_AT_ONCE // max(len(ids), 1), 1)
     for start in range(0, len(query_ids) if wanted else 0, step):
         some = slice(start, start + step)
-        products = np.clip(queries[some] @ vectors.T, -MAX_SCORE, MAX_SCORE).astype(np.int64)
+        products = queries[some] @ vectors.T
         columns = _best_columns(products, wanted)
         found[some], scores[some] = ids[columns], np.take_along_axis(products, columns, axis=1)
     kept = (found != query_ids[:, None]) | (not skip_own_id)
     kept &= kept.cumsum(axis=1) <= k
-    entries = pa.StructArray.from_arrays([-scores[kept], found[kept]], ["negated", "vec_id"])
+    if np.abs(scores[kept]).max(initial=0) > MAX_SCORE:
+        raise OverflowError("An inner product does not fit in 64 bits; use a smaller scale")
+    negated = -scores[kept].astype(np.int64)
+    entries = pa.StructArray.from_arrays([negated, found[kept]], ["negated", "vec_id"])
     top = pa.ListArray.from_arrays(offsets_of(kept.sum(axis=1)), entries)
     return pa.table({"query_id": query_ids, "node": np.full(len(query_ids), node), "top": top})

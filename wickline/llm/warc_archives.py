@@ -62,7 +62,8 @@ def normalise_archives(
     repeated task leaves no half archive.
 
     Returns a row per archive with its number of records. A damaged archive keeps the records
-    before the damage and has an `error`; an empty one gives an empty archive and index.
+    before the damage and has an `error`; an empty one gives an empty archive and index. A header
+    of more than 16 MB counts as damage, while a payload may have any size.
     """
     folder = qualified(spark, target)
     listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(source)
