@@ -1,18 +1,23 @@
 """Comparing tables, and running the SQL statements of the jobs."""
 
+import csv
 import os
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.market import as_table
 from wickline import Boosting
 from wickline.plans import sql
+from wickline.sources import folders
 from wickline.sources.versioned import VersionedTable
 
 # Enough to test how a model is wired in, with leaves that suit the small made-up market. The
@@ -88,10 +93,71 @@ def stop_before_committing(monkeypatch, job, *arguments, **options) -> None:
 
     with monkeypatch.context() as patch:
         patch.setattr(VersionedTable, "commit", die)
-        with pytest.raises(RuntimeError, match="stopped on purpose"):
+        patch.setattr(folders, "write_record", die)
+        with pytest.raises(Exception, match="stopped on purpose"):
             job(*arguments, **options)
 
 
+@contextmanager
+def stopped_after_moves(monkeypatch, count: int) -> Iterator[None]:
+    """Expect the work inside to be stopped just after it has renamed so many files or folders."""
+    move, moves = folders.move, []
+
+    def move_and_die(*arguments):
+        move(*arguments)
+        moves.append(arguments)
+        if len(moves) == count:
+            raise RuntimeError("stopped on purpose")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(folders, "move", move_and_die)
+        yield
+
+
+@contextmanager
+def unreadable(paths: Iterable[Path]) -> Iterator[None]:
+    """Deliberately corrupt some files for a while, keeping their sizes and times."""
+
+    def fill(path: Path, content: bytes) -> None:
+        modified = path.stat().st_mtime_ns
+        path.write_bytes(content)
+        os.utime(path, ns=(modified, modified))
+
+    originals = {path: path.read_bytes() for path in paths}
+    assert originals
+    for path, content in originals.items():
+        fill(path, b"?" * len(content))
+    yield
+    for path, content in originals.items():
+        fill(path, content)
+
+
+def data_files(folder: str | Path) -> dict[Path, int]:
+    """Every Parquet or CSV file below a folder, hidden or not, with its time of modification."""
+    found = (path for path in Path(folder).rglob("*") if path.suffix in (".parquet", ".csv"))
+    return {path: path.stat().st_mtime_ns for path in found if path.is_file()}
+
+
+def plain_read(folder: str | Path, schema: pa.Schema) -> pa.Table:
+    """What a reader finds that is not Spark, and simply opens every data file of a folder."""
+    parts = [schema.empty_table()]
+    for path in data_files(folder):
+        if path.suffix == ".parquet":
+            parts.append(pq.ParquetFile(path).read().cast(schema))
+            continue
+        with path.open(newline="") as text:
+            lines = list(csv.DictReader(text))
+        blanks = {field.name: "" if field.type == pa.string() else None for field in schema}
+        columns = {name: [line[name] or blank for line in lines] for name, blank in blanks.items()}
+        parts.append(pa.table(columns).cast(schema))
+    return pa.concat_tables(parts)
+
+
+def assert_same_rows_as_files(actual: DataFrame | pa.Table, folder: str | Path) -> None:
+    table = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    assert_same_rows(plain_read(folder, table.schema), table)
+
+
 def local(rows: DataFrame) -> pd.DataFrame:
     return rows.toArrow().to_pandas()
 

@@ -18,6 +18,12 @@ def each_of(rows: Iterable[Sequence], **columns: str) -> Column:
     return F.inline(F.from_json(F.lit(text), f"array<struct<{ddl(columns)}>>"))
 
 
+def empty_table(spark: SparkSession, columns: dict[str, str]) -> DataFrame:
+    """A table that the optimiser knows to be empty, so that joining it costs nothing."""
+    nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items()]
+    return spark.range(0).selectExpr(*nulls).limit(0)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], **columns: str) -> DataFrame:
     """A few figures that were worked out outside Spark, as a table with the named columns."""
     return spark.range(0, 1, numPartitions=1).select(each_of(rows, **columns))

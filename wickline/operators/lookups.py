@@ -30,7 +30,12 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     execution splits the other side's hot keys.
     """
     stored = checkpoint(rows)
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+    return broadcast_counted(stored, stored.count())
+
+
+def broadcast_counted(keys: DataFrame, count: int) -> DataFrame:
+    """The same for keys that have been counted already."""
+    return F.broadcast(keys) if count <= BROADCAST_ROWS else keys
 
 
 def partition_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -14,6 +14,8 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A window's partition is at most a segment, which is small enough to buffer as objects.
     "spark.sql.windowExec.buffer.in.memory.threshold": str(DEFAULT_SEGMENT_ROWS),
+    # A micro-batch generates more classes than the default of 100, and would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

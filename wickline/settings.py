@@ -43,6 +43,11 @@ class Strategy:
             require_finite(name, value)
         require_positive("max_hold", self.max_hold)
 
+    @property
+    def labelling(self) -> dict[str, float]:
+        """The options that define a label."""
+        return {name: getattr(self, name) for name in ("take_profit", "stop_loss", "max_hold")}
+
 
 @dataclass(frozen=True)
 class Sizing:
@@ -95,8 +100,8 @@ class Boosting:
 
     A model is fitted on about `max_train_rows` of its train rows at most, picked by a hash of
     symbol and time; all held-out rows are scored. MLlib does not shrink the values of small leaves,
-    so a leaf of the pooled model needs `min_leaf_rows` rows; lower it for fewer than about 5,000
-    train rows. Per-symbol trees shrink their leaves instead.
+    so a leaf of the pooled model needs `min_leaf_rows` rows or `min_leaf_share` of all that are
+    fitted on, whichever is fewer. Per-symbol trees shrink their leaves instead.
     """
 
     trees: int = 300
@@ -106,14 +111,14 @@ class Boosting:
     feature_share: float = 0.8
     seed: int = 42
     min_leaf_rows: int = 1200
+    min_leaf_share: float = 0.125
     max_train_rows: int = 2_000_000
 
     def __post_init__(self) -> None:
         for name in ("trees", "max_depth", "min_leaf_rows", "max_train_rows"):
             require_positive(name, getattr(self, name))
-        require_share("learning_rate", self.learning_rate)
-        require_share("row_share", self.row_share)
-        require_share("feature_share", self.feature_share)
+        for name in ("learning_rate", "row_share", "feature_share", "min_leaf_share"):
+            require_share(name, getattr(self, name))
 
 
 @dataclass(frozen=True)

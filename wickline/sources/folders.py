@@ -1,5 +1,6 @@
 """Paths on any file system that Spark can reach, and the folder that the cluster shares."""
 
+import json
 import math
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,58 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def children(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names in a folder, if there is one, without those that readers of tables skip."""
+    file_system, location = _locate(spark, path)
+    listed = file_system.listStatus(location) if file_system.exists(location) else ()
+    names = (status.getPath().getName() for status in listed)
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is still free, which shows it to readers all at once."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if file_system.exists(new):
+        raise FileExistsError(target)
+    if not (file_system.mkdirs(new.getParent()) and file_system.rename(old, new)):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def move_into(spark: SparkSession, source: str, target: str) -> None:
+    """Move the files of a folder into another, new or not. After a stop this can be repeated."""
+    if not exists(spark, target):
+        move(spark, source, target)
+    for name in children(spark, source):
+        # An object store renames by copying, and a stop can leave both names behind.
+        if not exists(spark, f"{target}/{name}"):
+            move(spark, f"{source}/{name}", f"{target}/{name}")
+
+
+def write_record(spark: SparkSession, path: str, record: dict) -> None:
+    """Create a small JSON file, which appears whole or not at all."""
+    file_system, draft = _locate(spark, f"{path}.draft")
+    stream = file_system.create(draft, True)
+    try:
+        stream.write(json.dumps(record, indent=1).encode())
+    finally:
+        stream.close()
+    move(spark, f"{path}.draft", path)
+
+
+def read_record(spark: SparkSession, path: str) -> dict:
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 class OwnFolders:
     """The folders that this run has written, which are the only ones that it can remove."""
 

@@ -1,6 +1,7 @@
 """Options under which Parquet and CSV files give back exactly the values that were written."""
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
+from pyspark.sql.streaming import DataStreamReader
 
 _CSV_DIALECT = {
     "header": "true",
@@ -26,8 +27,10 @@ def file_writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
     return writer.options(**plain, partitionOverwriteMode="static")
 
 
-def file_reader(spark: SparkSession, file_format: str) -> DataFrameReader:
-    reader = spark.read.format(file_format)
+def file_reader[Reader: (DataFrameReader, DataStreamReader)](
+    reader: Reader, file_format: str
+) -> Reader:
+    reader = reader.format(file_format)
     if file_format == "csv":
         # With a null marker that no value equals, a bare field is null and "" stays empty text.
         return reader.options(**_CSV_DIALECT, multiLine=True, nullValue="\0")

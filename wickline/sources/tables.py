@@ -30,13 +30,16 @@ def read_checked(
     path: str | Sequence[str],
     columns: dict[str, str],
     optional: Sequence[str] = (),
+    folder: str | None = None,
 ) -> DataFrame:
     """The given columns of a Parquet table or of files alike, and those optional ones that it has.
 
-    Fails at once if a column is missing or mistyped.
+    Fails at once if a column is missing or mistyped. Files that are picked from a table need its
+    `folder`, for the columns that it is partitioned by.
     """
     paths = [path] if isinstance(path, str) else path
-    stored = spark.read.parquet(*paths)
+    options = {"basePath": folder} if folder else {}
+    stored = spark.read.options(**options).parquet(*paths)
     found = _column_types(stored)
     problems = [
         f"{name} should be {kind} but is {found.get(name, 'missing')}"
@@ -48,7 +51,7 @@ def read_checked(
     wanted = columns | {name: found[name] for name in optional if name in found}
     if stored.dtypes == list(wanted.items()):
         return stored
-    return spark.read.schema(ddl(wanted)).parquet(*paths).select(*wanted)
+    return spark.read.options(**options).schema(ddl(wanted)).parquet(*paths).select(*wanted)
 
 
 def read_table(

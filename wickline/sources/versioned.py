@@ -1,22 +1,16 @@
-"""Tables that grow by whole writes, so that appends and upserts survive stops and reruns."""
+"""Tables that grow by whole writes, so that appends survive stops and reruns."""
 
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from wickline.functions.literals import empty_table
 from wickline.schemas import ddl
 from wickline.sources.folders import OwnFolders, exists, matching_paths
 from wickline.sources.formats import file_reader, file_writer
 
-# A keyed table is written out in full this often, so a reader never opens more folders than this.
-FULL_WRITE_EVERY = 256
-
-# A batch log merges this many folders of one size into one of the next.
-MERGED_AT_ONCE = 8
-
 _VERSION_IN_PATH = r"/version=(\d+)/[^/]*$"
 
 
@@ -41,13 +35,13 @@ class VersionedTable:
     def is_new(self) -> bool:
         return self.next_version() == 0
 
-    def commit(self, rows: DataFrame, version: int | None = None) -> None:
-        """Store the rows, matched by column name. A version that is stored already is left alone.
+    def has(self, version: int) -> bool:
+        return exists(self.spark, f"{self._folder(version)}/_SUCCESS")
 
-        Streams pass their batch number, which makes a replayed batch harmless.
-        """
+    def commit(self, rows: DataFrame, version: int | None = None) -> None:
+        """Store the rows, matched by column name. A version that is stored already stays as is."""
         version = self.next_version() if version is None else version
-        if not exists(self.spark, f"{self._folder(version)}/_SUCCESS"):
+        if not self.has(version):
             self.stage(rows, version)
 
     def stage(self, rows: DataFrame, version: int) -> None:
@@ -75,9 +69,8 @@ class VersionedTable:
 
     def read_versions(self, versions: Sequence[int]) -> DataFrame:
         if not versions:
-            nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.columns.items()]
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
-        reader = file_reader(self.spark, self.file_format).schema(ddl(self.columns))
+            return empty_table(self.spark, self.columns)
+        reader = file_reader(self.spark.read, self.file_format).schema(ddl(self.columns))
         return reader.load([self._folder(version) for version in versions])
 
     def read_version(self, version: int) -> DataFrame:
@@ -86,95 +79,3 @@ class VersionedTable:
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A versioned table in which a row replaces the earlier one with the same key."""
-
-    writes: VersionedTable
-    keys: tuple[str, ...]
-
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Store new and changed rows, at most one per key."""
-        version = self.writes.next_version() if version is None else version
-        self.writes.commit(self._written_as(rows, version), version)
-        self.writes.retire_all_but(range(_last_full_write(version), version + 1))
-
-    def stage(self, rows: DataFrame, version: int) -> None:
-        """Upsert under a version that counts only once another table commits the same number."""
-        self.writes.stage(self._written_as(rows, version), version)
-
-    def current(self, since: int = 0, before: int | None = None) -> DataFrame:
-        """The row written last for each key, among all writes or a range of versions.
-
-        The first write read is the bulk of the table. It is only checked against the keys of the
-        later ones, and needs no shuffle while those are few.
-        """
-        before = self.writes.next_version() if before is None else before
-        first = max(since, _last_full_write(before))
-        if before - first <= 1:
-            return self.writes.read(first, before)
-        changes = self.writes.read(first + 1, before)
-        if before - first > 2:
-            version = F.regexp_extract("_metadata.file_path", _VERSION_IN_PATH, 1).cast("bigint")
-            last = F.max_by(F.struct(*changes.columns), version)
-            changes = changes.groupBy(*self.keys).agg(last.alias("row")).select("row.*")
-        return self._laid_over(changes, self.writes.read_version(first))
-
-    def _written_as(self, rows: DataFrame, version: int) -> DataFrame:
-        rows = rows.select(*self.writes.columns)
-        if version and version % FULL_WRITE_EVERY == 0:
-            return self._laid_over(rows, self.current(before=version))
-        return rows
-
-    def _laid_over(self, newer: DataFrame, older: DataFrame) -> DataFrame:
-        return newer.unionByName(older.join(newer.select(*self.keys), list(self.keys), "left_anti"))
-
-
-@dataclass(frozen=True)
-class BatchLog:
-    """The rows that a stream appends, in a number of folders that grows only logarithmically.
-
-    Every eighth batch takes the seven before it into its own folder, every 64th the 63 before it,
-    and so on. `condense` may drop outdated rows on the way. Absorbed folders are retired one batch
-    later, when no replay can need them any more.
-    """
-
-    writes: VersionedTable
-    condense: Callable[[DataFrame], DataFrame] = lambda rows: rows
-
-    def append(self, rows: DataFrame, batch_no: int) -> None:
-        """Store a batch. Numbers must count up from 0, and a replayed one is ignored."""
-        earlier = _versions_holding(batch_no)
-        absorbed = [version for version in earlier if version > batch_no - _batches_in(batch_no)]
-        rows = rows.select(*self.writes.columns)
-        if absorbed:
-            rows = self.condense(self.writes.read_versions(absorbed).union(rows))
-        self.writes.commit(rows, batch_no)
-        self.writes.retire_all_but([*earlier, batch_no])
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those before the one that is being handled."""
-        batches = self.writes.next_version() if before is None else before
-        return self.writes.read_versions(_versions_holding(batches))
-
-
-def _last_full_write(before: int) -> int:
-    return (before - 1) // FULL_WRITE_EVERY * FULL_WRITE_EVERY
-
-
-def _batches_in(version: int) -> int:
-    count = 1
-    while (version + 1) % (count * MERGED_AT_ONCE) == 0:
-        count *= MERGED_AT_ONCE
-    return count
-
-
-def _versions_holding(batches: int) -> list[int]:
-    """The folders of a batch log that hold each of its first batches exactly once."""
-    versions = []
-    while batches > 0:
-        versions.append(batches - 1)
-        batches -= _batches_in(batches - 1)
-    return versions[::-1]

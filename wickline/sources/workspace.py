@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickline.sources.folders import exists, shared_folder
 from wickline.sources.formats import file_writer
+from wickline.sources.journal import Journal
+from wickline.sources.plain_tables import PlainTable
 from wickline.sources.tables import read_checked
-from wickline.sources.versioned import BatchLog, KeyedTable, VersionedTable
+from wickline.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
+JOURNALS = "journals"
+
 
 class Workspace:
     """Named outputs below `output_dir`, or below a new folder in the cluster's shared one."""
@@ -19,6 +23,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
         self.spark = spark
         self.root = output_dir or f"{shared_folder(spark)}/wickline-{uuid.uuid4().hex}"
+        self.journals: dict[str, Journal] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -55,13 +60,14 @@ class Workspace:
     ) -> VersionedTable:
         return VersionedTable(self.spark, self.path(name), columns, file_format)
 
-    def batch_log(
-        self, name: str, columns: dict[str, str], file_format: str = "parquet"
-    ) -> BatchLog:
-        return BatchLog(self.versioned(name, columns, file_format))
+    def plain[Table: PlainTable](self, kind: type[Table], name: str, *layout: object) -> Table:
+        """A table that is changed through a journal. Its layout starts with columns and keys."""
+        return kind(self.spark, self.root, name, *layout)
 
-    def keyed(self, name: str, columns: dict[str, str], *keys: str) -> KeyedTable:
-        return KeyedTable(self.versioned(name, columns), keys)
+    def journal(self, name: str) -> Journal:
+        """Open a journal, which finishes a stopped change. Do so before reading its tables."""
+        self.journals[name] = Journal(self.spark, self.root, self.path(f"{JOURNALS}/{name}"))
+        return self.journals[name]
 
     def _write(self, name: str, rows: DataFrame, file_format: str, *partition_by: str) -> None:
         file_writer(rows, file_format).save(self.path(name), partitionBy=partition_by or None)
