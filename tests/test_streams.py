@@ -2,23 +2,48 @@
 
 import os
 import time
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
-from tests.market import awkward_tables, land, minutes, walk
-from tests.support import assert_same_rows, run_sql, stated_result
+from tests.market import START, awkward_tables, land, minutes, walk
+from tests.support import (
+    assert_same_rows,
+    assert_same_rows_as_files,
+    data_files,
+    run_sql,
+    stated_result,
+    stop_before_committing,
+    stopped_after_moves,
+    unreadable,
+)
 from wickline import Pace, Strategy
-from wickline.ml.classifier import load_model, with_probability
+from wickline.functions.clock import DAY
+from wickline.ml.classifier import with_probability
+from wickline.ml.publishing import load_model
 from wickline.plans import live, sql
-from wickline.sources import versioned
-from wickline.sources.versioned import VersionedTable
+from wickline.streaming import runner
 
 DELIVERIES = 3
 EAGER = Strategy(threshold=0.3)
 
+# The outputs whose files, read plainly, must always hold just what their job returns.
+PLAIN_OUTPUTS = {
+    live.stream_candles: "live_candles",
+    live.stream_features: "live_features",
+    live.stream_labels: "live_labels",
+    live.stream_paper_trades: "paper_ledger",
+    live.stream_alerts: "logged_alerts",
+    live.stream_signal_log: "signal_log",
+    live.stream_scores: "feed_log",
+    live.live_signal_log: "poll_log",
+    live.publish_signals: "published_log",
+}
+
 # The price that each log must show beside a score.
 PRICES = {
     "feed": f"SELECT symbol, ts, close AS price FROM ({sql.statement('stream_candles')})",
@@ -51,22 +76,20 @@ def deliver(tables, folder: Path, delivery: int) -> str:
 
 @pytest.fixture
 def run_in_pieces(spark, tables, tmp_path, monkeypatch):
-    """Run a job after each delivery. The second run first dies just after one of its writes."""
-    commit = VersionedTable.commit
-
-    def commit_and_die(*arguments):
-        commit(*arguments)
-        raise RuntimeError("stopped on purpose")
+    """Run a job after each delivery. The second run first dies amid putting its files in place."""
 
     def run(job, **options):
+        output, published = tmp_path / "out" / PLAIN_OUTPUTS.get(job, "none"), {}
         for delivery in range(DELIVERIES):
             folders = deliver(tables, tmp_path, delivery), str(tmp_path / "out")
             if delivery == 1:
-                with monkeypatch.context() as patch:
-                    patch.setattr(VersionedTable, "commit", commit_and_die)
-                    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
-                        job(spark, *folders, **options)
+                with stopped_after_moves(monkeypatch, 2):
+                    job(spark, *folders, **options)
+            published |= data_files(output)
             result = job(spark, *folders, **options)
+            assert published.items() <= data_files(output).items()
+            if job in PLAIN_OUTPUTS:
+                assert_same_rows_as_files(result, output)
         assert not spark.streams.active
         return result
 
@@ -80,6 +103,7 @@ def run_in_pieces(spark, tables, tmp_path, monkeypatch):
         live.stream_features,
         live.stream_labels,
         live.stream_alerts,
+        live.publish_signals,
         live.stream_signal_log,
         live.stream_gap_alerts,
         live.stream_resample,
@@ -112,10 +136,10 @@ def test_live_scores_equal_batch_scores_and_alerts_go_apart(
     assert_same_rows(log.select(*keys, "probability"), scored.select(*keys, "probability"))
     prices = spark.createDataFrame(run_sql(PRICES[output], awkward_dir))
     assert log.join(prices, prices.columns, "left_anti").isEmpty()
-    alerts = spark.read.parquet(f"{tmp_path}/out/{output}_alerts").drop("version")
+    alerts = spark.read.parquet(f"{tmp_path}/out/{output}_alerts")
     assert 0 < alerts.count() < log.count()
     assert_same_rows(alerts, log.where(log.probability > EAGER.threshold))
-    for path in (tmp_path / "out" / f"{output}_log").glob("*/*.csv"):
+    for path in (tmp_path / "out" / f"{output}_log").glob("*.csv"):
         assert path.read_text().startswith(",".join(log.columns))
 
 
@@ -130,53 +154,112 @@ def test_a_backlog_can_be_taken_file_by_file(spark, tables, awkward_dir, tmp_pat
         folder = deliver(tables, tmp_path, delivery)
     landed = live.stream_candles(spark, folder, str(tmp_path), Pace(files_per_batch=1))
     assert_same_rows(landed, stated_result("stream_candles", awkward_dir))
-    assert len(list((tmp_path / "live_candles").iterdir())) == DELIVERIES
+    assert len(list(tmp_path.glob("progress/live_candles/commits/[0-9]"))) == DELIVERIES
     rejected = spark.read.parquet(f"{tmp_path}/quarantine/candle_feed").select("reason").distinct()
     assert rejected.count() == 5
 
 
+@contextmanager
+def kept_running(spark, job, *arguments) -> Iterator[Future]:
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, spark, *arguments)
+        try:
+            yield running
+        finally:
+            while not running.done():
+                for query in spark.streams.active:
+                    query.stop()
+                time.sleep(0.1)
+
+
+def wait_for(path: Path) -> None:
+    deadline = time.monotonic() + 120
+    while not path.exists():
+        assert time.monotonic() < deadline
+        time.sleep(0.1)
+
+
+def land_batch(folder: Path, bars: list[tuple]) -> str:
+    """Land some bars as the feed's next file."""
+    number = len(list(folder.glob("candle_feed.parquet/*")))
+    messages = [(1000 * number + place, *bar, number) for place, bar in enumerate(bars)]
+    land(folder, "candle_feed", messages)
+    os.utime(f"{folder}/candle_feed.parquet/part-{number}.parquet", (number, number))
+    return str(folder)
+
+
+@pytest.mark.parametrize("job", [live.stream_features, live.stream_gap_alerts])
+def test_silent_symbols_cost_nothing_and_keep_their_history(spark, tmp_path, monkeypatch, job):
+    busy, quiet = walk("busy", minutes(40)), [walk(f"quiet {n}", minutes(30)) for n in range(6)]
+    folders, pace = (str(tmp_path), str(tmp_path / "out")), Pace(files_per_batch=1)
+    land_batch(tmp_path, busy[:25] + [bar for bars in quiet for bar in bars[:25]])
+    land_batch(tmp_path, busy[25:28])
+    job(spark, *folders, pace)
+    parked = list(tmp_path.glob("out/carried/*/parked/*/*.parquet"))
+    land_batch(tmp_path, busy[28:30])
+    with unreadable(parked):
+        job(spark, *folders, pace)
+    (active,) = tmp_path.glob("out/carried/*/active/version=2")
+    assert spark.read.parquet(str(active)).select("symbol").distinct().collect() == [("busy",)]
+    land_batch(tmp_path, quiet[0][20:25] + quiet[0][26:])
+    with unreadable(path for path in parked if b"quiet 0" not in path.read_bytes()):
+        stop_before_committing(monkeypatch, job, spark, *folders, pace)
+    assert_same_rows(job(spark, *folders, pace), stated_result(job.__name__, tmp_path))
+
+
 @pytest.mark.parametrize(
-    ("job", "table"), [(live.stream_candles, "live_candles"), (live.stream_labels, "live_labels")]
+    ("job", "names"),
+    [
+        (live.stream_candles, ["live_candles"]),
+        (live.stream_resample, ["carried/live_windows", "live_windows"]),
+    ],
 )
-def test_many_batches_leave_few_folders_and_lose_no_late_row(
-    spark, tmp_path, monkeypatch, job, table
+def test_only_compaction_rewrites_history_and_only_closed_days(
+    spark, tmp_path, monkeypatch, job, names
 ):
-    monkeypatch.setattr(versioned, "MERGED_AT_ONCE", 3)
-    busy, quiet = walk("busy", minutes(40)), walk("quiet", minutes(9, 0))
-    batches = [busy[3 * number : 3 * number + 4] for number in range(12)]
-    batches[0] += quiet[1:6]
-    batches[-1] += quiet
-    for number, bars in enumerate(batches):
-        messages = [(100 * number + place, *bar, number) for place, bar in enumerate(bars)]
-        folder = land(tmp_path / "in", "candle_feed", messages)
-        os.utime(f"{folder}/candle_feed.parquet/part-{number}.parquet", (number, number))
-        if number >= 10:
-            result = job(spark, folder, str(tmp_path), Pace(files_per_batch=1))
-    assert_same_rows(result, stated_result(job.__name__, folder))
-    assert len(list((tmp_path / table).iterdir())) == 4
-    assert not list(tmp_path.glob("progress/*/state"))
-    for carried in tmp_path.glob("carried/*"):
-        assert len(list(carried.iterdir())) == 4
-        last_added = spark.read.parquet(f"{carried}/version=10").select("symbol")
-        assert last_added.collect() == [("busy",)] * 3
+    closed, current = walk("X", minutes(6)), walk("X", minutes(4, START + DAY))
+    folders, pace = (str(tmp_path), str(tmp_path / "out")), Pace(files_per_batch=1)
 
+    def files(day: str) -> dict[Path, int]:
+        found = (item for name in names for item in data_files(f"{folders[1]}/{name}").items())
+        return {path: modified for path, modified in found if day in path.parent.name}
+
+    for number in range(2):
+        land_batch(tmp_path, [closed[number], current[number]])
+    job(spark, *folders, pace)
+    still_open = files("02-29")
+    private = live.compact_closed_days(spark, folders[1], min_files=2).collect()
+    assert [(row[0], str(row.day), *row[2:]) for row in private] == [
+        (name, "2024-02-28", 2, 1) for name in names[:-1]
+    ]
+    with stopped_after_moves(monkeypatch, 1):
+        live.compact_closed_days(spark, folders[1], outputs=True, min_files=2)
+    job(spark, *folders, pace)
+    compacted = files("02-28")
+    assert len(compacted) == len(names) and files("02-29") == still_open
+    land_batch(tmp_path, closed + current)
+    assert_same_rows(job(spark, *folders, pace), stated_result(job.__name__, tmp_path))
+    assert (compacted | still_open).items() < files("day=").items()
+    assert not list(tmp_path.glob("out/progress/*/state"))
 
-def test_a_continuous_job_picks_up_files_until_it_is_stopped(spark, tables, awkward_dir, tmp_path):
-    def wait_for_batch(number: int) -> None:
-        deadline = time.monotonic() + 120
-        while not (tmp_path / f"progress/logged_alerts/commits/{number}").exists():
-            assert time.monotonic() < deadline
-            time.sleep(0.1)
 
+def test_a_running_job_compacts_its_private_days_between_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "COMPACT_EVERY_SECONDS", 0)
+    monkeypatch.setattr(runner, "compact_days", partial(runner.compact_days, min_files=2))
+    for number in range(2):
+        land(tmp_path, "logged_signals", [("X", ts + number, 1.0, 0.9) for ts in (0, DAY)])
+    out, pace = tmp_path / "out", Pace(every_seconds=1, files_per_batch=1)
+    with kept_running(spark, live.stream_alerts, str(tmp_path), str(out), pace):
+        wait_for(out / f"journals/logged_log/{2:012}.done")
+    assert len(data_files(out / "carried/logged_log/day=1970-01-01")) == 1
+    assert len(data_files(out / "logged_log")) == 2
+
+
+def test_a_continuous_job_picks_up_files_until_it_is_stopped(spark, tables, awkward_dir, tmp_path):
     folder, pace = deliver(tables, tmp_path, 0), Pace(every_seconds=1)
-    with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(live.stream_alerts, spark, folder, str(tmp_path), pace)
-        try:
-            wait_for_batch(0)
-            for delivery in range(1, DELIVERIES):
-                deliver(tables, tmp_path, delivery)
-                wait_for_batch(delivery)
-        finally:
-            for query in spark.streams.active:
-                query.stop()
+    with kept_running(spark, live.stream_alerts, folder, str(tmp_path), pace) as running:
+        wait_for(tmp_path / "progress/logged_log/commits/0")
+        for delivery in range(1, DELIVERIES):
+            deliver(tables, tmp_path, delivery)
+            wait_for(tmp_path / f"progress/logged_log/commits/{delivery}")
     assert_same_rows(running.result(), stated_result("stream_alerts", awkward_dir))

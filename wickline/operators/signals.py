@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from wickline.functions.clock import MINUTE, period_no
+from wickline.functions.clock import HOUR, MINUTE, floor_time, period_no
 from wickline.functions.decisions import is_confident, paper_signal, predicted_class
 from wickline.functions.validity import first_failure, is_positive, is_probability, is_valid_bar
 from wickline.operators.candles import bar_series, by_symbol
@@ -106,6 +106,18 @@ def logged_alerts(log: DataFrame, threshold: float) -> DataFrame:
     return log.where(is_confident("probability", threshold)).dropDuplicates()
 
 
+def hourly_digest(lines: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Per symbol and UTC hour with a line: the lines and alerts received, repeats and all."""
+    hour = floor_time("logged_at", HOUR).alias("hour_start")
+    logged = lines.groupBy("symbol", hour).agg(
+        F.count("*").alias("lines"), F.avg("probability").alias("mean_probability")
+    )
+    alerted = alerts.groupBy("symbol", hour).agg(
+        F.count("*").alias("alerts"), F.max("logged_at").alias("last_alert_at")
+    )
+    return logged.join(alerted, ["symbol", "hour_start"], "left").fillna({"alerts": 0})
+
+
 def alert_outcomes(alerts: DataFrame, candles: DataFrame, strategy: Strategy) -> DataFrame:
     """Each alert with the latest bar at its moment, that bar's label, and the drift of the price.
 

@@ -4,35 +4,52 @@ Each job works off the files that have landed and returns its output table, unle
 running. Started again with the same `output_dir`, it resumes without losing or repeating a row.
 Files of the feed must land in the order in which their messages arrived; the order of rows within
 a file, and of files within a micro-batch, does not matter.
+
+A micro-batch only ever adds files to an output, so other readers and streams can follow it.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from wickline.functions.clock import MINUTE, floor_time
 from wickline.functions.decisions import is_confident
-from wickline.functions.validity import is_valid_bar
+from wickline.functions.literals import small_table
+from wickline.functions.validity import is_probability, is_valid_bar
 from wickline.ml.classifier import with_probability
 from wickline.operators import polls
 from wickline.operators.candles import invalid_rows
 from wickline.operators.feed import first_arrivals
 from wickline.operators.ledger import has_booked_return
+from wickline.operators.signals import hourly_digest
 from wickline.plans.stages import saved_model, stored_scores
-from wickline.schemas import BAR_KEY, BAR_VALUES, FEATURE_TABLE, LABEL_TABLE, TABLES
+from wickline.schemas import BAR_KEY, BAR_VALUES, FEATURE_TABLE, LABEL_TABLE, TABLES, ddl
 from wickline.settings import Boosting, Pace, Strategy
-from wickline.sources.folders import checkpoint
+from wickline.sources.compaction import PRIVATE, compact_days
+from wickline.sources.folders import children
+from wickline.sources.plain_tables import CsvLog, DayTable, RevisionTable, Write
 from wickline.sources.tables import stream_table
-from wickline.sources.versioned import BatchLog
-from wickline.sources.workspace import Workspace
+from wickline.sources.workspace import JOURNALS, Workspace
 from wickline.streaming import arrivals, history, upserts
-from wickline.streaming.runner import BatchHandler, each_batch, into_files, run_streams
+from wickline.streaming.carried import CarriedRows
+from wickline.streaming.publishing import SignalOutputs
+from wickline.streaming.runner import (
+    BatchHandler,
+    batches_done,
+    each_batch,
+    into_files,
+    run_streams,
+)
 
 # Paper trades aim a little lower than the labels that the model learns from.
 PAPER_STRATEGY = Strategy(take_profit=0.0020)
 
 _BAR_KEY_COLUMNS = {"symbol": "string", "ts": "timestamp"}
+_REVISION = {"revision": "int"}
 _SIGNAL_COLUMNS = {
     "ts": "timestamp",
     "price": "double",
@@ -41,25 +58,65 @@ _SIGNAL_COLUMNS = {
 }
 
 
-def _signal_outputs(
+def _run(
+    workspace: Workspace,
+    pace: Pace,
+    name: str,
+    stream: DataFrame,
+    handle: BatchHandler,
+    then: Callable[[], None] = lambda: None,
+    **others: DataStreamWriter,
+) -> None:
+    """Work a stream off, with its journal and its progress kept under `name`."""
+    writer = each_batch(stream, workspace.journal(name), handle, then)
+    if batches_done(workspace.journals[name]):
+        # A stop may have cut this short after the last batch.
+        then()
+    run_streams(workspace, pace, **{name: writer}, **others)
+
+
+def _seen(
+    workspace: Workspace, name: str, key_columns: dict[str, str], time: str = "ts"
+) -> DayTable:
+    return workspace.plain(DayTable, f"{PRIVATE}/{name}", key_columns, tuple(key_columns), time)
+
+
+def _lookbacks(workspace: Workspace, name: str) -> CarriedRows:
+    return CarriedRows(workspace, f"{PRIVATE}/{name}", history.HISTORY_COLUMNS, "symbol")
+
+
+def _scoring(
     workspace: Workspace,
     name: str,
     leading: dict[str, str],
     model: PipelineModel | None,
     threshold: float,
-) -> tuple[BatchLog, BatchHandler]:
-    """A CSV log, and the handler that scores feature rows into it and copies the alerts aside."""
-    log = workspace.batch_log(f"{name}_log", leading | _SIGNAL_COLUMNS, "csv")
-    alerts = workspace.batch_log(f"{name}_alerts", log.writes.columns)
+) -> tuple[SignalOutputs, history.Emitter]:
+    """A log with its alerts, and the function that scores feature rows into that log."""
+    outputs = SignalOutputs(workspace, name, leading | _SIGNAL_COLUMNS, "ts", F.col("alert"))
 
-    def score(rows: DataFrame, batch_no: int) -> None:
+    def score(rows: DataFrame) -> Write:
         scored = with_probability(model, rows, "probability")
-        flagged = scored.withColumn("alert", is_confident("probability", threshold))
-        lines = checkpoint(flagged.select(*log.writes.columns))
-        log.append(lines, batch_no)
-        alerts.append(lines.where("alert"), batch_no)
+        alert = is_confident("probability", threshold)
+        return outputs.log.appending(scored.withColumn("alert", alert))
+
+    return outputs, score
+
 
-    return log, score
+def _published(
+    workspace: Workspace, pace: Pace, name: str, lines: DataFrame, threshold: float
+) -> SignalOutputs:
+    """Publish each distinct line once. Repeats are looked up in a private table, not in the log."""
+    columns, is_alert = TABLES["logged_signals"], is_confident("probability", threshold)
+    outputs = SignalOutputs(workspace, name, columns, "logged_at", is_alert)
+    seen = _seen(workspace, outputs.log.name, columns, "logged_at")
+
+    def publish(batch: DataFrame, batch_no: int) -> list[Write]:
+        fresh = arrivals.unseen(batch.distinct(), seen, batch_no)
+        return [seen.appending(fresh), outputs.log.appending(fresh)]
+
+    _run(workspace, pace, outputs.log.name, lines, publish, outputs.send_alerts)
+    return outputs
 
 
 def _valid_feed(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
@@ -79,22 +136,19 @@ def live_signal_log(
     workspace = Workspace(spark, output_dir)
     model = saved_model(workspace, data_dir, model_path, strategy, boosting)
     leading = {"poll_id": "bigint", "symbol": "string", "logged_at": "timestamp"}
-    log, score = _signal_outputs(workspace, "poll", leading, model, strategy.threshold)
-    seen = workspace.batch_log("carried/poll_scores", leading)
+    outputs, score = _scoring(workspace, "poll", leading, model, strategy.threshold)
+    seen = _seen(workspace, "poll_scores", leading, "logged_at")
 
-    def score_once(rows: DataFrame, batch_no: int) -> None:
-        distinct = rows.dropDuplicates(["poll_id"])
-        score(arrivals.admitted(distinct, seen, batch_no, ["poll_id"], "logged_at"), batch_no)
+    def score_once(rows: DataFrame, batch_no: int) -> list[Write]:
+        fresh = arrivals.unseen(rows.dropDuplicates(["poll_id"]), seen, batch_no)
+        return [seen.appending(fresh), score(fresh)]
 
     stream = stream_table(spark, data_dir, "candle_polls", pace)
     newest = polls.each_poll_features(stream).withColumnRenamed("polled_at", "logged_at")
-    run_streams(
-        workspace,
-        pace,
-        poll_scores=each_batch(newest, score_once),
-        failed_polls=into_files(polls.failed_polls(stream), workspace.path("reports/failed_polls")),
-    )
-    return log.read()
+    failed = into_files(polls.failed_polls(stream), workspace.path("reports/failed_polls"))
+    send = outputs.send_alerts
+    _run(workspace, pace, "poll_scores", newest, score_once, send, failed_polls=failed)
+    return outputs.log.read()
 
 
 def stream_scores(
@@ -109,11 +163,11 @@ def stream_scores(
     """Score each closed bar of the feed exactly once, log it under its time, and raise alerts."""
     workspace = Workspace(spark, output_dir)
     model = saved_model(workspace, data_dir, model_path, strategy, boosting)
-    log, score = _signal_outputs(workspace, "feed", {"symbol": "string"}, model, strategy.threshold)
-    carried = workspace.versioned("carried/feed_scores", history.HISTORY_COLUMNS)
-    feed = stream_table(spark, data_dir, "candle_feed", pace)
-    run_streams(workspace, pace, feed_scores=history.live_features(feed, carried, score))
-    return log.read()
+    outputs, score = _scoring(workspace, "feed", {"symbol": "string"}, model, strategy.threshold)
+    handle = history.live_features(_lookbacks(workspace, "feed_scores"), score)
+    feed = _valid_feed(spark, data_dir, pace)
+    _run(workspace, pace, "feed_scores", feed, handle, outputs.send_alerts)
+    return outputs.log.read()
 
 
 def stream_candles(
@@ -122,19 +176,15 @@ def stream_candles(
     """Store each bar of the feed as it first arrived, and quarantine invalid messages."""
     workspace = Workspace(spark, output_dir)
     columns = TABLES["candles"] | {"msg_id": "bigint", "received_at": "timestamp"}
-    table = workspace.batch_log("live_candles", columns)
+    table = workspace.plain(DayTable, "live_candles", columns, BAR_KEY)
 
-    def land(messages: DataFrame, batch_no: int) -> None:
+    def land(messages: DataFrame, batch_no: int) -> list[Write]:
         bars = first_arrivals(messages, *BAR_VALUES)
-        table.append(arrivals.unseen(bars, table, batch_no), batch_no)
+        return [table.appending(arrivals.unseen(bars, table, batch_no))]
 
     feed = stream_table(spark, data_dir, "candle_feed", pace)
-    run_streams(
-        workspace,
-        pace,
-        live_candles=each_batch(feed.where(is_valid_bar()), land),
-        invalid_messages=into_files(invalid_rows(feed), workspace.path("quarantine/candle_feed")),
-    )
+    rejected = into_files(invalid_rows(feed), workspace.path("quarantine/candle_feed"))
+    _run(workspace, pace, table.name, feed.where(is_valid_bar()), land, invalid_messages=rejected)
     return table.read()
 
 
@@ -143,10 +193,9 @@ def stream_features(
 ) -> DataFrame:
     """Append the serving features of every new bar of the feed, from its symbol's last 200 bars."""
     workspace = Workspace(spark, output_dir)
-    table = workspace.batch_log("live_features", FEATURE_TABLE)
-    carried = workspace.versioned("carried/live_features", history.HISTORY_COLUMNS)
-    feed = stream_table(spark, data_dir, "candle_feed", pace)
-    run_streams(workspace, pace, live_features=history.live_features(feed, carried, table.append))
+    table = workspace.plain(DayTable, "live_features", FEATURE_TABLE, BAR_KEY)
+    handle = history.live_features(_lookbacks(workspace, table.name), table.appending)
+    _run(workspace, pace, table.name, _valid_feed(spark, data_dir, pace), handle)
     return table.read()
 
 
@@ -159,11 +208,10 @@ def stream_labels(
 ) -> DataFrame:
     """Append the label of every bar of the feed as soon as its outcome is known."""
     workspace = Workspace(spark, output_dir)
-    table = workspace.batch_log("live_labels", {**LABEL_TABLE, "decided_ts": "timestamp"})
-    carried = workspace.versioned("carried/live_labels", history.HISTORY_COLUMNS)
-    feed = stream_table(spark, data_dir, "candle_feed", pace)
-    writer = history.live_labels(feed, carried, strategy, table.append)
-    run_streams(workspace, pace, live_labels=writer)
+    columns = {**LABEL_TABLE, "decided_ts": "timestamp"}
+    table = workspace.plain(DayTable, "live_labels", columns, BAR_KEY)
+    handle = history.live_labels(_lookbacks(workspace, table.name), strategy, table.appending)
+    _run(workspace, pace, table.name, _valid_feed(spark, data_dir, pace), handle)
     return table.read()
 
 
@@ -177,12 +225,13 @@ def stream_paper_trades(
 ) -> DataFrame:
     """Paper-trade the feed on stored scores, and append each trade with the equity as it closes."""
     workspace = Workspace(spark, output_dir)
-    ledger = workspace.batch_log("paper_ledger", history.PAPER_TRADE_COLUMNS)
-    carried = workspace.versioned("carried/paper_ledger", history.HISTORY_COLUMNS)
-    feed = stream_table(spark, data_dir, "candle_feed", pace)
+    layout = history.PAPER_TRADE_COLUMNS, ("symbol", "entry_time"), "exit_time"
+    ledger = workspace.plain(DayTable, "paper_ledger", *layout)
+    lookbacks = _lookbacks(workspace, ledger.name)
+    balances = CarriedRows(workspace, f"{PRIVATE}/balances", history.BALANCE_COLUMNS, "symbol")
     read_scores = partial(stored_scores, spark, data_dir, scores_path)
-    writer = history.paper_trades(feed, carried, read_scores, strategy, ledger.append)
-    run_streams(workspace, pace, paper_ledger=writer)
+    handle = history.paper_trades(lookbacks, balances, read_scores, strategy, ledger.appending)
+    _run(workspace, pace, ledger.name, _valid_feed(spark, data_dir, pace), handle)
     return ledger.read()
 
 
@@ -194,17 +243,44 @@ def stream_alerts(
     threshold: float = Strategy.threshold,
 ) -> DataFrame:
     """Follow the signal log and raise one alert for every distinct line above the threshold."""
-    workspace = Workspace(spark, output_dir)
-    table = workspace.batch_log("logged_alerts", TABLES["logged_signals"])
+    lines = stream_table(spark, data_dir, "logged_signals", pace)
+    confident = lines.where(is_confident("probability", threshold))
+    return _published(Workspace(spark, output_dir), pace, "logged", confident, threshold).alerts()
 
-    def raise_once(alerts: DataFrame, batch_no: int) -> None:
-        fresh = arrivals.unseen(alerts.distinct(), table, batch_no, alerts.columns, "logged_at")
-        table.append(fresh, batch_no)
 
+def publish_signals(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    threshold: float = Strategy.threshold,
+) -> DataFrame:
+    """Publish each distinct logged line once in a CSV log, and each confident one as an alert."""
     lines = stream_table(spark, data_dir, "logged_signals", pace)
-    confident = lines.where(is_confident("probability", threshold))
-    run_streams(workspace, pace, logged_alerts=each_batch(confident, raise_once))
-    return table.read()
+    proper = lines.where(is_probability(F.col("probability")))
+    return _published(Workspace(spark, output_dir), pace, "published", proper, threshold).log.read()
+
+
+def signal_digest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    published_dir: str | None = None,
+) -> DataFrame:
+    """Sum up by symbol and hour what a reader of the CSV log and a follower of the alerts receive.
+
+    The signals are published first, unless `published_dir` names the outputs of `publish_signals`.
+    Both readers go by location, format and schema alone. The follower keeps its own progress.
+    """
+    workspace, columns = Workspace(spark, output_dir), TABLES["logged_signals"]
+    if published_dir is None:
+        publish_signals(spark, data_dir, workspace.root)
+    published = Workspace(spark, published_dir or workspace.root)
+    alerts = spark.readStream.schema(ddl(columns)).parquet(published.path("published_alerts"))
+    inbox = workspace.path("received_alerts")
+    run_streams(workspace, Pace(), received_alerts=into_files(alerts, inbox))
+    lines = published.plain(CsvLog, "published_log", columns, ()).read()
+    return hourly_digest(lines, spark.read.schema(ddl(columns)).parquet(inbox))
 
 
 def stream_signal_log(
@@ -216,16 +292,18 @@ def stream_signal_log(
 ) -> DataFrame:
     """Pair arriving scores with the feed's prices, and keep them in a CSV signal log."""
     workspace = Workspace(spark, output_dir)
-    log = workspace.batch_log("signal_log", arrivals.LINE_COLUMNS, "csv")
-    seen = workspace.batch_log("carried/signal_log", arrivals.HALF_COLUMNS)
+    log = workspace.plain(CsvLog, "signal_log", arrivals.LINE_COLUMNS, ("ts", "symbol"))
+    layout = arrivals.HALF_COLUMNS, arrivals.HALF_KEY
+    seen = workspace.plain(DayTable, f"{PRIVATE}/{log.name}", *layout)
 
-    def pair(halves: DataFrame, batch_no: int) -> None:
-        fresh = arrivals.admitted(arrivals.first_halves(halves), seen, batch_no, arrivals.HALF_KEY)
-        log.append(arrivals.completed_lines(fresh, seen.read(before=batch_no), threshold), batch_no)
+    def pair(halves: DataFrame, batch_no: int) -> list[Write]:
+        fresh = arrivals.unseen(arrivals.first_halves(halves), seen, batch_no)
+        lines = arrivals.completed_lines(fresh, seen, threshold)
+        return [seen.appending(fresh), log.appending(lines)]
 
     scores = stream_table(spark, data_dir, "model_scores", pace)
     feed = stream_table(spark, data_dir, "candle_feed", pace)
-    run_streams(workspace, pace, signal_log=each_batch(arrivals.line_halves(scores, feed), pair))
+    _run(workspace, pace, log.name, arrivals.line_halves(scores, feed), pair)
     return log.read()
 
 
@@ -234,19 +312,21 @@ def stream_gap_alerts(
 ) -> DataFrame:
     """Record a gap when a symbol's feed jumps over minutes, and count those that come late."""
     workspace = Workspace(spark, output_dir)
-    gaps = workspace.keyed("feed_gaps", upserts.GAP_COLUMNS, *upserts.GAP_KEY)
-    seen = workspace.batch_log("carried/feed_gaps", _BAR_KEY_COLUMNS)
-    carried = BatchLog(seen.writes.beside("marks", upserts.MARK_COLUMNS), upserts.latest_marks)
-
-    def record(messages: DataFrame, batch_no: int) -> None:
-        minutes = arrivals.admitted(first_arrivals(messages), seen, batch_no)
-        marks = upserts.latest_marks(carried.read(before=batch_no))
-        gaps.upsert(upserts.changed_gaps(minutes, marks, gaps.current(before=batch_no)), batch_no)
-        carried.append(upserts.latest_marks(minutes.withColumnRenamed("ts", "mark")), batch_no)
+    layout = upserts.GAP_COLUMNS | _REVISION, upserts.GAP_KEY, "gap_end"
+    gaps = workspace.plain(RevisionTable, "feed_gaps", *layout)
+    seen = _seen(workspace, gaps.name, _BAR_KEY_COLUMNS)
+    carried = CarriedRows(workspace, f"{PRIVATE}/feed_marks", upserts.MARK_COLUMNS, "symbol")
+
+    def record(messages: DataFrame, batch_no: int) -> list[Write]:
+        minutes = arrivals.unseen(first_arrivals(messages), seen, batch_no)
+        marks = carried.fetch(minutes, batch_no)
+        changed = upserts.changed_gaps(minutes, marks, gaps).withColumn("revision", F.lit(batch_no))
+        moved = upserts.latest_marks(marks.union(minutes.select(*BAR_KEY)))
+        return [seen.appending(minutes), gaps.appending(changed), *carried.saving(moved, batch_no)]
 
     minutes = _valid_feed(spark, data_dir, pace).withColumn("ts", floor_time("ts", MINUTE))
-    run_streams(workspace, pace, feed_gaps=each_batch(minutes, record))
-    return gaps.current()
+    _run(workspace, pace, gaps.name, minutes, record)
+    return gaps.current(gaps.read()).drop("revision")
 
 
 def stream_resample(
@@ -258,17 +338,18 @@ def stream_resample(
 ) -> DataFrame:
     """Keep candles of several minutes up to date from the feed, late bars included."""
     workspace = Workspace(spark, output_dir)
-    table = workspace.keyed("live_windows", upserts.WINDOW_COLUMNS, *BAR_KEY)
-    seen = workspace.batch_log("carried/live_windows", _BAR_KEY_COLUMNS)
+    columns = upserts.WINDOW_COLUMNS | _REVISION
+    table = workspace.plain(RevisionTable, "live_windows", columns, BAR_KEY)
+    seen = _seen(workspace, table.name, _BAR_KEY_COLUMNS)
 
-    def update(messages: DataFrame, batch_no: int) -> None:
-        bars = arrivals.admitted(first_arrivals(messages, *BAR_VALUES), seen, batch_no)
-        changed = upserts.changed_windows(bars, table.current(before=batch_no), minutes * MINUTE)
-        table.upsert(changed, batch_no)
+    def update(messages: DataFrame, batch_no: int) -> list[Write]:
+        bars = arrivals.unseen(first_arrivals(messages, *BAR_VALUES), seen, batch_no)
+        changed = upserts.changed_windows(bars, table, minutes * MINUTE)
+        revised = changed.withColumn("revision", F.lit(batch_no))
+        return [seen.appending(bars), table.appending(revised)]
 
-    feed = _valid_feed(spark, data_dir, pace)
-    run_streams(workspace, pace, live_windows=each_batch(feed, update))
-    return table.current().drop("first_ts", "last_ts")
+    _run(workspace, pace, table.name, _valid_feed(spark, data_dir, pace), update)
+    return table.current(table.read()).drop("first_ts", "last_ts", "revision")
 
 
 def stream_run_metrics(
@@ -276,15 +357,31 @@ def stream_run_metrics(
 ) -> DataFrame:
     """Keep each run's trade count, win rate, profit factor, expectancy and equity current."""
     workspace = Workspace(spark, output_dir)
-    table = workspace.keyed("run_totals", upserts.RUN_TOTAL_COLUMNS, "run_id")
+    totals = CarriedRows(workspace, "run_totals", upserts.RUN_TOTAL_COLUMNS, "run_id")
     trade_key = {"trade_id": "bigint", "entry_time": "timestamp"}
-    seen = workspace.batch_log("carried/run_totals", trade_key)
+    seen = _seen(workspace, "run_totals", trade_key, "entry_time")
 
-    def update(rows: DataFrame, batch_no: int) -> None:
-        trades = arrivals.admitted(rows.distinct(), seen, batch_no, ["trade_id"], "entry_time")
-        table.upsert(upserts.changed_run_totals(trades, table.current(before=batch_no)), batch_no)
+    def update(rows: DataFrame, batch_no: int) -> list[Write]:
+        trades = arrivals.unseen(rows.distinct(), seen, batch_no)
+        changed = upserts.changed_run_totals(trades, totals.fetch(trades, batch_no))
+        return [seen.appending(trades), *totals.saving(changed, batch_no)]
 
     booked = stream_table(spark, data_dir, "trade_log", pace).where(has_booked_return())
-    needed = booked.select(*trade_key, "run_id", "pnl")
-    run_streams(workspace, pace, run_totals=each_batch(needed, update))
-    return upserts.run_metrics(table.current())
+    _run(workspace, pace, "run_totals", booked.select(*trade_key, "run_id", "pnl"), update)
+    return upserts.run_metrics(totals.everything(batches_done(workspace.journals["run_totals"])))
+
+
+def compact_closed_days(
+    spark: SparkSession, data_dir: str, outputs: bool = False, min_files: int = 8
+) -> DataFrame:
+    """Merge the small files of closed days in a job's output folder, and list the days merged.
+
+    Run this between the runs of a job; one that keeps running does it for itself. With `outputs`,
+    result tables are merged as well as private ones, which a stream that follows them would read
+    as new rows. Signal logs and alerts are never touched.
+    """
+    workspace = Workspace(spark, data_dir)
+    journals = map(workspace.journal, children(spark, workspace.path(JOURNALS)))
+    days = [day for journal in journals for day in compact_days(journal, outputs, min_files)]
+    files = dict.fromkeys(("files_before", "files_after"), "bigint")
+    return small_table(spark, days, table_name="string", day="date", **files)

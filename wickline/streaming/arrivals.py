@@ -1,22 +1,17 @@
 """Making a row of a stream count once, however late or often it arrives.
 
 A watermark would drop late rows, and keyed state without one would grow into a second copy of the
-table. So each micro-batch is checked against the rows already stored for the days that it touches.
+table. So each micro-batch looks its own keys up among the stored rows of the days that it touches.
 """
 
-import operator
-from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.decisions import paper_signal
 from wickline.functions.validity import is_probability, is_valid_bar
-from wickline.operators.lookups import during_days_of
 from wickline.schemas import ARRIVAL, BAR_KEY
 from wickline.sources.folders import checkpoint
-from wickline.sources.versioned import BatchLog
+from wickline.sources.plain_tables import DayTable
 
 HALF_COLUMNS = {"symbol": "string", "ts": "timestamp", "half": "string", "value": "double"}
 HALF_KEY = (*BAR_KEY, "half")
@@ -29,24 +24,14 @@ LINE_COLUMNS = {
 }
 
 
-def unseen(
-    rows: DataFrame, seen: BatchLog, batch_no: int, keys: Sequence[str] = BAR_KEY, time: str = "ts"
-) -> DataFrame:
-    """The rows whose keys no earlier batch has stored. Equal keys must imply an equal `time`."""
+def unseen(rows: DataFrame, seen: DayTable, batch_no: int) -> DataFrame:
+    """A checkpoint of the rows whose keys no earlier batch has stored."""
+    offered = checkpoint(rows)
     if not batch_no:
-        return rows
-    known = seen.read(before=batch_no).where(during_days_of(rows, time))
-    same = reduce(operator.and_, (rows[name].eqNullSafe(known[name]) for name in keys))
-    return rows.join(known, same, "left_anti")
-
-
-def admitted(
-    rows: DataFrame, seen: BatchLog, batch_no: int, keys: Sequence[str] = BAR_KEY, time: str = "ts"
-) -> DataFrame:
-    """The unseen rows, after noting them as seen."""
-    fresh = checkpoint(unseen(rows, seen, batch_no, keys, time))
-    seen.append(fresh, batch_no)
-    return fresh
+        return offered
+    key = F.struct(*seen.keys).alias("_key")
+    known = seen.matching(offered.select(*seen.keys)).select(key)
+    return checkpoint(offered.select("*", key).join(known, "_key", "left_anti").drop("_key"))
 
 
 def line_halves(scores: DataFrame, feed: DataFrame) -> DataFrame:
@@ -64,9 +49,9 @@ def first_halves(halves: DataFrame) -> DataFrame:
     return halves.groupBy(*HALF_KEY).agg(first.alias("value"))
 
 
-def completed_lines(fresh: DataFrame, earlier: DataFrame, threshold: float) -> DataFrame:
+def completed_lines(fresh: DataFrame, earlier: DayTable, threshold: float) -> DataFrame:
     """The log lines whose second half is among the fresh ones."""
-    waiting = earlier.where(during_days_of(fresh)).join(fresh, list(BAR_KEY), "left_semi")
+    waiting = earlier.matching(fresh.select(*BAR_KEY))
     halves = waiting.unionByName(fresh).groupBy(*BAR_KEY)
     lines = halves.pivot("half", ["price", "probability"]).max("value").dropna()
     return lines.withColumn("signal", paper_signal("probability", threshold))

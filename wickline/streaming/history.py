@@ -1,22 +1,18 @@
 """Rolling windows over the live feed.
 
-Each symbol's latest bars are carried from batch to batch in a small table, rather than in keyed
-state. That lets a micro-batch use the batch operators unchanged, and lets the backlog of one busy
-symbol be spread over many tasks. A batch works only on the symbols that it holds, and adds only its
-own bars to that table; bars that have left the lookback go when the table merges its folders.
+Each symbol's latest bars are carried from batch to batch. A micro-batch fetches those of the
+symbols that it holds, puts its own bars behind them, and uses the batch operators unchanged.
 """
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from wickline.functions.barriers import result_label
 from wickline.functions.costs import flat_fee_return
 from wickline.functions.decisions import is_confident
 from wickline.functions.kernels import SERVING_BARS
-from wickline.functions.validity import is_valid_bar
 from wickline.operators.candles import beyond_marks, by_symbol
 from wickline.operators.features import feature_values
 from wickline.operators.labels import trade_exits
@@ -27,10 +23,14 @@ from wickline.operators.signals import with_scores
 from wickline.schemas import ARRIVAL, BAR_COLUMNS, BAR_KEY, FEATURES, TABLES
 from wickline.settings import Strategy
 from wickline.sources.folders import checkpoint
-from wickline.sources.versioned import BatchLog, KeyedTable, VersionedTable
-from wickline.streaming.runner import BatchHandler, each_batch
+from wickline.sources.plain_tables import Write
+from wickline.streaming.carried import CarriedRows
+from wickline.streaming.runner import BatchHandler
+
+Emitter = Callable[[DataFrame], Write]
 
 HISTORY_COLUMNS = TABLES["candles"]
+BALANCE_COLUMNS = {"symbol": "string", "balance": "double"}
 PAPER_TRADE_COLUMNS = {
     "symbol": "string",
     "entry_time": "timestamp",
@@ -54,83 +54,74 @@ def accepted_bars(messages: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def _following(
-    feed: DataFrame, carried: VersionedTable, depth: int, handle: Callable[[Series, int], None]
-) -> DataStreamWriter:
+    lookbacks: CarriedRows, depth: int, handle: Callable[[Series, int], list[Write]]
+) -> BatchHandler:
     """Give `handle` each batch's accepted bars, behind up to `depth` earlier ones per symbol.
 
     `recency` is 0 for the new bars and counts the earlier ones backwards from 1.
     """
 
-    def newest(rows: DataFrame) -> DataFrame:
-        # Each folder holds at most `depth` bars of a symbol, so no series needs cutting.
-        return Series(("symbol",), ("ts",), rows).latest(depth, "recency").rows
-
-    lookbacks = BatchLog(carried, condense=newest)
-
-    def advance(messages: DataFrame, batch_no: int) -> None:
-        symbols = messages.select("symbol").distinct()
-        history = newest(lookbacks.read(before=batch_no).join(symbols, "symbol", "left_semi"))
-        fresh = accepted_bars(messages, history).withColumn("recency", F.lit(0))
+    def advance(messages: DataFrame, batch_no: int) -> list[Write]:
+        # At most `depth` bars of a symbol are carried, so no series needs cutting.
+        carried = Series(("symbol",), ("ts",), lookbacks.fetch(messages, batch_no))
+        history = carried.latest(depth, "recency").rows
+        fresh = accepted_bars(messages, carried.rows).withColumn("recency", F.lit(0))
         bars = by_symbol(checkpoint(history.unionByName(fresh)))
-        handle(bars, batch_no)
-        lookbacks.append(bars.where("recency = 0").latest(depth, "recency").rows, batch_no)
+        newest = bars.keep(*BAR_COLUMNS).latest(depth, "recency").rows
+        return handle(bars, batch_no) + lookbacks.saving(newest, batch_no)
 
-    return each_batch(feed.where(is_valid_bar()), advance)
+    return advance
 
 
-def live_features(feed: DataFrame, carried: VersionedTable, emit: BatchHandler) -> DataStreamWriter:
+def live_features(lookbacks: CarriedRows, emit: Emitter) -> BatchHandler:
     """Emit the `price` and serving features of every accepted bar that has them all."""
 
-    def handle(bars: Series, batch_no: int) -> None:
+    def handle(bars: Series, _: int) -> list[Write]:
         found = bars.rolling(feature_values(serving=True, keep=["close"])).rows.where("recency = 0")
-        emit(found.selectExpr(*BAR_KEY, "close AS price", *FEATURES), batch_no)
+        return [emit(found.selectExpr(*BAR_KEY, "close AS price", *FEATURES))]
 
-    return _following(feed, carried, SERVING_BARS - 1, handle)
+    return _following(lookbacks, SERVING_BARS - 1, handle)
 
 
-def live_labels(
-    feed: DataFrame, carried: VersionedTable, strategy: Strategy, emit: BatchHandler
-) -> DataStreamWriter:
+def live_labels(lookbacks: CarriedRows, strategy: Strategy, emit: Emitter) -> BatchHandler:
     """Emit each accepted bar's label in the batch that brings the bar which decides it."""
 
-    def handle(bars: Series, batch_no: int) -> None:
+    def handle(bars: Series, _: int) -> list[Write]:
         decided = _just_closed(bars, strategy).withColumn("label", result_label())
-        emit(decided.selectExpr(*BAR_KEY, "label", "exit_time AS decided_ts"), batch_no)
+        return [emit(decided.selectExpr(*BAR_KEY, "label", "exit_time AS decided_ts"))]
 
-    return _following(feed, carried, strategy.max_hold, handle)
+    return _following(lookbacks, strategy.max_hold, handle)
 
 
 def paper_trades(
-    feed: DataFrame,
-    carried: VersionedTable,
+    lookbacks: CarriedRows,
+    balances: CarriedRows,
     read_scores: Callable[[], DataFrame],
     strategy: Strategy,
-    emit: BatchHandler,
-) -> DataStreamWriter:
+    emit: Emitter,
+) -> BatchHandler:
     """Emit the trade of every confidently scored bar when it closes, with the equity realised.
 
     The bars that are carried anyway stand for the open trades. Scores are read anew in each batch,
     so one counts if it is stored by the time that its trade closes.
     """
-    columns = {"symbol": "string", "balance": "double"}
-    balances = KeyedTable(carried.beside("balances", columns), ("symbol",))
 
-    def handle(bars: Series, batch_no: int) -> None:
+    def handle(bars: Series, batch_no: int) -> list[Write]:
         closed = checkpoint(_just_closed(bars, strategy))
         wanted = during_days_of(closed) & is_confident("prob", strategy.threshold)
         trades = checkpoint(
             with_scores(closed, read_scores().where(wanted))
             .withColumnsRenamed({"ts": "entry_time", "close": "entry_price"})
             .withColumn("pnl", flat_fee_return(strategy.fee))
-            .join(balances.current(before=batch_no), "symbol", "left")
+            .join(balances.fetch(closed, batch_no), "symbol", "left")
         )
         grown = with_equity(Series.of(trades, ["symbol"], ["exit_time", "entry_time"]))
         ledger = grown.with_columns(equity=F.expr("nvl(balance, 1) * equity"))
-        emit(ledger.rows, batch_no)
         last = F.max_by("equity", F.struct(*ledger.order))
-        balances.upsert(ledger.aggregate(last.alias("balance")), batch_no)
+        reached = ledger.aggregate(last.alias("balance"))
+        return [emit(ledger.rows), *balances.saving(reached, batch_no)]
 
-    return _following(feed, carried, strategy.max_hold, handle)
+    return _following(lookbacks, strategy.max_hold, handle)
 
 
 def _just_closed(bars: Series, strategy: Strategy) -> DataFrame:

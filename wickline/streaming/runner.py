@@ -1,27 +1,53 @@
 """Starting streaming queries with their progress kept in the job's workspace."""
 
+import logging
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from wickline.settings import Pace
+from wickline.sources.compaction import compact_days
 from wickline.sources.folders import checkpoint
+from wickline.sources.journal import Journal
+from wickline.sources.plain_tables import Write
 from wickline.sources.workspace import Workspace
 
-BatchHandler = Callable[[DataFrame, int], None]
+log = logging.getLogger(__name__)
 
+BatchHandler = Callable[[DataFrame, int], list[Write]]
 
-def each_batch(stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
-    """Give the rows of every micro-batch, and its number, to `handle`.
+COMPACT_EVERY_SECONDS = 3600
 
-    After a stop Spark replays the last batch under the same number, so a handler that commits to
-    versioned tables under that number writes every row exactly once.
+
+def batches_done(journal: Journal) -> int:
+    return journal.notes.get("batches", 0)
+
+
+def each_batch(
+    stream: DataFrame,
+    journal: Journal,
+    handle: BatchHandler,
+    then: Callable[[], None] = lambda: None,
+) -> DataStreamWriter:
+    """Commit the writes that `handle` makes of each micro-batch and its number, and call `then`.
+
+    After a stop Spark replays the last batch. The journal knows whether that was committed, so
+    every batch takes effect once, and its handler sees the tables as the batch before left them.
     """
 
     def run(batch: DataFrame, batch_no: int) -> None:
-        # The batch is read and computed once, however often the handler then uses it.
-        handle(checkpoint(batch), batch_no)
+        with journal.lock:
+            journal.catch_up()
+            done = batches_done(journal)
+            if done not in (batch_no, batch_no + 1):
+                raise RuntimeError(f"The stream is at batch {batch_no}, but its outputs at {done}")
+            if done == batch_no:
+                # The batch is read and computed once, however often the handler then uses it.
+                writes = handle(checkpoint(batch), batch_no)
+                journal.commit(writes, writer="stream", batches=batch_no + 1)
+        then()
 
     return stream.writeStream.foreachBatch(run)
 
@@ -32,17 +58,24 @@ def into_files(stream: DataFrame, path: str) -> DataStreamWriter:
 
 
 def run_streams(workspace: Workspace, pace: Pace, **writers: DataStreamWriter) -> None:
-    """Run the named queries until they end. If one fails, the others are stopped too."""
+    """Run the named queries until they end. If one fails, the others are stopped too.
+
+    While they keep running, this thread compacts their private tables' closed days between batches.
+    """
     trigger = {"availableNow": True}
     if pace.every_seconds:
         trigger = {"processingTime": f"{pace.every_seconds} seconds"}
-    running = []
+    running, compacted_at = [], time.monotonic()
     try:
         for name, writer in writers.items():
             progress = workspace.path(f"progress/{name}")
             running.append(writer.trigger(**trigger).start(checkpointLocation=progress))
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        while running := [query for query in running if not query.awaitTermination(1)]:
+            if pace.every_seconds and time.monotonic() - compacted_at > COMPACT_EVERY_SECONDS:
+                for journal in workspace.journals.values():
+                    for day in compact_days(journal):
+                        log.info("%s", day)
+                compacted_at = time.monotonic()
     finally:
         for query in running:
             query.stop()

@@ -5,13 +5,13 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.clock import MINUTE, floor_time, period_no
+from wickline.functions.clock import MINUTE, floor_time, period_no, utc_date
 from wickline.operators.candles import as_partial_candles, merge_candles
 from wickline.operators.coverage import gap_between
-from wickline.operators.lookups import during_days_of, instant
 from wickline.operators.series import Series, running_max
 from wickline.schemas import ARRIVAL, BAR_KEY, TABLES
 from wickline.sources.folders import checkpoint
+from wickline.sources.plain_tables import RevisionTable
 
 WINDOW_COLUMNS = {
     **TABLES["candles"],
@@ -27,8 +27,7 @@ GAP_COLUMNS = {
     "detected_at": "timestamp",
     "filled": "bigint",
 }
-# With the end in the key, a filter on it reaches the files of the stored gaps.
-GAP_KEY = ("symbol", "gap_start", "gap_end")
+GAP_KEY = ("symbol", "gap_start")
 MARK_COLUMNS = {"symbol": "string", "mark": "timestamp"}
 RUN_TOTAL_COLUMNS = {
     **dict.fromkeys(("run_id", "total_trades", "wins"), "bigint"),
@@ -37,16 +36,15 @@ RUN_TOTAL_COLUMNS = {
 }
 
 
-def changed_windows(bars: DataFrame, stored: DataFrame, length: int) -> DataFrame:
+def changed_windows(bars: DataFrame, stored: RevisionTable, length: int) -> DataFrame:
     """The windows that the bars fall in, merged with what is stored for those windows."""
     fresh = as_partial_candles(bars).withColumn("ts", floor_time("ts", length))
-    recent = stored.where(during_days_of(fresh))
-    touched = recent.join(fresh.select(*BAR_KEY), list(BAR_KEY), "left_semi")
+    touched = stored.current(stored.matching(fresh.select(*BAR_KEY))).drop("revision")
     return merge_candles(touched.unionByName(fresh), *BAR_KEY)
 
 
-def changed_run_totals(trades: DataFrame, stored: DataFrame) -> DataFrame:
-    """The running totals of the runs that gain trades."""
+def changed_run_totals(trades: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The running totals of the runs that gain trades, given their earlier ones."""
     fresh = trades.selectExpr(
         "run_id",
         "1L",
@@ -56,10 +54,9 @@ def changed_run_totals(trades: DataFrame, stored: DataFrame) -> DataFrame:
         "1 + pnl",
         "entry_time",
     ).toDF(*RUN_TOTAL_COLUMNS)
-    touched = stored.join(fresh.select("run_id").distinct(), "run_id", "left_semi")
     equity = F.when(F.expr("bool_or(final_equity = 0)"), 0.0).otherwise(F.product("final_equity"))
     sums = (F.sum(name).alias(name) for name in ("total_trades", "wins", "gains", "losses"))
-    runs = touched.unionByName(fresh).groupBy("run_id")
+    runs = earlier.unionByName(fresh).groupBy("run_id")
     latest = F.max("last_entry_time").alias("last_entry_time")
     return runs.agg(*sums, equity.alias("final_equity"), latest)
 
@@ -81,7 +78,7 @@ def latest_marks(marks: DataFrame) -> DataFrame:
     return marks.groupBy("symbol").agg(F.max("mark").alias("mark"))
 
 
-def changed_gaps(minutes: DataFrame, marks: DataFrame, stored: DataFrame) -> DataFrame:
+def changed_gaps(minutes: DataFrame, marks: DataFrame, stored: RevisionTable) -> DataFrame:
     """The gaps that the unseen minutes open, and the stored gaps that they help to fill."""
     arrivals = Series.of(minutes, ["symbol"], ARRIVAL).preceding(latest=running_max("ts")).rows
     before, minute = period_no("greatest(latest, mark)", MINUTE), period_no("ts", MINUTE)
@@ -93,7 +90,10 @@ def changed_gaps(minutes: DataFrame, marks: DataFrame, stored: DataFrame) -> Dat
         F.lit(0).cast("bigint").alias("filled"),
     )
     late = surprises.where(minute < before).select(*BAR_KEY)
-    recent = stored.where(F.col("gap_end") >= instant(late, F.min("ts")))
+    # Gaps are stored by the day of their end, so none before the earliest late minute's can match.
+    first_day = late.agg(F.min(utc_date("ts")).cast("string")).first()[0]
+    days = [day for day in stored.parts() if day >= first_day] if first_day else []
+    recent = stored.current(stored.read(days)).drop("revision")
     return _count_late_minutes(late, opened, recent.where("filled < missing"))
 
 
