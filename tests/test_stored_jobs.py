@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.market import START, land, micros, minutes, walk
-from tests.support import assert_same_rows, stated_result
+from tests.support import assert_same_rows, stated_result, stopped_after_moves
 from wickline import Grid, Strategy
 from wickline.functions.clock import DAY, MINUTE
 from wickline.operators import lookups
@@ -29,15 +29,16 @@ def counts(rows, name: str) -> dict:
     return dict(rows.groupBy(name).count().collect())
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        downloads.incremental_candles,
-        downloads.backfill_candles,
-        downloads.incremental_features,
-        downloads.incremental_labels,
-    ],
-)
+@pytest.mark.parametrize("job", [downloads.backfill_candles, downloads.incremental_labels])
+def test_a_stopped_or_repeated_merge_changes_no_result(spark, awkward_dir, out, monkeypatch, job):
+    for moves in (2, 1):
+        with stopped_after_moves(monkeypatch, moves):
+            job(spark, awkward_dir, out)
+    for _ in range(2):
+        assert_same_rows(job(spark, awkward_dir, out), stated_result(job.__name__, awkward_dir))
+
+
+@pytest.mark.parametrize("job", [downloads.incremental_candles, downloads.incremental_features])
 def test_a_rerun_after_a_stopped_write_adds_nothing_twice(spark, awkward_dir, tmp_path, job):
     job(spark, awkward_dir, str(tmp_path))
     (table,) = tmp_path.iterdir()

@@ -26,6 +26,7 @@ from wickline.plans import (
     monitoring,
     research,
     scores,
+    shared,
     trading,
 )
 from wickline.session import build_session
@@ -34,6 +35,7 @@ Job = Callable[..., DataFrame]
 
 JOB_MODULES = (
     downloads,
+    shared,
     archive,
     features,
     labels,

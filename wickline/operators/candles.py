@@ -1,6 +1,6 @@
 """Selecting, merging and rolling up candles."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,10 +78,10 @@ def on_days_of(few: DataFrame, many: DataFrame) -> DataFrame:
 def backfill_changes(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """The incoming bars that a stored table needs, with `action` 'inserted' or 'repaired'.
 
-    A valid stored row always stays, even if the incoming bar differs.
+    A valid stored row always stays, even if the incoming bar differs. Stored rows that cannot match
+    are best left out beforehand.
     """
-    nearby = on_days_of(incoming, stored)
-    held = nearby.groupBy(*BAR_KEY).agg(F.bool_or(is_valid_bar().eqNullSafe(True)).alias("valid"))
+    held = stored.groupBy(*BAR_KEY).agg(F.bool_or(is_valid_bar().eqNullSafe(True)).alias("valid"))
     return (
         incoming.join(held, list(BAR_KEY), "left")
         .where("valid IS NOT TRUE")
@@ -90,6 +90,17 @@ def backfill_changes(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def preferred_bars(offered: DataFrame, stored: DataFrame, sources: Sequence[str]) -> DataFrame:
+    """The offered bars that are new, or whose `source` ranks before that of the stored bar.
+
+    `supersedes` marks the latter.
+    """
+    rank, held_rank = (F.array_position(F.lit(list(sources)), F.col(n)) for n in ("source", "held"))
+    met = offered.join(stored.selectExpr(*BAR_KEY, "source AS held"), list(BAR_KEY), "left")
+    taken = met.where(F.isnull("held") | (rank < held_rank))
+    return taken.withColumn("supersedes", F.col("held").isNotNull()).drop("held")
+
+
 def as_partial_candles(bars: DataFrame) -> DataFrame:
     """Bars in the form that `merge_candles` takes and gives."""
     return bars.selectExpr(*BAR_COLUMNS, "ts AS first_ts", "ts AS last_ts", "1L AS bar_count")
