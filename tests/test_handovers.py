@@ -124,6 +124,22 @@ def test_runs_are_recorded_once_and_whole(spark, awkward_dir, out, monkeypatch):
         assert report.join(old, "run_id").isEmpty()
 
 
+def test_other_costs_or_scores_make_other_runs(spark, tmp_path, out):
+    bars = walk("X", minutes(400))
+    for name in ("backtest_runs", "trade_log"):
+        land(tmp_path, name, [])
+    land(tmp_path, "model_scores", [(*bar[:2], 0.9) for bar in bars])
+    fewer = land(tmp_path / "fewer", "model_scores", [(*bar[:2], 0.9) for bar in bars[:200]])
+    folder, run_ids = land(tmp_path, "candles", bars), set()
+    others = {"strategy": Strategy(fee=0.001)}, {"scores_path": f"{fewer}/model_scores.parquet"}
+    for options in ({}, *others):
+        report = trading.record_runs(spark, folder, out, **options).checkpoint()
+        plain = report.where("mode = 'No Leverage'").select("symbol", *METRICS)
+        assert_same_rows(plain, trading.symbol_performance(spark, folder, **options))
+        run_ids |= {row.run_id for row in report.collect()}
+    assert len(run_ids) == read_table(spark, out, "backtest_runs").count() == 6
+
+
 def test_any_ledger_with_pnl_and_an_order_is_reported_on(cramped_spark, awkward_dir, tmp_path):
     spark, folder = cramped_spark, str(tmp_path)
     backtests.slippage_backtest(spark, awkward_dir, folder)

@@ -61,6 +61,19 @@ def latest_runs(runs: DataFrame) -> DataFrame:
     return latest.select("symbol", "run.run_id", "run.mode", "run.written_at")
 
 
+def run_notes(symbols: DataFrame, trades: DataFrame, strategy: Strategy) -> DataFrame:
+    """Each symbol's `note`: the options that a run has no column for, and a checksum of its fills.
+
+    Runs on other scores or candles thereby differ too, wherever their trades do.
+    """
+    fill = F.xxhash64("entry_time", "exit_time", "entry_price", "exit_price")
+    checksums = trades.groupBy("symbol").agg(F.hex(F.bit_xor(fill)).alias("fills"))
+    options = vars(strategy).items()
+    others = (F.lit(value).alias(name) for name, value in options if name not in OPTION_DEFAULTS)
+    note = F.to_json(F.struct(*others, "fills")).alias("note")
+    return symbols.join(checksums, "symbol", "left").select("symbol", note)
+
+
 def run_pairs(
     symbols: DataFrame, strategy: Strategy, sizing: Sizing, written_at: datetime
 ) -> DataFrame:
@@ -72,7 +85,7 @@ def run_pairs(
         (LEVERAGED_MODE, (first + timedelta(seconds=1)).isoformat(), *entry, *astuple(sizing)),
     ]
     options = dict.fromkeys(OPTION_DEFAULTS, "double")
-    return symbols.select("symbol", each_of(rows, mode="string", written_at="timestamp", **options))
+    return symbols.select("*", each_of(rows, mode="string", written_at="timestamp", **options))
 
 
 def same_options(runs: DataFrame, recorded: DataFrame) -> list[Column]:

@@ -1,7 +1,6 @@
 """Stored run and trade tables that grow by whole recordings."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wickline.operators.runs import same_options, with_unused_ids
 from wickline.schemas import TABLES
@@ -36,6 +35,6 @@ class RunTables:
         new_runs = with_unused_ids(unrecorded, "run_id", used)
         own = trades.join(new_runs.select("symbol", "mode", "run_id"), ["symbol", "mode"])
         self._trades.stage(with_unused_ids(own, "trade_id", earlier_trades), version)
-        self._runs.commit(new_runs.withColumn("note", F.lit(None).cast("string")), version)
+        self._runs.commit(new_runs, version)
         stored = self._runs.read(since=1)
         return stored.join(runs, same_options(runs, stored), "left_semi")

@@ -7,17 +7,17 @@ The scores are those of the data folder, unless `scores_path` names others, such
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wickline.functions import costs
 from wickline.functions.literals import each_of
-from wickline.operators import ledger, sweeps
+from wickline.operators import ledger, selection, sweeps
 from wickline.operators.candles import bar_series, symbols_with_bars
 from wickline.operators.lookups import broadcast_if_small
-from wickline.operators.metrics import METRICS, including_idle, ledger_metrics
+from wickline.operators.metrics import METRICS, curve_metrics, including_idle, ledger_metrics
 from wickline.operators.portfolio import daily_portfolio
-from wickline.operators.runs import checked_runs, latest_runs, run_pairs
+from wickline.operators.runs import checked_runs, latest_runs, run_notes, run_pairs
 from wickline.operators.series import Series
 from wickline.operators.signals import scores_without_bar
 from wickline.plans import backtests, stages
@@ -127,6 +127,32 @@ def best_parameters(
     return best.select("symbol", "mode", "place", "take_profit", "threshold", *figures)
 
 
+def out_of_sample_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    take_profits: tuple[float, ...] = Grid.take_profits,
+    thresholds: tuple[float, ...] = Grid.thresholds,
+    folds: int = 5,
+    strategy: Strategy = Strategy(),
+    scores_path: str | None = None,
+) -> DataFrame:
+    """Trade each fold of a symbol with the setting that did best before it, and store that ledger.
+
+    A sweep picks its winners with hindsight. This shows whether they would have kept winning.
+    """
+    if folds < 2:
+        raise ValueError(f"folds must be at least 2, not {folds}")
+    workspace, grid = Workspace(spark, output_dir), Grid(take_profits, thresholds)
+    archive, scores = _archive_and_scores(spark, data_dir, scores_path)
+    setups = selection.folded_setups(archive, scores, grid, strategy, folds)
+    chosen = checkpoint(selection.chosen_settings(setups, grid, strategy))
+    trades = selection.fold_ledger(setups, broadcast_if_small(chosen), strategy)
+    found = curve_metrics(workspace.store("out_of_sample_ledger", trades), selection.FOLD_KEY)
+    chained = F.product("final_equity").over(Window.partitionBy("symbol").orderBy("fold"))
+    return including_idle(chosen, found, selection.FOLD_KEY).withColumn("chained_equity", chained)
+
+
 def results_history(
     spark: SparkSession,
     data_dir: str,
@@ -193,8 +219,8 @@ def record_runs(
     """Record each symbol's plain and leveraged backtest as runs, and report on the recorded runs.
 
     `output_dir` then serves as the data folder of every job on runs. `written_at`, UTC if naive,
-    names the recording: with the same time and options nothing is added again. Leveraged runs are
-    dated a second later.
+    dates the plain runs, and the leveraged ones a second later. A run is added unless one with the
+    same time, options and trades is recorded already.
     """
     workspace = Workspace(spark, output_dir)
     archive, scores = _archive_and_scores(spark, data_dir, scores_path)
@@ -204,7 +230,8 @@ def record_runs(
     leveraged = leveraged.withColumn("mode", F.lit(LEVERAGED_MODE))
     both = leveraged.unionByName(plain, allowMissingColumns=True)
     booked = both.select("symbol", "mode", "entry_time", *ledger.FILL_COLUMNS, "pnl", "leverage")
-    runs = run_pairs(checkpoint(symbols_with_bars(archive)), strategy, sizing, written_at)
+    noted = checkpoint(run_notes(symbols_with_bars(archive), trades.rows, strategy))
+    runs = run_pairs(noted, strategy, sizing, written_at)
     return _run_report(spark, workspace.root, RunTables(workspace, data_dir).record(runs, booked))
 
 
