@@ -20,10 +20,12 @@ from tests.support import (
 )
 from wickline import Boosting, Strategy
 from wickline.ml import classifier, validation
-from wickline.ml.classifier import StaleModelError, fit_classifier, load_model, with_probability
+from wickline.ml.classifier import fit_classifier, with_probability
+from wickline.ml.publishing import load_model
 from wickline.ml.small_trees import grow_forest
 from wickline.plans import features, live, models, research
 from wickline.schemas import FEATURES
+from wickline.sources.provenance import StaleStageError
 from wickline.sources.tables import read_table
 
 
@@ -70,16 +72,16 @@ def test_a_bounded_fit_still_scores_every_held_out_row(spark, trained_dir, held_
         spark, "unused", str(tmp_path), boosting=bounded, splits_path=f"{trained_dir}/splits"
     )
     assert_same_rows(scored.drop("prob", "predicted"), held_out.drop("prob", "predicted"))
-    nodes = spark.read.parquet(f"{tmp_path}/model/stages/1_*/data")
+    nodes = spark.read.parquet(f"{tmp_path}/model/version=0/stages/1_*/data")
     assert nodes.selectExpr("max(nodeData.rawCount)").first()[0] == pytest.approx(2000, rel=0.1)
 
 
 def test_a_stale_model_is_never_served(spark, awkward_dir, tmp_path):
     out, hopeless = str(tmp_path), Strategy(take_profit=1000.0)
     assert not models.latest_signal(spark, awkward_dir, out, boosting=FEW_TREES).isEmpty()
-    with pytest.raises(StaleModelError, match="take_profit"):
+    with pytest.raises(StaleStageError, match="take_profit"):
         models.latest_signal(spark, awkward_dir, out, strategy=hopeless)
-    with pytest.raises(StaleModelError, match="trees"):
+    with pytest.raises(StaleStageError, match="trees"):
         models.latest_signal(spark, awkward_dir, out, boosting=Boosting(trees=6))
     models.model_roundtrip(spark, awkward_dir, out, hopeless)
     assert models.latest_signal(spark, awkward_dir, out, strategy=hopeless).isEmpty()
@@ -166,6 +168,32 @@ def test_each_fold_is_trained_on_the_blocks_before_it(spark, supplied_dir, split
         assert report.log_loss[fold] == pytest.approx(log_loss(part.label, part.prob))
 
 
+def test_the_learning_curve_fits_on_each_symbols_latest_rows(
+    spark, supplied_dir, split_rows, tmp_path
+):
+    scored = local(models.learning_curve(spark, supplied_dir, str(tmp_path), boosting=FEW_TREES))
+    rows, key = local(split_rows).sort_values("ts"), ["symbol", "ts", "split", "label"]
+    train = rows[rows.split == "train"]
+    age = train.groupby("symbol").cumcount(ascending=False)
+    report = local(spark.read.parquet(f"{tmp_path}/reports/learning_curve"))
+    assert len(report) == 6 and not (tmp_path / "model").exists()
+    for line in report.itertuples():
+        latest = train[age < np.ceil(train.groupby("symbol").ts.transform("size") / line.divisor)]
+        expected = latest if line.split == "train" else rows[rows.split == "val"]
+        part = scored[(scored.divisor == line.divisor) & (scored.split == line.split)]
+        assert len(part) == len(expected) == len(part.merge(expected, on=key))
+        assert set(part.train_rows) == {len(latest)}
+        assert line.auc == pytest.approx(area_under_curve(part))
+        assert line.log_loss == pytest.approx(log_loss(part.label, part.prob))
+
+
+def test_a_model_that_scores_all_rows_alike_is_warned_of(split_rows, caplog):
+    fit_classifier(split_rows, Boosting(trees=1))
+    assert not caplog.records
+    fit_classifier(split_rows.withColumns(dict.fromkeys(FEATURES, F.lit(1))), Boosting(trees=1))
+    assert "scores every row alike" in caplog.text
+
+
 def test_tuning_saves_the_model_with_the_lowest_loss(spark, supplied_dir, split_rows, tmp_path):
     tried = models.tune_classifier(spark, supplied_dir, str(tmp_path), boosting=FEW_TREES).collect()
     (best,) = (row for row in tried if row.selected)
@@ -230,6 +258,7 @@ def test_small_trees_learn_an_interaction_and_are_calibrated():
         models.validation_logloss,
         models.feature_importance,
         models.walk_forward_validation,
+        models.learning_curve,
         models.tune_classifier,
         models.per_symbol_models,
         live.stream_scores,

@@ -15,7 +15,8 @@ from tests.support import (
     stated_result,
 )
 from wickline import Grid, Strategy
-from wickline.ml.classifier import Fit, load_model
+from wickline.ml.classifier import Fit
+from wickline.ml.publishing import load_model
 from wickline.ml.validation import loss_by_tree_count
 from wickline.plans import models, research
 from wickline.plans.features import feature_matrix
@@ -30,6 +31,7 @@ def full_size(spark, supplied_dir, tmp_path_factory):
         research.candles_to_metrics: {"output_dir": str(out)},
         research.parameter_sweep: {"grid": extremes},
         models.tune_classifier: {},
+        models.learning_curve: {"divisors": (48, 16, 4)},
         models.walk_forward_validation: {},
     }
     with ThreadPoolExecutor() as pool:
@@ -58,6 +60,13 @@ def test_large_folds_rank_well_at_full_size(full_size):
     assert min(area_under_curve(fold) for _, fold in scored.groupby("fold")) >= 0.6
 
 
+def test_short_histories_give_usable_models(full_size):
+    for rows, scored in local(full_size[1][models.learning_curve]).groupby("train_rows"):
+        train, val = (scored[scored.split == name] for name in ("train", "val"))
+        assert area_under_curve(train) >= 0.65 and val.prob.nunique() >= 20
+        assert rows < 2000 or area_under_curve(val) >= 0.6
+
+
 @pytest.mark.parametrize(("job", "table"), [("trade_ledger", "ledger"), ("leveraged_ledger",) * 2])
 def test_the_ledgers_trade_the_test_scores(spark, workflow, supplied_dir, tmp_path, job, table):
     out, _ = workflow

@@ -1,5 +1,6 @@
 """The pooled classifier: gradient-boosted trees that MLlib fits across the cluster."""
 
+import logging
 import math
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -13,11 +14,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.functions.literals import small_table
 from wickline.schemas import BAR_KEY, FEATURES
-from wickline.settings import Boosting, Strategy
-from wickline.sources.folders import checkpoint, exists
-from wickline.sources.formats import file_writer
+from wickline.settings import Boosting
+from wickline.sources.folders import checkpoint
+
+log = logging.getLogger(__name__)
 
 # MLlib samples within partitions, so the layout is part of the model and must follow from the rows
 # alone. A fit runs a job for every level of every tree, which rules out smaller tasks.
@@ -27,10 +28,6 @@ _ROWS_PER_CORE = 1_000_000
 _MOST_FITS_AT_ONCE = 10
 
 
-class StaleModelError(ValueError):
-    """A saved model was fitted with other settings than those asked for."""
-
-
 @dataclass(frozen=True)
 class Fit:
     """A model with the counts of its train rows. There is no model if those lack either label."""
@@ -63,7 +60,9 @@ def fit_classifier(train: DataFrame, boosting: Boosting) -> Fit:
     rows, positives = label_counts(train)
     if positives in (0, rows):
         return Fit(None, rows, positives)
-    tasks = math.ceil(min(rows, boosting.max_train_rows) / _TASK_ROWS)
+    fitted_rows = min(rows, boosting.max_train_rows)
+    leaf_rows = min(boosting.min_leaf_rows, math.ceil(boosting.min_leaf_share * fitted_rows))
+    tasks = math.ceil(fitted_rows / _TASK_ROWS)
     sample = train.where(is_sampled(F.lit(rows), boosting))
     dealt = sample.repartition(tasks, *BAR_KEY).sortWithinPartitions(*BAR_KEY)
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
@@ -74,11 +73,13 @@ def fit_classifier(train: DataFrame, boosting: Boosting) -> Fit:
         stepSize=boosting.learning_rate,
         subsamplingRate=boosting.row_share,
         featureSubsetStrategy=str(float(boosting.feature_share)),
-        minInstancesPerNode=boosting.min_leaf_rows,
+        minInstancesPerNode=leaf_rows,
         seed=boosting.seed,
     )
     # MLlib checkpoints its running predictions too, so a lost executor replays only a few trees.
     trees = learner.fit(checkpoint(assembler.transform(dealt).select("features", "label")))
+    if trees.totalNumNodes == trees.getNumTrees:
+        log.warning("No tree splits these %d rows, so the model scores every row alike", rows)
     return Fit(PipelineModel([assembler, trees]), rows, positives)
 
 
@@ -90,42 +91,6 @@ def with_probability(model: PipelineModel | None, rows: DataFrame, name: str = "
     return model.transform(rows).select(*rows.columns, probability.alias(name))
 
 
-def fit_settings(strategy: Strategy, boosting: Boosting | None) -> dict[str, float]:
-    """The options that shape a model: those that define its labels, and those of its trees."""
-    labelling = {name: getattr(strategy, name) for name in ("take_profit", "stop_loss", "max_hold")}
-    return labelling | (vars(boosting) if boosting else {})
-
-
-def save_model(
-    spark: SparkSession, model: PipelineModel | None, path: str, settings: dict[str, float]
-) -> None:
-    """Store the trees with their ordered feature list and settings, replacing an earlier model.
-
-    A fit that gave no model is recorded too, which takes an earlier one out of use.
-    """
-    if model is not None:
-        model.write().overwrite().save(path)
-    outcome = [(model is not None, settings)]
-    record = small_table(spark, outcome, fitted="boolean", settings="map<string, double>")
-    file_writer(record, "parquet").save(f"{path}/fit")
-
-
-def load_model(
-    spark: SparkSession, path: str, settings: dict[str, float] | None = None
-) -> PipelineModel | None:
-    """The saved model, or None if the last fit gave none. It must have any given `settings`."""
-    if exists(spark, f"{path}/fit/_SUCCESS"):
-        fitted, used = spark.read.parquet(f"{path}/fit").first()
-        others = [name for name, value in (settings or {}).items() if used.get(name) != value]
-        if others:
-            raise StaleModelError(f"{path} was fitted with another {', '.join(others)}; retrain it")
-        if not fitted:
-            return None
-    if not exists(spark, f"{path}/metadata"):
-        raise FileNotFoundError(f"No model at {path}; run train_classifier first")
-    return PipelineModel.load(path)
-
-
 def side_by_side[Item, Result](
     spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item], rows_each: int
 ) -> list[Result]:

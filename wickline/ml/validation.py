@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from wickline.functions.decisions import log_loss
 from wickline.functions.literals import small_table
 from wickline.ml.classifier import Fit, fit_classifier, side_by_side, with_probability
+from wickline.operators.series import Series
 from wickline.schemas import BAR_KEY
 from wickline.settings import Boosting
+from wickline.sources.folders import checkpoint
 
 
 def _baseline(fit: Fit, rows: DataFrame) -> tuple[int, float | None]:
@@ -51,6 +53,26 @@ def walk_forward_scores(blocked: DataFrame, blocks: int, boosting: Boosting) ->
     return reduce(DataFrame.unionByName, folds)
 
 
+def shortened_history_scores(
+    train: Series, validation: DataFrame, divisors: Sequence[int], boosting: Boosting
+) -> DataFrame:
+    """Per divisor, fit on that latest fraction of each symbol's train rows, rounded up.
+
+    Each model scores its own rows and all validation rows.
+    """
+    numbered = checkpoint(train.numbered("row_no", "row_total").rows)
+
+    def score(divisor: int) -> DataFrame:
+        latest = numbered.where(f"(row_total - 1 - row_no) * {divisor} < row_total")
+        fit = fit_classifier(latest, boosting)
+        scored = with_probability(fit.model, latest.select(validation.columns).union(validation))
+        leading, train_rows = f"{divisor} AS divisor", f"bigint({fit.rows}) AS train_rows"
+        return scored.selectExpr(leading, *BAR_KEY, "split", "label", train_rows, "prob")
+
+    rows_each = min(numbered.count(), boosting.max_train_rows)
+    return reduce(DataFrame.union, side_by_side(numbered.sparkSession, score, divisors, rows_each))
+
+
 def compare_candidates(
     train: DataFrame, validation: DataFrame, candidates: Sequence[Boosting]
 ) -> tuple[DataFrame, PipelineModel | None, Boosting]:

@@ -127,19 +127,19 @@ def threshold_sweep(scored: DataFrame) -> DataFrame:
     )
 
 
-def ranking_quality(scored: DataFrame, key: str) -> DataFrame:
+def ranking_quality(scored: DataFrame, *keys: str) -> DataFrame:
     """Per key: hit rate, mean score, the exact area under the ROC curve, and the log loss.
 
     The area comes from a running count of the 0s scored lower, so no pair of rows is formed.
     """
-    levels = scored.groupBy(key, "prob").agg(
+    levels = scored.groupBy(*keys, "prob").agg(
         F.count("*").alias("rows"),
         F.sum("label").cast("double").alias("ones"),
         F.expr("double(count_if(label = 0))").alias("zeros"),
         F.sum(log_loss(F.col("prob"))).alias("loss"),
     )
     band = F.floor(F.col("prob") * _SCORE_BANDS)
-    ranked = Series.of(checkpoint(levels), [key], ["prob"], band)
+    ranked = Series.of(checkpoint(levels), keys, ["prob"], band)
     return ranked.preceding(lower=running_sum("zeros")).aggregate(
         F.sum("rows").alias("row_count"),
         F.expr("sum(ones) / sum(rows)").alias("hit_rate"),

@@ -12,6 +12,7 @@ from wickline.plans import stages
 from wickline.schemas import BAR_KEY, FEATURE_TABLE, LABELED_TABLE
 from wickline.settings import Grid, Strategy
 from wickline.sources.folders import checkpoint
+from wickline.sources.provenance import Provenance
 from wickline.sources.tables import read_checked, read_table
 from wickline.sources.workspace import Workspace
 
@@ -31,9 +32,12 @@ def labeled_features(
     workspace, bars = Workspace(spark, output_dir), stages.archive_bars(spark, data_dir)
     if features_path is None:
         features = stages.store_features(workspace, bars.rolling(feature_values()).rows)
+        source = stages.provenance_of(workspace, "features")
     else:
         features = read_checked(spark, features_path, FEATURE_TABLE)
-    return stages.store_labeled(workspace, stages.with_labels(features, bars, strategy))
+        source = Provenance.handed_over(spark, features_path, "features", {})
+    labeled = stages.with_labels(features, bars, strategy)
+    return stages.store_labeled(workspace, labeled, source, strategy)
 
 
 def training_set(
@@ -45,13 +49,16 @@ def training_set(
 ) -> DataFrame:
     """Split each symbol's labelled rows 70/15/15 by time, and store the three sets.
 
-    The rows are built first unless `labeled_path` names those of `labeled_features`.
+    The rows are built first unless `labeled_path` names those of `labeled_features`, which must
+    have been labelled with the same settings.
     """
     if labeled_path is None:
         labeled = stages.decided_features(stages.archive_bars(spark, data_dir), strategy)
+        source = stages.fresh_labelling(strategy)
     else:
         labeled = by_symbol(read_checked(spark, labeled_path, LABELED_TABLE))
-    return stages.store_splits(Workspace(spark, output_dir), labeled)
+        source = Provenance.handed_over(spark, labeled_path, "labelling", strategy.labelling)
+    return stages.store_splits(Workspace(spark, output_dir), labeled, source)
 
 
 def first_touch_labels(

@@ -14,8 +14,9 @@ from wickline.functions.barriers import is_decided
 from wickline.functions.decisions import paper_signal
 from wickline.functions.kernels import SERVING_BARS
 from wickline.ml import classifier, per_symbol, validation
+from wickline.ml.publishing import load_model, save_model
 from wickline.operators import evaluation, splits
-from wickline.operators.candles import latest_bars
+from wickline.operators.candles import by_symbol, latest_bars
 from wickline.operators.features import feature_values, latest_feature_rows
 from wickline.operators.labels import first_touches
 from wickline.operators.lookups import broadcast_if_small
@@ -24,6 +25,7 @@ from wickline.plans import stages
 from wickline.schemas import BAR_KEY, SPLIT_TABLE
 from wickline.settings import Boosting, Sizing, Strategy
 from wickline.sources.folders import checkpoint
+from wickline.sources.provenance import Provenance
 from wickline.sources.tables import read_checked, read_table
 from wickline.sources.workspace import Workspace
 
@@ -41,15 +43,18 @@ def train_classifier(
 ) -> DataFrame:
     """Fit the classifier on the train split, save it, and score and report the held-out rows.
 
-    The splits are built and stored first unless `splits_path` names those of `training_set`.
+    The splits are built and stored first unless `splits_path` names those of `training_set`, which
+    must have been labelled with the same settings.
     """
     workspace = Workspace(spark, output_dir)
     if splits_path is None:
         labeled = stages.decided_features(stages.archive_bars(spark, data_dir), strategy)
-        rows = stages.store_splits(workspace, labeled)
+        rows = stages.store_splits(workspace, labeled, stages.fresh_labelling(strategy))
+        source = stages.provenance_of(workspace, "splitting")
     else:
         rows = read_checked(spark, splits_path, SPLIT_TABLE)
-    model = stages.store_model(workspace, rows, strategy, boosting)
+        source = Provenance.handed_over(spark, splits_path, "splitting", strategy.labelling)
+    model = stages.store_model(workspace, rows, source, boosting)
     return stages.store_evaluation(workspace, model, rows)
 
 
@@ -63,8 +68,8 @@ def model_roundtrip(
     """Publish a fitted model, and score the test rows with both it and its reloaded copy."""
     workspace = Workspace(spark, output_dir)
     rows = stages.split_rows(stages.archive_bars(spark, data_dir), strategy)
-    fitted = stages.store_model(workspace, rows, strategy, boosting)
-    loaded = classifier.load_model(spark, workspace.path(stages.MODEL))
+    fitted = stages.store_model(workspace, rows, stages.fresh_labelling(strategy), boosting)
+    loaded = load_model(spark, workspace.path(stages.MODEL))
     scored = classifier.with_probability(fitted, rows.where("split = 'test'"), "prob_fitted")
     twice = classifier.with_probability(loaded, scored, "prob_loaded")
     return twice.select(*BAR_KEY, "label", "prob_fitted", "prob_loaded")
@@ -80,7 +85,9 @@ def score_rows(
 ) -> DataFrame:
     """Score every feature row, undecided ones too, and store that for unbiased backtests."""
     workspace = Workspace(spark, output_dir)
-    model = stages.saved_model(workspace, data_dir, model_path, strategy, boosting)
+    model = stages.saved_model(
+        workspace, data_dir, model_path, strategy, boosting, same_labels=True
+    )
     rows = stages.archive_bars(spark, data_dir).rolling(first_touches(strategy), feature_values())
     scored = rows.transform(lambda part: classifier.with_probability(model, part))
     scored = scored.keep("label", "prob").checkpointed()
@@ -108,7 +115,9 @@ def saved_model_backtest(
     workspace = Workspace(spark, output_dir)
     study = stages.studied_bars(stages.archive_bars(spark, data_dir), strategy)
     if scores_path is None:
-        model = stages.saved_model(workspace, data_dir, model_path, strategy, boosting)
+        model = stages.saved_model(
+            workspace, data_dir, model_path, strategy, boosting, same_labels=True
+        )
         scored = classifier.with_probability(model, study.rows)
         scores = workspace.store("scores", scored.select(*BAR_KEY, "prob"))
     else:
@@ -165,11 +174,12 @@ def validation_logloss(
         rows = stages.split_rows(stages.archive_bars(spark, data_dir), strategy)
     else:
         rows = read_checked(spark, splits_path, SPLIT_TABLE)
+        Provenance.handed_over(spark, splits_path, "splitting", strategy.labelling)
     train = rows.where("split = 'train'")
     if model_path is None:
         fit = classifier.fit_classifier(train, boosting)
     else:
-        model = classifier.load_model(spark, model_path)
+        model = load_model(spark, model_path, strategy.labelling)
         fit = classifier.Fit(model, *classifier.label_counts(train))
     return validation.loss_by_tree_count(fit, rows.where("split = 'val'"))
 
@@ -208,6 +218,29 @@ def walk_forward_validation(
     return stored
 
 
+def learning_curve(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    divisors: tuple[int, ...] = (16, 4, 1),
+    strategy: Strategy = Strategy(),
+    boosting: Boosting = Boosting(),
+) -> DataFrame:
+    """Fit on ever longer recent histories and score the same validation rows with each model.
+
+    That shows how much history a usable model needs. The saved model is left as it is.
+    """
+    if not divisors or min(divisors) < 1 or len(set(divisors)) < len(divisors):
+        raise ValueError(f"divisors must be distinct and at least 1, not {divisors}")
+    workspace = Workspace(spark, output_dir)
+    rows = stages.split_rows(stages.archive_bars(spark, data_dir), strategy)
+    train, val = by_symbol(rows.where("split = 'train'")), rows.where("split = 'val'")
+    scores = validation.shortened_history_scores(train, val, divisors, boosting)
+    stored = workspace.store("learning_scores", scores)
+    workspace.report("learning_curve", evaluation.ranking_quality(stored, "divisor", "split"))
+    return stored
+
+
 def tune_classifier(
     spark: SparkSession,
     data_dir: str,
@@ -226,7 +259,7 @@ def tune_classifier(
     train, val = rows.where("split = 'train'"), rows.where("split = 'val'")
     comparison, best, chosen = validation.compare_candidates(train, val, candidates)
     path = Workspace(spark, output_dir).path(stages.MODEL)
-    classifier.save_model(spark, best, path, classifier.fit_settings(strategy, chosen))
+    save_model(spark, best, path, stages.fresh_labelling(strategy).then("training", vars(chosen)))
     return comparison
 
 

@@ -4,15 +4,22 @@ These jobs trade only the model's test rows. Those were labelled with hindsight
 so the results are kinder than live trading would be. `saved_model_backtest` is free of that bias.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.ml.classifier import Fit, label_counts, load_model
+from wickline.ml.classifier import Fit, label_counts
+from wickline.ml.publishing import load_model
 from wickline.ml.retraining import retrained_setups
 from wickline.ml.validation import loss_by_tree_count
-from wickline.operators.candles import backfill_changes, bar_series, by_symbol, symbols_with_bars
+from wickline.operators.candles import (
+    backfill_changes,
+    bar_series,
+    by_symbol,
+    on_days_of,
+    symbols_with_bars,
+)
 from wickline.operators.ledger import signal_trades
 from wickline.operators.metrics import METRICS
 from wickline.operators.splits import SPLITS
@@ -46,12 +53,14 @@ def candles_to_metrics(
     archive = read_table(spark, data_dir, "candles")
     if ingest_pages:
         downloaded = ingest_candle_pages(spark, data_dir, workspace.root)
-        added = backfill_changes(downloaded, archive).select(*BAR_COLUMNS)
+        added = backfill_changes(downloaded, on_days_of(downloaded, archive)).select(*BAR_COLUMNS)
         archive = archive.unionByName(workspace.store("added_candles", added))
     study = stages.studied_bars(bar_series(archive), strategy)
     stages.store_features(workspace, study.rows)
-    rows = stages.store_splits(workspace, by_symbol(stages.store_labeled(workspace, study.rows)))
-    model = stages.store_model(workspace, rows, strategy, boosting)
+    origin = partial(stages.provenance_of, workspace)
+    labeled = stages.store_labeled(workspace, study.rows, origin("features"), strategy)
+    rows = stages.store_splits(workspace, by_symbol(labeled), origin("labelling"))
+    model = stages.store_model(workspace, rows, origin("splitting"), boosting)
     scores = stages.store_evaluation(workspace, model, rows).where("split = 'test'")
     trades = stages.studied_trades(study, scores, strategy)
     symbols = rows.groupBy("symbol").agg(F.expr("count_if(split = 'test')").alias("test_rows"))
@@ -70,21 +79,25 @@ def resume_from_stage(
     """Run the workflow again from a stored stage on, and describe what is stored afterwards.
 
     `start_at` is labelling, splitting, training or trading. The stages before it must be in
-    `output_dir` and are only read; all later ones are replaced.
+    `output_dir` and are only read; all later ones are replaced. Nothing is touched if an earlier
+    stage was made with other settings, or from something that has since been replaced.
     """
     if start_at not in RESUMABLE_STAGES:
         raise ValueError(f"start_at must be one of {RESUMABLE_STAGES}, not {start_at}")
     due = RESUMABLE_STAGES[RESUMABLE_STAGES.index(start_at) :]
     workspace, bars = Workspace(spark, output_dir), stages.archive_bars(spark, data_dir)
+    stages.require_stages_before(workspace, start_at, strategy, boosting)
+    origin = partial(stages.provenance_of, workspace)
     features = workspace.stored("features", FEATURE_TABLE)
     if "labelling" in due:
-        stages.store_labeled(workspace, stages.with_labels(features, bars, strategy))
+        relabelled = stages.with_labels(features, bars, strategy)
+        stages.store_labeled(workspace, relabelled, origin("features"), strategy)
     labeled = workspace.stored("labeled", LABELED_TABLE)
     if "splitting" in due:
-        stages.store_splits(workspace, by_symbol(labeled))
+        stages.store_splits(workspace, by_symbol(labeled), origin("labelling"))
     rows = workspace.stored("splits", SPLIT_TABLE)
     if "training" in due:
-        stages.store_model(workspace, rows, strategy, boosting)
+        stages.store_model(workspace, rows, origin("splitting"), boosting)
     model = load_model(spark, workspace.path(stages.MODEL))
     fit = Fit(model, *label_counts(rows.where("split = 'train'")))
     workspace.report("validation_loss", loss_by_tree_count(fit, rows.where("split = 'val'")))

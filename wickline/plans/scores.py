@@ -1,14 +1,23 @@
-"""Jobs that check and judge the stored scores of an earlier model."""
+"""Jobs that check, judge and calibrate the stored scores of an earlier model."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wickline.functions.barriers import is_decided
+from wickline.functions.validity import is_probability
+from wickline.ml.calibration import fit_calibration, with_calibrated
+from wickline.ml.publishing import load_model, save_model
 from wickline.operators import evaluation, signals
 from wickline.operators.labels import first_touches
 from wickline.operators.splits import with_split
-from wickline.plans.stages import archive_bars, decided_labels
+from wickline.plans.stages import archive_bars, decided_labels, fresh_labelling, stored_scores
+from wickline.schemas import BAR_KEY
 from wickline.settings import Strategy
+from wickline.sources.folders import checkpoint
 from wickline.sources.tables import read_table
+from wickline.sources.workspace import Workspace
+
+CALIBRATION = "calibration"
 
 
 def _scored_splits(spark: SparkSession, data_dir: str, strategy: Strategy) -> DataFrame:
@@ -59,6 +68,34 @@ def score_quality(spark: SparkSession, data_dir: str, strategy: Strategy = Strat
     return evaluation.ranking_quality(_scored_labels(spark, data_dir, strategy), "symbol")
 
 
+def calibrate_scores(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strategy: Strategy = Strategy(),
+    scores_path: str | None = None,
+    calibration_path: str | None = None,
+) -> DataFrame:
+    """Turn each score into the hit rate that such scores had on the validation split.
+
+    The mapping is fitted and saved, unless `calibration_path` names a saved one. The outcome is
+    stored as `calibrated_scores`, which the trading jobs take as their `scores_path`.
+    """
+    workspace = Workspace(spark, output_dir)
+    scores = stored_scores(spark, data_dir, scores_path).where(is_probability(F.col("prob")))
+    rows = with_split(decided_labels(archive_bars(spark, data_dir), strategy)).rows
+    scored = checkpoint(scores.dropDuplicates(list(BAR_KEY)).join(rows, list(BAR_KEY), "left"))
+    if calibration_path is None:
+        mapping = fit_calibration(scored.where("split = 'val'"))
+        provenance = fresh_labelling(strategy).then(CALIBRATION)
+        save_model(spark, mapping, workspace.path(CALIBRATION), provenance)
+    else:
+        mapping = load_model(spark, calibration_path, strategy.labelling, CALIBRATION)
+    calibrated = with_calibrated(mapping, scored)
+    workspace.store("calibrated_scores", calibrated.selectExpr(*BAR_KEY, "calibrated AS prob"))
+    return calibrated.select(*BAR_KEY, "split", "label", "prob", "calibrated")
+
+
 def entry_signals(spark: SparkSession, data_dir: str, strategy: Strategy = Strategy()) -> DataFrame:
     """Join each score to its bar's price and volatility, and derive the decisions it leads to."""
     scores = read_table(spark, data_dir, "model_scores")

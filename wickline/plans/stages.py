@@ -1,9 +1,11 @@
 """The stored stages of the research workflow, which the jobs run alone or one after the other.
 
-Each stage replaces its own tables and reports in the workspace and returns what it stored.
+Each stage replaces its own tables and reports in the workspace and returns what it stored. Its
+provenance goes with it, and is checked by any job that takes the stage up later.
 """
 
 import logging
+from itertools import takewhile
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,6 +15,7 @@ from wickline.functions.barriers import STOP_LOSS, TAKE_PROFIT, UNDECIDED, is_de
 from wickline.functions.decisions import is_confident, predicted_class
 from wickline.functions.literals import small_table
 from wickline.ml import classifier
+from wickline.ml.publishing import load_model, published_folder, save_model
 from wickline.operators import evaluation, labels, splits
 from wickline.operators.candles import bar_series
 from wickline.operators.features import feature_presence, feature_values
@@ -24,6 +27,7 @@ from wickline.operators.signals import with_scores
 from wickline.schemas import BAR_KEY, BAR_VALUES, FEATURE_TABLE, FEATURES, SPLIT_TABLE, TABLES
 from wickline.settings import LEVERAGED_MODE, PLAIN_MODE, Boosting, Sizing, Strategy
 from wickline.sources.folders import checkpoint, exists
+from wickline.sources.provenance import Provenance
 from wickline.sources.tables import read_checked, read_table, table_path
 from wickline.sources.versioned import VersionedTable
 from wickline.sources.workspace import Workspace
@@ -32,6 +36,14 @@ log = logging.getLogger(__name__)
 
 MODEL = "model"
 
+# The stages that later ones are made from, in order, with the folder of each.
+STAGE_FOLDERS = {
+    "features": "features",
+    "labelling": "labeled",
+    "splitting": "splits",
+    "training": MODEL,
+}
+
 
 def archive_bars(spark: SparkSession, data_dir: str) -> Series:
     return bar_series(read_table(spark, data_dir, "candles"))
@@ -78,8 +90,38 @@ def split_rows(bars: Series, strategy: Strategy) -> DataFrame:
     return checkpoint(splits.with_split(decided_features(bars, strategy)).rows)
 
 
+def fresh_labelling(strategy: Strategy) -> Provenance:
+    """The provenance of rows that were labelled straight from the archive, and not stored."""
+    return Provenance("labelling", strategy.labelling)
+
+
+def provenance_of(workspace: Workspace, stage: str) -> Provenance:
+    return Provenance.required(workspace.spark, workspace.path(STAGE_FOLDERS[stage]), stage, {})
+
+
+def require_stages_before(
+    workspace: Workspace, start: str, strategy: Strategy, boosting: Boosting
+) -> None:
+    """Fail unless each earlier stage is stored, has these settings and stems from the last."""
+    spark, source = workspace.spark, None
+    own_settings = {"features": {}, "training": _model_settings(strategy, boosting)}
+    for stage in takewhile(lambda name: name != start, STAGE_FOLDERS):
+        path = workspace.path(STAGE_FOLDERS[stage])
+        if not exists(spark, path):
+            raise FileNotFoundError(f"The {stage} stage is not stored at {path}")
+        folder = published_folder(spark, path) if stage == "training" else path
+        settings = own_settings.get(stage, strategy.labelling)
+        source = Provenance.required(spark, folder or path, stage, settings, source)
+
+
+def _model_settings(strategy: Strategy, boosting: Boosting) -> dict[str, float]:
+    """What a saved model must have: the strategy's labels, and any trees expressly asked for."""
+    return strategy.labelling | ({} if boosting == Boosting() else vars(boosting))
+
+
 def store_features(workspace: Workspace, rows: DataFrame) -> DataFrame:
     stored = workspace.store("features", rows.select(*FEATURE_TABLE))
+    Provenance("features").save(workspace.spark, workspace.path("features"))
     shape = stored.agg(F.count("*").alias("row_count"), F.lit(len(FEATURES)).alias("feature_count"))
     workspace.report("feature_shape", shape)
     return stored
@@ -89,12 +131,15 @@ def with_labels(features: DataFrame, bars: Series, strategy: Strategy) -> DataFr
     return labels.attach_labels(features, bars.rolling(labels.first_touches(strategy)).rows)
 
 
-def store_labeled(workspace: Workspace, labeled: DataFrame) -> DataFrame:
+def store_labeled(
+    workspace: Workspace, labeled: DataFrame, source: Provenance, strategy: Strategy
+) -> DataFrame:
     """Store the decided rows, and report the label counts with and without the undecided ones."""
     outcomes = (TAKE_PROFIT, STOP_LOSS, UNDECIDED)
     counts = (F.count_if(F.col("label") == label).alias(str(label)) for label in outcomes)
     seen, rows = Observation(), labeled.select(*FEATURE_TABLE, "label")
     stored = workspace.store("labeled", rows.observe(seen, *counts).where(is_decided()))
+    source.then("labelling", strategy.labelling).save(workspace.spark, workspace.path("labeled"))
     totals = {label: seen.get[str(label)] for label in outcomes}
     balance = [(label, total, total * (label != UNDECIDED)) for label, total in totals.items()]
     columns = {"label": "int", "rows_before": "bigint", "rows_after": "bigint"}
@@ -102,23 +147,24 @@ def store_labeled(workspace: Workspace, labeled: DataFrame) -> DataFrame:
     return stored
 
 
-def store_splits(workspace: Workspace, labeled: Series) -> DataFrame:
+def store_splits(workspace: Workspace, labeled: Series, source: Provenance) -> DataFrame:
     """Store one table with a folder per split, so that each split is read on its own."""
     rows = splits.with_split(labeled).rows.select(*SPLIT_TABLE)
     stored = workspace.store("splits", rows, "split")
+    source.then("splitting").save(workspace.spark, workspace.path("splits"))
     workspace.report("split_sizes", splits.split_sizes(stored))
     return stored
 
 
 def store_model(
-    workspace: Workspace, rows: DataFrame, strategy: Strategy, boosting: Boosting
+    workspace: Workspace, rows: DataFrame, source: Provenance, boosting: Boosting
 ) -> PipelineModel | None:
     """Fit on the train split and save the outcome. There is no model unless it has both labels."""
     model = classifier.fit_classifier(rows.where("split = 'train'"), boosting).model
     if model is None:
         log.warning("The train rows lack a label, so no model was fitted")
-    settings = classifier.fit_settings(strategy, boosting)
-    classifier.save_model(workspace.spark, model, workspace.path(MODEL), settings)
+    provenance = source.then("training", vars(boosting))
+    save_model(workspace.spark, model, workspace.path(MODEL), provenance)
     return model
 
 
@@ -143,20 +189,21 @@ def saved_model(
     model_path: str | None,
     strategy: Strategy,
     boosting: Boosting,
+    same_labels: bool = False,
 ) -> PipelineModel | None:
     """Load the model at `model_path`, which must exist, or else that of the workspace.
 
     A workspace without a model gets one fitted on the archive first. Its model is refused if it
     learned other labels than the strategy's, or has other trees than were expressly asked for.
+    With `same_labels`, the model at `model_path` must have learned the strategy's labels too.
     """
     spark, path = workspace.spark, workspace.path(MODEL)
     if model_path is not None:
-        return classifier.load_model(spark, model_path)
-    if not exists(spark, path):
+        return load_model(spark, model_path, strategy.labelling if same_labels else None)
+    if published_folder(spark, path) is None:
         rows = split_rows(archive_bars(spark, data_dir), strategy)
-        store_model(workspace, rows, strategy, boosting)
-    asked = None if boosting == Boosting() else boosting
-    return classifier.load_model(spark, path, classifier.fit_settings(strategy, asked))
+        store_model(workspace, rows, fresh_labelling(strategy), boosting)
+    return load_model(spark, path, _model_settings(strategy, boosting))
 
 
 def store_plain_ledger(workspace: Workspace, trades: Series, strategy: Strategy) -> DataFrame:
