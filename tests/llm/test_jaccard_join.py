@@ -15,6 +15,7 @@ from wickline.llm.jaccard_join import (
 )
 from wickline.llm.minhash import Banding, with_signature
 from wickline.llm.queries import duplicate_classes
+from wickline.operators import lookups
 
 
 def plain_roots(edges: list[tuple[int, int]]) -> dict[int, int]:
@@ -128,7 +129,9 @@ def test_template_pages_on_either_side_of_the_threshold_match_a_plain_join(spark
     assert sorted(map(tuple, found.collect())) == plain_classes(dict(enumerate(texts)))
 
 
-def test_one_row_of_each_class_stays(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_one_row_of_each_class_stays(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(lookups, "BROADCAST_ROWS", broadcast_rows)
     words = made_up_words(0, 100)
     text, near = " ".join(words), " ".join(words[:-1])
     docs = documents(spark, [near, text, text, text, None, None], [9, 4, 4, None, 5, 6])

@@ -21,7 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm.arrays import binaries
@@ -29,6 +29,7 @@ from wickline.llm.components import connected_components
 from wickline.llm.minhash import Banding, padded_grams, with_signature
 from wickline.llm.rare_grams import kin_of
 from wickline.llm.words import Words
+from wickline.operators import lookups
 from wickline.operators.segments import spread
 from wickline.settings import require_positive
 from wickline.sources.folders import packed_checkpoint
@@ -116,13 +117,17 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep of each class one row with its smallest id, and all rows that have no id."""
-    classes = near_duplicate_groups(docs, similarity)
-    later = packed_checkpoint(classes.where("doc_id != class_id").select("doc_id").distinct())
-    rows = docs.dropna(subset="doc_id").select("doc_id", F.struct("*").alias("row"))
-    # Repeated rows are dropped within the shuffle that the join needs anyway.
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    firsts = rows.join(later, "doc_id", "left_anti").withColumn("copy", copy)
-    return firsts.where("copy = 1").select("row.*").union(docs.where("doc_id IS NULL"))
+    ids = near_duplicate_groups(docs, similarity).groupBy("doc_id", "class_id").count()
+    surplus = packed_checkpoint(ids.where("doc_id != class_id OR count > 1"))
+
+    def matched(some: DataFrame, how: str) -> DataFrame:
+        listed = lookups.broadcast_counted(some.selectExpr("doc_id AS listed_id"), some.count())
+        return docs.join(listed, docs["doc_id"] == listed["listed_id"], how)
+
+    kept, repeated = matched(surplus, "left_anti"), surplus.where("doc_id = class_id")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(matched(repeated, "left_semi").dropDuplicates(["doc_id"]))
 
 
 def _identified(docs: DataFrame) -> DataFrame:
@@ -163,8 +168,14 @@ def _candidates(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _bodies(candidates: DataFrame, docs: DataFrame) -> DataFrame:
-    """The text of each candidate, once however often its row is repeated."""
-    texts = _identified(docs).toDF("node", "text").groupBy("node").agg(F.min("text").alias("text"))
+    """The text of each candidate, once however often its row is repeated.
+
+    While the candidates' ids are few enough to broadcast, no other text is shuffled.
+    """
+    rows = _identified(docs).toDF("node", "text")
+    if candidates.count() <= lookups.BROADCAST_ROWS:
+        rows = rows.join(F.broadcast(candidates.select("node")), "node", "left_semi")
+    texts = rows.groupBy("node").agg(F.min("text").alias("text"))
     return candidates.select("node", "copies").join(texts, "node")
 
 
