@@ -119,7 +119,8 @@ def test_pages_of_one_template_meet_only_their_near_copies(spark, monkeypatch, c
     found = near_duplicate_classes(documents(spark, template_pages(count, own_words)))
     copies = [(count + number, 10 * number, 1) for number in range(count // 10)]
     assert sorted(found.where("doc_id != class_id").collect()) == copies
-    assert sum(pairs) < count
+    # Buckets that fit in one cell are compared as they are, which adds about a cell's pairs.
+    assert sum(pairs) < count + Similarity.min_cell_texts**2 / 2
 
 
 def test_template_pages_on_either_side_of_the_threshold_match_a_plain_join(spark):
