@@ -250,7 +250,7 @@ def test_a_running_job_compacts_its_private_days_between_batches(spark, tmp_path
         land(tmp_path, "logged_signals", [("X", ts + number, 1.0, 0.9) for ts in (0, DAY)])
     out, pace = tmp_path / "out", Pace(every_seconds=1, files_per_batch=1)
     with kept_running(spark, live.stream_alerts, str(tmp_path), str(out), pace):
-        wait_for(out / f"journals/logged_log/{2:012}.done")
+        wait_for(out / f"journals/logged_log/records/{2:012}.done")
     assert len(data_files(out / "carried/logged_log/day=1970-01-01")) == 1
     assert len(data_files(out / "logged_log")) == 2
 

@@ -8,6 +8,8 @@ from wickline.operators.segments import DEFAULT_SEGMENT_ROWS
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
+    # Plans are described for the event log at every step of adaptive execution.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Unlike INT96, microsecond timestamps carry statistics, so time filters skip row groups.

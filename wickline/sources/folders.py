@@ -2,11 +2,14 @@
 
 import json
 import math
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_HIDDEN = ("_", ".")
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -34,6 +37,11 @@ def resolved(spark: SparkSession, folder: str, path: str) -> str:
     return spark._jvm.org.apache.hadoop.fs.Path(folder, path).toString()
 
 
+def literal_pattern(path: str) -> str:
+    """A pattern that matches just this path, whatever characters it holds."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     file_system, location = _locate(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
@@ -49,7 +57,14 @@ def children(spark: SparkSession, path: str) -> list[str]:
     file_system, location = _locate(spark, path)
     listed = file_system.listStatus(location) if file_system.exists(location) else ()
     names = (status.getPath().getName() for status in listed)
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(name for name in names if not name.startswith(_HIDDEN))
+
+
+def last_numbered(spark: SparkSession, path: str) -> str:
+    """The last name in a folder that starts with a digit, if any, without fetching the others."""
+    file_system, pattern = _locate(spark, f"{literal_pattern(path)}/[0-9]*")
+    in_order = file_system.globStatus(pattern)
+    return in_order[-1].getPath().getName() if in_order else ""
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -78,13 +93,15 @@ def move_into(spark: SparkSession, source: str, target: str) -> None:
 
 def write_record(spark: SparkSession, path: str, record: dict) -> None:
     """Create a small JSON file, which appears whole or not at all."""
-    file_system, draft = _locate(spark, f"{path}.draft")
-    stream = file_system.create(draft, True)
+    folder, _, name = path.rpartition("/")
+    draft = f"{folder}/_{name}.draft"
+    file_system, location = _locate(spark, draft)
+    stream = file_system.create(location, True)
     try:
         stream.write(json.dumps(record, indent=1).encode())
     finally:
         stream.close()
-    move(spark, f"{path}.draft", path)
+    move(spark, draft, path)
 
 
 def read_record(spark: SparkSession, path: str) -> dict:

@@ -37,25 +37,26 @@ class Journal:
     """
 
     def __init__(self, spark: SparkSession, root: str, path: str) -> None:
-        self.spark, self._root, self._path = spark, root, path
+        self.spark, self._root = spark, root
+        self._records, self._staging = f"{path}/records", f"{path}/staged"
         self.lock = threading.Lock()
         self._own = folders.OwnFolders()
         self.catch_up()
 
     def catch_up(self) -> None:
         """Learn where the journal stands, and finish its last change if that was stopped."""
-        self._last = self._last_record()
+        self._last = folders.last_numbered(self.spark, self._records)
         record = {"number": -1, "notes": {}, "tables": {}}
         if self._last:
-            record = folders.read_record(self.spark, f"{self._path}/{self._last}")
+            record = folders.read_record(self.spark, f"{self._records}/{self._last}")
         self.changes, self.notes = record["number"] + 1, record["notes"]
         self._layouts = record["tables"]
         if self._last.endswith(_PENDING):
             tables = self.tables()
             for name, staged, overwritten in record["writes"]:
-                self._put_in_place(tables[name], f"{self._path}/{staged}", overwritten)
+                self._put_in_place(tables[name], f"{self._staging}/{staged}", overwritten)
             pending, self._last = self._last, self._last.replace(_PENDING, _DONE)
-            folders.move(self.spark, f"{self._path}/{pending}", f"{self._path}/{self._last}")
+            folders.move(self.spark, f"{self._records}/{pending}", f"{self._records}/{self._last}")
 
     def tables(self) -> dict[str, PlainTable]:
         """Every table that was changed through this journal, by name."""
@@ -64,34 +65,29 @@ class Journal:
 
     def commit(self, writes: Sequence[Write], writer: str = "job", **notes: Any) -> None:
         """Carry out at most one write per table. All see the tables as they were before any."""
-        staging = f"{self.changes}-{writer}"
 
         def stage(place: int) -> tuple[str, str, list[str]]:
-            (table, rows, replaces), staged = writes[place], f"{staging}/{place}"
+            (table, rows, replaces), staged = writes[place], f"{self.changes}-{writer}-{place}"
             placed = rows.select(*table.columns, table.part().alias(table.partition))
             dealt = placed.hint("rebalance", table.partition)
             in_order = dealt.sortWithinPartitions(table.partition, *table.keys)
             files = file_writer(in_order, table.file_format).partitionBy(table.partition)
-            files.save(f"{self._path}/{staged}")
+            files.save(f"{self._staging}/{staged}")
             stored = [part for part in replaces if folders.exists(self.spark, table.folder(part))]
             return table.name, staged, stored
 
         steps = _at_once(self.spark, stage, range(len(writes)))
         layouts = self._layouts | {table.name: table.layout() for table, _, _ in writes}
-        if self._last_record() != self._last:
-            raise ConcurrentChangeError(f"{self._path} has another writer; run this one again")
+        if folders.last_numbered(self.spark, self._records) != self._last:
+            raise ConcurrentChangeError(f"{self._records} has another writer; run this one again")
         record = {"number": self.changes, "notes": self.notes | notes, "tables": layouts}
-        name = f"{self._path}/{self.changes:012}"
+        name = f"{self._records}/{self.changes:012}"
         folders.write_record(self.spark, name + _PENDING, record | {"writes": steps})
         self.catch_up()
-        self._own.add(f"{self._path}/{staging}")
-        self._own.add(name + _DONE)
+        for path in (name + _DONE, *(f"{self._staging}/{staged}" for _, staged, _ in steps)):
+            self._own.add(path)
         self._own.remove_all_but(self.spark, {name + _DONE})
 
-    def _last_record(self) -> str:
-        names = folders.children(self.spark, self._path)
-        return max((name for name in names if name.endswith((_PENDING, _DONE))), default="")
-
     def _put_in_place(self, table: PlainTable, staged: str, overwritten: list[str]) -> None:
         """New files are renamed into the table. Overwritten parts stay staged meanwhile."""
         spark, prefix = self.spark, f"{table.partition}="

@@ -17,7 +17,7 @@ from wickline.operators.candles import beyond_marks, by_symbol
 from wickline.operators.features import feature_values
 from wickline.operators.labels import trade_exits
 from wickline.operators.ledger import with_equity
-from wickline.operators.lookups import during_days_of
+from wickline.operators.lookups import broadcast_counted, during_days_of
 from wickline.operators.series import Series, running_max
 from wickline.operators.signals import with_scores
 from wickline.schemas import ARRIVAL, BAR_COLUMNS, BAR_KEY, FEATURES, TABLES
@@ -109,8 +109,9 @@ def paper_trades(
     def handle(bars: Series, batch_no: int) -> list[Write]:
         closed = checkpoint(_just_closed(bars, strategy))
         wanted = during_days_of(closed) & is_confident("prob", strategy.threshold)
+        keys = broadcast_counted(closed.select(*BAR_KEY), closed.count())
         trades = checkpoint(
-            with_scores(closed, read_scores().where(wanted))
+            with_scores(closed, read_scores().where(wanted).join(keys, list(BAR_KEY), "left_semi"))
             .withColumnsRenamed({"ts": "entry_time", "close": "entry_price"})
             .withColumn("pnl", flat_fee_return(strategy.fee))
             .join(balances.fetch(closed, batch_no), "symbol", "left")

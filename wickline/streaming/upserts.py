@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wickline.functions.clock import MINUTE, floor_time, period_no, utc_date
 from wickline.operators.candles import as_partial_candles, merge_candles
 from wickline.operators.coverage import gap_between
+from wickline.operators.lookups import broadcast_counted
 from wickline.operators.series import Series, running_max
 from wickline.schemas import ARRIVAL, BAR_KEY, TABLES
 from wickline.sources.folders import checkpoint
@@ -91,9 +92,10 @@ def changed_gaps(minutes: DataFrame, marks: DataFrame, stored: RevisionTable) ->
     )
     late = surprises.where(minute < before).select(*BAR_KEY)
     # Gaps are stored by the day of their end, so none before the earliest late minute's can match.
-    first_day = late.agg(F.min(utc_date("ts")).cast("string")).first()[0]
+    first_day, count = late.agg(F.min(utc_date("ts")).cast("string"), F.count("*")).first()
+    symbols = broadcast_counted(late.select("symbol"), count)
     days = [day for day in stored.parts() if day >= first_day] if first_day else []
-    recent = stored.current(stored.read(days)).drop("revision")
+    recent = stored.current(stored.read(days).join(symbols, "symbol", "left_semi")).drop("revision")
     return _count_late_minutes(late, opened, recent.where("filled < missing"))
 
 
