@@ -3,11 +3,12 @@
 import hashlib
 import json
 import random
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import ODD_TEXTS, assert_native_and_narrow, records, with_clashing
+from tests.llm.corpus import ODD_TEXTS, assert_native_and_narrow, records, supplied, with_clashing
 from wickline.llm.chat_layouts import LAYOUTS, Layout, Single, layout_report, with_turns
 from wickline.llm.chat_template import (
     TURN_END,
@@ -18,6 +19,7 @@ from wickline.llm.chat_template import (
     read_back_digests,
     with_formatted,
 )
+from wickline.llm.queries import formatted_chats
 
 CHATS = "doc_id int, turns array<struct<role: string, text: string>>"
 EXCHANGE = [("user", "q"), ("assistant", "a")]
@@ -136,6 +138,15 @@ def test_any_turns_come_back_and_only_assistant_texts_are_learned(spark):
         assert row["formatted"].count("<|") == 2 * len(chat)
 
 
+def test_the_supplied_conversations_match_plain_formatting(spark, supplied_dir):
+    expected, found = defaultdict(str), defaultdict(str)
+    for row in sorted(supplied("conversations"), key=lambda row: row["turn"]):
+        expected[row["conv_id"]] += f"{TURN_START}{row['role']}\n{row['text'] or ''}{TURN_END}"
+    for part in formatted_chats(spark, supplied_dir).orderBy("part").collect():
+        found[part.conv_id] += part.formatted
+    assert found == expected
+
+
 def test_the_template_and_its_mask(spark):
     rows = spark.createDataFrame([(0, [("user", "a\\b"), ("assistant", "<|é")]), (1, None)], CHATS)
     text = "<|im_start|>user\na\\b<|im_end|>\n<|im_start|>assistant\n<\\|é<|im_end|>\n"

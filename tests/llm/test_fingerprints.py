@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, plan_of, records, supplied, with_clashing
 from wickline.llm.fingerprints import MAX_DIFFERENCE, difference, likeness, with_fingerprint
+from wickline.llm.queries import document_fingerprints
 
 
 def plain_digest(text: str | None) -> str:
@@ -43,6 +44,12 @@ def test_digests_equal_a_plain_count_whatever_their_neighbours(spark):
     assert expected[0] == expected[1] != expected[2]
 
 
+def test_the_supplied_documents_match_a_plain_count(spark, supplied_dir):
+    docs, found = supplied("documents"), dict(document_fingerprints(spark, supplied_dir).collect())
+    assert len(found) == len(docs)
+    assert all(found[doc["doc_id"]] == plain_digest(doc["text"]) for doc in docs[::10])
+
+
 def test_differences_equal_a_plain_sum_and_are_bounded(spark):
     some = [*map(plain_digest, ODD_TEXTS[:-1]), "0" * 68, "f" * 68]
     pairs = [(left, right) for left in some for right in some]

@@ -8,8 +8,8 @@ from tests.llm.corpus import ODD_TEXTS, plan_of, supplied, with_clashing
 from tests.llm.plain_merkle import DOCUMENTS, FIELDS, plain_fold, plain_leaf, plain_proofs, sha256
 from wickline.llm import merkle
 from wickline.llm.merkle import Manifest, TreeShape, proof_digest, write_manifest
+from wickline.llm.queries import proven_documents
 from wickline.llm.skew import with_position
-from wickline.llm.tables import read_text_table
 
 # Parts around the sizes at which a tree gains a level, under names whose order depends on bytes.
 SIZES = {None: 9, "": 1, "Z": 8, "a": 65, "b": 64, "é": 2, "￿": 1, "🙂": 3, "z": 17}
@@ -35,8 +35,11 @@ def assert_plain_proofs(manifest: Manifest, docs: list[dict]) -> None:
     assert manifest.root() == rows[0].root
 
 
-def test_the_supplied_documents_match_plain_trees(spark, supplied_dir):
-    manifest = write_manifest(read_text_table(spark, supplied_dir, "documents"))
+def test_the_supplied_documents_match_plain_trees(spark, supplied_dir, tmp_path):
+    proven_documents(spark, supplied_dir, str(tmp_path))
+    checked = proven_documents(spark, supplied_dir, manifest_path=str(tmp_path))
+    assert checked.groupBy("verified").count().collect() == [(True, len(supplied("documents")))]
+    manifest = Manifest(spark, str(tmp_path))
     assert_plain_proofs(manifest, supplied("documents"))
     assert not re.search("Join|Python|Arrow|SinglePartition", plan_of(manifest.proofs()))
 

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickline.llm.chat_template import gather_turns, with_formatted
 from wickline.llm.exact_dedup import exact_duplicates
 from wickline.llm.filter_audit import audit_filters
+from wickline.llm.fingerprints import with_fingerprint
 from wickline.llm.jaccard_join import near_duplicate_classes
 from wickline.llm.language import fit_languages, with_language
 from wickline.llm.licenses import with_licenses
+from wickline.llm.merkle import Manifest, proof_digest, write_manifest
 from wickline.llm.packing import pack_documents
 from wickline.llm.repeated_passages import remove_repeated_passages
 from wickline.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
@@ -232,5 +235,29 @@ def identical_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(_texts(spark, data_dir))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document a fingerprint by which its likeness to others can be told."""
+    return with_fingerprint(_texts(spark, data_dir), keep_text=False)
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation as training text with a loss mask, a long one in several parts."""
+    parts = gather_turns(read_text_table(spark, data_dir, "conversations"))
+    return with_formatted(parts).drop("turns")
+
+
+def proven_documents(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    manifest_path: str | None = None,
+) -> DataFrame:
+    """Verify each document against a manifest, written first unless `manifest_path` names one."""
+    docs = read_text_table(spark, data_dir, "documents")
+    manifest = Manifest(spark, manifest_path) if manifest_path else write_manifest(docs, output_dir)
+    digest = proof_digest(F.col("proof"))
+    return manifest.verify(docs).withColumn("proof_sha256", digest).drop("proof")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_text_table(spark, data_dir, "documents", "doc_id", "text")
