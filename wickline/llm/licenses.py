@@ -53,7 +53,8 @@ def with_licenses(
     A null or empty text has no licence. Every row gives one row, so repeats stay and an empty
     table stays empty. Columns named like the outputs are replaced.
     """
-    cues = {MENTION_CUE, *(sentence.cue for sentence in sentences)}
+    # Most prose holds an "or", which means something only between licences with cues of their own.
+    cues = {MENTION_CUE, *(sentence.cue for sentence in sentences if sentence.name != OR_ELSE)}
 
     def sequence(text: Column) -> Column:
         """The identifiers of all sentences, as in `<prose><mit_grant><mit_notice>`."""
