@@ -26,3 +26,17 @@ def test_each_row_gets_the_one_before_it_and_the_first_the_last(spark, ids):
     found = with_next_smaller(documents(spark, names, ids), ["text"], rows_per_range=16)
     expected = [(name, names[place - 1]) for place, name in enumerate(names)]
     assert sorted(found.select("text", "next_text").collect()) == sorted(expected)
+
+
+def test_a_python_step_runs_once_if_the_ids_are_given(spark):
+    docs, visits = documents(spark, list(map(str, IDS)), IDS), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            visits.add(len(batch))
+            yield batch
+
+    found = with_next_smaller(docs.mapInArrow(counted, docs.schema), ["text"], 16, ids=docs)
+    expected = with_next_smaller(docs, ["text"], 16)
+    assert records(found, "text", "next_text") == records(expected, "text", "next_text")
+    assert visits.value == len(IDS)

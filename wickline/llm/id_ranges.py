@@ -59,16 +59,20 @@ class IdRanges:
 
 
 def with_next_smaller(
-    rows: DataFrame, columns: Sequence[str], rows_per_range: int = 256
+    rows: DataFrame, columns: Sequence[str], rows_per_range: int = 256, ids: DataFrame | None = None
 ) -> DataFrame:
     """Add as `next_<name>` some columns of the row with the next smaller `doc_id`.
 
     The smallest id gets those of the largest, and a lone row its own. Null ids come before all, and
     rows with the same id follow one another. The last row of each lot also visits the following
     lot, so one shuffle serves all rows.
+
+    Cutting the lots takes two passes over `doc_id`, in which Spark cannot skip a Python step. If
+    the rows come out of one, give as `ids` the table that went in, which must have the same ids.
     """
-    ranges = IdRanges.of(rows, rows_per_range)
-    largest = rows.agg(F.max("doc_id")).first()[0]
+    ids = rows if ids is None else ids
+    ranges = IdRanges.of(ids, rows_per_range)
+    largest = ids.agg(F.max("doc_id")).first()[0]
     ends = {*ranges.bounds, largest}
     is_last = F.lit(True) if largest is None else F.expr(f"doc_id IN ({', '.join(map(str, ends))})")
     visits = F.when(is_last, F.lit([0, 1])).otherwise(F.lit([0]))
