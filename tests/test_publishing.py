@@ -2,6 +2,7 @@
 
 import math
 import os
+import shutil
 
 import pytest
 
@@ -72,6 +73,32 @@ def test_the_digest_counts_what_both_readers_received(cramped_spark, tmp_path, m
     assert_same_rows_as_files(logged, f"{published}/published_log")
 
 
+def test_the_audit_finds_missing_repeated_and_unfounded_rows(spark, tmp_path):
+    published, audit, symbol = tmp_path / "published", str(tmp_path / "audit"), SYMBOLS[3]
+    doubled = [(symbol, START, None, 0.9), (symbol, START, math.nan, 0.1)]
+    sound, foreign, lost = (
+        [(name, START, 1.5, probability) for probability in (0.2, 0.65, 0.7)] for name in "Xxy"
+    )
+    live.publish_signals(spark, land(tmp_path, "logged_signals", doubled), str(published))
+    # Deliberate damage, made up for the test: copied log files, which also alert a second time.
+    for file in list(published.glob("published_log/*.csv")):
+        shutil.copy(file, file.with_name(f"again-{file.name}"))
+    live.publish_signals(spark, land(tmp_path, "logged_signals", sound + foreign), str(published))
+    (tmp_path / "due").mkdir()
+    due = land(tmp_path / "due", "logged_signals", doubled + sound * 2 + lost)
+    files = data_files(published)
+    found = live.signal_delivery_audit(spark, due, audit, str(published))
+    assert {row.symbol: row[1:] for row in found.collect()} == {
+        symbol: (2, 0, 2, 0, 1, 0, 1, 0),
+        "X": (3, 0, 0, 0, 1, 0, 0, 0),
+        "x": (0, 0, 0, 3, 0, 0, 0, 1),
+        "y": (3, 3, 0, 0, 1, 1, 0, 0),
+    }
+    faults = spark.read.parquet(f"{audit}/reports/delivery_faults").groupBy("symbol").count()
+    assert dict(faults.collect()) == {symbol: 2, "x": 3, "y": 3}
+    assert data_files(published) == files
+
+
 def test_the_writers_order_stops_and_repeats_change_no_shared_bar(
     spark, awkward_dir, tmp_path, monkeypatch
 ):

@@ -23,6 +23,7 @@ from wickline.functions.validity import is_probability, is_valid_bar
 from wickline.ml.classifier import with_probability
 from wickline.operators import polls
 from wickline.operators.candles import invalid_rows
+from wickline.operators.deliveries import delivery_counts, delivery_faults, delivery_summary
 from wickline.operators.feed import first_arrivals
 from wickline.operators.ledger import has_booked_return
 from wickline.operators.signals import hourly_digest
@@ -30,9 +31,9 @@ from wickline.plans.stages import saved_model, stored_scores
 from wickline.schemas import BAR_KEY, BAR_VALUES, FEATURE_TABLE, LABEL_TABLE, TABLES, ddl
 from wickline.settings import Boosting, Pace, Strategy
 from wickline.sources.compaction import PRIVATE, compact_days
-from wickline.sources.folders import children
+from wickline.sources.folders import checkpoint, children
 from wickline.sources.plain_tables import CsvLog, DayTable, RevisionTable, Write
-from wickline.sources.tables import stream_table
+from wickline.sources.tables import read_table, stream_table
 from wickline.sources.workspace import JOURNALS, Workspace
 from wickline.streaming import arrivals, history, upserts
 from wickline.streaming.carried import CarriedRows
@@ -283,6 +284,32 @@ def signal_digest(
     return hourly_digest(lines, spark.read.schema(ddl(columns)).parquet(inbox))
 
 
+def signal_delivery_audit(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    published_dir: str | None = None,
+    threshold: float = Strategy.threshold,
+) -> DataFrame:
+    """Count per symbol the published lines and alerts that are missing, repeated or unfounded.
+
+    The signals are published first, unless `published_dir` names the outputs of `publish_signals`,
+    which are then only read. A line that has landed but still awaits its batch counts as missing.
+    The report `delivery_faults` lists every line at fault.
+    """
+    workspace, columns = Workspace(spark, output_dir), TABLES["logged_signals"]
+    if published_dir is None:
+        publish_signals(spark, data_dir, workspace.root, threshold=threshold)
+    published = Workspace(spark, published_dir or workspace.root)
+    # Listed against the flow, so that a running publisher cannot make a line look unfounded.
+    alerts = spark.read.schema(ddl(columns)).parquet(published.path("published_alerts"))
+    lines = published.plain(CsvLog, "published_log", columns, ()).read()
+    due = read_table(spark, data_dir, "logged_signals").where(is_probability(F.col("probability")))
+    counts = checkpoint(delivery_counts(due, lines, alerts, threshold))
+    workspace.report("delivery_faults", delivery_faults(counts))
+    return delivery_summary(counts)
+
+
 def stream_signal_log(
     spark: SparkSession,
     data_dir: str,
