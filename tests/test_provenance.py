@@ -1,5 +1,6 @@
 """No stage may be taken up under settings that it was not made with."""
 
+import os
 import shutil
 
 import pytest
@@ -8,9 +9,11 @@ from pyspark.ml import PipelineModel
 from tests.support import FEW_TREES, assert_same_rows, data_files, stated_result
 from wickline import Boosting, Strategy
 from wickline.ml.publishing import load_model, published_folder, save_model
-from wickline.plans import features, labels, models, research, scores, trading
+from wickline.plans import features, labels, models, research, scores, stages, trading
 from wickline.sources import folders
 from wickline.sources.provenance import Provenance, StaleStageError
+from wickline.sources.source_files import table_edition
+from wickline.sources.workspace import Workspace
 
 OTHER = Strategy(take_profit=0.0016)
 CLASH = "take_profit 0.0023 instead of 0.0016"
@@ -54,6 +57,53 @@ def test_a_stage_is_stale_once_its_source_is_replaced(spark, awkward_dir, out):
     refused("splitting", "labelling", "features")
 
 
+def test_an_update_starts_at_the_first_stage_that_no_longer_holds(spark, awkward_dir, out):
+    def start(folder=out, strategy=Strategy(), boosting=FEW_TREES, with_pages=False) -> str:
+        archive = stages.archive_provenance(spark, awkward_dir, with_pages)
+        return stages.first_outdated(Workspace(spark, folder), archive, strategy, boosting)[0]
+
+    assert start() == start(strategy=Strategy(threshold=0.5)) == "trading"
+    assert start(boosting=Boosting(trees=7)) == "training"
+    assert start(strategy=OTHER) == "labelling"
+    assert start(with_pages=True) == start(f"{out}/unused") == "features"
+    os.remove(f"{out}/splits/_provenance.json")
+    assert start() == "splitting"
+
+
+def test_an_edition_tells_replaced_files_of_equal_size_apart(spark, tmp_path):
+    table, editions = tmp_path / "candles.parquet", []
+    table.mkdir()
+    # The files are made up and no Parquet, which shows that they are not opened.
+    for name, text, time in [("a", "x", 1), ("a", "y", 2), ("a", "yy", 2), ("b", "x", 1)]:
+        (table / name).write_text(text)
+        os.utime(table / name, (time, time))
+        editions.append(table_edition(spark, str(tmp_path), "candles"))
+    assert len(set(editions)) == 4
+    assert table_edition(spark, f"file:{tmp_path}", "candles") == editions[-1]
+
+
+def test_an_update_follows_a_new_archive_and_then_rebuilds_nothing(
+    spark, awkward_dir, out, tmp_path
+):
+    def update():
+        sizes = research.update_research(spark, str(tmp_path), out, boosting=FEW_TREES).toArrow()
+        files = [data_files(f"{out}/{folder}") for folder in stages.STAGE_FOLDERS.values()]
+        return spark.read.parquet(f"{out}/reports/update").first().start_at, sizes, files
+
+    (tmp_path / "candles.parquet").mkdir()
+    shutil.copy(f"{awkward_dir}/candles.parquet/part-0.parquet", tmp_path / "candles.parquet")
+    start, sizes, files = update()
+    assert start == "features" and published_folder(spark, f"{out}/model").endswith("version=1")
+    for folder, job in (("features", "feature_matrix"), ("labeled", "labeled_features")):
+        expected = stated_result(job, tmp_path)
+        stored = spark.read.parquet(f"{out}/{folder}").select(*expected.column_names)
+        assert expected.num_rows
+        assert_same_rows(stored, expected)
+    start, sizes_again, files_again = update()
+    assert (start, files_again) == ("trading", files)
+    assert_same_rows(sizes_again, sizes)
+
+
 def test_a_stage_that_was_stopped_is_not_taken_up(spark, awkward_dir, out, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(AttributeError):
         patch.delattr(Provenance, "save")

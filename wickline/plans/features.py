@@ -6,7 +6,7 @@ from wickline.functions.kernels import SERVING_BARS
 from wickline.operators import features, indicators
 from wickline.operators.candles import latest_bars
 from wickline.operators.polls import newest_poll_features
-from wickline.plans.stages import archive_bars, store_features
+from wickline.plans.stages import archive_bars, archive_provenance, store_features
 from wickline.schemas import BAR_KEY, BAR_VALUES, PRICES
 from wickline.settings import Strategy
 from wickline.sources.tables import read_table
@@ -15,8 +15,9 @@ from wickline.sources.workspace import Workspace
 
 def feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and store the 16 training features of every bar that has them all."""
+    source = archive_provenance(spark, data_dir)
     found = archive_bars(spark, data_dir).rolling(features.feature_values())
-    return store_features(Workspace(spark, output_dir), found.rows)
+    return store_features(Workspace(spark, output_dir), found.rows, source)
 
 
 def serving_features(spark: SparkSession, data_dir: str) -> DataFrame:

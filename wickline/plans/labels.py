@@ -29,9 +29,10 @@ def labeled_features(
     The feature table is built first unless `features_path` names one. A feature row without a bar
     fails the job.
     """
+    archive = stages.archive_provenance(spark, data_dir)
     workspace, bars = Workspace(spark, output_dir), stages.archive_bars(spark, data_dir)
     if features_path is None:
-        features = stages.store_features(workspace, bars.rolling(feature_values()).rows)
+        features = stages.store_features(workspace, bars.rolling(feature_values()).rows, archive)
         source = stages.provenance_of(workspace, "features")
     else:
         features = read_checked(spark, features_path, FEATURE_TABLE)

@@ -9,6 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickline.functions.literals import small_table
 from wickline.ml.classifier import Fit, label_counts
 from wickline.ml.publishing import load_model
 from wickline.ml.retraining import retrained_setups
@@ -26,6 +27,7 @@ from wickline.operators.splits import SPLITS
 from wickline.operators.sweeps import SETTING_COLUMNS, grid_metrics
 from wickline.plans import stages
 from wickline.plans.downloads import ingest_candle_pages
+from wickline.plans.features import feature_matrix
 from wickline.schemas import BAR_COLUMNS, FEATURE_TABLE, LABELED_TABLE, SPLIT_TABLE
 from wickline.settings import Boosting, Grid, Sizing, Strategy
 from wickline.sources.folders import checkpoint
@@ -50,13 +52,14 @@ def candles_to_metrics(
     the bars that the archive lacks.
     """
     workspace = Workspace(spark, output_dir)
+    source = stages.archive_provenance(spark, data_dir, ingest_pages)
     archive = read_table(spark, data_dir, "candles")
     if ingest_pages:
         downloaded = ingest_candle_pages(spark, data_dir, workspace.root)
         added = backfill_changes(downloaded, on_days_of(downloaded, archive)).select(*BAR_COLUMNS)
         archive = archive.unionByName(workspace.store("added_candles", added))
     study = stages.studied_bars(bar_series(archive), strategy)
-    stages.store_features(workspace, study.rows)
+    stages.store_features(workspace, study.rows, source)
     origin = partial(stages.provenance_of, workspace)
     labeled = stages.store_labeled(workspace, study.rows, origin("features"), strategy)
     rows = stages.store_splits(workspace, by_symbol(labeled), origin("labelling"))
@@ -108,6 +111,30 @@ def resume_from_stage(
     return _stage_sizes(features, labeled, rows, plain, leveraged)
 
 
+def update_research(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strategy: Strategy = Strategy(),
+    sizing: Sizing = Sizing(),
+    boosting: Boosting = Boosting(),
+) -> DataFrame:
+    """Bring the stored workflow up to date, from the earliest stage that no longer holds.
+
+    A stage no longer holds if it is absent or unfinished, has other settings, or stems from
+    something since replaced, a file of the archive included. The report `update` names that stage
+    and the reason. The result is that of `resume_from_stage`.
+    """
+    workspace, source = Workspace(spark, output_dir), stages.archive_provenance(spark, data_dir)
+    start, reason = stages.first_outdated(workspace, source, strategy, boosting)
+    decision = small_table(spark, [(start, reason)], start_at="string", reason="string")
+    workspace.report("update", decision)
+    if start == "features":
+        feature_matrix(spark, data_dir, workspace.root)
+        start = RESUMABLE_STAGES[0]
+    return resume_from_stage(spark, data_dir, workspace.root, start, strategy, sizing, boosting)
+
+
 def _stage_sizes(
     features: DataFrame, labeled: DataFrame, rows: DataFrame, plain: DataFrame, leveraged: DataFrame
 ) -> DataFrame:

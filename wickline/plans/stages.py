@@ -27,7 +27,8 @@ from wickline.operators.signals import with_scores
 from wickline.schemas import BAR_KEY, BAR_VALUES, FEATURE_TABLE, FEATURES, SPLIT_TABLE, TABLES
 from wickline.settings import LEVERAGED_MODE, PLAIN_MODE, Boosting, Sizing, Strategy
 from wickline.sources.folders import checkpoint, exists
-from wickline.sources.provenance import Provenance
+from wickline.sources.provenance import Provenance, StaleStageError
+from wickline.sources.source_files import table_edition
 from wickline.sources.tables import read_checked, read_table, table_path
 from wickline.sources.versioned import VersionedTable
 from wickline.sources.workspace import Workspace
@@ -90,6 +91,13 @@ def split_rows(bars: Series, strategy: Strategy) -> DataFrame:
     return checkpoint(splits.with_split(decided_features(bars, strategy)).rows)
 
 
+def archive_provenance(spark: SparkSession, data_dir: str, with_pages: bool = False) -> Provenance:
+    """The input files as they are now. Take it before reading them, so that no change is missed."""
+    tables = ("candles", "candle_pages") if with_pages else ("candles",)
+    editions = (table_edition(spark, data_dir, name) for name in tables)
+    return Provenance("download", edition=" ".join(editions))
+
+
 def fresh_labelling(strategy: Strategy) -> Provenance:
     """The provenance of rows that were labelled straight from the archive, and not stored."""
     return Provenance("labelling", strategy.labelling)
@@ -103,15 +111,41 @@ def require_stages_before(
     workspace: Workspace, start: str, strategy: Strategy, boosting: Boosting
 ) -> None:
     """Fail unless each earlier stage is stored, has these settings and stems from the last."""
-    spark, source = workspace.spark, None
-    own_settings = {"features": {}, "training": _model_settings(strategy, boosting)}
+    source = None
     for stage in takewhile(lambda name: name != start, STAGE_FOLDERS):
-        path = workspace.path(STAGE_FOLDERS[stage])
-        if not exists(spark, path):
-            raise FileNotFoundError(f"The {stage} stage is not stored at {path}")
-        folder = published_folder(spark, path) if stage == "training" else path
-        settings = own_settings.get(stage, strategy.labelling)
-        source = Provenance.required(spark, folder or path, stage, settings, source)
+        source = _usable_stage(workspace, stage, source, strategy, boosting)
+
+
+def first_outdated(
+    workspace: Workspace, archive: Provenance, strategy: Strategy, boosting: Boosting
+) -> tuple[str, str]:
+    """The earliest stage that must be run for this archive and these settings, and the reason.
+
+    Trading is cheap and nothing is made from it, so it is always due. Only records are read.
+    """
+    source = archive
+    for stage in STAGE_FOLDERS:
+        try:
+            source = _usable_stage(workspace, stage, source, strategy, boosting)
+        except (FileNotFoundError, StaleStageError) as complaint:
+            return stage, str(complaint)
+    return "trading", "All earlier stages are current"
+
+
+def _usable_stage(
+    workspace: Workspace,
+    stage: str,
+    source: Provenance | None,
+    strategy: Strategy,
+    boosting: Boosting,
+) -> Provenance:
+    spark, path = workspace.spark, workspace.path(STAGE_FOLDERS[stage])
+    if not exists(spark, path):
+        raise FileNotFoundError(f"The {stage} stage is not stored at {path}")
+    folder = published_folder(spark, path) if stage == "training" else path
+    own_settings = {"features": {}, "training": _model_settings(strategy, boosting)}
+    settings = own_settings.get(stage, strategy.labelling)
+    return Provenance.required(spark, folder or path, stage, settings, source)
 
 
 def _model_settings(strategy: Strategy, boosting: Boosting) -> dict[str, float]:
@@ -119,9 +153,9 @@ def _model_settings(strategy: Strategy, boosting: Boosting) -> dict[str, float]:
     return strategy.labelling | ({} if boosting == Boosting() else vars(boosting))
 
 
-def store_features(workspace: Workspace, rows: DataFrame) -> DataFrame:
+def store_features(workspace: Workspace, rows: DataFrame, source: Provenance) -> DataFrame:
     stored = workspace.store("features", rows.select(*FEATURE_TABLE))
-    Provenance("features").save(workspace.spark, workspace.path("features"))
+    source.then("features").save(workspace.spark, workspace.path("features"))
     shape = stored.agg(F.count("*").alias("row_count"), F.lit(len(FEATURES)).alias("feature_count"))
     workspace.report("feature_shape", shape)
     return stored
