@@ -1,6 +1,8 @@
 import random
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -11,6 +13,7 @@ from tests.llm.corpus import (
     with_clashing,
 )
 from tests.support import assert_same_rows, run_sql
+from wickline.llm import repeated_passages
 from wickline.llm.queries import KEPT_WORDS_SQL, kept_words
 from wickline.llm.repeated_passages import Repeats, remove_repeated_passages
 
@@ -59,6 +62,8 @@ def test_odd_documents_match_the_statement(spark, tmp_path):
         Repeats(crowded_uses=6, shard_bytes=3000),
         Repeats(window=6, anchor_words=1, crowded_uses=40),
         Repeats(window=2, anchor_words=2),
+        Repeats(crowded_uses=6, shard_bytes=3000, probe_stride=1),
+        Repeats(window=6, anchor_words=2, crowded_uses=12, shard_bytes=3000, probe_stride=4),
     ],
 )
 def test_removal_equals_a_plain_scan(cramped_spark, repeats):
@@ -69,6 +74,26 @@ def test_removal_equals_a_plain_scan(cramped_spark, repeats):
     assert kept == plainly_kept(texts, repeats.window)
 
 
+def test_boilerplate_that_the_probe_has_no_room_for_goes_too(cramped_spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "_COMMON_ANCHORS", 5)
+    monkeypatch.setattr(repeated_passages, "_COMMON_WINDOWS", 3)
+    texts, repeats = patchwork(200), Repeats(crowded_uses=6, shard_bytes=3000, probe_stride=2)
+    found = records(remove_repeated_passages(documents(cramped_spark, texts), repeats))
+    kept = [(row["n_removed"], row["text"].encode().split()) for row in found]
+    assert kept == plainly_kept(texts, repeats.window)
+
+
+def test_a_passage_in_every_shard_does_not_gather_on_one_route(spark):
+    repeats = Repeats(crowded_uses=16, shard_bytes=1000, probe_stride=4)
+    footer = made_up_words(0, 40)
+    docs = documents(spark, [" ".join(made_up_words(seed, 30) + footer) for seed in range(1, 501)])
+    dealt = repeated_passages._dealt(docs, [F.col("doc_id")], repeats.shard_bytes)
+    boilerplate = repeated_passages._Boilerplate.of(dealt, repeats)
+    stretches = repeated_passages._routed_stretches(dealt, boilerplate, repeats).collect()
+    assert len({row.shard for row in stretches}) > 200
+    assert max(Counter(row.route for row in stretches).values()) <= 20
+
+
 def test_only_the_later_passage_goes_and_the_layout_stays(spark):
     passage, short = " ".join(made_up_words(0, 20)), " ".join(made_up_words(0, 19))
     texts = [f" first\n{passage}\n", f"one\t two\n{passage}\n\nthree  four ", f"{short} five", None]

@@ -11,13 +11,17 @@ Documents are dealt into shards of a few megabytes. Then:
 
 Hashes only route the work; every removal rests on equal words. No automaton holds more than one
 shard's passages, and each document passes through just one.
+
+Boilerplate would send a row from every shard to one task, so a probe of the documents looks for it
+first. Its anchors are not counted, and its windows need to meet only where they precede their first
+place in the probe. Whatever the probe misses takes the usual way, to the same result.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched, groupby, pairwise
-from operator import itemgetter
+from itertools import batched, pairwise
+from typing import Self
 
 import ahocorasick
 import numpy as np
@@ -31,6 +35,7 @@ from wickline.llm.arrays import listed, ranges
 from wickline.llm.expressions import columns_except
 from wickline.llm.words import Words, gram_hashes
 from wickline.settings import require_positive
+from wickline.sources.folders import packed_checkpoint
 
 _ANCHORS = "anchor bigint, shard int, uses int"
 _STRETCHES = "route bigint, doc_id bigint, start bigint, shard int, words binary, recurs boolean"
@@ -40,7 +45,12 @@ _SPANS = pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()}))
 
 _LAST_ID = (1 << 63) - 1
 _POSITION_BITS = np.uint64(0xFFFFFFFF)
-_ROWS_PER_BATCH = 10_000
+_NO_ANCHORS = np.empty(0, np.int64)
+
+# What the probe finds goes to every task: at most 64 KB of anchors and 32 MB of windows.
+_COMMON_ANCHORS = 1 << 13
+_COMMON_WINDOWS = 1 << 15
+_COMMON_WINDOW_BYTES = 1 << 10
 
 # Where words occur: a document's id, and the number of its words that precede them.
 Place = tuple[int, int]
@@ -51,13 +61,15 @@ class Repeats:
     """A repeat is a `window` of words that also starts earlier. The rest changes only the cost.
 
     Shorter anchors are fewer, but recur by chance more often. An anchor that is used more than
-    `crowded_uses` times would overload a task, so its windows are compared one by one instead.
+    `crowded_uses` times would overload a task, so its windows are compared one by one instead. One
+    document in `probe_stride` is probed for boilerplate.
     """
 
     window: int = 20
     anchor_words: int = 8
     crowded_uses: int = 1024
     shard_bytes: int = 2 << 20
+    probe_stride: int = 64
 
     def __post_init__(self) -> None:
         for name, value in vars(self).items():
@@ -79,18 +91,11 @@ def remove_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> D
     null id ranks last. An empty table stays empty.
     """
     others = columns_except(docs, "text", "n_words", "n_removed", "removed_spans")
-    shards = _sharded(docs, others, repeats.shard_bytes)
-
-    def stretches(documents: pa.Table, anchors: pa.Table) -> pa.Table:
-        return _stretches_around(documents, anchors, repeats)
-
-    uses = shards.groupBy("shard").applyInArrow(lambda rows: _anchor_uses(rows, repeats), _ANCHORS)
-    # An anchor has one row per shard here, however many documents use it.
-    totals = uses.withColumn("uses", F.sum("uses").over(Window.partitionBy("anchor")))
+    dealt = _dealt(docs, others, repeats.shard_bytes)
+    # The one shuffle of the texts, which all three steps read.
+    shards = dealt.repartition("shard")
     passages = (
-        shards.groupBy("shard")
-        .cogroup(totals.where("uses > 1").groupBy("shard"))
-        .applyInArrow(stretches, _STRETCHES)
+        _routed_stretches(shards, _Boilerplate.of(dealt, repeats), repeats)
         .repartition("route")
         .sortWithinPartitions("route", "doc_id", "start")
         .mapInArrow(lambda batches: _confirmed(batches, repeats.window), _PASSAGES)
@@ -101,8 +106,7 @@ def remove_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> D
     return cut.select("others.*", "text", "n_words", removed.alias("n_removed"), "removed_spans")
 
 
-def _sharded(docs: DataFrame, others: list[Column], shard_bytes: int) -> DataFrame:
-    """The one shuffle of the texts, which all three steps read."""
+def _dealt(docs: DataFrame, others: list[Column], shard_bytes: int) -> DataFrame:
     total = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     count = max(math.ceil(total / shard_bytes), tasks)
@@ -113,7 +117,71 @@ def _sharded(docs: DataFrame, others: list[Column], shard_bytes: int) -> DataFra
         F.coalesce(doc_id, F.lit(_LAST_ID)).alias("doc_id"),
         "text",
         F.struct(*others).alias("others"),
-    ).repartition("shard")
+    )
+
+
+@dataclass(frozen=True)
+class _Boilerplate:
+    """The commonest `anchors` of the probe, and their `windows` with the first place there."""
+
+    anchors: np.ndarray
+    windows: DataFrame
+
+    @classmethod
+    def of(cls, dealt: DataFrame, repeats: Repeats) -> Self:
+        stride = repeats.probe_stride
+        picked = dealt.where(F.pmod(F.hash("doc_id", "shard"), F.lit(stride)) == 0)
+        merged = F.floor(F.col("shard") / stride).cast("int").alias("shard")
+        probe = packed_checkpoint(picked.select(merged, "doc_id", "text")).groupBy("shard")
+        anchors = (
+            probe.applyInArrow(lambda rows: _anchor_uses(rows, _NO_ANCHORS, repeats), _ANCHORS)
+            .groupBy("anchor")
+            .agg(F.sum("uses").alias("uses"))
+            .where(F.col("uses") > max(repeats.crowded_uses // stride, 1))
+            .orderBy(F.desc("uses"), "anchor")
+            .limit(_COMMON_ANCHORS)
+            .toArrow()["anchor"]
+            .to_numpy()
+        )
+        windows = (
+            probe.applyInArrow(lambda rows: _stretches(rows, anchors, anchors, repeats), _STRETCHES)
+            .where(F.length("words") <= _COMMON_WINDOW_BYTES)
+            .groupBy("route", "words")
+            .agg(F.min(F.struct("doc_id", "start")).alias("probed"), F.count("*").alias("shards"))
+            .orderBy(F.desc("shards"), "route")
+            .limit(_COMMON_WINDOWS)
+        )
+        return cls(anchors, windows.drop("shards"))
+
+    def scatter(self, stretches: DataFrame) -> DataFrame:
+        """Give a window that the probe saw earlier that place, and a route of its shard's own."""
+        is_later = F.col("probed") < F.struct("doc_id", "start")
+        settled = {
+            "route": F.xxhash64("route", "shard"),
+            "doc_id": F.col("probed.doc_id"),
+            "start": F.col("probed.start"),
+            "recurs": F.lit(True),
+        }
+        changes = {name: F.when(is_later, settled[name]).otherwise(F.col(name)) for name in settled}
+        marked = stretches.join(F.broadcast(self.windows), ["route", "words"], "left")
+        return marked.withColumns(changes).select(stretches.columns)
+
+
+def _routed_stretches(shards: DataFrame, boilerplate: _Boilerplate, repeats: Repeats) -> DataFrame:
+    """The stretches around recurring anchors, each with the `route` on which it meets others."""
+    common = boilerplate.anchors
+
+    def stretches(documents: pa.Table, totals: pa.Table) -> pa.Table:
+        recurring = totals["anchor"].to_numpy()
+        crowded = recurring[totals["uses"].to_numpy() > repeats.crowded_uses]
+        return _stretches(documents, recurring, np.concatenate((crowded, common)), repeats)
+
+    by_shard = shards.groupBy("shard")
+    uses = by_shard.applyInArrow(lambda rows: _anchor_uses(rows, common, repeats), _ANCHORS)
+    # An anchor has one row per shard here, however many documents use it.
+    totals = uses.withColumn("uses", F.sum("uses").over(Window.partitionBy("anchor")))
+    paired = by_shard.cogroup(totals.where("uses > 1").groupBy("shard"))
+    return boilerplate.scatter(paired.applyInArrow(stretches, _STRETCHES))
 
 
 def _anchored_windows(words: Words, repeats: Repeats) -> tuple[np.ndarray, ...]:
@@ -132,21 +200,26 @@ def _anchored_windows(words: Words, repeats: Repeats) -> tuple[np.ndarray, ...]:
     return grams[picked[runs]].view(np.int64), starts[runs], np.diff(runs, append=len(starts))
 
 
-def _anchor_uses(documents: pa.Table, repeats: Repeats) -> pa.Table:
+def _among(anchors: np.ndarray, some: np.ndarray) -> np.ndarray:
+    return pc.is_in(anchors, pa.array(some, pa.int64())).to_numpy(zero_copy_only=False)
+
+
+def _anchor_uses(documents: pa.Table, skipped: np.ndarray, repeats: Repeats) -> pa.Table:
     anchors, _, _ = _anchored_windows(Words.of(documents["text"]), repeats)
-    distinct, uses = np.unique(anchors, return_counts=True)
+    distinct, uses = np.unique(anchors[~_among(anchors, skipped)], return_counts=True)
     shard = pa.repeat(documents["shard"][0], len(distinct))
     return pa.table({"anchor": distinct, "shard": shard, "uses": uses.astype(np.int32)})
 
 
-def _stretches_around(documents: pa.Table, recurring: pa.Table, repeats: Repeats) -> pa.Table:
-    """The distinct stretches of a shard whose anchors recur, each at its first place there."""
+def _stretches(
+    documents: pa.Table, recurring: np.ndarray, crowded_anchors: np.ndarray, repeats: Repeats
+) -> pa.Table:
+    """The distinct stretches of a shard around some anchors, each at its first place there."""
     documents = documents.sort_by("doc_id")
     words = Words.of(documents["text"])
     anchors, firsts, counts = _anchored_windows(words, repeats)
-    entries = pc.index_in(anchors, recurring["anchor"].combine_chunks())
-    uses = recurring["uses"].take(entries).fill_null(0).to_numpy()
-    crowded, calm = uses > repeats.crowded_uses, (uses > 1) & (uses <= repeats.crowded_uses)
+    crowded = _among(anchors, crowded_anchors)
+    calm = _among(anchors, recurring) & ~crowded
     singles = ranges(firsts[crowded], counts[crowded])
     own_hashes = gram_hashes(words.hashes, repeats.window)[singles].view(np.int64)
     routes = np.concatenate((anchors[calm], own_hashes))
@@ -173,45 +246,71 @@ def _stretches_around(documents: pa.Table, recurring: pa.Table, repeats: Repeats
 
 
 def _confirmed(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*map(listed, batch.columns), strict=True))
-    routes = groupby(rows, itemgetter(0))
-    passages = (found for _, stretches in routes for found in _recurring(stretches, window))
-    for some in batched(passages, _ROWS_PER_BATCH):
-        shards, words, doc_ids, starts = zip(*some, strict=True)
-        columns = [pa.array(shards, pa.int32()), *map(pa.array, (words, doc_ids, starts))]
-        yield pa.record_batch(columns, names=["shard", "words", "doc_id", "start"])
-
-
-def _recurring(stretches: Iterable[tuple], window: int) -> Iterator[tuple]:
-    """Among the stretches of one route, in corpus order, the passages that were seen before.
+    """Among stretches in order of route and place, the passages that were seen before.
 
-    Each comes with the shard that must look for it and the place where it was seen. A route has
-    few distinct stretches, however many rows it has, so little is held here.
+    Each comes with the shard that must look for it and the place where it was seen.
     """
-    seen: dict[bytes, Place] = {}
-    windows_seen: dict[tuple[bytes, ...], Place] = {}
-
-    def known_windows(words: bytes) -> list[tuple]:
-        (doc_id, start), split, known = seen[words], tuple(words.split()), []
-        for skipped in range(len(split) - window + 1):
-            some, place = split[skipped : skipped + window], (doc_id, start + skipped)
-            if windows_seen.setdefault(some, place) != place:
-                known.append(some)
-        return known
-
-    for _, doc_id, start, shard, words, recurs in stretches:
-        is_new = words not in seen
-        origin = seen.setdefault(words, (doc_id, start))
+    route = _Route(None, window)
+    for batch in filter(len, batches):
+        settled, rest = _settle_uniform(batch)
+        yield settled
+        rows, found = zip(*map(listed, rest.columns), strict=True), []
+        for key, doc_id, start, shard, words, recurs in rows:
+            if key != route.key:
+                route = _Route(key, window)
+            for passage, origin in route.add(words, (doc_id, start), recurs):
+                found.append((shard, passage, *origin))
+        if found:
+            yield pa.record_batch(list(zip(*found, strict=True)), schema=settled.schema)
+
+
+def _settle_uniform(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """The passages of the routes whose stretches are all equal, and the rows of the other routes.
+
+    The first and the last route may go on in another batch, so they are among the others.
+    """
+    routes, words = batch["route"].to_numpy(), batch["words"]
+    opens = np.append(True, routes[1:] != routes[:-1])
+    firsts, numbers = np.flatnonzero(opens), np.cumsum(opens) - 1
+    leaders = firsts[numbers]
+    changes = np.append(False, pc.not_equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False))
+    mixed = np.logical_or.reduceat(changes & ~opens, firsts)
+    mixed[[0, -1]] = True
+    again = ~mixed[numbers] & (~opens | batch["recurs"].to_numpy(zero_copy_only=False))
+    settled = {name: batch[name].filter(again) for name in ("shard", "words")}
+    origins = {name: batch[name].take(leaders[again]) for name in ("doc_id", "start")}
+    return pa.record_batch(settled | origins), batch.filter(mixed[numbers])
+
+
+class _Route:
+    """What one route has seen. It has few distinct stretches, however many rows it has."""
+
+    def __init__(self, key: int | None, window: int) -> None:
+        self.key, self._window = key, window
+        self._stretches: dict[bytes, Place] = {}
+        self._windows: dict[tuple[bytes, ...], Place] = {}
+
+    def add(self, words: bytes, place: Place, recurs: bool) -> Iterator[tuple[bytes, Place]]:
+        """The passages of the next stretch that were seen before, and where."""
+        is_new = words not in self._stretches
+        origin = self._stretches.setdefault(words, place)
         if recurs or not is_new:
-            yield shard, words, *origin
-        # Most routes have one distinct stretch, so windows are listed only once there is another.
-        if is_new and len(seen) > 1:
-            if not windows_seen:
-                known_windows(next(iter(seen)))
-            known = known_windows(words)
+            yield words, origin
+        if is_new and len(self._stretches) > 1:
+            if not self._windows:
+                self._known_windows(next(iter(self._stretches)))
+            known = self._known_windows(words)
             # The windows of a stretch all overlap, so the outermost two cover the rest.
             for some in dict.fromkeys(known[:1] + known[-1:]):
-                yield shard, b" ".join(some) + b" ", *windows_seen[some]
+                yield b" ".join(some) + b" ", self._windows[some]
+
+    def _known_windows(self, words: bytes) -> list[tuple[bytes, ...]]:
+        (doc_id, start), split, known = self._stretches[words], tuple(words.split()), []
+        for skipped in range(len(split) - self._window + 1):
+            some, place = split[skipped : skipped + self._window], (doc_id, start + skipped)
+            if self._windows.setdefault(some, place) != place:
+                known.append(some)
+        return known
 
 
 def _spelling(words: Words) -> str:
