@@ -18,7 +18,7 @@ place in the probe. Whatever the probe misses takes the usual way, to the same r
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import batched, pairwise
 from typing import Self
@@ -33,6 +33,7 @@ from pyspark.sql.types import StructType
 
 from wickline.llm.arrays import listed, ranges
 from wickline.llm.expressions import columns_except
+from wickline.llm.tasks import sliced
 from wickline.llm.words import Words, gram_hashes
 from wickline.settings import require_positive
 from wickline.sources.folders import packed_checkpoint
@@ -122,36 +123,42 @@ def _dealt(docs: DataFrame, others: list[Column], shard_bytes: int) -> DataFrame
 
 @dataclass(frozen=True)
 class _Boilerplate:
-    """The commonest `anchors` of the probe, and their `windows` with the first place there."""
+    """The `anchors` that crowd even the probe, and their `windows` with the first place there."""
 
     anchors: np.ndarray
     windows: DataFrame
 
     @classmethod
     def of(cls, dealt: DataFrame, repeats: Repeats) -> Self:
-        stride = repeats.probe_stride
-        picked = dealt.where(F.pmod(F.hash("doc_id", "shard"), F.lit(stride)) == 0)
-        merged = F.floor(F.col("shard") / stride).cast("int").alias("shard")
-        probe = packed_checkpoint(picked.select(merged, "doc_id", "text")).groupBy("shard")
+        is_probed = F.pmod(F.hash("doc_id", "shard"), F.lit(repeats.probe_stride)) == 0
+        probe = packed_checkpoint(dealt.where(is_probed).drop("others"))
+
+        def found(find: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+            def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for part in sliced(batches, "text", repeats.shard_bytes):
+                    yield from find(pa.table(part)).to_batches()
+
+            return probe.mapInArrow(search, schema)
+
         anchors = (
-            probe.applyInArrow(lambda rows: _anchor_uses(rows, _NO_ANCHORS, repeats), _ANCHORS)
+            found(lambda rows: _anchor_uses(rows, _NO_ANCHORS, repeats), _ANCHORS)
             .groupBy("anchor")
             .agg(F.sum("uses").alias("uses"))
-            .where(F.col("uses") > max(repeats.crowded_uses // stride, 1))
+            .where(F.col("uses") > repeats.crowded_uses)
             .orderBy(F.desc("uses"), "anchor")
             .limit(_COMMON_ANCHORS)
             .toArrow()["anchor"]
             .to_numpy()
         )
         windows = (
-            probe.applyInArrow(lambda rows: _stretches(rows, anchors, anchors, repeats), _STRETCHES)
+            found(lambda rows: _stretches(rows, anchors, anchors, repeats), _STRETCHES)
             .where(F.length("words") <= _COMMON_WINDOW_BYTES)
             .groupBy("route", "words")
-            .agg(F.min(F.struct("doc_id", "start")).alias("probed"), F.count("*").alias("shards"))
-            .orderBy(F.desc("shards"), "route")
+            .agg(F.min(F.struct("doc_id", "start")).alias("probed"), F.count("*").alias("slices"))
+            .orderBy(F.desc("slices"), "route")
             .limit(_COMMON_WINDOWS)
         )
-        return cls(anchors, windows.drop("shards"))
+        return cls(anchors, windows.drop("slices"))
 
     def scatter(self, stretches: DataFrame) -> DataFrame:
         """Give a window that the probe saw earlier that place, and a route of its shard's own."""
