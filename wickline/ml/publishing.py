@@ -2,7 +2,7 @@
 
 Each model gets a new folder `version=<n>`. Its provenance is written last, and the highest version
 that has one is in use. A stop at any point thus leaves the old pair or the new, and the earlier
-models stay for comparison.
+models stay, to be compared or restored.
 """
 
 import re
@@ -31,6 +31,17 @@ def published_folder(spark: SparkSession, path: str) -> str | None:
     return next((folder for folder in (*newest_first, path) if Provenance.of(spark, folder)), None)
 
 
+def required_folder(
+    spark: SparkSession, path: str, settings: Mapping[str, float], stage: str = "training"
+) -> str:
+    """The version in use, which must exist and have these settings."""
+    folder = published_folder(spark, path)
+    if folder is None:
+        raise FileNotFoundError(f"No model is published at {path}; run the {stage} first")
+    Provenance.required(spark, folder, stage, settings)
+    return folder
+
+
 def load_model(
     spark: SparkSession,
     path: str,
@@ -38,11 +49,39 @@ def load_model(
     stage: str = "training",
 ) -> PipelineModel | None:
     """The model in use, or None if the last fit gave none. It must have any given `settings`."""
-    folder = published_folder(spark, path)
-    if folder is None:
-        raise FileNotFoundError(f"No model is published at {path}; run the {stage} first")
-    Provenance.required(spark, folder, stage, settings or {})
-    return PipelineModel.load(folder) if exists(spark, f"{folder}/metadata") else None
+    folder = required_folder(spark, path, settings or {}, stage)
+    return PipelineModel.load(folder) if _has_model(spark, folder) else None
+
+
+def published_versions(
+    spark: SparkSession, path: str, settings: Mapping[str, float]
+) -> dict[int, str]:
+    """The folder of every complete version that holds a model with these settings, by number.
+
+    A model that was restored is listed once, under its latest number.
+    """
+    by_edition = {}
+    for number in sorted(_versions(spark, path)):
+        folder = f"{path}/version={number}"
+        found = Provenance.of(spark, folder)
+        if found and settings.items() <= found.settings.items() and _has_model(spark, folder):
+            by_edition[found.edition] = number, folder
+    return dict(by_edition.values())
+
+
+def restore_model(spark: SparkSession, path: str, version: int) -> None:
+    """Put an earlier version back in use by publishing it again, unless it is in use already.
+
+    It keeps its provenance, so what was made from it counts as current again.
+    """
+    folder = required_folder(spark, f"{path}/version={version}", {})
+    provenance = Provenance.of(spark, folder)
+    if provenance != Provenance.of(spark, published_folder(spark, path)):
+        save_model(spark, load_model(spark, folder), path, provenance)
+
+
+def _has_model(spark: SparkSession, folder: str) -> bool:
+    return exists(spark, f"{folder}/metadata")
 
 
 def _versions(spark: SparkSession, path: str) -> list[int]:

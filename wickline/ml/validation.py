@@ -1,13 +1,14 @@
-"""Asking how good the classifier is: over its trees, over time and over its settings."""
+"""Asking how good the classifier is: over its trees, over time, over its settings and versions."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
+from itertools import starmap
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.functions.decisions import log_loss
+from wickline.functions.decisions import is_confident, log_loss
 from wickline.functions.literals import small_table
 from wickline.ml.classifier import Fit, fit_classifier, side_by_side, with_probability
 from wickline.operators.series import Series
@@ -107,6 +108,34 @@ def compare_candidates(
     return table, *models.get(best, (None, candidates[0]))
 
 
+def version_quality(
+    models: Mapping[int, PipelineModel], rows: DataFrame, threshold: float
+) -> DataFrame:
+    """Per version and symbol, the log loss on the same stored rows, and how its signals fared.
+
+    A signal is a score above the threshold, and a hit one whose bar reached the take-profit.
+    """
+
+    def judged(version: int, model: PipelineModel | None) -> DataFrame:
+        is_signal = is_confident("prob", threshold)
+        scored = with_probability(model, rows).groupBy(F.lit(version).alias("version"), "symbol")
+        return scored.agg(
+            F.count("*").alias("val_rows"),
+            F.avg(log_loss(F.col("prob"))).alias("log_loss"),
+            F.count_if(is_signal).alias("signals"),
+            F.count_if(is_signal & (F.col("label") == 1)).alias("hits"),
+        )
+
+    return reduce(DataFrame.union, starmap(judged, models.items()), judged(0, None))
+
+
+def best_version(quality: DataFrame) -> int | None:
+    """The version with the least log loss over all symbols' rows. Ties go to the later one."""
+    losses = quality.groupBy("version").agg(F.expr("sum(log_loss * val_rows) AS loss"))
+    best = losses.orderBy("loss", F.desc("version")).first()
+    return best.version if best else None
+
+
 def ranked_features(spark: SparkSession, model: PipelineModel | None) -> DataFrame:
     """Each feature's share of the gain of all splits, ranked from 1 for the largest."""
     shares = []

@@ -14,7 +14,7 @@ from wickline.functions.barriers import is_decided
 from wickline.functions.decisions import paper_signal
 from wickline.functions.kernels import SERVING_BARS
 from wickline.ml import classifier, per_symbol, validation
-from wickline.ml.publishing import load_model, save_model
+from wickline.ml.publishing import load_model, published_versions, restore_model, save_model
 from wickline.operators import evaluation, splits
 from wickline.operators.candles import by_symbol, latest_bars
 from wickline.operators.features import feature_values, latest_feature_rows
@@ -75,6 +75,36 @@ def model_roundtrip(
     return twice.select(*BAR_KEY, "label", "prob_fitted", "prob_loaded")
 
 
+def compare_model_versions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strategy: Strategy = Strategy(),
+    boosting: Boosting = Boosting(),
+    restore_best: bool = False,
+) -> DataFrame:
+    """Judge every published version of the model on today's validation rows, symbol by symbol.
+
+    Each fit takes the place of the last, better or not. This shows which it was, and `restore_best`
+    puts the version with the least loss back in use. Only models of the strategy's labels take
+    part, and the test split stays untouched. `in_use` tells how things stood before the job.
+    """
+    workspace = Workspace(spark, output_dir)
+    path = workspace.path(stages.MODEL)
+    current = stages.model_in_use(workspace, data_dir, None, strategy, boosting)
+    folders = published_versions(spark, path, strategy.labelling)
+    versions = {number: load_model(spark, folder) for number, folder in folders.items()}
+    labeled = stages.decided_features(stages.archive_bars(spark, data_dir), strategy)
+    rows = checkpoint(splits.with_split(labeled).rows.where("split = 'val'"))
+    quality = checkpoint(validation.version_quality(versions, rows, strategy.threshold))
+    best = validation.best_version(quality)
+    if restore_best and best is not None:
+        restore_model(spark, path, best)
+    in_use = [number for number, folder in folders.items() if folder == current]
+    version = F.col("version")
+    return quality.withColumns({"in_use": version.isin(in_use), "best": version.eqNullSafe(best)})
+
+
 def score_rows(
     spark: SparkSession,
     data_dir: str,
@@ -85,13 +115,14 @@ def score_rows(
 ) -> DataFrame:
     """Score every feature row, undecided ones too, and store that for unbiased backtests."""
     workspace = Workspace(spark, output_dir)
-    model = stages.saved_model(
+    folder = stages.model_in_use(
         workspace, data_dir, model_path, strategy, boosting, same_labels=True
     )
+    model = load_model(spark, folder)
     rows = stages.archive_bars(spark, data_dir).rolling(first_touches(strategy), feature_values())
     scored = rows.transform(lambda part: classifier.with_probability(model, part))
     scored = scored.keep("label", "prob").checkpointed()
-    workspace.store("scores", scored.rows.select(*BAR_KEY, "prob"))
+    stages.store_scores(workspace, scored.rows, folder)
     decided = splits.with_split(scored.where(is_decided())).rows
     every_row = decided.unionByName(scored.rows.where(~is_decided()), allowMissingColumns=True)
     return every_row.select(*BAR_KEY, "label", "split", "prob")
@@ -110,16 +141,19 @@ def saved_model_backtest(
     """Trade the saved model's scores over each symbol's whole test period, undecided bars included.
 
     The scores are stored first, unless `scores_path` names stored ones; then no model is needed.
+    Those must predict the strategy's labels, and be the work of the model at any `model_path`.
     Both ledgers are stored, and the result has a row for every scored bar of the period.
     """
     workspace = Workspace(spark, output_dir)
+    if scores_path is not None:
+        stages.require_scores_of(spark, scores_path, model_path, strategy)
     study = stages.studied_bars(stages.archive_bars(spark, data_dir), strategy)
     if scores_path is None:
-        model = stages.saved_model(
+        folder = stages.model_in_use(
             workspace, data_dir, model_path, strategy, boosting, same_labels=True
         )
-        scored = classifier.with_probability(model, study.rows)
-        scores = workspace.store("scores", scored.select(*BAR_KEY, "prob"))
+        scored = classifier.with_probability(load_model(spark, folder), study.rows)
+        scores = stages.store_scores(workspace, scored, folder)
     else:
         scores = stages.stored_scores(spark, data_dir, scores_path)
     tests = splits.with_split(study.where(is_decided()).keep()).where("split = 'test'")

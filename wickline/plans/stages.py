@@ -15,7 +15,7 @@ from wickline.functions.barriers import STOP_LOSS, TAKE_PROFIT, UNDECIDED, is_de
 from wickline.functions.decisions import is_confident, predicted_class
 from wickline.functions.literals import small_table
 from wickline.ml import classifier
-from wickline.ml.publishing import load_model, published_folder, save_model
+from wickline.ml.publishing import load_model, published_folder, required_folder, save_model
 from wickline.operators import evaluation, labels, splits
 from wickline.operators.candles import bar_series
 from wickline.operators.features import feature_presence, feature_values
@@ -217,15 +217,15 @@ def store_evaluation(
     return scores
 
 
-def saved_model(
+def model_in_use(
     workspace: Workspace,
     data_dir: str,
     model_path: str | None,
     strategy: Strategy,
     boosting: Boosting,
     same_labels: bool = False,
-) -> PipelineModel | None:
-    """Load the model at `model_path`, which must exist, or else that of the workspace.
+) -> str:
+    """The folder of the version in use at `model_path`, which must exist, or else in the workspace.
 
     A workspace without a model gets one fitted on the archive first. Its model is refused if it
     learned other labels than the strategy's, or has other trees than were expressly asked for.
@@ -233,11 +233,40 @@ def saved_model(
     """
     spark, path = workspace.spark, workspace.path(MODEL)
     if model_path is not None:
-        return load_model(spark, model_path, strategy.labelling if same_labels else None)
+        return required_folder(spark, model_path, strategy.labelling if same_labels else {})
     if published_folder(spark, path) is None:
         rows = split_rows(archive_bars(spark, data_dir), strategy)
         store_model(workspace, rows, fresh_labelling(strategy), boosting)
-    return load_model(spark, path, _model_settings(strategy, boosting))
+    return required_folder(spark, path, _model_settings(strategy, boosting))
+
+
+def saved_model(
+    workspace: Workspace,
+    data_dir: str,
+    model_path: str | None,
+    strategy: Strategy,
+    boosting: Boosting,
+) -> PipelineModel | None:
+    folder = model_in_use(workspace, data_dir, model_path, strategy, boosting)
+    return load_model(workspace.spark, folder)
+
+
+def store_scores(workspace: Workspace, scored: DataFrame, model_folder: str) -> DataFrame:
+    """Store scores with the settings and the edition of the model that gave them."""
+    spark, stored = workspace.spark, workspace.store("scores", scored.select(*BAR_KEY, "prob"))
+    Provenance.of(spark, model_folder).then("scoring").save(spark, workspace.path("scores"))
+    return stored
+
+
+def require_scores_of(
+    spark: SparkSession, scores_path: str, model_path: str | None, strategy: Strategy
+) -> None:
+    """Fail if stored scores predict other labels, or are not from the model in use at the path."""
+    if model_path is None:
+        Provenance.handed_over(spark, scores_path, "scoring", strategy.labelling)
+    else:
+        model = Provenance.of(spark, required_folder(spark, model_path, strategy.labelling))
+        Provenance.required(spark, scores_path, "scoring", strategy.labelling, model)
 
 
 def store_plain_ledger(workspace: Workspace, trades: Series, strategy: Strategy) -> DataFrame:
