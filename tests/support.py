@@ -2,7 +2,7 @@
 
 import csv
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -170,3 +170,11 @@ def area_under_curve(rows: pd.DataFrame) -> float:
 
 def log_loss(label: pd.Series, prob: pd.Series | float) -> float:
     return -np.log(np.where(label == 1, prob, 1 - prob)).mean()
+
+
+def jobs_started(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The number of Spark jobs that some work takes."""
+    scheduler = spark._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    work()
+    return scheduler.numTotalJobs() - before
