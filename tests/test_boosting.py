@@ -15,7 +15,7 @@ from tests.support import FEW_TREES, jobs_started, local
 from wickline import Boosting, Grid
 from wickline.ml import boosting, classifier
 from wickline.ml.classifier import fit_classifier, fit_classifiers, with_probability
-from wickline.plans import research
+from wickline.plans import models, research
 from wickline.schemas import BAR_KEY, FEATURES
 
 
@@ -82,3 +82,8 @@ def test_train_rows_with_a_missing_value_are_refused(rows, name):
 def test_the_models_of_a_sweep_share_their_jobs(spark, market):
     grid = Grid(take_profits=(0.001, 0.0015, 0.002))
     assert_fits_share_their_jobs(spark, research.parameter_sweep, market, grid=grid)
+
+
+def test_the_candidates_of_a_tuning_share_their_jobs(spark, market):
+    options = {"max_depths": (1,), "learning_rates": (0.05, 0.1, 0.2)}
+    assert_fits_share_their_jobs(spark, models.tune_classifier, market, **options)
