@@ -87,3 +87,7 @@ def test_the_models_of_a_sweep_share_their_jobs(spark, market):
 def test_the_candidates_of_a_tuning_share_their_jobs(spark, market):
     options = {"max_depths": (1,), "learning_rates": (0.05, 0.1, 0.2)}
     assert_fits_share_their_jobs(spark, models.tune_classifier, market, **options)
+
+
+def test_the_folds_of_a_walk_forward_share_their_jobs(spark, market):
+    assert_fits_share_their_jobs(spark, models.walk_forward_validation, market, blocks=4)
