@@ -91,3 +91,7 @@ def test_the_candidates_of_a_tuning_share_their_jobs(spark, market):
 
 def test_the_folds_of_a_walk_forward_share_their_jobs(spark, market):
     assert_fits_share_their_jobs(spark, models.walk_forward_validation, market, blocks=4)
+
+
+def test_the_histories_of_a_learning_curve_share_their_jobs(spark, market):
+    assert_fits_share_their_jobs(spark, models.learning_curve, market, divisors=(3, 2, 1))
