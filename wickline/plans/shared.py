@@ -36,29 +36,36 @@ def _from(source: str, rows: DataFrame) -> DataFrame:
     return rows.withColumn("source", F.lit(source))
 
 
-def _offering(workspace: Workspace, source: str, bars: DataFrame) -> list[Write]:
-    """New bars are appended. A day is rewritten only if a better source supersedes a bar of it."""
-    table, offered = _table(workspace), checkpoint(_from(source, bars))
-    taken = checkpoint(preferred_bars(offered, table.matching(offered.select(*BAR_KEY)), SOURCES))
+def _offering(workspace: Workspace, source: str, valid: DataFrame, bars: DataFrame) -> list[Write]:
+    """New bars are appended. A day is rewritten only if a better source supersedes a bar of it.
+
+    The `valid` rows that the bars are picked from tell which days to read, so that picking the bars
+    and meeting the stored ones share a shuffle.
+    """
+    table = _table(workspace)
+    stored = table.including(valid.select(*BAR_KEY))
+    taken = checkpoint(preferred_bars(_from(source, bars), stored, SOURCES))
     return [table.replacing(taken.where("supersedes").select(*BAR_KEY), taken)]
 
 
 def _write_archive(workspace: Workspace, data_dir: str, _: Pace) -> None:
     journal, archive = workspace.journal(_JOURNAL), read_table(workspace.spark, data_dir, "candles")
     workspace.quarantine("shared_archive", _from("archive", invalid_rows(archive)))
-    journal.commit(_offering(workspace, "archive", valid_bars(archive)), writer="archive")
+    writes = _offering(workspace, "archive", archive.where(is_valid_bar()), valid_bars(archive))
+    journal.commit(writes, writer="archive")
 
 
 def _write_download(workspace: Workspace, data_dir: str, _: Pace) -> None:
     journal = workspace.journal(_JOURNAL)
     entries = checkpoint(pages.page_entries(read_table(workspace.spark, data_dir, "candle_pages")))
     workspace.quarantine("shared_download", _from("download", pages.rejected_entries(entries)))
-    journal.commit(_offering(workspace, "download", pages.page_bars(entries)), writer="download")
+    valid, bars = entries.where("reason IS NULL"), pages.page_bars(entries)
+    journal.commit(_offering(workspace, "download", valid, bars), writer="download")
 
 
 def _write_feed(workspace: Workspace, data_dir: str, pace: Pace) -> None:
     def land(messages: DataFrame, _: int) -> list[Write]:
-        return _offering(workspace, "feed", first_arrivals(messages, *BAR_VALUES))
+        return _offering(workspace, "feed", messages, first_arrivals(messages, *BAR_VALUES))
 
     feed = stream_table(workspace.spark, data_dir, "candle_feed", pace)
     rejected = _from("feed", invalid_rows(feed))
