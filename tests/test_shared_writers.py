@@ -23,4 +23,5 @@ def test_offered_bars_are_set_aside_only_once(spark, tmp_path, monkeypatch, broa
     folder = land(tmp_path, "candles", bars[:20] + bars[5:15])
     table = shared.fill_shared_candles(spark, folder, writers=("download", "archive"))
     assert column(table, "source", "ts") == ["archive"] * 20 + ["download"] * 10
-    assert set_aside == [20, 20]
+    # The parsed entries of the page, and then the bars of each writer.
+    assert set_aside == [20, 20, 20]
