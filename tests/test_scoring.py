@@ -5,10 +5,11 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from tests.support import local
+from tests.support import column, local
 from wickline import Boosting
 from wickline.ml.classifier import fit_classifier, with_probability
 from wickline.ml.scoring import Ensemble
+from wickline.ml.validation import loss_by_tree_count
 from wickline.schemas import FEATURES
 
 
@@ -63,3 +64,13 @@ def test_a_row_with_a_missing_feature_is_refused(rows, fit, missing):
     broken = rows.withColumn("rsi_5", F.expr(f"if(id = 5, {missing}, rsi_5)"))
     with pytest.raises(Exception, match="null or NaN feature"):
         with_probability(fit.model, broken).collect()
+
+
+def test_the_loss_of_every_round_is_summed_by_the_batch(rows, fit, monkeypatch):
+    assembler, trees = fit.model.stages
+    # MLlib's logistic loss is twice the usual one.
+    expected = [loss / 2 for loss in trees.evaluateEachIteration(assembler.transform(rows))]
+    monkeypatch.delattr(type(trees), "evaluateEachIteration")
+    trace = loss_by_tree_count(fit, rows.repartition(5, "label"))
+    assert column(trace, "round_no", "round_no") == [1, 2, 3, 4, 5, 6]
+    assert column(trace, "log_loss", "round_no") == pytest.approx(expected, rel=1e-12)
