@@ -1,6 +1,7 @@
 """Splitting must give the rows of a plain ranking without moving their features."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from tests.support import assert_same_rows
 from wickline import Boosting
 from wickline.operators.candles import by_symbol
 from wickline.operators.splits import split_in_place, with_split
-from wickline.plans import research
+from wickline.plans import models, research, stages
 from wickline.sources.workspace import Workspace
 
 
@@ -55,3 +56,10 @@ def test_the_stored_labelled_table_is_split_without_a_shuffle(spark, market, mon
     monkeypatch.setattr(Workspace, "store", noting)
     research.update_research(spark, market, boosting=Boosting(trees=1))
     assert not is_shuffled(written["splits"], capsys)
+
+
+def test_a_comparison_splits_the_archive_once_for_fitting_and_judging(spark, market, monkeypatch):
+    decided = Mock(wraps=stages.decided_features)
+    monkeypatch.setattr(stages, "decided_features", decided)
+    assert not models.compare_model_versions(spark, market, boosting=Boosting(trees=1)).isEmpty()
+    assert decided.call_count == 1
