@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tests.market import land, minutes, walk
 from tests.support import assert_same_rows
-from wickline import Boosting
+from wickline import Boosting, Strategy
 from wickline.operators.candles import by_symbol
 from wickline.operators.splits import split_in_place, with_split
 from wickline.plans import models, research, stages
@@ -63,3 +63,13 @@ def test_a_comparison_splits_the_archive_once_for_fitting_and_judging(spark, mar
     monkeypatch.setattr(stages, "decided_features", decided)
     assert not models.compare_model_versions(spark, market, boosting=Boosting(trees=1)).isEmpty()
     assert decided.call_count == 1
+
+
+def test_the_rows_of_a_fit_are_checkpointed_without_a_shuffle_of_their_features(
+    cramped_spark, market, monkeypatch
+):
+    bars, ranked = stages.archive_bars(cramped_spark, market), Mock(wraps=with_split)
+    expected = with_split(stages.decided_features(bars, Strategy())).rows
+    monkeypatch.setattr(stages.splits, "with_split", ranked)
+    assert_same_rows(stages.split_rows(bars, Strategy()), expected)
+    assert [call.args[0].columns for call in ranked.call_args_list] == [["symbol", "ts"]]
