@@ -11,7 +11,7 @@ from tests.support import assert_same_rows
 from wickline import Boosting, Strategy
 from wickline.operators.candles import by_symbol
 from wickline.operators.splits import split_in_place, with_split
-from wickline.plans import models, research, stages
+from wickline.plans import labels, models, research, stages
 from wickline.sources.workspace import Workspace
 
 
@@ -73,3 +73,16 @@ def test_the_rows_of_a_fit_are_checkpointed_without_a_shuffle_of_their_features(
     monkeypatch.setattr(stages.splits, "with_split", ranked)
     assert_same_rows(stages.split_rows(bars, Strategy()), expected)
     assert [call.args[0].columns for call in ranked.call_args_list] == [["symbol", "ts"]]
+
+
+@pytest.mark.parametrize(
+    ("job", "options"),
+    [(models.train_classifier, {"boosting": Boosting(trees=1)}), (labels.training_set, {})],
+    ids=["train_classifier", "training_set"],
+)
+def test_new_splits_are_stored_without_a_shuffle(spark, market, monkeypatch, capsys, job, options):
+    store = Mock(wraps=stages.store_splits)
+    monkeypatch.setattr(stages, "store_splits", store)
+    job(spark, market, **options)
+    _, rows, _ = store.call_args.args
+    assert not is_shuffled(rows, capsys)
