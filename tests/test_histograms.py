@@ -1,0 +1,34 @@
+"""A fit takes over a thousand passes, so a pass must cost a worker little besides its sums."""
+
+import gc
+from collections.abc import Callable
+from concurrent.futures import ProcessPoolExecutor
+from multiprocessing import get_context
+from types import SimpleNamespace
+
+import numpy as np
+
+from wickline.ml.histograms import Level, level_histograms
+
+ROWS = 50_000
+
+
+def in_new_worker(work: Callable[[], int]) -> int:
+    with ProcessPoolExecutor(1, get_context("spawn")) as pool:
+        return pool.submit(work).result()
+
+
+def one_pass() -> None:
+    drawn = SimpleNamespace(value=np.full((2, ROWS // 8), 255, np.uint8))
+    lot = 0, 0, np.zeros((16, ROWS), np.uint8), np.ones(ROWS, np.int8), np.zeros(ROWS)
+    ((_, root),) = level_histograms({0: Level(1, {}, [0], 32, drawn)}, {0: []}, [lot])
+    assert root[0, 0] == complex(2 * ROWS, ROWS)
+
+
+def objects_searched_after_a_pass() -> int:
+    one_pass()
+    return len(gc.get_objects())
+
+
+def test_a_worker_does_not_search_its_libraries_for_garbage_after_a_pass():
+    assert in_new_worker(objects_searched_after_a_pass) < 1000
