@@ -1,6 +1,7 @@
 """A fit takes over a thousand passes, so a pass must cost a worker little besides its sums."""
 
 import gc
+import resource
 from collections.abc import Callable
 from concurrent.futures import ProcessPoolExecutor
 from multiprocessing import get_context
@@ -32,3 +33,16 @@ def objects_searched_after_a_pass() -> int:
 
 def test_a_worker_does_not_search_its_libraries_for_garbage_after_a_pass():
     assert in_new_worker(objects_searched_after_a_pass) < 1000
+
+
+def pages_fetched_by_later_passes() -> int:
+    one_pass()
+    one_pass()
+    before = resource.getrusage(resource.RUSAGE_SELF).ru_minflt
+    for _ in range(20):
+        one_pass()
+    return resource.getrusage(resource.RUSAGE_SELF).ru_minflt - before
+
+
+def test_later_passes_reuse_the_memory_of_the_first():
+    assert in_new_worker(pages_fetched_by_later_passes) < 6000
