@@ -10,6 +10,7 @@ from tests.market import land, minutes, walk
 from tests.support import assert_same_rows
 from wickline import Boosting, Strategy
 from wickline.operators.candles import by_symbol
+from wickline.operators.series import Series
 from wickline.operators.splits import split_in_place, with_split
 from wickline.plans import labels, models, research, stages
 from wickline.sources.workspace import Workspace
@@ -86,3 +87,13 @@ def test_new_splits_are_stored_without_a_shuffle(spark, market, monkeypatch, cap
     job(spark, market, **options)
     _, rows, _ = store.call_args.args
     assert not is_shuffled(rows, capsys)
+
+
+def test_scoring_computes_the_features_once_for_the_fit_and_the_scores(spark, market, monkeypatch):
+    rolling = Mock(wraps=Series.rolling)
+    monkeypatch.setattr(Series, "rolling", lambda *arguments: rolling(*arguments))
+    scored = models.score_rows(spark, market, boosting=Boosting(trees=1))
+    assert rolling.call_count == 1
+    expected = labels.training_set(spark, market).select("symbol", "ts", "label", "split")
+    assert_same_rows(scored.where("split IS NOT NULL").drop("prob"), expected)
+    assert scored.where("split IS NULL").select("label").distinct().collect() == [(-1,)]
