@@ -2,6 +2,7 @@
 
 import gc
 import resource
+import weakref
 from collections.abc import Callable
 from concurrent.futures import ProcessPoolExecutor
 from multiprocessing import get_context
@@ -9,7 +10,7 @@ from types import SimpleNamespace
 
 import numpy as np
 
-from wickline.ml.histograms import Level, level_histograms
+from wickline.ml.histograms import Level, Split, leaves, level_histograms
 
 ROWS = 50_000
 
@@ -46,3 +47,11 @@ def pages_fetched_by_later_passes() -> int:
 
 def test_later_passes_reuse_the_memory_of_the_first():
     assert in_new_worker(pages_fetched_by_later_passes) < 6000
+
+
+def test_a_batch_is_freed_as_soon_as_its_leaves_are_found():
+    bins = np.array([[0, 1, 2, 3]], np.uint8)
+    held = weakref.ref(bins)
+    assert leaves({0: Split(0, 0, 1), 2: Split(0, 2, 3)}, bins).tolist() == [1, 3, 3, 4]
+    del bins
+    assert held() is None
